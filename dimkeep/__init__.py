@@ -5,7 +5,7 @@ a :class:`Validator` and load them with :func:`insert`. Ready-made jobs for the
 and channel dimensions are in :mod:`dimkeep.jobs`.
 """
 
-from dimkeep.operators.loading import alter, insert, overwrite, try_insert
+from dimkeep.operators.loading import alter, insert, try_insert
 from dimkeep.operators.validation import Audit, RulesBroken, Validator
 from dimkeep.plans.spec import Check, ColumnSpec, ForeignKey, PrimaryKey, TableSpec
 from dimkeep.sources.warehouse import Table, Warehouse
@@ -23,6 +23,5 @@ __all__ = [
     "Warehouse",
     "alter",
     "insert",
-    "overwrite",
     "try_insert",
 ]

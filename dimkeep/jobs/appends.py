@@ -76,9 +76,10 @@ def append_customer_batches(
     table, feed = run.customers(), run.read(CUSTOMER_FEED)
     judged = validator_of(table, run.as_of).judge(feed)
     outcomes = batch_outcomes(judged, table.read(), batch="batch_id", key="cust_id")
+    outcomes = run.warehouse.save("batch_outcomes", outcomes)
     accepted = feed.join(outcomes.where("outcome = 'accepted'"), "batch_id", "left_semi")
     table.append(fit(accepted, table.spec))
-    return run.warehouse.save("batch_outcomes", outcomes)
+    return outcomes
 
 
 def append_with_quarantine(
@@ -94,8 +95,9 @@ def append_with_quarantine(
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table, quarantine = run.customers(with_lineage=True), run.warehouse.ensure(CUSTOMER_QUARANTINE)
-    offered = run.read(CUSTOMER_FEED).dropDuplicates(["feed_id"])
-    judged = validator_of(table, run.as_of).judge_insert(offered, stored=table.read())
+    judged = validator_of(table, run.as_of).judge_insert(
+        run.read(CUSTOMER_FEED).distinct(), stored=table.read(), keys=run.messages(["cust_id"])
+    )
     label = new_label()
     run.warehouse.route(
         fit(judged, table.spec, only_if="broken = ''"),

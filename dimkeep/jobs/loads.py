@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.jobs.candidates import channel_candidates, country_candidates, customer_candidates
 from dimkeep.jobs.run import CLOSING_DATE, Run
-from dimkeep.operators.loading import alter, held, try_insert, validator_of
+from dimkeep.operators.loading import alter, try_insert, validator_of
 from dimkeep.operators.validation import Audit, Validator, audit_together, fit
 from dimkeep.plans.dimensions import CHANNEL_STAGES, COUNTRY, CUSTOMER, CUSTOMER_STAGES
 from dimkeep.plans.spec import TableSpec
@@ -152,13 +152,13 @@ def relax_and_retry_customer_load(
     parents = {COUNTRY.name: run.countries().read()}
     table = run.warehouse.create(CUSTOMER_STAGES[0])
     validators = [Validator(spec, parents, run.as_of) for spec in CUSTOMER_STAGES]
-    with held(CUSTOMERS.candidates(run)) as candidates:
-        audits = audit_together(validators, candidates)
-        for spec, audit in zip(CUSTOMER_STAGES, audits):
-            if spec != table.spec:
-                alter(table, spec, run.as_of)
-            if audit.accepted and not table.loads:
-                table.append(fit(candidates, spec))
+    candidates = CUSTOMERS.candidates(run)
+    audits = audit_together(validators, candidates)
+    for spec, audit in zip(CUSTOMER_STAGES, audits):
+        if spec != table.spec:
+            alter(table, spec, run.as_of)
+        if audit.accepted and not table.loads:
+            table.append(fit(candidates, spec))
     report = [
         (stage, rule, n_rows, audit.n_bad, audit.accepted)
         for stage, audit in enumerate(audits)

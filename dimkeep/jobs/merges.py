@@ -10,7 +10,7 @@ from dimkeep.concurrency import together
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.grouping import latest_per_key
 from dimkeep.operators.history import versions
-from dimkeep.operators.loading import overwrite, validator_of
+from dimkeep.operators.loading import validator_of
 from dimkeep.operators.merge import majority, patch, upsert, usable_values
 from dimkeep.plans.dimensions import (
     COUNTRY_COLUMNS,
@@ -59,13 +59,15 @@ def upsert_countries(
     """
     run = Run(spark, source_dir, target_dir)
     table = run.countries()
-    votes = validator_of(table).valid_rows(run.messages(COUNTRY_COLUMNS))
+    validator = validator_of(table)
+    votes = validator.valid_rows(run.messages(COUNTRY_COLUMNS))
     winners = majority(votes, "country_id", COUNTRY_TEXTS)
     merged = upsert(table.read(), winners, "country_id", compared=COUNTRY_TEXTS)
-    merged = materialize(merged, "merged-countries")
-    overwrite(table, merged.drop("n_votes", "action"))
-    changes = merged.selectExpr("country_id", "coalesce(n_votes, 0) AS n_votes", "action")
-    return table.read().select(*COUNTRY_COLUMNS).join(changes, "country_id")
+    merged = materialize(merged.fillna({"n_votes": 0}), "merged-countries")
+    changed, kept = merged.where("action != 'unchanged'"), merged.where("action = 'unchanged'")
+    validator.audit(changed, stored=kept).require_accepted()
+    table.replace(merged, notes=["n_votes", "action"])
+    return table.read(notes={"n_votes": "bigint", "action": "string"})
 
 
 def merge_demographics(

@@ -7,7 +7,6 @@ held-out test. Each model's score on them is logged and kept in a table named ``
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -92,7 +91,7 @@ def learn_duplicate_matcher(
         unit="array_sort(array(left_cust_id, right_cust_id))",
         label="IF(same_person IN (0, 1), same_person, NULL)",
         features={name: Category(name, 3 if name in _COMPARED_TEXTS else 2) for name in compared},
-        learner=partial(GeneralizedLinearRegression, family="binomial", regParam=0.01, tol=1e-3),
+        learner=lambda n_rows: GeneralizedLinearRegression(family="binomial", regParam=10 / n_rows, maxIter=6),
     )
     scored = predicted.selectExpr("pair_id", "same_person", "coalesce(round(prediction, 6), 0.5D) AS score")
     return _publish(
@@ -122,7 +121,7 @@ def impute_income_band(
         unit="cust_id",
         label=_BAND_NUMBER,
         features=features,
-        learner=partial(NaiveBayes, smoothing=0.2, probabilityCol="", rawPredictionCol=""),
+        learner=lambda n_rows: NaiveBayes(smoothing=0.2, probabilityCol="", rawPredictionCol=""),
         nominal_label=True,
     )
     bands = predicted.selectExpr(
@@ -153,7 +152,7 @@ def credit_limit_outliers(
         unit="cust_id",
         label="round(ln(cust_credit_limit), 2)",
         features={"income_band": Category(_BAND_NUMBER, n_levels=26), **_BACKGROUND},
-        learner=partial(LinearRegression, solver="normal", regParam=0.01),
+        learner=lambda n_rows: LinearRegression(solver="normal", regParam=1 / n_rows, standardization=False),
     )
     expected = "coalesce(exp(round(prediction, 4)), 1D) AS expected_limit"
     limits = (

@@ -20,6 +20,7 @@ from dimkeep.operators.loading import alter
 from dimkeep.operators.profiling import blocking_rows
 from dimkeep.operators.rule_learning import suggest_rules
 from dimkeep.operators.validation import fit
+from dimkeep.operators.violations import conform
 from dimkeep.plans.dimensions import (
     COUNTRY_RULE,
     CUSTOMER_TEXTS,
@@ -139,8 +140,7 @@ def replace_domain_constraints(
 
     def save_lookup(rule: ForeignKey) -> None:
         known = counts.where(f"allowed AND column_name = {literal(rule.column)}")
-        values = fit(known.selectExpr(f"value AS {rule.column}"), table.spec)
-        run.warehouse.save(rule.parent, values.toDF(rule.parent_column).distinct())
+        run.warehouse.save(rule.parent, known.select(rule.parent_column))
 
     together(spark, *(partial(save_lookup, rule) for rule in KNOWN_VALUE_RULES))
     spec = table.spec
@@ -159,6 +159,7 @@ def suggest_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir)
 
     def describe(dimension: Dimension) -> list[tuple]:
+        typed = conform(dimension.candidates(run), dimension.stages[0].types).drop("failed")
         return [
             (
                 dimension.name,
@@ -174,7 +175,7 @@ def suggest_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
                 rules.n_null,
                 rules.n_distinct,
             )
-            for rules in suggest_rules(dimension.candidates(run))
+            for rules in suggest_rules(typed)
         ]
 
     tables = together(spark, *(partial(describe, dimension) for dimension in LOAD_ORDER))

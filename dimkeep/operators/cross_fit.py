@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimkeep.concurrency import together
-from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.grouping import aggregate, with_values
 from dimkeep.sources.scratch import materialize
 
 N_FOLDS = 3
@@ -41,78 +39,87 @@ class Category:
         return cls(f"IF({number} IS NULL, NULL, {level})", n_levels)
 
 
+@dataclass(frozen=True)
+class _Split:
+    """Rows dealt into folds."""
+
+    rows: DataFrame
+    examples: DataFrame
+    """One weighted row per fold, label and combination of levels."""
+    sizes: dict[tuple[int, float], int]
+    """The number of rows per fold and label."""
+
+    @property
+    def folds(self) -> list[int]:
+        return sorted({fold for fold, _ in self.sizes})
+
+
 def cross_predict(
     rows: DataFrame,
     *,
     unit: str,
     label: str,
     features: Mapping[str, Category],
-    learner: Callable[..., Estimator],
+    learner: Callable[[int], Estimator],
     nominal_label: bool = False,
 ) -> DataFrame:
     """Add ``prediction`` of the numeric ``label``; it is null if there is nothing to learn from.
 
     Labelled rows are split into folds by a hash of ``unit``, and each fold is predicted from the
     others. Training reads one weighted row per distinct combination of levels, not the rows
-    themselves, so the label should have a bounded number of values. ``learner`` makes the MLlib
-    estimator from its ``weightCol`` and ``predictionCol``. With ``nominal_label`` it is taught the
-    labels' positions in sorted order, which are turned back into labels afterwards.
+    themselves, so the label must have a bounded number of values. ``learner`` makes the MLlib
+    estimator for a given number of training rows. With ``nominal_label`` it is taught the labels'
+    positions in sorted order, which are turned back into labels afterwards.
     """
-    levels = {
-        name: f"CAST(coalesce({feature.level} + 1, 0) AS double) AS _{name}"
-        for name, feature in features.items()
-    }
-    coded = rows.selectExpr("*", *levels.values(), f"CAST({label} AS double) AS _label")
-    coded, examples, labels_in = _split(coded, unit, [f"_{name}" for name in features])
-    encoder = _encoder(examples, features)
+    levels = {f"_{name}": f"coalesce({feature.level} + 1D, 0D)" for name, feature in features.items()}
+    coded = with_values(rows, {**levels, "_label": f"CAST({label} AS double)"})
+    split = _split(coded, unit, list(levels))
+    encoder = _encoder(split.examples, features)
+    encoded = encoder.transform(split.examples)
 
     def train(fold: int) -> tuple[Model | None, str]:
-        known = sorted({value for other in labels_in if other != fold for value in labels_in[other]})
-        if not known:
+        """The model that has not seen the fold, and SQL that reads its prediction."""
+        sizes = {key: n_rows for key, n_rows in split.sizes.items() if key[0] != fold}
+        if not sizes:
             return None, "NULL"
-        listed = f"array({', '.join(f'{value}D' for value in known)})"
-        taught = f"array_position({listed}, _label) - 1D" if nominal_label else "_label"
-        others = examples.where(f"_fold != {fold}").selectExpr("*", f"{taught} AS label")
-        estimator = learner(weightCol="weight", predictionCol=f"_guess{fold}")
-        guess = f"{listed}[CAST(_guess{fold} AS int)]" if nominal_label else f"_guess{fold}"
-        return estimator.fit(encoder.transform(others)), guess
-
-    folds = [*sorted(labels_in), _UNLABELLED]
+        taught, guess = "_label", f"_guess{fold}"
+        estimator = learner(sum(sizes.values())).setWeightCol("weight").setPredictionCol(guess)
+        if nominal_label:
+            known = ", ".join(f"{value}D" for value in sorted({value for _, value in sizes}))
+            taught = f"array_position(array({known}), _label) - 1D"
+            guess = f"array({known})[CAST({guess} AS int)]"
+        others = encoded.where(f"_fold != {fold}").selectExpr("features", "weight", f"{taught} AS label")
+        return estimator.fit(others), guess
+
+    folds = [*split.folds, _UNLABELLED]
     trained = together(rows.sparkSession, *(partial(train, fold) for fold in folds))
     models = [model for model, _ in trained if model is not None]
     cases = " ".join(f"WHEN {fold} THEN {guess}" for fold, (_, guess) in zip(folds, trained))
-    scored = PipelineModel([encoder, *models]).transform(coded)
+    scored = PipelineModel([encoder, *models]).transform(split.rows)
     return scored.selectExpr(*rows.columns, f"CAST(CASE _fold {cases} END AS double) AS prediction")
 
 
-def _split(
-    coded: DataFrame, unit: str, levels: list[str]
-) -> tuple[DataFrame, DataFrame, dict[int, list[float]]]:
-    """The rows with their ``_fold``, the weighted training examples, and each fold's labels.
-
-    A handful of units can all hash into one fold; then another seed is tried.
-    """
-    for seed in count():
-        fold = f"IF(_label IS NULL, {_UNLABELLED}, pmod(xxhash64({unit}, {seed}), {N_FOLDS}))"
-        folded = coded.selectExpr("*", f"{fold} AS _fold")
-        labelled = folded.where("_label IS NOT NULL")
-        examples = aggregate(labelled, ["_fold", "_label", *levels], weight="count(*)")
-        # Sorted, so that floating-point sums do not depend on the order of the input.
-        examples = materialize(examples.sortWithinPartitions(*examples.columns), "examples")
-        labels_in = dict(aggregate(examples, ["_fold"], labels="collect_set(_label)").collect())
-        if len(labels_in) != 1 or len(labelled.selectExpr(unit).distinct().take(2)) < 2:
-            return folded, examples, labels_in
-    raise AssertionError("the seeds never run out")
+def _split(coded: DataFrame, unit: str, levels: list[str], seed: int = 0) -> _Split:
+    """Deal the rows into folds. A handful of units can all land in one; then another seed is tried."""
+    fold = f"IF(_label IS NULL, {_UNLABELLED}, pmod(xxhash64({unit}, {seed}), {N_FOLDS}))"
+    folded = coded.selectExpr("*", f"{fold} AS _fold")
+    labelled = folded.where("_label IS NOT NULL")
+    examples = aggregate(labelled, ["_fold", "_label", *levels], weight="count(*)")
+    # Sorted, so that floating-point sums do not depend on the order of the input.
+    examples = materialize(examples.sortWithinPartitions(*examples.columns), "examples")
+    sizes = aggregate(examples, ["_fold", "_label"], n_rows="sum(weight)").collect()
+    split = _Split(folded, examples, {(fold, label): n_rows for fold, label, n_rows in sizes})
+    if len(split.folds) == 1 and len(labelled.selectExpr(unit).distinct().take(2)) == 2:
+        return _split(coded, unit, levels, seed + 1)
+    return split
 
 
 def _encoder(examples: DataFrame, features: Mapping[str, Category]) -> PipelineModel:
     """One-hot encoding. The level counts are declared, so that fitting it reads no data."""
-    declared = examples.select(
-        F.col(f"_{name}").alias(
-            f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": feature.n_levels + 1}}
-        )
-        for name, feature in features.items()
-    )
+    declared = examples.selectExpr(*(f"_{name}" for name in features))
+    for name, feature in features.items():
+        nominal = {"type": "nominal", "num_vals": feature.n_levels + 1}
+        declared = declared.withMetadata(f"_{name}", {"ml_attr": nominal})
     vectors = [f"{name}_vector" for name in declared.columns]
     one_hot = OneHotEncoder(inputCols=declared.columns, outputCols=vectors, dropLast=False)
     assembler = VectorAssembler(inputCols=vectors, outputCol="features")

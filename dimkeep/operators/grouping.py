@@ -1,8 +1,8 @@
-"""Small grouping patterns that many operators share."""
+"""Small relational patterns that many operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ from dimkeep.functions.logic import one_row_each, struct
 from dimkeep.functions.text import literal
 
 
+def with_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Replace or add columns, all at once, from SQL expressions."""
+    names = dict.fromkeys([*rows.columns, *values])
+    return rows.selectExpr(*(f"{values[name]} AS {name}" if name in values else name for name in names))
+
+
 def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by columns or aliased expressions and compute the named SQL aggregates."""
     results = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())

@@ -95,9 +95,12 @@ def _lookalikes(words: DataFrame) -> DataFrame:
         {"text": "left_text", "meant": "right_text"},
         {"text": "right_text", "meant": "left_text"},
     ]
+    # Two letters that changed places are two edits but one slip.
+    swapped = "array_sort(split(left_text, '')) = array_sort(split(right_text, ''))"
+    cost = f"IF({swapped}, 1, distance) AS cost"
     misspellings = (
         similar_texts(words, ["column_name"], max_edits=2)
-        .selectExpr("column_name", one_row_each(both_ways), "'misspelling' AS slip", "distance AS cost")
+        .selectExpr("column_name", one_row_each(both_ways), "'misspelling' AS slip", cost)
         .where(f"length(meant) >= {MIN_LENGTH_PER_EDIT} * cost")
         # Two letters put in front make another word, as in "unmarried" and "indirect".
         .where("cost = 1 OR NOT (endswith(text, meant) OR endswith(meant, text))")

@@ -1,16 +1,20 @@
-"""Writes that keep a table's rules: every batch is validated first and stored whole or not at all."""
+"""Writes that keep a table's rules: every batch is validated first and stored whole or not at all.
+
+The rows are read once to validate and once to write, which costs less than caching them. A
+DataFrame over files lists them when it is made, so both passes see the same rows. Rows from a
+source that can change under a running job should go through ``scratch.materialize`` first.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from dimkeep.operators.validation import Audit, Validator, fit, with_missing_columns
+from dimkeep.operators.validation import Audit, Validator, fit
 from dimkeep.plans.spec import ColumnSpec, TableSpec
 from dimkeep.sources.warehouse import Table, Warehouse
 
@@ -37,9 +41,9 @@ def try_insert(
     """
     if table.has_load(label):
         raise ValueError(f"{table.spec.name} already has a load labelled {label}")
-    with held(_completed(rows, table.spec)) as batch:
-        audit = validator_of(table, as_of).audit(batch, stored=table.read())
-        staged = table.stage(fit(batch, table.spec)) if audit.accepted else None
+    _require_known_columns(rows, table.spec)
+    audit = validator_of(table, as_of).audit(rows, stored=table.read() if table.loads else None)
+    staged = table.stage(fit(rows, table.spec)) if audit.accepted else None
     if before_publish is not None:
         before_publish(audit)
     if audit.accepted:
@@ -54,16 +58,6 @@ def insert(table: Table, rows: DataFrame, as_of: date | None = None) -> None:
     try_insert(table, rows, as_of).require_accepted()
 
 
-def overwrite(table: Table, rows: DataFrame, as_of: date | None = None) -> None:
-    """Make the rows the table's whole content, or raise ``RulesBroken`` and change nothing.
-
-    Only the table's own rules are judged, not those of tables that refer to it.
-    """
-    with held(_completed(rows, table.spec)) as content:
-        validator_of(table, as_of).audit(content).require_accepted()
-        table.replace(fit(content, table.spec))
-
-
 def alter(table: Table, spec: TableSpec, as_of: date | None = None) -> None:
     """Give a table new rules, or raise ``RulesBroken`` if its rows do not keep them.
 
@@ -72,25 +66,14 @@ def alter(table: Table, spec: TableSpec, as_of: date | None = None) -> None:
     stricter = _stricter_part(table.spec, spec)
     if table.loads and (stricter.constraints or stricter.widths or stricter.required_columns):
         validator = Validator(stricter, _parents(table.warehouse, stricter), as_of)
-        validator.audit(_completed(table.read(), spec)).require_accepted()
+        validator.audit(table.read()).require_accepted()
     table.save_spec(spec)
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for a block, so that the rows checked are the rows written."""
-    with ExitStack() as cleanup:
-        if not rows.is_cached:
-            cleanup.callback(rows.persist().unpersist)
-        yield rows
-
-
-def _completed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows with exactly the table's columns: missing ones are null, unknown ones an error."""
+def _require_known_columns(rows: DataFrame, spec: TableSpec) -> None:
     unknown = [name for name in rows.columns if name not in spec.types]
     if unknown:
         raise ValueError(f"{spec.name} has no column {', '.join(unknown)}")
-    return with_missing_columns(rows, spec)
 
 
 def _parents(warehouse: Warehouse, spec: TableSpec) -> dict[str, DataFrame]:

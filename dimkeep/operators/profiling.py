@@ -70,30 +70,38 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
     """For each ordered pair of the columns, how far ``determinant`` determines ``dependent``.
 
     Rows with a null determinant are left out, and a null dependent is a value. ``n_exceptions`` is
-    the least number of rows without which the dependency would hold.
+    the least number of rows without which the dependency would hold. The column with the most
+    values should come first, because the pairs without it are counted from a coarser summary.
     """
-    pairs = list(permutations(columns, 2))
-    combined = aggregate(rows, columns, n="count(*)").selectExpr("n", *_as_text(columns))
-    cells = ({"test": at, "given": given, "seen": seen} for at, (given, seen) in enumerate(pairs))
-    stacked = combined.selectExpr("n", one_row_each(cells)).where("given IS NOT NULL")
-    per_value = aggregate(
-        aggregate(stacked, ["test", "given", "seen"], n="sum(n)"),
-        ["test", "given"],
-        n_off="sum(n) - max(n)",
-    )
+    pairs = list(permutations(range(len(columns)), 2))
+
+    def paired(counts: DataFrame, positions: list[tuple[int, int]]) -> DataFrame:
+        cells = ({"i": i, "j": j, "a": columns[i], "b": columns[j]} for i, j in positions)
+        return counts.selectExpr("n", one_row_each(cells))
+
+    fine = aggregate(rows, columns, n="count(*)").selectExpr("n", *_as_text(columns))
+    stacked = paired(fine, [(i, j) for i, j in pairs if i == 0])
+    if len(columns) > 2:
+        coarse = aggregate(rows, columns[1:], n="count(*)").selectExpr("n", *_as_text(columns[1:]))
+        stacked = stacked.union(paired(coarse, [(i, j) for i, j in pairs if 0 < i < j]))
+    # One count of a pair of values serves both directions.
+    directed = aggregate(stacked, ["i", "j", "a", "b"], n="sum(n)").selectExpr(
+        "n", one_row_each([{"i": "i", "j": "j", "given": "a"}, {"i": "j", "j": "i", "given": "b"}])
+    )
+    per_value = aggregate(directed.where("given IS NOT NULL"), ["i", "j", "given"], n_off="sum(n) - max(n)")
     results = aggregate(
         per_value,
-        ["test"],
+        ["i", "j"],
         n_values="count(*)",
         n_conflicting="count_if(n_off > 0)",
         n_exceptions="sum(n_off)",
     )
     tests = small_frame(
         rows.sparkSession,
-        [(at, *pair) for at, pair in enumerate(pairs)],
-        "test int, determinant string, dependent string",
+        [(i, j, columns[i], columns[j]) for i, j in pairs],
+        "i int, j int, determinant string, dependent string",
     )
-    return tests.join(results, "test", "left").selectExpr(
+    return tests.join(results, ["i", "j"], "left").selectExpr(
         "determinant",
         "dependent",
         *_or_zero("n_values", "n_conflicting", "n_exceptions"),

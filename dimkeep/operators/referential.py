@@ -18,9 +18,8 @@ from dimkeep.concurrency import together
 from dimkeep.functions.logic import one_row_each
 from dimkeep.operators.batches import waiting_claimants
 from dimkeep.operators.grouping import aggregate
-from dimkeep.operators.loading import validator_of
 from dimkeep.operators.validation import Validator
-from dimkeep.plans.spec import ForeignKey, TableSpec
+from dimkeep.plans.spec import ForeignKey
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.small import rows_if_few, small_frame
 from dimkeep.sources.warehouse import Table
@@ -130,7 +129,7 @@ def cascade(
 ) -> None:
     """Change the parent's keys and make the child follow, or raise ``RulesBroken`` and do neither.
 
-    The new parent has to keep its rules, and no child may lose its parent; one that had none
+    The new keys have to be unique, and no child may lose its parent; one that had none
     before keeps its key. Both tables are written before either is published. Each child's former
     key is kept as the note ``old_key_note``.
     """
@@ -140,11 +139,12 @@ def cascade(
     children = rekey(noted, rule.column, key_map)
 
     old_keys = old_parents.selectExpr(f"{rule.parent_column} AS {old_key_note}")
-    link = TableSpec(child.spec.name, [child.spec.column(rule.column)], [rule])
+    keyed = parent.spec.only(rule.parent_column).add_constraint(parent.spec.primary_key)
+    link = child.spec.only(rule.column).add_constraint(rule)
     followers = children.join(old_keys, old_key_note, "left_semi")
     audits = together(
         spark,
-        lambda: validator_of(parent).audit(parents),
+        lambda: Validator(keyed).audit(parents),
         lambda: Validator(link, {rule.parent: parents}).audit(followers),
     )
     for audit in audits:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal, localcontext
+from decimal import ROUND_CEILING, Decimal, localcontext
 
 from pyspark.sql import DataFrame, Row
 
@@ -33,6 +33,7 @@ class Suggestion:
     n_null: int
     n_distinct: int
     is_unique: bool
+    is_key: bool
     allowed_values: tuple[str, ...] | None
     value_range: tuple[Decimal, Decimal] | None
 
@@ -49,8 +50,9 @@ class Suggestion:
 def suggest_rules(rows: DataFrame) -> list[Suggestion]:
     """Propose rules that every given row keeps, with room for rows like them.
 
-    A text column gets a value list if it has few values and, by the Good-Turing estimate, is
-    unlikely to get more. A number gets a range, unless it is an id, which is expected to grow.
+    The key is the first whole-number column that is unique. A text column gets a value list if it
+    has few values and, by the Good-Turing estimate, is unlikely to get more. A number gets a range,
+    unless it is the key or named as an id, which is expected to grow.
     """
     profiles = {row.column_name: row for row in column_profile(rows, rows.columns).collect()}
     coded = [name for name in rows.columns if _is_coded(profiles[name])]
@@ -60,22 +62,31 @@ def suggest_rules(rows: DataFrame) -> list[Suggestion]:
         listed = value_counts(rows, coded).where("value IS NOT NULL")
         for name, value in listed.selectExpr("column_name", "rtrim(value)").collect():
             values[name].add(value)
-    return [_suggest(profiles[name], values.get(name)) for name in rows.columns]
+    key = next((name for name in rows.columns if _could_be_key(profiles[name])), None)
+    return [_suggest(profiles[name], values.get(name), name == key) for name in rows.columns]
 
 
 def suggested_spec(name: str, suggestions: list[Suggestion]) -> TableSpec:
-    """A table with the proposed rules. Its key is the first unique whole-number column, if any."""
+    """A table with the proposed rules."""
     keys = [
         PrimaryKey(f"PK_{name}".upper(), (suggestion.column.name,))
         for suggestion in suggestions
-        if suggestion.is_unique and suggestion.column.data_type in INTEGER_TYPES
+        if suggestion.is_key
     ]
     checks = [
         Check(f"CK_{suggestion.column.name}".upper(), suggestion.column.name, suggestion.predicate)
         for suggestion in suggestions
         if suggestion.predicate
     ]
-    return TableSpec(name, [suggestion.column for suggestion in suggestions], [*keys[:1], *checks])
+    return TableSpec(name, [suggestion.column for suggestion in suggestions], [*keys, *checks])
+
+
+def _is_unique(profile: Row) -> bool:
+    return profile.n_distinct == profile.n_rows >= MIN_EVIDENCE
+
+
+def _could_be_key(profile: Row) -> bool:
+    return profile.data_type in INTEGER_TYPES and _is_unique(profile)
 
 
 def _is_coded(profile: Row) -> bool:
@@ -89,11 +100,10 @@ def _is_coded(profile: Row) -> bool:
     )
 
 
-def _suggest(profile: Row, values: set[str] | None) -> Suggestion:
+def _suggest(profile: Row, values: set[str] | None, is_key: bool) -> Suggestion:
     name = profile.column_name
     enough = profile.n_rows - profile.n_null >= MIN_EVIDENCE
-    is_unique = enough and profile.n_distinct == profile.n_rows
-    is_id = profile.data_type in INTEGER_TYPES and (is_unique or name.endswith("_id"))
+    is_id = is_key or name.endswith("_id")
     has_range = enough and profile.min_value is not None and not is_id
     width = None if profile.max_length is None else _width(profile.max_length)
     return Suggestion(
@@ -101,7 +111,8 @@ def _suggest(profile: Row, values: set[str] | None) -> Suggestion:
         profile.n_rows,
         profile.n_null,
         profile.n_distinct,
-        is_unique,
+        _is_unique(profile),
+        is_key,
         tuple(sorted(values)) if values else None,
         _range(profile.min_value, profile.max_value) if has_range else None,
     )
@@ -113,10 +124,14 @@ def _width(longest: int) -> int:
 
 
 def _range(least: Decimal, greatest: Decimal) -> tuple[Decimal, Decimal]:
-    """The range seen, widened to whole steps of a power of ten. It stays non-negative if it was."""
+    """The range seen with some room at each end, though never so much that an end changes its sign."""
     with localcontext(prec=60):
-        room = max((greatest - least) * HEADROOM, Decimal(1))
-        step = Decimal(10) ** room.adjusted()
-        low = ((least - room) / step).to_integral_value(ROUND_FLOOR) * step
-        high = ((greatest + room) / step).to_integral_value(ROUND_CEILING) * step
-    return (max(low, Decimal(0)) if least >= 0 else low), high
+        spread = greatest - least
+        return -_with_room(-least, spread), _with_room(greatest, spread)
+
+
+def _with_room(bound: Decimal, spread: Decimal) -> Decimal:
+    """A little more than the bound, at a whole step of a power of ten."""
+    room = min(spread, abs(bound)) * HEADROOM
+    step = Decimal(10) ** max(room, Decimal(1)).adjusted()
+    return ((bound + room) / step).to_integral_value(ROUND_CEILING) * step

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimkeep.concurrency import together
 from dimkeep.functions.logic import any_null
 from dimkeep.settings import HOT_KEY_ROWS
-from dimkeep.sources.small import small_frame
+from dimkeep.sources.small import is_small, small_frame
 
 # Keys beyond the heaviest thousand hold under 0.1% of the rows each, and are joined the plain way.
 MAX_HOT_KEYS = 1000
@@ -29,6 +29,8 @@ Lanes = dict[tuple, int]
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Lanes:
     """The keys with too many rows for one task, each with the number of lanes it should get."""
+    if is_small(rows):
+        return {}
     spark = rows.sparkSession
     lane_rows = HOT_KEY_ROWS.read(spark)
     sampled_rows = min(lane_rows, _SAMPLED_ROWS_PER_LANE)

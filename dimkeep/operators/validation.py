@@ -7,6 +7,8 @@ the values as they would be stored, that is converted to their types and fitted
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkeep.functions.dates import today
-from dimkeep.functions.logic import any_null, any_of, named_struct, one_row_each
+from dimkeep.functions.logic import any_null, any_of, named_struct, one_row_each, struct
 from dimkeep.functions.numbers import always_converts, converted
 from dimkeep.functions.text import fitted, literal, names_where, too_long
+from dimkeep.operators.grouping import aggregate, with_values
 from dimkeep.operators.keys import key_clashes
 from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.spec import LENGTH, NOT_NULL, TYPE, ColumnSpec, TableSpec
@@ -77,13 +80,27 @@ def fit(rows: DataFrame, spec: TableSpec, only_if: str | None = None) -> DataFra
 
     With ``only_if``, rows that do not meet that condition stay as they were delivered.
     """
-    values = []
-    for name, source_type in rows.dtypes:
-        value = stored_value(spec.column(name), source_type) if name in spec.types else name
-        if only_if and value != name:
-            value = f"IF({only_if}, {value}, {name})"
-        values.append(f"{value} AS {name}")
-    return rows.selectExpr(*values)
+    values = {
+        name: stored_value(spec.column(name), source_type)
+        for name, source_type in rows.dtypes
+        if name in spec.types
+    }
+    changes = {name: value for name, value in values.items() if value != name}
+    if only_if is None:
+        return with_values(rows, changes)
+    guarded = {name: f"IF(_fits, {value}, {name})" for name, value in changes.items()}
+    return with_values(rows.selectExpr("*", f"{only_if} AS _fits"), guarded).drop("_fits")
+
+
+def with_tests(rows: DataFrame, spec: TableSpec, tests: Mapping[str, str]) -> DataFrame:
+    """Add expressions that see the values as they would be stored; the rows stay as delivered."""
+    words = set(re.findall(r"\w+", " ".join(tests.values()).lower()))
+    seen = [name for name in rows.columns if name.lower() in words and name in spec.types]
+    if not seen:
+        return with_values(rows, tests)
+    converted_rows = fit(rows.selectExpr("*", f"{struct(seen)} AS _delivered"), spec.only(*seen))
+    restored = {name: f"_delivered.{name}" for name in seen}
+    return with_values(converted_rows, {**restored, **tests}).drop("_delivered")
 
 
 class Validator:
@@ -116,48 +133,52 @@ class Validator:
         """The rows as delivered, plus a struct with one never-null boolean per row rule."""
         spec, complete = self.spec, with_missing_columns(rows, self.spec)
         types = dict(complete.dtypes)
-        delivered = {column: f"_delivered_{column}" for column in types}
-        judged = complete.selectExpr(
-            *(f"{column} AS {kept}" for column, kept in delivered.items()),
-            *(f"{stored_value(column, types[column.name])} AS {column.name}" for column in spec.columns),
-        )
         tests = {
-            NOT_NULL: any_null(delivered[column] for column in spec.required_columns),
-            LENGTH: any_of(too_long(delivered[column], width) for column, width in spec.widths.items()),
+            NOT_NULL: any_null(spec.required_columns),
+            LENGTH: any_of(too_long(column, width) for column, width in spec.widths.items()),
         }
         fallible = [
-            f"{delivered[column]} IS NOT NULL AND {column} IS NULL"
-            for column, data_type in spec.types.items()
-            if not always_converts(types[column], data_type)
+            f"{column.name} IS NOT NULL AND {stored_value(column, types[column.name])} IS NULL"
+            for column in spec.columns
+            if not always_converts(types[column.name], column.data_type)
         ]
         if fallible:
             tests[TYPE] = any_of(fallible)
+        on_stored = {f"_{check.name}": check.fails(self.as_of) for check in spec.checks}
+        on_stored |= {f"_{rule.name}": rule.column for rule in spec.foreign_keys}
+
+        # The tests come before the joins, so that a later filter on them does not compute them twice.
+        tested = with_values(complete, {f"_{rule}": test for rule, test in tests.items()})
+        tested = with_tests(tested, spec, on_stored)
+        flags = {rule: f"_{rule}" for rule in [*tests, *(check.name for check in spec.checks)]}
         for rule in spec.foreign_keys:
-            found = f"_found_{rule.name}"
+            wanted, found = f"_{rule.name}", f"_{rule.name}_found"
             parent_keys = self.parents[rule.parent].selectExpr(f"{rule.parent_column} AS {found}")
-            judged = judged.join(parent_keys, F.expr(f"{rule.column} = {found}"), "left")
-            tests[rule.name] = f"{rule.column} IS NOT NULL AND {found} IS NULL"
-        tests |= {check.name: check.fails(self.as_of) for check in spec.checks}
-        return judged.selectExpr(
-            *(f"{delivered[column]} AS {column}" for column in rows.columns),
-            f"{named_struct(tests)} AS {name}",
-        )
+            tested = tested.join(parent_keys, F.expr(f"{wanted} = {found}"), "left")
+            flags[rule.name] = f"{wanted} IS NOT NULL AND {found} IS NULL"
+        return tested.selectExpr(*rows.columns, f"{named_struct(flags)} AS {name}")
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """The rows as delivered, plus ``broken``: the row rules each breaks, comma-joined."""
         flagged = self.flag(rows)
         return flagged.selectExpr(*rows.columns, f"{names_where(_flags(flagged))} AS broken")
 
-    def judge_insert(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    def judge_insert(
+        self, rows: DataFrame, stored: DataFrame | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """Like :meth:`judge`, with the primary key judged as for an insert into ``stored``.
 
-        Every row that shares its key breaks the rule; none is chosen as the winner.
+        Every row that shares its key breaks the rule; none is chosen as the winner. ``keys`` may
+        give the key of each row by a cheaper plan than that of ``rows``.
         """
         rule = self.spec.primary_key
         if rule is None:
             return self.judge(rows)
-        clashes = key_clashes(rows, rule.columns, stored).selectExpr(*rule.columns, "true AS _clash")
-        flagged = lookup_join(self.flag(rows), clashes, rule.columns, skew_of=rows)
+        keys = _stored_keys(rows if keys is None else keys, self.spec)
+        taken = None if stored is None else _stored_keys(stored, self.spec)
+        clashes = key_clashes(keys, keys.columns, taken).selectExpr(*keys.columns, "true AS _clash")
+        keyed = _stored_keys(self.flag(rows), self.spec, "*")
+        flagged = lookup_join(keyed, clashes, keys.columns, skew_of=keys)
         broken = names_where(_flags(flagged) | {rule.name: "_clash"})
         return flagged.selectExpr(*rows.columns, f"{broken} AS broken")
 
@@ -183,48 +204,70 @@ class Validator:
 def audit_together(
     validators: Sequence[Validator], rows: DataFrame, stored: DataFrame | None = None
 ) -> list[Audit]:
-    """Audit one batch under several versions of a table, which have the same key, in one pass."""
+    """Audit one batch under successive versions of a table, in one pass over it.
+
+    The versions have the same key, parents and date. One that only drops rules from the version
+    before it costs nothing extra.
+    """
     key = validators[0].spec.primary_key
     if any(validator.spec.primary_key != key for validator in validators):
         raise ValueError("tables that are audited together need the same primary key")
 
-    tests: dict[tuple[int, str | None], str] = {}
-    for version, validator in enumerate(validators):
-        rows = validator.flag(rows, f"_breaks{version}")
-        flags = _flags(rows, f"_breaks{version}")
-        tests |= {(version, rule): flag for rule, flag in flags.items()}
-        tests[version, None] = any_of(flags.values())
-    counters = {test: f"_n{position}" for position, test in enumerate(tests)}
-    counts = [f"CAST({tests[test]} AS bigint) AS {counter}" for test, counter in counters.items()]
-    summed = ["_n_rows", *counters.values()]
-
-    if key is None:
-        groups = rows.selectExpr("1L AS _n_rows", *counts, "false AS _clash")
-    else:
-        groups = rows.selectExpr(*key.columns, "1L AS _n_rows", *counts)
-        if stored is not None:
-            groups = groups.unionByName(stored.selectExpr(*key.columns), allowMissingColumns=True)
-        per_key = {counter: f"sum({counter})" for counter in summed}
-        per_key["_clash"] = f"count(*) > 1 AND NOT {any_null(key.columns)}"
-        groups = groups.groupBy(*key.columns).agg(F.expr(f"{named_struct(per_key)} AS _sums"))
-        groups = groups.select("_sums.*")
-
-    totals = {"_n_rows": "_n_rows", "_n_clashing": "IF(_clash, _n_rows, 0)"}
-    for (_, rule), counter in counters.items():
-        totals[counter] = counter if rule else f"IF(_clash, _n_rows, {counter})"
-    total = groups.selectExpr(
-        *(f"coalesce(sum({value}), 0) AS {name}" for name, value in totals.items())
-    ).first()
-
+    versions: list[dict[str, str]] = []
+    for number, validator in enumerate(validators):
+        dropped = validator.spec.dropped_from(validators[number - 1].spec) if number else None
+        if dropped is None:
+            rows = validator.flag(rows, f"_breaks{number}")
+            versions.append(_flags(rows, f"_breaks{number}"))
+        else:
+            versions.append({rule: flag for rule, flag in versions[-1].items() if rule not in dropped})
+
+    flags = [flag for version in versions for flag in version.values()]
+    faults = [any_of(version.values()) for version in versions]
+    everywhere, in_clashes = _count_rows(rows, ["true", *flags, *faults], validators[0].spec, stored)
     audits = []
-    for version, validator in enumerate(validators):
-        by_rule = {rule: total[name] for (of, rule), name in counters.items() if of == version}
-        n_bad = by_rule.pop(None)
+    for validator, version, fault in zip(validators, versions, faults):
+        by_rule = {rule: everywhere[flag] for rule, flag in version.items()}
         if key is not None:
-            by_rule[key.name] = total["_n_clashing"]
-        audits.append(Audit(validator.spec.name, total["_n_rows"], n_bad, by_rule))
+            by_rule[key.name] = in_clashes["true"]
+        n_bad = everywhere[fault] + in_clashes["true"] - in_clashes[fault]
+        audits.append(Audit(validator.spec.name, everywhere["true"], n_bad, by_rule))
     return audits
 
 
+def _count_rows(
+    rows: DataFrame, conditions: Sequence[str], spec: TableSpec, stored: DataFrame | None
+) -> tuple[Counter[str], Counter[str]]:
+    """How many rows meet each condition: among all rows, and among those whose key is not unique.
+
+    The counts are summed per key on the way, so no row has to be joined to its key's count.
+    """
+    names = {condition: f"_n{at}" for at, condition in enumerate(dict.fromkeys(conditions))}
+    ones = [f"CAST({condition} AS int) AS {name}" for condition, name in names.items()]
+    sums = {name: f"sum({name})" for name in names.values()}
+    if spec.primary_key is None:
+        groups = rows.selectExpr("false AS _clash", *ones)
+    else:
+        keyed = _stored_keys(rows, spec, *ones)
+        if stored is not None:
+            keyed = keyed.union(_stored_keys(stored, spec, *["0"] * len(ones)))
+        key = keyed.columns[: len(spec.primary_key.columns)]
+        groups = aggregate(keyed, key, _clash=f"count(*) > 1 AND NOT {any_null(key)}", **sums)
+    counts = {False: Counter(), True: Counter()}
+    for clashing, *totals in aggregate(groups, ["_clash"], **sums).collect():
+        counts[clashing].update(dict(zip(names, totals)))
+    return counts[False] + counts[True], counts[True]
+
+
+def _stored_keys(rows: DataFrame, spec: TableSpec, *others: str) -> DataFrame:
+    """The primary key as it would be stored, where "01" and "1" are one number, then the others."""
+    types = dict(rows.dtypes)
+    key = (
+        f"{stored_value(spec.column(name), types[name]) if name in types else 'NULL'} AS _key_{name}"
+        for name in spec.primary_key.columns
+    )
+    return rows.selectExpr(*key, *others)
+
+
 def _flags(flagged: DataFrame, name: str = "breaks") -> dict[str, str]:
     return {rule: f"{name}.{rule}" for rule in flagged.schema[name].dataType.names}

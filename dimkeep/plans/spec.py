@@ -176,6 +176,12 @@ class TableSpec:
         dropped = self.constraint(name)
         return replace(self, constraints=[rule for rule in self.constraints if rule is not dropped])
 
+    def dropped_from(self, earlier: TableSpec) -> set[str] | None:
+        """The names of the rules dropped since ``earlier``; None if anything else changed."""
+        if self.columns != earlier.columns or not set(self.constraints) <= set(earlier.constraints):
+            return None
+        return {rule.name for rule in set(earlier.constraints) - set(self.constraints)}
+
     def only(self, *names: str) -> TableSpec:
         """Some of the columns, without the constraints, for reading no more than is needed."""
         return TableSpec(self.name, tuple(self.column(name) for name in names))

@@ -34,7 +34,8 @@ def read_delimited(spark: SparkSession, folder: str, spec: TableSpec) -> DataFra
     in_parts = "file_name" in text.columns
     if in_parts:
         text = spark.read.schema("value string, file_name string").text(folder)
-    name = "coalesce(file_name, '')" if in_parts else "_metadata.file_name"
+    # An empty name is laid out as null, and a plain file's name comes percent-encoded.
+    name = "coalesce(file_name, '')" if in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return parse_lines(text.selectExpr(f"{name} AS file_name", "value AS line"), spec)
 
 
@@ -47,26 +48,20 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     header = literal(spec.column_names[0].upper())
     whole_line = rf"\A(?:(?:{FIELD}),){{{len(spec.columns)}}}\z"
-    fields = f"regexp_extract_all(line || ',', r'({FIELD}),', 1)"
+    fields = f"transform(regexp_extract_all(line || ',', r'({FIELD}),', 1), field -> {_unquoted('field')})"
     split = lines.where(f"line != '' AND NOT startswith(line, {header})").selectExpr(
         "file_name", "line", f"IF(line || ',' RLIKE r'{whole_line}', {fields}, NULL) AS fields"
     )
-    texts = split.selectExpr(
-        "file_name",
-        "line",
-        "fields IS NULL AS _malformed",
-        *(f"{_unquoted(f'fields[{at}]')} AS _text_{name}" for at, name in enumerate(spec.types)),
-    )
-    typed = texts.selectExpr(
-        "*",
-        *(f"{converted(f'_text_{name}', 'string', kind)} AS {name}" for name, kind in spec.types.items()),
+    texts = {name: f"fields[{position}]" for position, name in enumerate(spec.column_names)}
+    typed = split.selectExpr(
+        "*", *(f"{converted(texts[name], 'string', kind)} AS {name}" for name, kind in spec.types.items())
     )
     lost = any_of(
-        f"_text_{name} IS NOT NULL AND {name} IS NULL"
+        f"{texts[name]} IS NOT NULL AND {name} IS NULL"
         for name, data_type in spec.types.items()
         if data_type != "string"
     )
-    status = f"CASE WHEN _malformed THEN 'malformed' WHEN {lost} THEN 'bad_number' ELSE 'ok' END"
+    status = f"CASE WHEN fields IS NULL THEN 'malformed' WHEN {lost} THEN 'bad_number' ELSE 'ok' END"
     return typed.selectExpr("*", f"{status} AS status").selectExpr(
         "file_name",
         "status",

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Coded columns need only a small dictionary. Names, emails and addresses overflow any, and giving
+# up on them early halves the cost of writing a customer.
+_DICTIONARY_BYTES = 64 * 1024
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """The writer for all Parquet data of this library."""
+    return rows.write.format("parquet").option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
 
 
 class Files:

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.sources.files import Files
+from dimkeep.sources.files import Files, parquet_writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -41,5 +41,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     A Parquet table also tells the optimizer the true size and lets later steps prune columns.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

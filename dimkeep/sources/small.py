@@ -1,4 +1,4 @@
-"""The two crossings between DataFrames and Python lists, for data of bounded size only."""
+"""Size checks, and the crossings between DataFrames and Python lists that they allow."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dimkeep.settings import IN_MEMORY_ROWS
+from dimkeep.settings import IN_MEMORY_ROWS, SMALL_INPUT_BYTES
 
 
 def small_frame(
@@ -21,6 +21,12 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which reads no data, is within ``spark.dimkeep.smallInputBytes``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= SMALL_INPUT_BYTES.read(rows.sparkSession)
+
+
 def rows_if_few(rows: DataFrame) -> list[Row] | None:
     """All the rows if they are within ``spark.dimkeep.inMemoryRows``, else None."""
     bound = IN_MEMORY_ROWS.read(rows.sparkSession)

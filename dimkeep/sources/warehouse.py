@@ -19,9 +19,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.functions.text import literal, one_of
 from dimkeep.plans.spec import TableSpec
-from dimkeep.sources.files import Files
+from dimkeep.sources.files import Files, parquet_writer
 
 
 class ConcurrentChange(RuntimeError):
@@ -80,8 +79,8 @@ class Table:
     def stage(self, rows: DataFrame, notes: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
         name = _new_folder_name()
-        typed = rows.selectExpr(*_typed_columns(self.spec, rows.columns), *notes)
-        typed.write.parquet(f"{self.folder}/{name}")
+        columns = _select_list(_typed_values(self.spec.types, dict(rows.dtypes)))
+        parquet_writer(rows.selectExpr(*columns, *notes)).save(f"{self.folder}/{name}")
         return name
 
     def publish(self, staged: str | None, label: str | None = None, replace: bool = False) -> None:
@@ -121,7 +120,8 @@ class Table:
     def _read(self, loads: Sequence[Load], /, **notes: str) -> DataFrame:
         spark, paths, spec = self.warehouse.spark, self._paths(loads), self.spec.add_columns(**notes)
         if not paths:
-            return spark.sql(f"SELECT {', '.join(_typed_columns(spec))} WHERE false")
+            nulls = _select_list(_typed_values(spec.types, given={}))
+            return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return spark.read.schema(spec.schema).parquet(*paths)
 
     def _save(self, spec: TableSpec, loads: Sequence[Load]) -> None:
@@ -190,7 +190,9 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a derived result as a table without rules, in place of any earlier one; read it back."""
-        table = self.ensure(TableSpec.of_types(name, **dict(rows.dtypes)))
+        table = self.find(name)
+        if table is None:
+            return self.create(TableSpec.of_types(name, **dict(rows.dtypes)), copy_of=rows).read()
         table.replace(rows)
         return table.read()
 
@@ -203,34 +205,38 @@ class Warehouse:
         if not waiting:
             return
         staged = f"{self.root}/_routed/{uuid.uuid4().hex}"
-        _with_routes(rows, routes).write.partitionBy("routed_to").parquet(staged)
+        parquet_writer(_with_routes(rows, routes)).partitionBy("routed_to").save(staged)
         for table in waiting:
-            share, name = f"{staged}/routed_to={table.spec.name}", None
+            share, name = f"{staged}/routed_to={list(routes).index(table)}", None
             if self.files.exists(share):
                 name = _new_folder_name()
                 self.files.move(share, f"{table.folder}/{name}")
             table.publish(name, label)
 
 
-def _typed_columns(spec: TableSpec, given: Sequence[str] = ()) -> list[str]:
-    """The table's columns in its types, null unless they are among the given ones."""
-    return [
-        f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}"
-        for name, data_type in spec.types.items()
-    ]
+def _typed_values(types: Mapping[str, str], given: Mapping[str, str]) -> dict[str, str]:
+    """SQL for each column in its type, from columns with the given types; null if it is missing."""
+    return {
+        name: name if given.get(name) == kind else f"CAST({name if name in given else 'NULL'} AS {kind})"
+        for name, kind in types.items()
+    }
+
+
+def _select_list(values: Mapping[str, str]) -> list[str]:
+    return [name if value == name else f"{value} AS {name}" for name, value in values.items()]
 
 
 def _with_routes(rows: DataFrame, routes: Mapping[Table, str]) -> DataFrame:
     """Add ``routed_to`` and blank each row's values for the columns that its table lacks."""
-    cases = (f"WHEN {when} THEN {literal(table.spec.name)}" for table, when in routes.items())
+    cases = (f"WHEN {when} THEN {number}" for number, when in enumerate(routes.values()))
     route = f"CASE {' '.join(cases)} ELSE raise_error('a row has no route') END"
     types = {name: kind for table in routes for name, kind in table.spec.types.items()}
-    values = []
-    for name, data_type in types.items():
-        takers = [table.spec.name for table in routes if name in table.spec.types]
-        wanted = "true" if len(takers) == len(routes) else one_of("routed_to", takers)
-        values.append(f"IF({wanted}, CAST({name} AS {data_type}), NULL) AS {name}")
-    return rows.selectExpr("*", f"{route} AS routed_to").selectExpr(*values, "routed_to")
+    values = _typed_values(types, dict(rows.dtypes))
+    for name, value in values.items():
+        takers = [str(number) for number, table in enumerate(routes) if name in table.spec.types]
+        if len(takers) < len(routes):
+            values[name] = f"IF(routed_to IN ({', '.join(takers)}), {value}, NULL)"
+    return rows.selectExpr("*", f"{route} AS routed_to").selectExpr(*_select_list(values), "routed_to")
 
 
 def _new_folder_name() -> str:

@@ -36,13 +36,13 @@ class Trigger:
         return f"{column} BETWEEN {start} AND {end}"
 
     def unseen(self, message_id: str, written: Sequence[Table]) -> DataFrame:
-        """Once each, the messages that no earlier trigger wrote to one of the tables.
+        """The messages that no earlier trigger wrote to one of the tables, with their copies.
 
         A copy has the ``received_at`` of its original, so only that span of the tables is read.
         """
-        fresh = self.rows.where(f"{message_id} IS NOT NULL").dropDuplicates([message_id])
+        fresh = self.rows.where(f"{message_id} IS NOT NULL")
         seen = [
-            table.read(without=self.label).where(self.overlap("received_at")).select(message_id)
+            table.read(without=self.label).where(self.overlap("received_at")).selectExpr(message_id)
             for table in written
             if table.loads
         ]

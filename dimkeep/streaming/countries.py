@@ -44,7 +44,7 @@ class CountryCollector(Consumer):
 
     def handle(self, trigger: Trigger) -> None:
         label = trigger.label
-        fresh = trigger.unseen("feed_id", [self.mentions])
+        fresh = trigger.unseen("feed_id", [self.mentions]).distinct()
         self.mentions.append(fit(fresh, self.countries.spec), label)
         self.warehouse.route(
             self._variants(self.mentions.read_load(label), self.countries.read(without=label)),

@@ -48,7 +48,7 @@ class DemographicsJoin(Consumer):
             trigger.unseen("update_id", [self.updates])
         )
         routes = {self.rows: "feed_id IS NOT NULL", self.updates: "true"}
-        self.warehouse.route(fresh, routes, trigger.label)
+        self.warehouse.route(fresh.distinct(), routes, trigger.label)
         self.matched.append(self._new_pairs(trigger), trigger.label)
 
     def settle(self) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.concurrency import together
 from dimkeep.plans.spec import TableSpec
+from dimkeep.sources.files import parquet_writer
 from dimkeep.sources.warehouse import new_label
 from dimkeep.streaming.consumer import Consumer
 
@@ -31,25 +32,26 @@ def replay(consumer: Consumer, recorded: Sequence[DataFrame], n_deliveries: int
     spark, files = warehouse.spark, warehouse.files
     inbox = f"{warehouse.root}/_replays/{consumer.name}/inbox"
     waiting = f"{warehouse.root}/_replays/{consumer.name}/waiting-{run}"
-    delivery = _delivery_number(recorded[0], n_deliveries)
+    spans = _arrival_spans(recorded[0], n_deliveries)
 
-    def cut(feed: TableSpec) -> None:
-        numbered = feeds[feed].selectExpr("*", f"{delivery} AS delivery")
-        numbered.write.partitionBy("delivery").parquet(f"{waiting}/{feed.name}")
+    def cut(feed: TableSpec, number: int) -> None:
+        rows = feeds[feed].where(spans[number]).selectExpr(*feed.column_names)
+        parquet_writer(rows).save(f"{waiting}/{feed.name}-{number}")
         files.make_folder(f"{inbox}/{feed.name}")
 
-    together(spark, *(partial(cut, feed) for feed in feeds))
+    together(spark, *(partial(cut, feed, number) for feed in feeds for number in range(len(spans))))
     streams = [read_inbox(spark, inbox, feed) for feed in feeds]
-    for number in range(n_deliveries):
+    for number in range(len(spans)):
         for feed in feeds:
-            due = f"{waiting}/{feed.name}/delivery={number}"
-            if files.exists(due):
-                files.move(due, f"{inbox}/{feed.name}/{run}-{number}")
+            files.move(f"{waiting}/{feed.name}-{number}", f"{inbox}/{feed.name}/{run}-{number}")
         consumer.catch_up(*streams)
 
 
-def _delivery_number(feed: DataFrame, n_deliveries: int) -> str:
-    arrival = "unix_micros(received_at)"
-    shares = [step / n_deliveries for step in range(1, n_deliveries)]
-    cuts = feed.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", shares, 0.01)
-    return " + ".join(["0", *(f"CAST({arrival} > {int(cut)} AS int)" for cut in cuts)])
+def _arrival_spans(feed: DataFrame, n_spans: int) -> list[str]:
+    """Conditions that cut all of time into consecutive spans with about equally many arrivals."""
+    shares = ", ".join(str(step / n_spans) for step in range(1, n_spans + 1))
+    quantiles = feed.selectExpr(f"percentile_approx(unix_micros(received_at), array({shares}), 100)")
+    cuts = [f"timestamp_micros({cut}L)" for cut in (quantiles.first()[0] or [])[:-1]]
+    after = ["true", *(f"received_at > {cut}" for cut in cuts)]
+    until = [*(f"received_at <= {cut}" for cut in cuts), "true"]
+    return [f"{start} AND {end}" for start, end in zip(after, until)]

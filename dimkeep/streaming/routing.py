@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dimkeep.operators.grouping import aggregate
-from dimkeep.operators.loading import held, validator_of
+from dimkeep.operators.loading import validator_of
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.validation import Validator, fit
 from dimkeep.sources.inputs import CUSTOMER_FEED
+from dimkeep.sources.scratch import materialize
 from dimkeep.sources.warehouse import Table, Warehouse
 from dimkeep.streaming.consumer import Consumer, Trigger
 
@@ -33,7 +34,8 @@ class RowRouter(Consumer):
         self.quarantine = warehouse.ensure(QUARANTINED_FEED)
 
     def handle(self, trigger: Trigger) -> None:
-        judged = self.validator.judge(trigger.unseen("feed_id", [self.clean, self.quarantine]))
+        fresh = trigger.unseen("feed_id", [self.clean, self.quarantine]).distinct()
+        judged = self.validator.judge(fresh)
         self.warehouse.route(
             fit(judged, self.validator.spec, only_if="broken = ''"),
             {self.clean: "broken = ''", self.quarantine: "true"},
@@ -68,32 +70,30 @@ class KeyGuard(Consumer):
                           WHEN holder IS NULL THEN 'stored_key'
                           WHEN holder = feed_id THEN 'inserted'
                           ELSE 'repeated_key' END"""
-        fresh = trigger.unseen("feed_id", [self.customers, self.refused])
-        with held(self.validator.judge(fresh)) as judged:
-            decided = (
-                lookup_join(judged, self._holders(judged, trigger.label), ["cust_id"])
-                .selectExpr("*", f"{verdict} AS verdict")
-                .selectExpr("*", "IF(verdict = 'repeated_key', holder, NULL) AS holder_feed_id")
-            )
-            self.warehouse.route(
-                fit(decided, self.customers.spec, only_if="verdict = 'inserted'"),
-                {self.customers: "verdict = 'inserted'", self.refused: "true"},
-                trigger.label,
-            )
+        judged = self.validator.judge(trigger.unseen("feed_id", [self.customers, self.refused]))
+        decided = (
+            lookup_join(judged, self._holders(trigger), ["cust_id"], skew_of=trigger.rows)
+            .distinct()
+            .selectExpr("*", f"{verdict} AS verdict")
+            .selectExpr("*", "IF(verdict = 'repeated_key', holder, NULL) AS holder_feed_id")
+        )
+        self.warehouse.route(
+            fit(decided, self.customers.spec, only_if="verdict = 'inserted'"),
+            {self.customers: "verdict = 'inserted'", self.refused: "true"},
+            trigger.label,
+        )
 
     def result(self) -> DataFrame:
         refused = self.refused.read().select("feed_id", "cust_id", "verdict", "holder_feed_id")
         inserted = self.customers.read().where("feed_id IS NOT NULL")
         return refused.union(inserted.selectExpr("feed_id", "cust_id", "'inserted'", "NULL"))
 
-    def _holders(self, judged: DataFrame, label: str) -> DataFrame:
+    def _holders(self, trigger: Trigger) -> DataFrame:
         """Per validly offered id, the message that holds it now; null for a row from no message."""
-        firsts = aggregate(
-            judged.where("broken = ''"), ["cust_id"], first="min(struct(received_at, feed_id)).feed_id"
-        )
+        valid = self.validator.valid_rows(trigger.rows)
+        firsts = aggregate(valid, ["cust_id"], first="min(struct(received_at, feed_id)).feed_id")
         # The semi join lets a small trigger filter the table's keys instead of shuffling them.
-        stored = self.customers.read(without=label).join(firsts, "cust_id", "left_semi")
-        stored = stored.selectExpr("cust_id", "feed_id", "true AS is_stored")
-        return firsts.join(stored, "cust_id", "left").selectExpr(
-            "cust_id", "IF(is_stored, feed_id, first) AS holder"
-        )
+        offered = trigger.rows.select("cust_id").distinct()
+        stored = self.customers.read(without=trigger.label).join(offered, "cust_id", "left_semi")
+        claims = firsts.join(stored.selectExpr("cust_id", "feed_id", "true AS is_stored"), "cust_id", "left")
+        return materialize(claims.selectExpr("cust_id", "IF(is_stored, feed_id, first) AS holder"), "holders")

@@ -14,11 +14,21 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.plans.spec import TableSpec
+from dimkeep.settings import HOT_KEY_ROWS, IN_MEMORY_ROWS, SMALL_INPUT_BYTES
 from dimkeep.sources import inputs
+from dimkeep.sources.warehouse import Warehouse
 
 SOURCES = {spec.name: spec for spec in inputs.ALL_SOURCES}
 START = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
+# Settings under which small inputs take the paths meant for large ones: lanes, passes and shuffles.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS.key: 3,
+    SMALL_INPUT_BYTES.key: 0,
+    IN_MEMORY_ROWS.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -79,6 +89,11 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def stored(spark: SparkSession, target: str, table: str, *columns: str) -> list[tuple]:
+    """What a new reader finds in a target table."""
+    return tuples(Warehouse(spark, target).table(table).read().selectExpr(*columns or "*"))
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def rank(row: tuple) -> list:
         return [(False, 0) if value is None or isinstance(value, float) else (True, value) for value in row]
