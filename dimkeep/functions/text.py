@@ -23,8 +23,8 @@ def needed_width(text: str) -> str:
 
 
 def too_long(text: str, width: int) -> str:
-    """Whether the text overflows the width; never null."""
-    return f"(({needed_width(text)} > {width}) IS TRUE)"
+    """Whether the text overflows the width; never null. The byte count clears most values unread."""
+    return f"IF(octet_length({text}) > {width}, {needed_width(text)} > {width}, false)"
 
 
 def fitted(text: str, width: int) -> str:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.jobs.candidates import country_candidates, customer_candidates
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.batches import batch_outcomes
+from dimkeep.operators.grouping import once_each
 from dimkeep.operators.loading import try_insert, validator_of
 from dimkeep.operators.skew import lookup_join
-from dimkeep.operators.validation import fit
+from dimkeep.operators.validation import fit, fit_accepted
 from dimkeep.plans.dimensions import COUNTRY_COLUMNS, COUNTRY_TEXTS, CUSTOMER, CUSTOMER_COLUMNS
 from dimkeep.plans.spec import TableSpec
-from dimkeep.sources.delimited import read_delimited, write_lines
+from dimkeep.sources.delimited import read_delimited, write_in_parts
 from dimkeep.sources.inputs import CUSTOMER_FEED, CUSTOMER_LINES, CUSTOMERS_CORE, CUSTOMERS_EXT
 from dimkeep.sources.scratch import scratch_path
 from dimkeep.sources.warehouse import Table, new_label
@@ -95,12 +96,11 @@ def append_with_quarantine(
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table, quarantine = run.customers(with_lineage=True), run.warehouse.ensure(CUSTOMER_QUARANTINE)
-    judged = validator_of(table, run.as_of).judge_insert(
-        run.read(CUSTOMER_FEED).distinct(), stored=table.read(), keys=run.messages(["cust_id"])
-    )
+    offered = once_each(run.read(CUSTOMER_FEED), "feed_id")
+    judged = validator_of(table, run.as_of).judge_insert(offered, table.read(), index=run.messages(["cust_id"]))
     label = new_label()
     run.warehouse.route(
-        fit(judged, table.spec, only_if="broken = ''"),
+        fit_accepted(judged, table.spec, "broken = ''"),
         {table: "broken = ''", quarantine: "true"},
         label,
     )
@@ -125,11 +125,13 @@ def ingest_customer_files(
     """
     run = Run(spark, source_dir, target_dir)
     if files_dir is None:
-        files_dir = scratch_path(spark, "customer-files")
-        write_lines(run.read(CUSTOMER_LINES), files_dir)
+        restored = scratch_path(spark, "customer-files")
+        write_in_parts(run.read(CUSTOMER_LINES), restored)
+        parsed = read_delimited(spark, restored, CUSTOMER, in_parts=True)
+    else:
+        parsed = read_delimited(spark, files_dir, CUSTOMER)
     staged, rejected = run.warehouse.ensure(STAGED_CUSTOMERS), run.warehouse.ensure(REJECTED_LINES)
     label = new_label()
-    parsed = read_delimited(spark, files_dir, CUSTOMER)
     run.warehouse.route(parsed, {staged: "status = 'ok'", rejected: "true"}, label)
     return staged.read_load(label).unionByName(rejected.read_load(label), allowMissingColumns=True)
 

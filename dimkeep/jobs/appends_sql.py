@@ -15,7 +15,7 @@ def _appended(stored: str, key: str, candidates: str, table_rules: dict[str, str
 COUNTRIES_AFTER_APPEND = _appended(
     "stored_countries",
     "country_id",
-    rules.fitted_texts(f"(SELECT {rules.COUNTRY} FROM customers_core GROUP BY ALL)", rules.COUNTRY_WIDTHS),
+    rules.fitted_texts(rules.COUNTRY_CANDIDATES, rules.COUNTRY_WIDTHS),
     rules.COUNTRY_RULES,
 )
 

@@ -29,9 +29,13 @@ WITH RECURSIVE replay(turn, ids) AS (
     SELECT request.turn, if(fault IS NULL AND list_unique({_MOVED_IDS}) = len(ids), {_MOVED_IDS}, ids)
     FROM replay JOIN {_REQUESTS} request ON request.turn = replay.turn + 1),
 moves AS (
-    SELECT unnest(arg_min(ids, turn)) AS country_id, unnest(arg_max(ids, turn)) AS new_id FROM replay)
-SELECT cust_id, country_id AS old_country_id, coalesce(new_id, country_id) AS country_id, country_name
-FROM stored_customers LEFT JOIN moves USING (country_id) LEFT JOIN stored_countries USING (country_id)
+    SELECT unnest(arg_min(ids, turn)) AS country_id, unnest(arg_max(ids, turn)) AS new_id FROM replay),
+customers AS (
+    SELECT cust_id, country_id AS old_country_id, coalesce(new_id, country_id) AS new_id
+    FROM stored_customers LEFT JOIN moves USING (country_id)),
+countries AS (SELECT new_id, country_name FROM stored_countries JOIN moves USING (country_id))
+SELECT cust_id, old_country_id, new_id AS country_id, country_name
+FROM customers LEFT JOIN countries USING (new_id)
 """
 
 REKEY_OUTCOMES = f"""

@@ -88,8 +88,8 @@ def golden_customer_records(
     return records
 
 
-def _linked_customers(customers: DataFrame) -> DataFrame:
-    """``cust_id``, ``cluster_id`` and ``n_linked`` of the customers that have any link."""
+def contact_links(customers: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) from the least holder of each shared email or phone number to its other holders."""
     keys = f"array({email_key('cust_email')}, {phone_key('cust_main_phone_number')})"
     held = customers.selectExpr("cust_id", f"posexplode({keys}) AS (kind, key)").where("key IS NOT NULL")
     # One holder too many proves a placeholder. Spark applies that bound before the shuffle, so a
@@ -99,8 +99,12 @@ def _linked_customers(customers: DataFrame) -> DataFrame:
     stars = ranked.where(f"position <= {MAX_HOLDERS + 1}").selectExpr(
         f"min(cust_id) OVER ({by_key}) AS a", "cust_id AS b", f"count(*) OVER ({by_key}) AS n_holders"
     )
-    links = stars.where(f"n_holders <= {MAX_HOLDERS} AND a != b")
-    return connected_components(links).toDF("cust_id", "cluster_id", "n_linked")
+    return stars.where(f"n_holders <= {MAX_HOLDERS} AND a != b").drop("n_holders")
+
+
+def _linked_customers(customers: DataFrame) -> DataFrame:
+    """``cust_id``, ``cluster_id`` and ``n_linked`` of the customers that have any link."""
+    return connected_components(contact_links(customers)).toDF("cust_id", "cluster_id", "n_linked")
 
 
 def _memberships(customers: DataFrame, linked: DataFrame) -> DataFrame:

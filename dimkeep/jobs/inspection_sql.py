@@ -8,7 +8,7 @@ def _selection(column: str, condition: str) -> str:
 
 
 CORE_EXTRACT = "SELECT * FROM customers_core"
-OFFERED_COUNTRIES = f"SELECT {rules.COUNTRY} FROM customers_core GROUP BY ALL"
+OFFERED_COUNTRIES = f"SELECT * FROM {rules.COUNTRY_CANDIDATES}"
 OFFERED_CHANNELS = "SELECT * RENAME (channel_desc AS channels_desc) FROM channel_source"
 
 JOINED_EXTRACTS = """

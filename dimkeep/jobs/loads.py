@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.jobs.candidates import channel_candidates, country_candidates, customer_candidates
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.loading import alter, try_insert, validator_of
+from dimkeep.operators.profiling import column_fit
 from dimkeep.operators.validation import Audit, Validator, audit_together, fit
 from dimkeep.plans.dimensions import CHANNEL_STAGES, COUNTRY, CUSTOMER, CUSTOMER_STAGES
 from dimkeep.plans.spec import TableSpec
@@ -52,6 +54,17 @@ CHANNELS = Dimension(CHANNEL_STAGES, lambda run: channel_candidates(run.read(CHA
 LOAD_ORDER = (COUNTRIES, CUSTOMERS, CHANNELS)
 
 
+def create_dimensions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Create the three tables, empty and under their initial rules, and show how each column suits the extracts.
+
+    Returns every column of the created tables with the candidates that it would refuse: ``n_missing``
+    nulls if it is required, and ``n_too_long`` texts.
+    """
+    run = Run(spark, source_dir, target_dir)
+    tables = [(run.warehouse.create(dimension.stages[0]), dimension.candidates(run)) for dimension in LOAD_ORDER]
+    return reduce(DataFrame.union, (column_fit(candidates, table.spec) for table, candidates in tables))
+
+
 def load_country(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Build the country dimension from the countries named in the customer extract.
 
@@ -90,20 +103,16 @@ def load_channels(spark: SparkSession, source_dir: str, target_dir: str | None =
     return _load(run, CHANNELS)
 
 
-def load_all_dimensions(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
-    load_id: str | None = None,
+def load_dimensions(
+    spark: SparkSession, source: str, target: str, as_of: date | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Create and load all three dimensions in one target, and report on each.
+    """Create and load all three dimensions in one target, as of one date (today by default).
 
     A refused load neither stops nor undoes the others, but customers are judged against the
     countries really stored. Running again with the same ``load_id`` resumes: the tables which that
     load has filled are skipped, and reported with no rows offered.
     """
-    run = Run(spark, source_dir, target_dir, as_of)
+    run = Run(spark, source, target, as_of)
     report = []
     for name, audit in _load_each(run, load_id or new_label()):
         n_offered, n_bad = (audit.n_rows, audit.n_bad) if audit else (0, 0)
@@ -112,6 +121,21 @@ def load_all_dimensions(
     return small_frame(spark, report, schema)
 
 
+def load_all_dimensions(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Create and load all three dimensions, countries first, and report each outcome.
+
+    Returns, per table, the rows offered, those that break a rule, whether they were ``loaded`` and
+    the rows stored afterwards. Give the same load id again to resume after a stop or a refusal.
+    """
+    return load_dimensions(spark, source_dir, target_dir or scratch_path(spark, "target"), as_of, load_id)
+
+
 def resume_dimension_loads(
     spark: SparkSession,
     source_dir: str,
@@ -171,10 +195,13 @@ def relax_and_retry_customer_load(
 def _load(run: Run, dimension: Dimension) -> DataFrame:
     """Try the load. An accepted one is read back; only a refused one is judged row by row."""
     table, candidates, label = dimension.table(run), dimension.candidates(run), new_label()
-    if try_insert(table, candidates, run.as_of, label=label).accepted:
+    audit = try_insert(table, candidates, run.as_of, label=label)
+    if audit.accepted:
         stored = table.read_load(label)
         return stored.selectExpr(*candidates.columns, "'' AS broken", "true AS loaded")
-    judged = validator_of(table, run.as_of).judge_insert(candidates, stored=table.read())
+    validator = validator_of(table, run.as_of)
+    only_row_rules = set(audit.broken) <= set(validator.row_rules)
+    judged = validator.judge(candidates) if only_row_rules else validator.judge_insert(candidates, table.read())
     return fit(judged, table.spec).selectExpr("*", "false AS loaded")
 
 

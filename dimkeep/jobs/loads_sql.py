@@ -26,18 +26,35 @@ def _stage(number: int, widths: dict[str, int], dropped: list[str]) -> str:
         FROM ({rules.rule_counts(candidates, in_force)})"""
 
 
-LOADED_COUNTRIES = _load(
-    rules.fitted_texts(f"(SELECT {rules.COUNTRY} FROM customers_core GROUP BY ALL)", rules.COUNTRY_WIDTHS),
-    rules.COUNTRY_RULES,
-)
+def _columns(table: str, candidates: str, names: list[str], widths: dict[str, int], required: list[str]) -> str:
+    types = {"cust_year_of_birth": "int", "cust_credit_limit": "decimal(18,2)"} | dict.fromkeys(widths, "string")
+    return rules.union_all(
+        f"""SELECT '{table}' AS table_name, {position} AS position, '{name}' AS column_name,
+                   '{types.get(name, "bigint")}' AS data_type, {widths.get(name, "NULL")}::INTEGER AS width,
+                   {name in required} AS required,
+                   count(*) FILTER ({name in required} AND {name} IS NULL) AS n_missing,
+                   count(*) FILTER (length(rtrim({name}::VARCHAR, ' ')) > {widths.get(name, "NULL")}) AS n_too_long
+            FROM {candidates}"""
+        for position, name in enumerate(names, start=1)
+    )
 
-LOADED_CUSTOMERS = _load(rules.fitted(rules.CANDIDATES), _FINAL_RULES)
 
-LOADED_CHANNELS = _load(
-    rules.fitted_texts("(SELECT * RENAME (channel_desc AS channels_desc) FROM channel_source)", _CHANNEL_WIDTHS),
-    _CHANNEL_RULES,
+_COUNTRY_NAMES = rules.COUNTRY.split(", ")
+_CHANNEL_NAMES = ["channel_id", *_CHANNEL_WIDTHS]
+_CHANNELS = "(SELECT * RENAME (channel_desc AS channels_desc) FROM channel_source)"
+
+CREATED_COLUMNS = rules.union_all(
+    [
+        _columns("country", rules.COUNTRY_CANDIDATES, _COUNTRY_NAMES, rules.COUNTRY_WIDTHS, _COUNTRY_NAMES),
+        _columns("customer", rules.CANDIDATES, rules.CUSTOMER_NAMES, rules.INITIAL_WIDTHS, rules.REQUIRED_NAMES),
+        _columns("channels", _CHANNELS, _CHANNEL_NAMES, _CHANNEL_WIDTHS, _CHANNEL_NAMES[:3]),
+    ]
 )
 
+LOADED_COUNTRIES = _load(rules.fitted_texts(rules.COUNTRY_CANDIDATES, rules.COUNTRY_WIDTHS), rules.COUNTRY_RULES)
+LOADED_CUSTOMERS = _load(rules.fitted(rules.CANDIDATES), _FINAL_RULES)
+LOADED_CHANNELS = _load(rules.fitted_texts(_CHANNELS, _CHANNEL_WIDTHS), _CHANNEL_RULES)
+
 _AGAINST_LOADED_COUNTRIES = _FINAL_RULES | {
     "FK_CUSTOMER_COUNTRY": "country_id IS NOT NULL "
     "AND country_id NOT IN (SELECT country_id FROM countries WHERE loaded)"

@@ -15,6 +15,7 @@ CUSTOMER_NAMES = (
 ).split()
 CUSTOMER = ", ".join(CUSTOMER_NAMES)
 COUNTRY = "country_id, country_name, country_subregion, country_region"
+REQUIRED_NAMES = ["cust_id", "cust_first_name", "cust_last_name", "country_id"]
 CODED_NAMES = ("cust_gender", "cust_marital_status", "cust_income_level")
 
 COUNTRY_WIDTHS = {"country_name": 100, "country_subregion": 100, "country_region": 100}
@@ -37,6 +38,7 @@ MESSAGES = "(SELECT DISTINCT * FROM customer_feed)"
 UPDATES = "(SELECT DISTINCT * FROM demographics_feed)"
 CURRENT_YEAR = "year(timezone('UTC', now()))"
 
+COUNTRY_CANDIDATES = f"(SELECT {COUNTRY} FROM customers_core GROUP BY ALL)"
 CANDIDATES = f"""(
     SELECT {CUSTOMER} FROM (
         SELECT core.* REPLACE (ifnull(ext.cust_gender, core.cust_gender) AS cust_gender),
@@ -103,8 +105,7 @@ def cents(text: str) -> str:
 
 # What breaks each rule, on fitted values.
 ROW_RULES = {
-    "NOT_NULL": "cust_id IS NULL OR cust_first_name IS NULL OR cust_last_name IS NULL "
-    "OR country_id IS NULL",
+    "NOT_NULL": " OR ".join(f"{name} IS NULL" for name in REQUIRED_NAMES),
     "LENGTH": overflows(WIDTHS),
     "FK_CUSTOMER_COUNTRY": "country_id IS NOT NULL "
     "AND country_id NOT IN (SELECT country_id FROM stored_countries)",

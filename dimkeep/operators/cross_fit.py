@@ -75,7 +75,7 @@ def cross_predict(
     coded = with_values(rows, {**levels, "_label": f"CAST({label} AS double)"})
     split = _split(coded, unit, list(levels))
     encoder = _encoder(split.examples, features)
-    encoded = encoder.transform(split.examples)
+    encoded = encoder.transform(split.examples).select("features", "weight", "_fold", "_label").persist()
 
     def train(fold: int) -> tuple[Model | None, str]:
         """The model that has not seen the fold, and SQL that reads its prediction."""
@@ -92,7 +92,10 @@ def cross_predict(
         return estimator.fit(others), guess
 
     folds = [*split.folds, _UNLABELLED]
-    trained = together(rows.sparkSession, *(partial(train, fold) for fold in folds))
+    try:
+        trained = together(rows.sparkSession, *(partial(train, fold) for fold in folds))
+    finally:
+        encoded.unpersist()
     models = [model for model, _ in trained if model is not None]
     cases = " ".join(f"WHEN {fold} THEN {guess}" for fold, (_, guess) in zip(folds, trained))
     scored = PipelineModel([encoder, *models]).transform(split.rows)

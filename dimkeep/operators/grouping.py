@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,21 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFra
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in ``order``; nulls sort first.
+    """Per key, the row that is greatest in ``order``; nulls sort first."""
+    return _one_per_key(rows, key, lambda row: f"max_by({row}, {struct(order)})")
 
-    This is an aggregate and not a window, so a hot key is cut to one row before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in key]
-    winners = aggregate(rows, key, _winner=f"max_by({struct(others)}, {struct(order)})")
-    return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in rows.columns))
+
+def once_each(rows: DataFrame, message_id: str) -> DataFrame:
+    """One of the rows with each id, which are copies of each other. The result is partitioned by the id."""
+    return _one_per_key(rows, [message_id], lambda row: f"first({row})")
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], str]) -> DataFrame:
+    # An aggregate cuts a hot key to one row before the shuffle. Picking the row as one struct takes
+    # half the time that ``dropDuplicates`` needs to pick its columns one by one.
+    row = struct(name for name in rows.columns if name not in key)
+    picked = aggregate(rows, key, _row=pick(row))
+    return picked.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

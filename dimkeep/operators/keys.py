@@ -1,4 +1,4 @@
-"""Operators on keys: redelivered messages, repeated keys and keys without a parent."""
+"""Operators on keys: repeated keys and keys without a parent."""
 
 from __future__ import annotations
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import any_null, one_row_each
 from dimkeep.functions.numbers import is_number_type
-from dimkeep.functions.text import literal, lower_case, needed_width, one_of
+from dimkeep.functions.text import literal, lower_case, needed_width, one_of, too_long
 from dimkeep.operators.grouping import aggregate, join_null_safe, value_counts
+from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.small import small_frame
 
 
@@ -181,6 +182,24 @@ def category_drift(
     )
 
 
+def column_fit(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each column of the table, with the rows it would refuse as ``n_missing`` and ``n_too_long``."""
+    columns = (
+        {
+            "table_name": literal(spec.name),
+            "position": position,
+            "column_name": literal(column.name),
+            "data_type": literal(column.data_type),
+            "width": column.width or "CAST(NULL AS int)",
+            "required": column.required,
+            "n_missing": f"count_if({column.name} IS NULL)" if column.required else "0L",
+            "n_too_long": f"count_if({too_long(column.name, column.width) if column.width else 'false'})",
+        }
+        for position, column in enumerate(spec.columns, start=1)
+    )
+    return rows.selectExpr(one_row_each(columns))
+
+
 def blocking_rows(rows: DataFrame, columns: Sequence[str], widths: Sequence[int]) -> DataFrame:
     """Per ``column_name``, ``width`` and ``nullable``, the rows that such a column could not hold."""
     lengths = rows.selectExpr(*(f"{needed_width(name)} AS {name}" for name in columns))

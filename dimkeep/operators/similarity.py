@@ -14,11 +14,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimkeep.functions.logic import one_row_each
 from dimkeep.operators.grouping import aggregate
-from dimkeep.operators.skew import lookup_join
+from dimkeep.sources.scratch import materialize
 
 CROWDED_BLOCK = 1000
 # The number of deletions grows with the square of the length, so longer texts use segments.
@@ -38,11 +37,9 @@ def similar_texts(
     if crowded.isEmpty():
         candidates = _sharing_a_segment(texts, block, max_edits)
     else:
-        sized = lookup_join(texts, crowded, block)
-        long_enough = f"length(text) > {LONGEST_FOR_DELETIONS - max_edits}"
-        short_enough = f"length(text) <= {LONGEST_FOR_DELETIONS}"
-        by_segment = sized.where(f"_n_texts IS NULL OR {long_enough}")
-        by_deletion = sized.where(f"_n_texts IS NOT NULL AND {short_enough}")
+        sized = texts.join(materialize(crowded, "crowded-blocks"), list(block), "left")
+        by_segment = sized.where(f"_n_texts IS NULL OR length(text) > {LONGEST_FOR_DELETIONS - max_edits}")
+        by_deletion = sized.where(f"_n_texts IS NOT NULL AND length(text) <= {LONGEST_FOR_DELETIONS}")
         candidates = _sharing_a_segment(by_segment, block, max_edits).union(
             _sharing_a_deletion(by_deletion, block, max_edits)
         )
@@ -75,28 +72,37 @@ def _sharing_a_segment(texts: DataFrame, block: Sequence[str], k: int) -> DataFr
         if abs(gap - shift) <= k - part
     ]
     own = [(0, part, 0) for part in range(k + 1)]
-    return _meet(signatures(own), signatures(probes), block)
+    # Size estimates ignore how many signatures a text makes, so a broadcast has to be ruled out.
+    others = signatures(probes).withColumnRenamed("text", "other").hint("merge")
+    pairs = signatures(own).join(others, ["signature", *block])
+    return pairs.where("(length(text), text) < (length(other), other)").select(*block, "text", "other")
 
 
 def _sharing_a_deletion(texts: DataFrame, block: Sequence[str], k: int) -> DataFrame:
-    """Pair the texts that have a remainder in common after up to ``k`` deletions."""
+    """Pair the texts that have a remainder in common after up to ``k`` deletions.
+
+    The many remainders are joined as two hashes each, and only the matches get their texts back.
+    """
+    in_block = ", ".join(block)
+    named = texts.selectExpr(*block, "text", f"xxhash64({in_block}, text) AS id")
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rests = texts.repartition(partitions, "text").selectExpr(*block, "text", "text AS rest", "1 AS at")
+    rests = named.repartition(partitions, "id").selectExpr(
+        "id", f"xxhash64({in_block}) AS place", "text AS rest", "1 AS at"
+    )
     for _ in range(k):
         # Positions only move right, and the one past the end deletes nothing. Within a run of
         # equal characters it is enough to delete the first.
         rests = (
             rests.selectExpr("*", "explode(sequence(at, length(rest) + 1)) AS cut")
             .where("cut = at OR substring(rest, cut, 1) != substring(rest, cut - 1, 1)")
-            .selectExpr(*block, "text", "overlay(rest, '', cut, 1) AS rest", "cut AS at")
+            .selectExpr("id", "place", "overlay(rest, '', cut, 1) AS rest", "cut AS at")
         )
-    signatures = rests.selectExpr(*block, "text", "xxhash64(rest) AS signature")
-    return _meet(signatures, signatures, block)
-
-
-def _meet(shorter: DataFrame, longer: DataFrame, block: Sequence[str]) -> DataFrame:
-    # Size estimates ignore how many signatures a text makes, so a broadcast has to be ruled out.
-    others = longer.withColumnRenamed("text", "other").hint("merge")
-    pairs = shorter.join(others, ["signature", *block])
-    in_order = F.expr("(length(text), text) < (length(other), other)")
-    return pairs.where(in_order).select(*block, "text", "other")
+    signatures = rests.selectExpr("xxhash64(place, rest) AS signature", "id").hint("merge")
+    matches = signatures.join(signatures.toDF("signature", "other_id"), "signature").where("id < other_id")
+    return (
+        matches.select("id", "other_id")
+        .distinct()
+        .join(named, "id")
+        .join(named.toDF(*block, "other", "other_id"), [*block, "other_id"])
+        .select(*block, "text", "other")
+    )

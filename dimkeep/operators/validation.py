@@ -75,21 +75,20 @@ def with_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr("*", *nulls) if nulls else rows
 
 
-def fit(rows: DataFrame, spec: TableSpec, only_if: str | None = None) -> DataFrame:
-    """Convert and fit those of the table's columns that the rows have; keep the others.
+def fit(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Convert and fit those of the table's columns that the rows have; keep the others."""
+    values = {name: stored_value(spec.column(name), kind) for name, kind in rows.dtypes if name in spec.types}
+    return with_values(rows, {name: value for name, value in values.items() if value != name})
 
-    With ``only_if``, rows that do not meet that condition stay as they were delivered.
+
+def fit_accepted(rows: DataFrame, spec: TableSpec, accepted: str) -> DataFrame:
+    """Fit the texts of the rows that meet a condition, and leave the other rows as delivered.
+
+    Accepted rows have to be valid, so that all there is beyond a width is spaces.
     """
-    values = {
-        name: stored_value(spec.column(name), source_type)
-        for name, source_type in rows.dtypes
-        if name in spec.types
-    }
-    changes = {name: value for name, value in values.items() if value != name}
-    if only_if is None:
-        return with_values(rows, changes)
-    guarded = {name: f"IF(_fits, {value}, {name})" for name, value in changes.items()}
-    return with_values(rows.selectExpr("*", f"{only_if} AS _fits"), guarded).drop("_fits")
+    widths = {name: width for name, width in spec.widths.items() if name in rows.columns}
+    cuts = {name: f"IF(_accepted, substring({name}, 1, {width}), {name})" for name, width in widths.items()}
+    return with_values(rows.selectExpr("*", f"{accepted} AS _accepted"), cuts).drop("_accepted")
 
 
 def with_tests(rows: DataFrame, spec: TableSpec, tests: Mapping[str, str]) -> DataFrame:
@@ -164,21 +163,27 @@ class Validator:
         return flagged.selectExpr(*rows.columns, f"{names_where(_flags(flagged))} AS broken")
 
     def judge_insert(
-        self, rows: DataFrame, stored: DataFrame | None = None, keys: DataFrame | None = None
+        self, rows: DataFrame, stored: DataFrame | None = None, index: DataFrame | None = None
     ) -> DataFrame:
         """Like :meth:`judge`, with the primary key judged as for an insert into ``stored``.
 
-        Every row that shares its key breaks the rule; none is chosen as the winner. ``keys`` may
-        give the key of each row by a cheaper plan than that of ``rows``.
+        Every row that shares its key breaks the rule; none is chosen as the winner. Rows that are
+        partitioned by a unique id need not be shuffled again if ``index`` gives, for each of them,
+        that id and then the key.
         """
         rule = self.spec.primary_key
         if rule is None:
             return self.judge(rows)
-        keys = _stored_keys(rows if keys is None else keys, self.spec)
+        keys = _stored_keys(rows if index is None else index, self.spec)
         taken = None if stored is None else _stored_keys(stored, self.spec)
         clashes = key_clashes(keys, keys.columns, taken).selectExpr(*keys.columns, "true AS _clash")
-        keyed = _stored_keys(self.flag(rows), self.spec, "*")
-        flagged = lookup_join(keyed, clashes, keys.columns, skew_of=keys)
+        flagged = self.flag(rows)
+        if index is None:
+            flagged = lookup_join(_stored_keys(flagged, self.spec, "*"), clashes, keys.columns, skew_of=keys)
+        else:
+            row_id = index.columns[0]
+            marks = lookup_join(_stored_keys(index, self.spec, row_id), clashes, keys.columns)
+            flagged = flagged.join(marks.where("_clash"), row_id, "left")
         broken = names_where(_flags(flagged) | {rule.name: "_clash"})
         return flagged.selectExpr(*rows.columns, f"{broken} AS broken")
 

@@ -21,8 +21,5 @@ class Setting:
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.dimkeep.hotKeyRows", 20_000)
 
-# Inputs up to this size are not searched for hot keys: one task gets through all of it quickly.
-SMALL_INPUT_BYTES = Setting("spark.dimkeep.smallInputBytes", 8 * 1024 * 1024)
-
 # A step-by-step computation is finished in memory once at most this many rows are left of it.
 IN_MEMORY_ROWS = Setting("spark.dimkeep.inMemoryRows", 50_000)

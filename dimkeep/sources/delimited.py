@@ -17,7 +17,7 @@ from dimkeep.plans.spec import TableSpec
 FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_in_parts(lines: DataFrame, folder: str) -> None:
     """Lay (``file_name``, ``line_text``) rows out as text, in no particular order.
 
     Each file becomes a folder ``file_name=<name>`` of parts, so that a huge one has many writers.
@@ -28,14 +28,15 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     present.hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
 
 
-def read_delimited(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Parse a folder of plain files, or one laid out by :func:`write_lines`; see :func:`parse_lines`."""
-    text = spark.read.schema("value string").text(folder)
-    in_parts = "file_name" in text.columns
+def read_delimited(spark: SparkSession, folder: str, spec: TableSpec, in_parts: bool = False) -> DataFrame:
+    """Parse a folder of plain files, or one from :func:`write_in_parts`; see :func:`parse_lines`."""
     if in_parts:
-        text = spark.read.schema("value string, file_name string").text(folder)
-    # An empty name is laid out as null, and a plain file's name comes percent-encoded.
-    name = "coalesce(file_name, '')" if in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        # Spark lays an empty name out as null.
+        schema, name = "value string, file_name string", "coalesce(file_name, '')"
+    else:
+        # The name comes percent-encoded, but a plus sign in it stands for itself.
+        schema, name = "value string", "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    text = spark.read.schema(schema).text(folder)
     return parse_lines(text.selectExpr(f"{name} AS file_name", "value AS line"), spec)
 
 
@@ -47,11 +48,12 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     line. Fields are not trimmed, and an empty one is null. The table's rules are not checked.
     """
     header = literal(spec.column_names[0].upper())
-    whole_line = rf"\A(?:(?:{FIELD}),){{{len(spec.columns)}}}\z"
-    fields = f"transform(regexp_extract_all(line || ',', r'({FIELD}),', 1), field -> {_unquoted('field')})"
     split = lines.where(f"line != '' AND NOT startswith(line, {header})").selectExpr(
-        "file_name", "line", f"IF(line || ',' RLIKE r'{whole_line}', {fields}, NULL) AS fields"
+        "file_name", "line", rf"regexp_extract_all(line || ',', r'\G({FIELD}),', 1) AS found"
     )
+    # The search stops at the first malformed field, and then the fields do not add up to the line.
+    is_whole = f"size(found) = {len(spec.columns)} AND array_join(found, ',') = line"
+    split = split.selectExpr("*", f"IF({is_whole}, transform(found, text -> {_unquoted('text')}), NULL) AS fields")
     texts = {name: f"fields[{position}]" for position, name in enumerate(spec.column_names)}
     typed = split.selectExpr(
         "*", *(f"{converted(texts[name], 'string', kind)} AS {name}" for name, kind in spec.types.items())

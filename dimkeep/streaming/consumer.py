@@ -10,6 +10,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
+from dimkeep.operators.grouping import once_each
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CUSTOMER_FEED
 from dimkeep.sources.warehouse import Table, Warehouse
@@ -36,11 +37,11 @@ class Trigger:
         return f"{column} BETWEEN {start} AND {end}"
 
     def unseen(self, message_id: str, written: Sequence[Table]) -> DataFrame:
-        """The messages that no earlier trigger wrote to one of the tables, with their copies.
+        """Once each, the messages that no earlier trigger wrote to one of the tables.
 
         A copy has the ``received_at`` of its original, so only that span of the tables is read.
         """
-        fresh = self.rows.where(f"{message_id} IS NOT NULL")
+        fresh = once_each(self.rows.where(f"{message_id} IS NOT NULL"), message_id)
         seen = [
             table.read(without=self.label).where(self.overlap("received_at")).selectExpr(message_id)
             for table in written

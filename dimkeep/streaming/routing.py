@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.loading import validator_of
 from dimkeep.operators.skew import lookup_join
-from dimkeep.operators.validation import Validator, fit
+from dimkeep.operators.validation import Validator, fit_accepted
 from dimkeep.sources.inputs import CUSTOMER_FEED
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.warehouse import Table, Warehouse
@@ -34,10 +34,9 @@ class RowRouter(Consumer):
         self.quarantine = warehouse.ensure(QUARANTINED_FEED)
 
     def handle(self, trigger: Trigger) -> None:
-        fresh = trigger.unseen("feed_id", [self.clean, self.quarantine]).distinct()
-        judged = self.validator.judge(fresh)
+        judged = self.validator.judge(trigger.unseen("feed_id", [self.clean, self.quarantine]))
         self.warehouse.route(
-            fit(judged, self.validator.spec, only_if="broken = ''"),
+            fit_accepted(judged, self.validator.spec, "broken = ''"),
             {self.clean: "broken = ''", self.quarantine: "true"},
             trigger.label,
         )
@@ -66,19 +65,10 @@ class KeyGuard(Consumer):
         self.refused = self.warehouse.ensure(REFUSED_INSERTS)
 
     def handle(self, trigger: Trigger) -> None:
-        verdict = """CASE WHEN broken != '' THEN 'invalid'
-                          WHEN holder IS NULL THEN 'stored_key'
-                          WHEN holder = feed_id THEN 'inserted'
-                          ELSE 'repeated_key' END"""
-        judged = self.validator.judge(trigger.unseen("feed_id", [self.customers, self.refused]))
-        decided = (
-            lookup_join(judged, self._holders(trigger), ["cust_id"], skew_of=trigger.rows)
-            .distinct()
-            .selectExpr("*", f"{verdict} AS verdict")
-            .selectExpr("*", "IF(verdict = 'repeated_key', holder, NULL) AS holder_feed_id")
-        )
+        fresh = trigger.unseen("feed_id", [self.customers, self.refused])
+        decided = fresh.join(self._verdicts(trigger), "feed_id")
         self.warehouse.route(
-            fit(decided, self.customers.spec, only_if="verdict = 'inserted'"),
+            fit_accepted(decided, self.customers.spec, "verdict = 'inserted'"),
             {self.customers: "verdict = 'inserted'", self.refused: "true"},
             trigger.label,
         )
@@ -88,12 +78,21 @@ class KeyGuard(Consumer):
         inserted = self.customers.read().where("feed_id IS NOT NULL")
         return refused.union(inserted.selectExpr("feed_id", "cust_id", "'inserted'", "NULL"))
 
-    def _holders(self, trigger: Trigger) -> DataFrame:
-        """Per validly offered id, the message that holds it now; null for a row from no message."""
-        valid = self.validator.valid_rows(trigger.rows)
-        firsts = aggregate(valid, ["cust_id"], first="min(struct(received_at, feed_id)).feed_id")
+    def _verdicts(self, trigger: Trigger) -> DataFrame:
+        """Each message's verdict. It is worked out on keys alone, so whole rows are shuffled only once."""
+        offers = self.validator.judge(trigger.rows).select("feed_id", "cust_id", "received_at", "broken")
+        offers = materialize(offers.distinct(), "offers")
+        firsts = aggregate(offers.where("broken = ''"), ["cust_id"], first="min(struct(received_at, feed_id)).feed_id")
         # The semi join lets a small trigger filter the table's keys instead of shuffling them.
-        offered = trigger.rows.select("cust_id").distinct()
-        stored = self.customers.read(without=trigger.label).join(offered, "cust_id", "left_semi")
-        claims = firsts.join(stored.selectExpr("cust_id", "feed_id", "true AS is_stored"), "cust_id", "left")
-        return materialize(claims.selectExpr("cust_id", "IF(is_stored, feed_id, first) AS holder"), "holders")
+        stored = self.customers.read(without=trigger.label).join(firsts, "cust_id", "left_semi")
+        stored = stored.selectExpr("cust_id", "feed_id AS source", "true AS is_stored")
+        holders = firsts.join(stored, "cust_id", "left").selectExpr("cust_id", "IF(is_stored, source, first) AS holder")
+        verdict = """CASE WHEN broken != '' THEN 'invalid'
+                          WHEN holder IS NULL THEN 'stored_key'
+                          WHEN holder = feed_id THEN 'inserted'
+                          ELSE 'repeated_key' END"""
+        return (
+            lookup_join(offers, holders, ["cust_id"])
+            .selectExpr("feed_id", "broken", "holder", f"{verdict} AS verdict")
+            .selectExpr("*", "IF(verdict = 'repeated_key', holder, NULL) AS holder_feed_id")
+        )

@@ -38,6 +38,7 @@ from dimkeep.jobs import (
 from tests.support import AS_IF_LARGE, assert_same_rows, query
 
 SQL_OF = {
+    loads.create_dimensions: loads_sql.CREATED_COLUMNS,
     loads.load_country: loads_sql.LOADED_COUNTRIES,
     loads.load_customer: loads_sql.LOADED_CUSTOMERS,
     loads.load_channels: loads_sql.LOADED_CHANNELS,

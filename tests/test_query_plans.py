@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dimkeep.jobs import checks, inspection, profiles, quality, reconciliation, schema_changes
+from dimkeep.jobs import checks, identity, inspection, profiles, quality, reconciliation, schema_changes
 
 
 @pytest.fixture
@@ -63,3 +63,10 @@ def test_no_cross_join_and_no_python_in_the_plan(plan_of, job):
 
 def test_examples_are_cut_to_five_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(quality.violation_examples))
+
+
+def test_holders_of_a_placeholder_are_cut_short_before_the_shuffle(plan_of):
+    def links(spark, folder):
+        return identity.contact_links(spark.read.parquet(f"{folder}/stored_customers.parquet"))
+
+    assert re.search(r"row_number\(\), 21, Partial", plan_of(links))
