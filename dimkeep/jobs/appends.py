@@ -13,7 +13,7 @@ from dimkeep.operators.grouping import once_each
 from dimkeep.operators.loading import try_insert, validator_of
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.validation import fit, fit_accepted
-from dimkeep.plans.dimensions import COUNTRY_COLUMNS, COUNTRY_TEXTS, CUSTOMER, CUSTOMER_COLUMNS
+from dimkeep.plans.dimensions import COUNTRY_COLUMNS, CUSTOMER, CUSTOMER_COLUMNS
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.delimited import read_delimited, write_in_parts
 from dimkeep.sources.inputs import CUSTOMER_FEED, CUSTOMER_LINES, CUSTOMERS_CORE, CUSTOMERS_EXT
@@ -55,9 +55,8 @@ def append_new_customers(
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table = run.customers()
-    stored_ids = table.read().selectExpr("cust_id", "true AS is_stored")
-    core = lookup_join(run.read(CUSTOMERS_CORE).drop(*COUNTRY_TEXTS), stored_ids, ["cust_id"])
-    new = customer_candidates(core.where("is_stored IS NULL"), run.read(CUSTOMERS_EXT))
+    core = lookup_join(run.read(CUSTOMERS_CORE), table.read().select("cust_id"), ["cust_id"], "left_anti")
+    new = customer_candidates(core, run.read(CUSTOMERS_EXT))
     return _append(table, new, run.as_of).selectExpr(*CUSTOMER_COLUMNS, "origin")
 
 
@@ -75,10 +74,9 @@ def append_customer_batches(
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table, feed = run.customers(), run.read(CUSTOMER_FEED)
-    judged = validator_of(table, run.as_of).judge(feed)
-    outcomes = batch_outcomes(judged, table.read(), batch="batch_id", key="cust_id")
+    outcomes = batch_outcomes(feed, "batch_id", validator_of(table, run.as_of), stored=table.read())
     outcomes = run.warehouse.save("batch_outcomes", outcomes)
-    accepted = feed.join(outcomes.where("outcome = 'accepted'"), "batch_id", "left_semi")
+    accepted = lookup_join(feed, outcomes.where("outcome = 'accepted'"), ["batch_id"], "left_semi")
     table.append(fit(accepted, table.spec))
     return outcomes
 

@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.concurrency import together
 from dimkeep.jobs.run import Run
 from dimkeep.operators.grouping import aggregate
-from dimkeep.operators.referential import (
-    cascade,
-    judge_deletes,
-    judge_rekeys,
-    key_usage,
-    plan_rekeys,
-)
+from dimkeep.operators.referential import cascade, judge_deletes, judge_rekeys, key_usage, plan_rekeys
+from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.dimensions import COUNTRY_RULE
 from dimkeep.sources.inputs import (
     COUNTRY_DELETES,
@@ -39,7 +34,7 @@ def delete_no_action(
     verdicts = verdicts.withColumnsRenamed({"key": "country_id", "n_children": "n_customers"})
     verdicts = run.warehouse.save("delete_verdicts", verdicts)
 
-    blockers = customers.join(verdicts.where("n_customers > 0"), "country_id")
+    blockers = lookup_join(customers, verdicts.where("n_customers > 0"), ["country_id"], "inner")
     blockers = blockers.select("request_id", "country_id", "cust_id")
     remaining = countries.read().join(verdicts.where("accepted"), "country_id", "left_anti")
     together(
@@ -62,9 +57,8 @@ def update_cascade(spark: SparkSession, source_dir: str, target_dir: str | None
     cascade(countries, customers, COUNTRY_RULE, plan.key_map, old_key_note="old_country_id")
     run.warehouse.save("rekey_outcomes", plan.outcomes)
     moved = customers.read(notes={"old_country_id": "bigint"})
-    return moved.join(countries.read(), "country_id", "left").select(
-        "cust_id", "old_country_id", "country_id", "country_name"
-    )
+    named = lookup_join(moved, countries.read(), ["country_id"])
+    return named.select("cust_id", "old_country_id", "country_id", "country_name")
 
 
 def check_country_rekeys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,10 +80,9 @@ def learn_duplicate_matcher(
     for side in ("left", "right"):
         described = run.read(STORED_CUSTOMERS).selectExpr(
             f"cust_id AS {side}_cust_id",
-            f"true AS {side}_found",
             *(f"{value} AS {side}_{name}" for name, value in compared.items()),
         )
-        pairs = lookup_join(pairs, described, [f"{side}_cust_id"], reviews).where(f"{side}_found")
+        pairs = lookup_join(pairs, described, [f"{side}_cust_id"], "inner", skew_of=reviews)
     agreements = pairs.selectExpr(*reviews.columns, *(f"{_agreement(name)} AS {name}" for name in compared))
     predicted = cross_predict(
         materialize(agreements, "agreements"),

@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, Row
 
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.skew import lookup_join
+from dimkeep.operators.validation import Validator
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.small import rows_if_few, small_frame
 
 
-def batch_outcomes(judged: DataFrame, stored: DataFrame, batch: str, key: str) -> DataFrame:
+def batch_outcomes(rows: DataFrame, batch: str, validator: Validator, stored: DataFrame) -> DataFrame:
     """Per batch: ``n_rows``, ``n_invalid`` and the ``outcome`` of inserting them in ascending order.
 
-    ``judged`` carries the ``broken`` column of ``Validator.judge``. The outcome is the first that
-    applies of invalid_rows, repeated_key (within the batch), stored_key, loaded_key (by an earlier
-    accepted batch) and accepted. A refused batch reserves no keys.
+    The outcome is the first that applies of invalid_rows, repeated_key (within the batch),
+    stored_key, loaded_key (by an earlier accepted batch) and accepted. A refused batch reserves no
+    keys. The table's key is one required column.
     """
-    offered = judged.selectExpr(f"{batch} AS claimant", f"{key} AS key", "broken != '' AS invalid")
+    (key,) = validator.spec.primary_key.columns
+    offered = validator.judge(rows).selectExpr(f"{batch} AS claimant", f"{key} AS key", "broken != '' AS invalid")
     per_key = aggregate(offered, ["claimant", "key"], n="count(*)", n_bad="count_if(invalid)")
     stored_keys = stored.selectExpr(f"{key} AS key", "true AS is_stored")
     screened = aggregate(
@@ -39,7 +41,8 @@ def batch_outcomes(judged: DataFrame, stored: DataFrame, batch: str, key: str) -
     )
     screened = materialize(screened, "screened-batches")
 
-    claims = offered.drop("invalid").join(screened.where("fault IS NULL"), "claimant", "left_semi")
+    claims = rows.selectExpr(f"{batch} AS claimant", f"{key} AS key")
+    claims = lookup_join(claims, screened.where("fault IS NULL"), ["claimant"], "left_semi")
     beaten = _beaten_claimants(_contested(claims)).selectExpr("claimant", "'loaded_key' AS loss")
     return screened.join(beaten, "claimant", "left").selectExpr(
         f"claimant AS {batch}", "n_rows", "n_invalid", "coalesce(fault, loss, 'accepted') AS outcome"
@@ -57,7 +60,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     shared = aggregate(claims, ["key"], n="count(*)", first="min(claimant)", last="max(claimant)")
     kinds = ["first", "last", "IF(n > 2, key, NULL) AS own_kind"]
     needed = aggregate(shared.where("n > 1"), kinds, key="min(key)")
-    return claims.join(needed, "key", "left_semi").select("claimant", "key")
+    return lookup_join(claims, needed.select("key"), ["key"], "left_semi").select("claimant", "key")
 
 
 def _beaten_claimants(claims: DataFrame) -> DataFrame:

@@ -27,10 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = small_frame(edges.sparkSession, _roots(rest).items(), edges.schema).toDF("node", "root")
     for merge in reversed(merges):
-        roots = merge.join(roots.toDF("target", "root"), "target", "left").selectExpr(
-            "node", "coalesce(root, target) AS root"
-        )
-    roots = materialize(roots, "roots")
+        followed = lookup_join(merge, roots.toDF("target", "root"), ["target"])
+        roots = materialize(followed.selectExpr("node", "coalesce(root, target) AS root"), "roots")
     components = aggregate(roots, ["root"], component="min(node)", n_nodes="count(*)")
     return lookup_join(roots, components, ["root"]).drop("root")
 
@@ -42,13 +40,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        edges.join(merges.toDF("a", "new_a"), "a")
-        .join(merges.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+    moved = edges
+    for end in ("a", "b"):
+        moved = lookup_join(moved, merges.toDF(end, f"new_{end}"), [end], "inner", skew_of=edges)
+    crossing = moved.where("new_a != new_b")
+    return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _roots(edges: list[Row]) -> dict:

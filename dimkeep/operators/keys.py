@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimkeep.functions.logic import any_null
+from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.spec import ForeignKey
 
 
@@ -20,18 +21,11 @@ def key_clashes(rows: DataFrame, key: Sequence[str], stored: DataFrame | None =
     keys = rows.selectExpr(*key, "true AS is_new")
     if stored is not None:
         keys = keys.unionByName(stored.selectExpr(*key, "false AS is_new"))
-    return (
-        keys.where(f"NOT {any_null(key)}")
-        .groupBy(*key)
-        .agg(F.expr("count_if(is_new) AS n_new"), F.expr("count(*) AS n_rows"))
-        .where("n_rows > 1")
-        .selectExpr(*key, "n_new", "n_rows - n_new AS n_stored", "n_rows")
-    )
+    counts = aggregate(keys.where(f"NOT {any_null(key)}"), key, n_new="count_if(is_new)", n_rows="count(*)")
+    return counts.where("n_rows > 1").selectExpr(*key, "n_new", "n_rows - n_new AS n_stored", "n_rows")
 
 
 def orphans(child: DataFrame, parent: DataFrame, rule: ForeignKey) -> DataFrame:
     """The child rows whose non-null foreign key the parent lacks."""
-    parent_keys = parent.selectExpr(f"{rule.parent_column} AS _parent_key")
-    return child.where(f"{rule.column} IS NOT NULL").join(
-        parent_keys, F.expr(f"{rule.column} = _parent_key"), "left_anti"
-    )
+    parent_keys = parent.selectExpr(f"{rule.parent_column} AS {rule.column}")
+    return lookup_join(child.where(f"{rule.column} IS NOT NULL"), parent_keys, [rule.column], "left_anti")

@@ -12,12 +12,12 @@ from itertools import groupby
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from dimkeep.concurrency import together
 from dimkeep.functions.logic import one_row_each
 from dimkeep.operators.batches import waiting_claimants
-from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.grouping import aggregate, with_values
+from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.validation import Validator
 from dimkeep.plans.spec import ForeignKey
 from dimkeep.sources.scratch import materialize
@@ -117,11 +117,8 @@ def plan_rekeys(requests: DataFrame, keys: DataFrame) -> RekeyPlan:
 
 def rekey(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
     """Send a key column through the map; values that it does not mention stay."""
-    key_map = key_map.selectExpr("old_key AS _old_key", "new_key AS _new_key")
-    moved = f"coalesce(_new_key, {column}) AS {column}"
-    return rows.join(key_map, F.expr(f"{column} = _old_key"), "left").selectExpr(
-        *(moved if name == column else name for name in rows.columns)
-    )
+    mapped = lookup_join(rows, key_map.selectExpr(f"old_key AS {column}", "new_key AS _new_key"), [column])
+    return with_values(mapped, {column: f"coalesce(_new_key, {column})"}).selectExpr(*rows.columns)
 
 
 def cascade(
@@ -141,7 +138,7 @@ def cascade(
     old_keys = old_parents.selectExpr(f"{rule.parent_column} AS {old_key_note}")
     keyed = parent.spec.only(rule.parent_column).add_constraint(parent.spec.primary_key)
     link = child.spec.only(rule.column).add_constraint(rule)
-    followers = children.join(old_keys, old_key_note, "left_semi")
+    followers = children.select(old_key_note, rule.column).distinct().join(old_keys, old_key_note)
     audits = together(
         spark,
         lambda: Validator(keyed).audit(parents),

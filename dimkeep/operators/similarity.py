@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import one_row_each
 from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.skew import lookup_join
 from dimkeep.sources.scratch import materialize
 
 CROWDED_BLOCK = 1000
@@ -37,7 +38,7 @@ def similar_texts(
     if crowded.isEmpty():
         candidates = _sharing_a_segment(texts, block, max_edits)
     else:
-        sized = texts.join(materialize(crowded, "crowded-blocks"), list(block), "left")
+        sized = lookup_join(texts, materialize(crowded, "crowded-blocks"), block)
         by_segment = sized.where(f"_n_texts IS NULL OR length(text) > {LONGEST_FOR_DELETIONS - max_edits}")
         by_deletion = sized.where(f"_n_texts IS NOT NULL AND length(text) <= {LONGEST_FOR_DELETIONS}")
         candidates = _sharing_a_segment(by_segment, block, max_edits).union(

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Spark's adaptive skew handling does not split a join that has an aggregate on one side, nor the
-right side of a left join. These joins find heavy keys from a sample and give each several lanes.
+A right side that is measured to be small is broadcast, so that the left stays where it is. Beyond
+that size, heavy keys are found from a sample and each gets several lanes. (Spark's adaptive skew
+handling does not split a join with an aggregate on one side, nor the right side of a left join.)
 The sample only decides how work is spread: the result is that of a plain join.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dimkeep.concurrency import together
 from dimkeep.functions.logic import any_null
-from dimkeep.settings import HOT_KEY_ROWS
+from dimkeep.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from dimkeep.sources.small import small_frame
 
 # Keys beyond the heaviest thousand hold under 0.1% of the rows each, and are joined the plain way.
@@ -47,22 +48,32 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> Lanes:
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which either side, or both, may repeat a key heavily."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"cannot spread both sides of a join of type {how}")
     right = right.where(f"NOT {any_null(on)}")
-    left_lanes, right_lanes = together(
-        left.sparkSession, partial(hot_keys, left, on), partial(hot_keys, right, on)
-    )
+    if _fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on), how)
+    left_lanes, right_lanes = together(left.sparkSession, partial(hot_keys, left, on), partial(hot_keys, right, on))
     return _join_in_lanes(left, right, on, how, left_lanes, right_lanes)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], skew_of: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skew_of: DataFrame | None = None
 ) -> DataFrame:
-    """Left join to a table of any size that has one row per key.
+    """A left, inner, semi or anti join to a table of any size that has few rows per key.
 
     ``skew_of`` has about the keys of ``rows`` but is cheaper to scan, such as their raw source.
     """
-    lanes = hot_keys(rows if skew_of is None else skew_of, on)
-    return _join_in_lanes(rows, lookup, on, "left", lanes, {})
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    lanes = {} if rows.isStreaming else hot_keys(rows if skew_of is None else skew_of, on)
+    return _join_in_lanes(rows, lookup, on, how, lanes, {})
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Go by the size that Spark derives from the files behind the rows, which takes no job."""
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(n_bytes)) <= BROADCAST_BYTES.read(rows.sparkSession)
 
 
 def _join_in_lanes(
@@ -74,8 +85,6 @@ def _join_in_lanes(
     right_lanes: Lanes,
 ) -> DataFrame:
     """Join each hot key on a grid: a row takes one lane of its side and meets all of the other's."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"cannot spread a join of type {how}")
     if not left_lanes and not right_lanes:
         return left.join(right, list(on), how)
     types = dict(left.dtypes)
@@ -87,11 +96,10 @@ def _join_in_lanes(
     spread_left = _spread(left, grids, on, own="left", other="right")
     spread_right = _spread(right, grids, on, own="right", other="left")
     joined = spread_left.join(spread_right, [*on, "_left_lane", "_right_lane"], how)
-    # A key with several right lanes is known to have a match, so an empty lane is not a miss.
-    matched_or_only_copy = "_right_copies IS NOT NULL OR _left_copies = 1"
-    return joined.where(matched_or_only_copy).drop(
-        "_left_lane", "_right_lane", "_left_copies", "_right_copies"
-    )
+    if right_lanes:
+        # A key with several right lanes is known to have a match, so an empty lane is not a miss.
+        joined = joined.where("_right_copies IS NOT NULL OR _left_copies = 1")
+    return joined.drop("_left_lane", "_right_lane", "_left_copies", "_right_copies")
 
 
 def _spread(rows: DataFrame, grids: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimkeep.functions.dates import today
 from dimkeep.functions.logic import any_null, any_of, named_struct, one_row_each, struct
@@ -105,8 +104,7 @@ def with_tests(rows: DataFrame, spec: TableSpec, tests: Mapping[str, str]) -> Da
 class Validator:
     """A table's rules, bound to its parent tables and to one as-of date (today by default).
 
-    ``parents`` maps the table name in each foreign key to that table's rows, one per key. Spark
-    broadcasts a parent that it measures as small and shuffles against any other.
+    ``parents`` maps the table name in each foreign key to that table's rows, one per key.
     """
 
     def __init__(
@@ -152,8 +150,8 @@ class Validator:
         flags = {rule: f"_{rule}" for rule in [*tests, *(check.name for check in spec.checks)]}
         for rule in spec.foreign_keys:
             wanted, found = f"_{rule.name}", f"_{rule.name}_found"
-            parent_keys = self.parents[rule.parent].selectExpr(f"{rule.parent_column} AS {found}")
-            tested = tested.join(parent_keys, F.expr(f"{wanted} = {found}"), "left")
+            known = self.parents[rule.parent].selectExpr(f"{rule.parent_column} AS {wanted}", f"true AS {found}")
+            tested = lookup_join(tested, known, [wanted])
             flags[rule.name] = f"{wanted} IS NOT NULL AND {found} IS NULL"
         return tested.selectExpr(*rows.columns, f"{named_struct(flags)} AS {name}")
 

@@ -21,5 +21,8 @@ class Setting:
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.dimkeep.hotKeyRows", 20_000)
 
+# A lookup table is sent to every executor if it measures at most this; else the join shuffles.
+BROADCAST_BYTES = Setting("spark.dimkeep.broadcastBytes", 2 * 1024 * 1024)
+
 # A step-by-step computation is finished in memory once at most this many rows are left of it.
 IN_MEMORY_ROWS = Setting("spark.dimkeep.inMemoryRows", 50_000)

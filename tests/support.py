@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.plans.spec import TableSpec
-from dimkeep.settings import HOT_KEY_ROWS, IN_MEMORY_ROWS
+from dimkeep.settings import BROADCAST_BYTES, HOT_KEY_ROWS, IN_MEMORY_ROWS
 from dimkeep.sources import inputs
 from dimkeep.sources.warehouse import Warehouse
 
@@ -24,6 +24,7 @@ START = datetime(2025, 10, 1, tzinfo=timezone.utc)
 # Settings under which small inputs take the paths meant for large ones: lanes, passes and shuffles.
 AS_IF_LARGE = {
     HOT_KEY_ROWS.key: 3,
+    BROADCAST_BYTES.key: 0,
     IN_MEMORY_ROWS.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

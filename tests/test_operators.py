@@ -6,6 +6,7 @@ from itertools import accumulate, combinations, groupby
 
 import pytest
 
+from dimkeep import PrimaryKey, TableSpec, Validator
 from dimkeep.operators.batches import batch_outcomes
 from dimkeep.operators.components import connected_components
 from dimkeep.operators.history import versions
@@ -29,6 +30,14 @@ def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     assert tuples(spread_join(left, right, ["key"], how)) == tuples(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
+    keys = [1] * 20 + [2] * 9 + [None] * 10 + [3, 4]
+    rows = small_frame(spark, [(key, at % 7) for at, key in enumerate(keys)], "key int, a int")
+    lookup = small_frame(spark, [(1, "x"), (1, "y"), (3, None), (5, "z"), (None, "n")], "key int, b string")
+    assert tuples(lookup_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
+
+
 def test_a_hot_key_is_found_and_shared_among_tasks(spark, as_if_large):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
     assert list(hot_keys(rows, ["key"])) == [(-1,)]
@@ -77,10 +86,10 @@ def test_batches_are_decided_as_if_inserted_one_by_one(spark, in_memory_rows):
         outcome = "stored_key" if 10 in keys else "accepted" if taken.isdisjoint(keys) else "loaded_key"
         taken |= set(keys if outcome == "accepted" else ())
         expected.append((number, len(keys), 0, outcome))
-    rows = [(number, key, "") for number, keys in batches.items() for key in keys]
-    judged = small_frame(spark, rows, "batch bigint, id bigint, broken string")
+    spec = TableSpec.of_types("items", batch="bigint", id="bigint").add_constraint(PrimaryKey("PK", ["id"]))
+    rows = small_frame(spark, [(number, key) for number, keys in batches.items() for key in keys], spec.schema)
     with settings(spark, {IN_MEMORY_ROWS.key: in_memory_rows}):
-        assert tuples(batch_outcomes(judged, spark.range(10, 11), "batch", "id")) == expected
+        assert tuples(batch_outcomes(rows, "batch", Validator(spec), spark.range(10, 11))) == expected
 
 
 @pytest.mark.parametrize("in_memory_rows", [0, 40])
