@@ -6,7 +6,8 @@ and channel dimensions are in :mod:`dimkeep.jobs`.
 """
 
 from dimkeep.operators.loading import alter, insert, try_insert
-from dimkeep.operators.validation import Audit, RulesBroken, Validator
+from dimkeep.operators.validation import Validator
+from dimkeep.operators.verdicts import Audit, RulesBroken
 from dimkeep.plans.spec import Check, ColumnSpec, ForeignKey, PrimaryKey, TableSpec
 from dimkeep.sources.warehouse import Table, Warehouse
 

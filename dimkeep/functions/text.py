@@ -27,10 +27,19 @@ def too_long(text: str, width: int) -> str:
     return f"IF(octet_length({text}) > {width}, {needed_width(text)} > {width}, false)"
 
 
+def any_too_long(widths: Mapping[str, int]) -> str:
+    """Whether one of the texts overflows its width; never null.
+
+    One test of all the excess together generates far less code than a test per text, which keeps a
+    wide table's generated method within the size that the JVM is willing to compile.
+    """
+    excess = (f"substring({text}, {width + 1})" for text, width in widths.items())
+    return f"(rtrim(concat_ws('', {', '.join(excess)})) != '')" if widths else "false"
+
+
 def fitted(text: str, width: int) -> str:
     """The text cut to the width if that loses only spaces, else the whole text."""
-    only_padded = f"octet_length({text}) > {width} AND {needed_width(text)} <= {width}"
-    return f"IF({only_padded}, substring({text}, 1, {width}), {text})"
+    return f"IF({needed_width(text)} <= {width}, substring({text}, 1, {width}), {text})"
 
 
 def lower_case(text: str) -> str:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.jobs.candidates import country_candidates, customer_candidates
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.batches import batch_outcomes
+from dimkeep.operators.fitting import fit, fit_accepted
 from dimkeep.operators.grouping import once_each
 from dimkeep.operators.loading import try_insert, validator_of
 from dimkeep.operators.skew import lookup_join
-from dimkeep.operators.validation import fit, fit_accepted
+from dimkeep.operators.verdicts import insert_verdicts
 from dimkeep.plans.dimensions import COUNTRY_COLUMNS, CUSTOMER, CUSTOMER_COLUMNS
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.delimited import read_delimited, write_in_parts
@@ -95,7 +96,8 @@ def append_with_quarantine(
     run = Run(spark, source_dir, target_dir, as_of)
     table, quarantine = run.customers(with_lineage=True), run.warehouse.ensure(CUSTOMER_QUARANTINE)
     offered = once_each(run.read(CUSTOMER_FEED), "feed_id")
-    judged = validator_of(table, run.as_of).judge_insert(offered, table.read(), index=run.messages(["cust_id"]))
+    flagged = validator_of(table, run.as_of).flag(offered)
+    judged = insert_verdicts(flagged, table.spec, table.read(), index=run.messages(["cust_id"]))
     label = new_label()
     run.warehouse.route(
         fit_accepted(judged, table.spec, "broken = ''"),

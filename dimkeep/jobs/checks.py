@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.functions.logic import any_of
 from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.operators.fitting import conform
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.keys import key_clashes, orphans
-from dimkeep.operators.violations import conform, failed_checks, missing_values, overlong_values
+from dimkeep.operators.violations import failed_checks, missing_values, overlong_values
 from dimkeep.plans.dimensions import (
     BIRTH_YEAR_RULE,
     CHANNEL_CLASS_RULE,
@@ -30,13 +31,7 @@ from dimkeep.plans.dimensions import (
     VALUE_LIST_RULES,
 )
 from dimkeep.plans.spec import Check
-from dimkeep.sources.inputs import (
-    CHANNEL_SOURCE,
-    CUSTOMER_FEED,
-    DEMOGRAPHICS_FEED,
-    STORED_COUNTRIES,
-    STORED_CUSTOMERS,
-)
+from dimkeep.sources.inputs import CHANNEL_SOURCE, CUSTOMER_FEED, DEMOGRAPHICS_FEED, STORED_COUNTRIES, STORED_CUSTOMERS
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

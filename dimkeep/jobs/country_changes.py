@@ -10,12 +10,7 @@ from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.referential import cascade, judge_deletes, judge_rekeys, key_usage, plan_rekeys
 from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.dimensions import COUNTRY_RULE
-from dimkeep.sources.inputs import (
-    COUNTRY_DELETES,
-    COUNTRY_REKEYS,
-    STORED_COUNTRIES,
-    STORED_CUSTOMERS,
-)
+from dimkeep.sources.inputs import COUNTRY_DELETES, COUNTRY_REKEYS, STORED_COUNTRIES, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize
 
 

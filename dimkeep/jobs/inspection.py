@@ -11,12 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.functions.dates import utc_day
-from dimkeep.jobs.candidates import (
-    MERGED_GENDER,
-    channel_candidates,
-    country_candidates,
-    paired_sources,
-)
+from dimkeep.jobs.candidates import MERGED_GENDER, channel_candidates, country_candidates, paired_sources
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.plans.dimensions import BIRTH_YEAR_RULE, CREDIT_LIMIT_RULE, EMAIL_RULE, GENDER_RULE
 from dimkeep.plans.spec import Check

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.jobs.candidates import channel_candidates, country_candidates, customer_candidates
 from dimkeep.jobs.run import CLOSING_DATE, Run
-from dimkeep.operators.loading import alter, try_insert, validator_of
+from dimkeep.operators.loading import Offer, alter, insert_while_relaxing
 from dimkeep.operators.profiling import column_fit
-from dimkeep.operators.validation import Audit, Validator, audit_together, fit
+from dimkeep.operators.verdicts import Audit
 from dimkeep.plans.dimensions import CHANNEL_STAGES, COUNTRY, CUSTOMER, CUSTOMER_STAGES
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CHANNEL_SOURCE, CUSTOMERS_CORE, CUSTOMERS_EXT
@@ -173,16 +173,9 @@ def relax_and_retry_customer_load(
     ``stage`` and rule in force, the rows that break it, with the stage's ``n_bad`` and ``accepted``.
     """
     run = Run(spark, source_dir, target_dir, as_of)
-    parents = {COUNTRY.name: run.countries().read()}
-    table = run.warehouse.create(CUSTOMER_STAGES[0])
-    validators = [Validator(spec, parents, run.as_of) for spec in CUSTOMER_STAGES]
-    candidates = CUSTOMERS.candidates(run)
-    audits = audit_together(validators, candidates)
-    for spec, audit in zip(CUSTOMER_STAGES, audits):
-        if spec != table.spec:
-            alter(table, spec, run.as_of)
-        if audit.accepted and not table.loads:
-            table.append(fit(candidates, spec))
+    run.countries()
+    initial, *relaxations = CUSTOMER_STAGES
+    audits = insert_while_relaxing(run.warehouse.create(initial), CUSTOMERS.candidates(run), relaxations, run.as_of)
     report = [
         (stage, rule, n_rows, audit.n_bad, audit.accepted)
         for stage, audit in enumerate(audits)
@@ -194,15 +187,12 @@ def relax_and_retry_customer_load(
 
 def _load(run: Run, dimension: Dimension) -> DataFrame:
     """Try the load. An accepted one is read back; only a refused one is judged row by row."""
-    table, candidates, label = dimension.table(run), dimension.candidates(run), new_label()
-    audit = try_insert(table, candidates, run.as_of, label=label)
-    if audit.accepted:
-        stored = table.read_load(label)
-        return stored.selectExpr(*candidates.columns, "'' AS broken", "true AS loaded")
-    validator = validator_of(table, run.as_of)
-    only_row_rules = set(audit.broken) <= set(validator.row_rules)
-    judged = validator.judge(candidates) if only_row_rules else validator.judge_insert(candidates, table.read())
-    return fit(judged, table.spec).selectExpr("*", "false AS loaded")
+    table, label = dimension.table(run), new_label()
+    offer = Offer(table, dimension.candidates(run), run.as_of)
+    if offer.settle(label).accepted:
+        stored = table.read_load(label).selectExpr(*dimension.stages[-1].column_names)
+        return stored.selectExpr("*", "'' AS broken", "true AS loaded")
+    return offer.verdicts().selectExpr("*", "false AS loaded")
 
 
 def _load_each(
@@ -212,8 +202,7 @@ def _load_each(
     for dimension in LOAD_ORDER:
         table, audit = dimension.table(run), None
         if not table.has_load(load_id):
-            rows = dimension.candidates(run)
-            audit = try_insert(table, rows, run.as_of, label=load_id, before_publish=before_publish)
+            audit = Offer(table, dimension.candidates(run), run.as_of).settle(load_id, before_publish)
         yield dimension.name, audit
 
 

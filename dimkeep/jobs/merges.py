@@ -12,12 +12,7 @@ from dimkeep.operators.grouping import latest_per_key
 from dimkeep.operators.history import versions
 from dimkeep.operators.loading import validator_of
 from dimkeep.operators.merge import majority, patch, upsert, usable_values
-from dimkeep.plans.dimensions import (
-    COUNTRY_COLUMNS,
-    COUNTRY_TEXTS,
-    CUSTOMER_COLUMNS,
-    DEMOGRAPHIC_COLUMNS,
-)
+from dimkeep.plans.dimensions import COUNTRY_COLUMNS, COUNTRY_TEXTS, CUSTOMER_COLUMNS, DEMOGRAPHIC_COLUMNS
 from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED
 from dimkeep.sources.scratch import materialize
 

@@ -20,12 +20,7 @@ from dimkeep.operators.grouping import value_counts
 from dimkeep.operators.labels import map_labels
 from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.dimensions import CHANNEL_CLASSES, EARLIEST_BIRTH_YEAR, MARITAL_STATUSES
-from dimkeep.sources.inputs import (
-    CHANNEL_SOURCE,
-    CUSTOMERS_EXT,
-    MATCH_REVIEWS,
-    STORED_CUSTOMERS,
-)
+from dimkeep.sources.inputs import CHANNEL_SOURCE, CUSTOMERS_EXT, MATCH_REVIEWS, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.small import small_frame
 

@@ -8,6 +8,7 @@ from dimkeep.functions.dates import utc_week
 from dimkeep.functions.logic import any_of
 from dimkeep.functions.text import literal
 from dimkeep.jobs.run import Run
+from dimkeep.operators.fitting import fit
 from dimkeep.operators.grouping import aggregate, value_counts
 from dimkeep.operators.ordering import with_position
 from dimkeep.operators.profiling import (
@@ -17,20 +18,8 @@ from dimkeep.operators.profiling import (
     folded_collisions,
     functional_dependencies,
 )
-from dimkeep.operators.validation import fit
-from dimkeep.plans.dimensions import (
-    COUNTRY_COLUMNS,
-    CUSTOMER_COLUMNS,
-    INITIAL_CUSTOMER,
-    VALUE_LIST_RULES,
-)
-from dimkeep.sources.inputs import (
-    CHANNEL_SOURCE,
-    CUSTOMER_FEED,
-    CUSTOMERS_CORE,
-    CUSTOMERS_EXT,
-    STORED_CUSTOMERS,
-)
+from dimkeep.plans.dimensions import COUNTRY_COLUMNS, CUSTOMER_COLUMNS, INITIAL_CUSTOMER, VALUE_LIST_RULES
+from dimkeep.sources.inputs import CHANNEL_SOURCE, CUSTOMER_FEED, CUSTOMERS_CORE, CUSTOMERS_EXT, STORED_CUSTOMERS
 
 CODED_COLUMNS = tuple(rule.column for rule in VALUE_LIST_RULES)
 GEOGRAPHY_COLUMNS = ("cust_postal_code", "cust_city", "cust_state_province", *COUNTRY_COLUMNS)

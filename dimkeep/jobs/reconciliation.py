@@ -10,18 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.jobs.candidates import MERGED_GENDER, as_customers, core_side, extension_side
 from dimkeep.jobs.run import Run
+from dimkeep.operators.fitting import fit
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.merge import compare
 from dimkeep.operators.profiling import left_join_audit
-from dimkeep.operators.validation import fit
 from dimkeep.plans.dimensions import CUSTOMER
-from dimkeep.sources.inputs import (
-    CUSTOMER_FEED,
-    CUSTOMERS_CORE,
-    CUSTOMERS_EXT,
-    DEMOGRAPHICS_FEED,
-    STORED_CUSTOMERS,
-)
+from dimkeep.sources.inputs import CUSTOMER_FEED, CUSTOMERS_CORE, CUSTOMERS_EXT, DEMOGRAPHICS_FEED, STORED_CUSTOMERS
 
 
 def source_join_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,13 +13,7 @@ from dimkeep.operators.loading import alter
 from dimkeep.operators.validation import Validator
 from dimkeep.plans.dimensions import COUNTRY, CUSTOMER
 from dimkeep.plans.spec import TableSpec
-from dimkeep.sources.inputs import (
-    CUSTOMER_FEED,
-    LINEAGE_COLUMNS,
-    STORED_COUNTRIES,
-    STORED_CUSTOMERS,
-    Sources,
-)
+from dimkeep.sources.inputs import CUSTOMER_FEED, LINEAGE_COLUMNS, STORED_COUNTRIES, STORED_CUSTOMERS, Sources
 from dimkeep.sources.scratch import scratch_path
 from dimkeep.sources.warehouse import Table, Warehouse
 

@@ -15,19 +15,12 @@ from dimkeep.functions.logic import one_row_each
 from dimkeep.functions.text import literal, names_where, too_long
 from dimkeep.jobs.loads import CUSTOMERS, LOAD_ORDER, Dimension
 from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.operators.fitting import conform, fit
 from dimkeep.operators.grouping import aggregate, value_counts
 from dimkeep.operators.loading import alter
 from dimkeep.operators.profiling import blocking_rows
 from dimkeep.operators.rule_learning import suggest_rules
-from dimkeep.operators.validation import fit
-from dimkeep.operators.violations import conform
-from dimkeep.plans.dimensions import (
-    COUNTRY_RULE,
-    CUSTOMER_TEXTS,
-    INCOME_RULE,
-    INITIAL_CUSTOMER,
-    MARITAL_RULE,
-)
+from dimkeep.plans.dimensions import COUNTRY_RULE, CUSTOMER_TEXTS, INCOME_RULE, INITIAL_CUSTOMER, MARITAL_RULE
 from dimkeep.plans.spec import NOT_NULL, ForeignKey
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize

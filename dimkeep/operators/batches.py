@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, Row
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.validation import Validator
+from dimkeep.settings import IN_MEMORY_ROWS
 from dimkeep.sources.scratch import materialize
-from dimkeep.sources.small import rows_if_few, small_frame
+from dimkeep.sources.small import small_frame
+
+_MAX_GATHERED_CLAIMANTS = 1000
 
 
 def batch_outcomes(rows: DataFrame, batch: str, validator: Validator, stored: DataFrame) -> DataFrame:
@@ -56,35 +59,46 @@ def waiting_claimants(claims: DataFrame) -> DataFrame:
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on shared keys. Of all keys that just the same two batches share, one is enough."""
-    shared = aggregate(claims, ["key"], n="count(*)", first="min(claimant)", last="max(claimant)")
-    kinds = ["first", "last", "IF(n > 2, key, NULL) AS own_kind"]
-    needed = aggregate(shared.where("n > 1"), kinds, key="min(key)")
-    return lookup_join(claims, needed.select("key"), ["key"], "left_semi").select("claimant", "key")
+    """The claims on shared keys. Of all the keys that just the same claimants share, one is enough."""
+    shared = aggregate(claims, ["key"], n_claims="count(*)").where("n_claims > 1")
+    contested = lookup_join(claims, shared, ["key"], "inner")
+    # The claimants of a very popular key are not gathered: each of its claims stays a row of its own.
+    popular = f"n_claims > {_MAX_GATHERED_CLAIMANTS}"
+    circles = aggregate(
+        contested,
+        ["key", f"IF({popular}, key, NULL) AS popular_key", f"IF({popular}, claimant, NULL) AS single"],
+        claimants="sort_array(collect_list(claimant))",
+    )
+    distinct_circles = aggregate(circles, ["popular_key", "claimants"], key="min(key)")
+    return distinct_circles.selectExpr("explode(claimants) AS claimant", "key")
 
 
 def _beaten_claimants(claims: DataFrame) -> DataFrame:
     """The claimants that find one of their keys taken when they are served in ascending order.
 
-    Each pass serves all claimants who wait for nobody and removes those they beat, until the rest
-    is small enough to finish in memory.
+    A pass serves a bounded number of the earliest claims in memory, which gets through a long chain
+    quickly. If more remain, it serves everywhere at once the claimants who wait for nobody, which
+    gets through any number of short chains.
     """
-    beaten = []
-    while (rest := rows_if_few(claims)) is None:
-        claims = materialize(claims, "open-claims")
+    spark, schema = claims.sparkSession, claims.select("claimant").schema
+    bound, beaten = IN_MEMORY_ROWS.read(spark), []
+    while True:
+        earliest = claims.orderBy("claimant").take(bound + 1)
+        beaten.append(small_frame(spark, _serve(earliest), schema))
+        if len(earliest) <= bound:
+            return reduce(DataFrame.union, beaten)
+        claims = materialize(claims.join(beaten[-1], "claimant", "left_anti"), "open-claims")
         waiting = waiting_claimants(claims)
         taken = claims.join(waiting, "claimant", "left_anti")
         undecided = claims.join(waiting, "claimant", "left_semi")
-        losers = undecided.join(taken, "key", "left_semi").select("claimant").distinct()
-        beaten.append(materialize(losers, "beaten"))
+        losers = lookup_join(undecided, taken.select("key"), ["key"], "left_semi", skew_of=claims)
+        beaten.append(materialize(losers.select("claimant").distinct(), "beaten"))
         claims = undecided.join(beaten[-1], "claimant", "left_anti")
-    schema = claims.select("claimant").schema
-    return reduce(DataFrame.union, beaten, small_frame(claims.sparkSession, _serve(rest), schema))
 
 
 def _serve(claims: list[Row]) -> list[tuple]:
     taken, beaten = set(), []
-    for claimant, its_claims in groupby(sorted(claims), itemgetter(0)):
+    for claimant, its_claims in groupby(claims, itemgetter(0)):
         keys = {key for _, key in its_claims}
         if taken.isdisjoint(keys):
             taken |= keys

@@ -1,22 +1,21 @@
-"""Writes that keep a table's rules: every batch is validated first and stored whole or not at all.
-
-The rows are read once to validate and once to write, which costs less than caching them. A
-DataFrame over files lists them when it is made, so both passes see the same rows. Rows from a
-source that can change under a running job should go through ``scratch.materialize`` first.
-"""
+"""Changes that keep a table's rules: every batch is validated first and stored whole or not at all."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from dimkeep.operators.validation import Audit, Validator, fit
+from dimkeep.functions.dates import today
+from dimkeep.operators.fitting import fit
+from dimkeep.operators.validation import Validator, flag_stages
+from dimkeep.operators.verdicts import Audit, flags_of, insert_verdicts, tally
 from dimkeep.plans.spec import ColumnSpec, TableSpec
-from dimkeep.sources.warehouse import Table, Warehouse
+from dimkeep.sources.scratch import materialize_at, scratch_path
+from dimkeep.sources.warehouse import ConcurrentChange, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,31 +25,49 @@ def validator_of(table: Table, as_of: date | None = None) -> Validator:
     return Validator(table.spec, _parents(table.warehouse, table.spec), as_of)
 
 
-def try_insert(
-    table: Table,
-    rows: DataFrame,
-    as_of: date | None = None,
-    *,
-    label: str | None = None,
-    before_publish: Callable[[Audit], None] | None = None,
-) -> Audit:
-    """Append all the rows, or none if one breaks a rule, and report which it was.
+class Offer:
+    """A batch that has been validated for a table, which is still untouched.
 
-    Columns are matched by name, and those left out are null. ``before_publish`` is called once any
-    writing is done and nothing is visible yet; if it raises, the table stays as it was.
+    Columns are matched by name, and those left out are null. The batch is computed once, into
+    scratch space, fitted and with its flags. So the rows checked are exactly the rows stored, the
+    audit reads only flags and keys, and an accepted batch is moved in rather than written again.
     """
-    if table.has_load(label):
-        raise ValueError(f"{table.spec.name} already has a load labelled {label}")
-    _require_known_columns(rows, table.spec)
-    audit = validator_of(table, as_of).audit(rows, stored=table.read() if table.loads else None)
-    staged = table.stage(fit(rows, table.spec)) if audit.accepted else None
-    if before_publish is not None:
-        before_publish(audit)
-    if audit.accepted:
-        table.publish(staged, label)
-    else:
-        log.warning("load refused. %s", audit)
-    return audit
+
+    def __init__(self, table: Table, rows: DataFrame, as_of: date | None = None) -> None:
+        _require_known_columns(rows, table.spec)
+        self.table, self._version = table, table.version
+        self._stored = table.read() if table.loads else None
+        self._folder = scratch_path(rows.sparkSession, "offer")
+        self._flagged = materialize_at(fit(validator_of(table, as_of).flag(rows), table.spec), self._folder)
+        (self.audit,) = tally(self._flagged, table.spec, self._stored, [flags_of(self._flagged)])
+
+    def verdicts(self) -> DataFrame:
+        """The fitted rows of a refused batch, each with the rules it breaks as ``broken``."""
+        return insert_verdicts(self._flagged, self.table.spec, self._stored)
+
+    def settle(self, label: str | None = None, before_publish: Callable[[Audit], None] | None = None) -> Audit:
+        """Append the batch if it is accepted, and log the broken rules if it is not.
+
+        ``before_publish`` is called once any writing is done and nothing is visible yet; if it
+        raises, readers of the table see no change.
+        """
+        if self.table.version != self._version:
+            raise ConcurrentChange(f"{self.table.spec.name} has changed since the batch was validated")
+        if self.table.has_load(label):
+            raise ValueError(f"{self.table.spec.name} already has a load labelled {label}")
+        staged = self.table.take_over(self._folder) if self.audit.accepted else None
+        if before_publish is not None:
+            before_publish(self.audit)
+        if self.audit.accepted:
+            self.table.publish(staged, label)
+        else:
+            log.warning("load refused. %s", self.audit)
+        return self.audit
+
+
+def try_insert(table: Table, rows: DataFrame, as_of: date | None = None, label: str | None = None) -> Audit:
+    """Append all the rows, or none if one breaks a rule, and report which it was."""
+    return Offer(table, rows, as_of).settle(label)
 
 
 def insert(table: Table, rows: DataFrame, as_of: date | None = None) -> None:
@@ -58,6 +75,34 @@ def insert(table: Table, rows: DataFrame, as_of: date | None = None) -> None:
     try_insert(table, rows, as_of).require_accepted()
 
 
+def insert_while_relaxing(
+    table: Table, rows: DataFrame, relaxations: Sequence[TableSpec], as_of: date | None = None
+) -> list[Audit]:
+    """Take the table through ever looser definitions, and append the rows at the first that accepts them.
+
+    Returns an audit for the table as it was and one for each relaxation, all from a single pass
+    over the rows. The relaxations have to leave the primary key alone.
+    """
+    _require_known_columns(rows, table.spec)
+    stages, as_of = [table.spec, *relaxations], as_of or today()
+    if any(spec.primary_key != table.spec.primary_key for spec in stages):
+        raise ValueError("the primary key cannot be relaxed in the course of a load")
+    validators = [Validator(spec, _parents(table.warehouse, spec), as_of) for spec in stages]
+    flagged, flags = flag_stages(validators, rows)
+    folder = scratch_path(rows.sparkSession, "offer")
+    flagged = materialize_at(fit(flagged, stages[-1]), folder)
+    audits = tally(flagged, table.spec, table.read() if table.loads else None, flags)
+
+    first_accepting = next((spec for spec, audit in zip(stages, audits) if audit.accepted), None)
+    for spec in stages:
+        if spec != table.spec:
+            alter(table, spec, as_of)
+        if spec is first_accepting:
+            fits_as_is = spec.widths == stages[-1].widths
+            table.publish(table.take_over(folder) if fits_as_is else table.stage(fit(flagged, spec)))
+    return audits
+
+
 def alter(table: Table, spec: TableSpec, as_of: date | None = None) -> None:
     """Give a table new rules, or raise ``RulesBroken`` if its rows do not keep them.
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import any_of, struct
 from dimkeep.functions.text import names_where, too_long
+from dimkeep.operators.fitting import fit
 from dimkeep.operators.grouping import aggregate
-from dimkeep.operators.validation import fit
 from dimkeep.plans.spec import TableSpec
 
 

@@ -7,98 +7,20 @@ the values as they would be stored, that is converted to their types and fitted
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from dimkeep.functions.dates import today
-from dimkeep.functions.logic import any_null, any_of, named_struct, one_row_each, struct
-from dimkeep.functions.numbers import always_converts, converted
-from dimkeep.functions.text import fitted, literal, names_where, too_long
-from dimkeep.operators.grouping import aggregate, with_values
-from dimkeep.operators.keys import key_clashes
+from dimkeep.functions.logic import any_null, any_of, named_struct, one_row_each
+from dimkeep.functions.numbers import always_converts
+from dimkeep.functions.text import any_too_long, literal
+from dimkeep.operators.fitting import fit, on_stored_values, stored_value, with_missing_columns
+from dimkeep.operators.grouping import with_values
 from dimkeep.operators.skew import lookup_join
-from dimkeep.plans.spec import LENGTH, NOT_NULL, TYPE, ColumnSpec, TableSpec
-
-
-@dataclass(frozen=True)
-class Audit:
-    """How a batch fares: its rows, those that break any rule, and those that break each rule."""
-
-    table: str
-    n_rows: int
-    n_bad: int
-    by_rule: Mapping[str, int]
-
-    @property
-    def accepted(self) -> bool:
-        return self.n_bad == 0
-
-    @property
-    def broken(self) -> dict[str, int]:
-        return {rule: n_rows for rule, n_rows in sorted(self.by_rule.items()) if n_rows}
-
-    def require_accepted(self) -> None:
-        if not self.accepted:
-            raise RulesBroken(self)
-
-    def __str__(self) -> str:
-        if self.accepted:
-            return f"{self.table}: all {self.n_rows} rows keep the rules"
-        rules = ", ".join(f"{rule} ({n_rows})" for rule, n_rows in self.broken.items())
-        return f"{self.table}: {self.n_bad} of {self.n_rows} rows break {rules}"
-
-
-class RulesBroken(ValueError):
-    """A write or a schema change was refused, and the table is unchanged."""
-
-    def __init__(self, audit: Audit) -> None:
-        super().__init__(audit)
-        self.audit = audit
-
-
-def stored_value(column: ColumnSpec, source_type: str) -> str:
-    """SQL for the column's value as the table would store it; null if it does not convert."""
-    value = converted(column.name, source_type, column.data_type)
-    return value if column.width is None else fitted(value, column.width)
-
-
-def with_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add, as nulls, the table's columns that the rows leave out."""
-    missing = {name: kind for name, kind in spec.types.items() if name not in rows.columns}
-    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in missing.items()]
-    return rows.selectExpr("*", *nulls) if nulls else rows
-
-
-def fit(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Convert and fit those of the table's columns that the rows have; keep the others."""
-    values = {name: stored_value(spec.column(name), kind) for name, kind in rows.dtypes if name in spec.types}
-    return with_values(rows, {name: value for name, value in values.items() if value != name})
-
-
-def fit_accepted(rows: DataFrame, spec: TableSpec, accepted: str) -> DataFrame:
-    """Fit the texts of the rows that meet a condition, and leave the other rows as delivered.
-
-    Accepted rows have to be valid, so that all there is beyond a width is spaces.
-    """
-    widths = {name: width for name, width in spec.widths.items() if name in rows.columns}
-    cuts = {name: f"IF(_accepted, substring({name}, 1, {width}), {name})" for name, width in widths.items()}
-    return with_values(rows.selectExpr("*", f"{accepted} AS _accepted"), cuts).drop("_accepted")
-
-
-def with_tests(rows: DataFrame, spec: TableSpec, tests: Mapping[str, str]) -> DataFrame:
-    """Add expressions that see the values as they would be stored; the rows stay as delivered."""
-    words = set(re.findall(r"\w+", " ".join(tests.values()).lower()))
-    seen = [name for name in rows.columns if name.lower() in words and name in spec.types]
-    if not seen:
-        return with_values(rows, tests)
-    converted_rows = fit(rows.selectExpr("*", f"{struct(seen)} AS _delivered"), spec.only(*seen))
-    restored = {name: f"_delivered.{name}" for name in seen}
-    return with_values(converted_rows, {**restored, **tests}).drop("_delivered")
+from dimkeep.operators.verdicts import Audit, Flags, flags_of, insert_verdicts, row_verdicts, tally
+from dimkeep.plans.spec import LENGTH, NOT_NULL, TYPE, TableSpec
 
 
 class Validator:
@@ -130,10 +52,7 @@ class Validator:
         """The rows as delivered, plus a struct with one never-null boolean per row rule."""
         spec, complete = self.spec, with_missing_columns(rows, self.spec)
         types = dict(complete.dtypes)
-        tests = {
-            NOT_NULL: any_null(spec.required_columns),
-            LENGTH: any_of(too_long(column, width) for column, width in spec.widths.items()),
-        }
+        tests = {NOT_NULL: any_null(spec.required_columns), LENGTH: any_too_long(spec.widths)}
         fallible = [
             f"{column.name} IS NOT NULL AND {stored_value(column, types[column.name])} IS NULL"
             for column in spec.columns
@@ -146,7 +65,7 @@ class Validator:
 
         # The tests come before the joins, so that a later filter on them does not compute them twice.
         tested = with_values(complete, {f"_{rule}": test for rule, test in tests.items()})
-        tested = with_tests(tested, spec, on_stored)
+        tested = on_stored_values(tested, spec, on_stored)
         flags = {rule: f"_{rule}" for rule in [*tests, *(check.name for check in spec.checks)]}
         for rule in spec.foreign_keys:
             wanted, found = f"_{rule.name}", f"_{rule.name}_found"
@@ -157,120 +76,43 @@ class Validator:
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """The rows as delivered, plus ``broken``: the row rules each breaks, comma-joined."""
-        flagged = self.flag(rows)
-        return flagged.selectExpr(*rows.columns, f"{names_where(_flags(flagged))} AS broken")
+        return row_verdicts(self.flag(rows))
 
-    def judge_insert(
-        self, rows: DataFrame, stored: DataFrame | None = None, index: DataFrame | None = None
-    ) -> DataFrame:
-        """Like :meth:`judge`, with the primary key judged as for an insert into ``stored``.
-
-        Every row that shares its key breaks the rule; none is chosen as the winner. Rows that are
-        partitioned by a unique id need not be shuffled again if ``index`` gives, for each of them,
-        that id and then the key.
-        """
-        rule = self.spec.primary_key
-        if rule is None:
-            return self.judge(rows)
-        keys = _stored_keys(rows if index is None else index, self.spec)
-        taken = None if stored is None else _stored_keys(stored, self.spec)
-        clashes = key_clashes(keys, keys.columns, taken).selectExpr(*keys.columns, "true AS _clash")
-        flagged = self.flag(rows)
-        if index is None:
-            flagged = lookup_join(_stored_keys(flagged, self.spec, "*"), clashes, keys.columns, skew_of=keys)
-        else:
-            row_id = index.columns[0]
-            marks = lookup_join(_stored_keys(index, self.spec, row_id), clashes, keys.columns)
-            flagged = flagged.join(marks.where("_clash"), row_id, "left")
-        broken = names_where(_flags(flagged) | {rule.name: "_clash"})
-        return flagged.selectExpr(*rows.columns, f"{broken} AS broken")
+    def judge_insert(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`judge`, with the primary key judged as for an insert into ``stored``."""
+        return insert_verdicts(self.flag(rows), self.spec, stored)
 
     def valid_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that break no row rule, fitted."""
         flagged = self.flag(rows)
-        valid = flagged.where(f"NOT {any_of(_flags(flagged).values())}").drop("breaks")
+        valid = flagged.where(f"NOT {any_of(flags_of(flagged).values())}").drop("breaks")
         return fit(valid, self.spec)
 
     def breaches(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per row and row rule that it breaks: the ``keep`` columns and ``rule_name``."""
         flagged = self.flag(rows)
-        flags = _flags(flagged)
+        flags = flags_of(flagged)
         records = ({"rule_name": literal(rule), "_hit": flag} for rule, flag in flags.items())
         offenders = flagged.where(any_of(flags.values()))
         return offenders.selectExpr(*keep, one_row_each(records)).where("_hit").drop("_hit")
 
     def audit(self, rows: DataFrame, stored: DataFrame | None = None) -> Audit:
         """Count what an insert of the rows into ``stored`` would break, in one pass over them."""
-        return audit_together([self], rows, stored)[0]
+        flagged = self.flag(rows)
+        return tally(flagged, self.spec, stored, [flags_of(flagged)])[0]
 
 
-def audit_together(
-    validators: Sequence[Validator], rows: DataFrame, stored: DataFrame | None = None
-) -> list[Audit]:
-    """Audit one batch under successive versions of a table, in one pass over it.
+def flag_stages(validators: Sequence[Validator], rows: DataFrame) -> tuple[DataFrame, list[Flags]]:
+    """Flag rows under successive stages of one table, which have the same parents and date.
 
-    The versions have the same key, parents and date. One that only drops rules from the version
-    before it costs nothing extra.
+    Returns the rows and each stage's flags. A stage that only drops rules costs nothing extra.
     """
-    key = validators[0].spec.primary_key
-    if any(validator.spec.primary_key != key for validator in validators):
-        raise ValueError("tables that are audited together need the same primary key")
-
-    versions: list[dict[str, str]] = []
+    stages: list[Flags] = []
     for number, validator in enumerate(validators):
         dropped = validator.spec.dropped_from(validators[number - 1].spec) if number else None
         if dropped is None:
-            rows = validator.flag(rows, f"_breaks{number}")
-            versions.append(_flags(rows, f"_breaks{number}"))
+            rows = validator.flag(rows, f"breaks_at_{number}")
+            stages.append(flags_of(rows, f"breaks_at_{number}"))
         else:
-            versions.append({rule: flag for rule, flag in versions[-1].items() if rule not in dropped})
-
-    flags = [flag for version in versions for flag in version.values()]
-    faults = [any_of(version.values()) for version in versions]
-    everywhere, in_clashes = _count_rows(rows, ["true", *flags, *faults], validators[0].spec, stored)
-    audits = []
-    for validator, version, fault in zip(validators, versions, faults):
-        by_rule = {rule: everywhere[flag] for rule, flag in version.items()}
-        if key is not None:
-            by_rule[key.name] = in_clashes["true"]
-        n_bad = everywhere[fault] + in_clashes["true"] - in_clashes[fault]
-        audits.append(Audit(validator.spec.name, everywhere["true"], n_bad, by_rule))
-    return audits
-
-
-def _count_rows(
-    rows: DataFrame, conditions: Sequence[str], spec: TableSpec, stored: DataFrame | None
-) -> tuple[Counter[str], Counter[str]]:
-    """How many rows meet each condition: among all rows, and among those whose key is not unique.
-
-    The counts are summed per key on the way, so no row has to be joined to its key's count.
-    """
-    names = {condition: f"_n{at}" for at, condition in enumerate(dict.fromkeys(conditions))}
-    ones = [f"CAST({condition} AS int) AS {name}" for condition, name in names.items()]
-    sums = {name: f"sum({name})" for name in names.values()}
-    if spec.primary_key is None:
-        groups = rows.selectExpr("false AS _clash", *ones)
-    else:
-        keyed = _stored_keys(rows, spec, *ones)
-        if stored is not None:
-            keyed = keyed.union(_stored_keys(stored, spec, *["0"] * len(ones)))
-        key = keyed.columns[: len(spec.primary_key.columns)]
-        groups = aggregate(keyed, key, _clash=f"count(*) > 1 AND NOT {any_null(key)}", **sums)
-    counts = {False: Counter(), True: Counter()}
-    for clashing, *totals in aggregate(groups, ["_clash"], **sums).collect():
-        counts[clashing].update(dict(zip(names, totals)))
-    return counts[False] + counts[True], counts[True]
-
-
-def _stored_keys(rows: DataFrame, spec: TableSpec, *others: str) -> DataFrame:
-    """The primary key as it would be stored, where "01" and "1" are one number, then the others."""
-    types = dict(rows.dtypes)
-    key = (
-        f"{stored_value(spec.column(name), types[name]) if name in types else 'NULL'} AS _key_{name}"
-        for name in spec.primary_key.columns
-    )
-    return rows.selectExpr(*key, *others)
-
-
-def _flags(flagged: DataFrame, name: str = "breaks") -> dict[str, str]:
-    return {rule: f"{name}.{rule}" for rule in flagged.schema[name].dataType.names}
+            stages.append({rule: flag for rule, flag in stages[-1].items() if rule not in dropped})
+    return rows, stages

@@ -12,9 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import any_of, one_row_each, struct
-from dimkeep.functions.numbers import converted
-from dimkeep.functions.text import literal, names_where, needed_width, too_long
-from dimkeep.operators.validation import fit
+from dimkeep.functions.text import literal, needed_width, too_long
+from dimkeep.operators.fitting import fit
 from dimkeep.plans.spec import Check, TableSpec
 
 
@@ -57,14 +56,6 @@ def failed_checks(
     return _list_findings(judged, findings, [f"_delivered.{name} AS {name}" for name in keep])
 
 
-def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert columns to the types. ``failed`` lists those whose value did not fit and is now null."""
-    values = {name: converted(name, kind, types.get(name, kind)) for name, kind in rows.dtypes}
-    failed = names_where({name: f"{name} IS NOT NULL AND _new_{name} IS NULL" for name in types})
-    both = rows.selectExpr("*", *(f"{value} AS _new_{name}" for name, value in values.items()))
-    return both.selectExpr(*(f"_new_{name} AS {name}" for name in values), f"{failed} AS failed")
-
-
 def _list_findings(
     rows: DataFrame, findings: Sequence[Mapping[str, object]], keep: Sequence[str]
 ) -> DataFrame:

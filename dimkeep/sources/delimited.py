@@ -12,6 +12,7 @@ from dimkeep.functions.logic import any_of
 from dimkeep.functions.numbers import converted
 from dimkeep.functions.text import literal
 from dimkeep.plans.spec import TableSpec
+from dimkeep.sources.files import Files
 
 # A field is wholly quoted, with inner quotes doubled, or is free of commas and quotes.
 FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
@@ -30,7 +31,7 @@ def write_in_parts(lines: DataFrame, folder: str) -> None:
 
 def read_delimited(spark: SparkSession, folder: str, spec: TableSpec, in_parts: bool = False) -> DataFrame:
     """Parse a folder of plain files, or one from :func:`write_in_parts`; see :func:`parse_lines`."""
-    if in_parts:
+    if in_parts and Files(spark, folder).size(folder) > 0:
         # Spark lays an empty name out as null.
         schema, name = "value string, file_name string", "coalesce(file_name, '')"
     else:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # up on them early halves the cost of writing a customer.
 _DICTIONARY_BYTES = 64 * 1024
 
+# File systems on which renaming a folder is one quick step. Object stores copy it file by file.
+_RENAMING_SCHEMES = ("file", "hdfs")
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """The writer for all Parquet data of this library."""
@@ -27,6 +30,11 @@ class Files:
         """The path with its scheme, valid from any working directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def can_rename_from(self, other: Files) -> bool:
+        """Whether a folder there can be moved here without copying its bytes."""
+        place = self._system.getUri()
+        return place.equals(other._system.getUri()) and place.getScheme() in _RENAMING_SCHEMES
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

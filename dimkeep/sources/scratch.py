@@ -40,6 +40,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     A Parquet table also tells the optimizer the true size and lets later steps prune columns.
     """
-    path = scratch_path(rows.sparkSession, purpose)
+    return materialize_at(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_at(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`materialize` at a path from :func:`scratch_path`."""
     parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.files import Files, parquet_writer
+from dimkeep.sources.scratch import scratch_path
 
 
 class ConcurrentChange(RuntimeError):
@@ -83,6 +84,15 @@ class Table:
         parquet_writer(rows.selectExpr(*columns, *notes)).save(f"{self.folder}/{name}")
         return name
 
+    def take_over(self, scratch_folder: str) -> str:
+        """Like :meth:`stage`, for rows of the table's types in a scratch folder that is needed no more."""
+        spark, files = self.warehouse.spark, self.warehouse.files
+        if not files.can_rename_from(Files(spark, scratch_folder)):
+            return self.stage(spark.read.schema(self.spec.schema).parquet(scratch_folder))
+        name = _new_folder_name()
+        files.move(scratch_folder, f"{self.folder}/{name}")
+        return name
+
     def publish(self, staged: str | None, label: str | None = None, replace: bool = False) -> None:
         """Show a staged folder to readers, beside the table's rows or in place of them."""
         kept = () if replace else self.loads
@@ -100,11 +110,14 @@ class Table:
     def clear(self) -> None:
         self._save(self.spec, [])
 
-    def compact(self) -> None:
-        """Rewrite all loads as one, except the newest, which a restart may still ask about."""
+    def compact(self, cluster_by: str) -> None:
+        """Rewrite all loads as one, except the newest, which a restart may still ask about.
+
+        Each file gets a range of ``cluster_by``, so that a filter on it can skip the other files.
+        """
         if len(self.loads) > 2:
             *older, newest = self.loads
-            merged = self.stage(self._read(older).hint("rebalance"))
+            merged = self.stage(self._read(older).repartitionByRange(cluster_by))
             self._save(self.spec, [Load(new_label(), merged), newest])
 
     def save_spec(self, spec: TableSpec) -> None:
@@ -190,9 +203,11 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a derived result as a table without rules, in place of any earlier one; read it back."""
-        table = self.find(name)
+        table, spec = self.find(name), TableSpec.of_types(name, **dict(rows.dtypes))
         if table is None:
-            return self.create(TableSpec.of_types(name, **dict(rows.dtypes)), copy_of=rows).read()
+            return self.create(spec, copy_of=rows).read()
+        if table.spec != spec:
+            raise FileExistsError(f"there is a different table {name} in {self.root}")
         table.replace(rows)
         return table.read()
 
@@ -204,14 +219,12 @@ class Warehouse:
         waiting = [table for table in routes if not table.has_load(label)]
         if not waiting:
             return
-        staged = f"{self.root}/_routed/{uuid.uuid4().hex}"
+        staged = scratch_path(self.spark, "routed")
+        files = Files(self.spark, staged)
         parquet_writer(_with_routes(rows, routes)).partitionBy("routed_to").save(staged)
         for table in waiting:
-            share, name = f"{staged}/routed_to={list(routes).index(table)}", None
-            if self.files.exists(share):
-                name = _new_folder_name()
-                self.files.move(share, f"{table.folder}/{name}")
-            table.publish(name, label)
+            share = f"{staged}/routed_to={list(routes).index(table)}"
+            table.publish(table.take_over(share) if files.exists(share) else None, label)
 
 
 def _typed_values(types: Mapping[str, str], given: Mapping[str, str]) -> dict[str, str]:

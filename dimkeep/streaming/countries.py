@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import struct
+from dimkeep.operators.fitting import fit
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.loading import validator_of
-from dimkeep.operators.validation import fit
 from dimkeep.plans.dimensions import COUNTRY, COUNTRY_COLUMNS, COUNTRY_TEXTS
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CUSTOMER_FEED

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from dimkeep.operators.fitting import fit_accepted
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.loading import validator_of
 from dimkeep.operators.skew import lookup_join
-from dimkeep.operators.validation import Validator, fit_accepted
+from dimkeep.operators.validation import Validator
 from dimkeep.sources.inputs import CUSTOMER_FEED
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.warehouse import Table, Warehouse

@@ -47,7 +47,8 @@ def test_fitting_loses_only_spaces(spark, values):
     expected = [value[:3] if not value[3:].strip(" ") else value for value in values]
     assert evaluate(spark, text.fitted("x", 3), [*values, None]) == [*expected, None]
     overflowing = [len(value) > 3 for value in expected]
-    assert evaluate(spark, text.too_long("x", 3), [*values, None]) == [*overflowing, False]
+    for test in (text.too_long("x", 3), text.any_too_long({"x": 3, "'ab   '": 2})):
+        assert evaluate(spark, test, [*values, None]) == [*overflowing, False]
 
 
 def test_any_text_can_be_a_literal(spark):

@@ -92,6 +92,17 @@ def test_batches_are_decided_as_if_inserted_one_by_one(spark, in_memory_rows):
         assert tuples(batch_outcomes(rows, "batch", Validator(spec), spark.range(10, 11))) == expected
 
 
+def test_a_long_chain_of_overlapping_batches_and_a_key_that_half_of_them_want(spark):
+    batches = {number: [number, number + 1, number + 2] for number in range(1500)}
+    batches |= {number: [-1, number + 5] for number in range(1500, 3000)}
+    spec = TableSpec.of_types("items", batch="bigint", id="bigint").add_constraint(PrimaryKey("PK", ["id"]))
+    rows = small_frame(spark, [(number, key) for number, keys in batches.items() for key in keys], spec.schema)
+    with settings(spark, {IN_MEMORY_ROWS.key: 2000}):
+        outcomes = batch_outcomes(rows, "batch", Validator(spec), stored=spark.range(0))
+    accepted = [number for number, *_ in tuples(outcomes.where("outcome = 'accepted'"))]
+    assert accepted == [*range(0, 1500, 3), 1500]
+
+
 @pytest.mark.parametrize("in_memory_rows", [0, 40])
 def test_components_of_chains_stars_and_rings(spark, in_memory_rows):
     chain, shuffled = list(range(200)), random.Random(4).sample(range(200, 260), 60)

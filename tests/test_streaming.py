@@ -14,16 +14,7 @@ from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED
 from dimkeep.streaming.inbox import read_inbox
 from dimkeep.streaming.upserts import CustomerUpserts
-from tests.support import (
-    assert_same_rows,
-    customer,
-    message,
-    query,
-    stored,
-    tuples,
-    write_sources,
-    write_table,
-)
+from tests.support import assert_same_rows, customer, message, query, stored, tuples, write_sources, write_table
 
 # Per job: its SQL, whether it needs the feed in order, and the table that a trigger writes last.
 JOBS = {

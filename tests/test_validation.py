@@ -7,7 +7,8 @@ import pytest
 from dimkeep import Check, PrimaryKey, TableSpec, Validator
 from dimkeep.functions.dates import today
 from dimkeep.jobs.run import CLOSING_DATE, Run
-from dimkeep.operators.validation import audit_together
+from dimkeep.operators.validation import flag_stages
+from dimkeep.operators.verdicts import tally
 from dimkeep.plans.dimensions import CUSTOMER, CUSTOMER_STAGES, INITIAL_CHANNELS
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
 from dimkeep.sources.small import small_frame
@@ -65,7 +66,8 @@ def test_counts_agree_with_the_verdicts_on_single_rows(spark, awkward_dir):
 def test_relaxing_a_table_never_adds_a_violation(spark, awkward_dir):
     run = Run(spark, awkward_dir, as_of=CLOSING_DATE)
     validators, feed = [run.validator(spec) for spec in CUSTOMER_STAGES], run.read(CUSTOMER_FEED)
-    audits = audit_together(validators, feed)
+    flagged, stages = flag_stages(validators, feed)
+    audits = tally(flagged, CUSTOMER, None, stages)
     assert audits == [validator.audit(feed) for validator in validators]
     for before, after in zip(audits, audits[1:]):
         assert after.n_bad <= before.n_bad

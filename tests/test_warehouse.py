@@ -4,7 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from dimkeep import Check, RulesBroken, TableSpec, Warehouse, alter, insert, try_insert
+from dimkeep.operators.loading import Offer, insert_while_relaxing
 from dimkeep.plans.dimensions import COUNTRY
+from dimkeep.sources.files import Files
 from dimkeep.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
 from dimkeep.sources.small import small_frame
 from dimkeep.sources.warehouse import ConcurrentChange
@@ -88,7 +90,7 @@ def test_compaction_keeps_the_rows_and_the_newest_label(spark, warehouse):
     table = warehouse.create(NUMBERS)
     for number in range(4):
         table.append(spark.range(number, number + 1), f"load{number}")
-    table.compact()
+    table.compact("id")
     assert (ids(table), len(table.loads)) == ([0, 1, 2, 3], 2)
     assert tuples(table.read_load("load3")) == [(3,)]
 
@@ -109,6 +111,24 @@ def test_refused_insert_names_the_rules_and_writes_nothing(spark, warehouse):
     assert sorted(Path(table.folder).rglob("*")) == files
 
 
+def test_loads_are_rewritten_where_folders_cannot_be_renamed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Files, "can_rename_from", lambda files, other: False)
+    first, second = warehouse.create(NUMBERS), warehouse.create(NUMBERS.renamed("others"))
+    insert(first, spark.range(1))
+    warehouse.route(spark.range(1, 4), {first: "id < 3", second: "true"}, "routed")
+    assert (ids(first), ids(second)) == ([0, 1, 2], [3])
+    assert all(first.folder in path for path in first.read().inputFiles())
+
+
+def test_a_batch_validated_before_another_load_is_not_stored_after_it(spark, warehouse):
+    table = warehouse.create(COUNTRY)
+    stale = Offer(table, countries(spark, country(1)))
+    insert(table, countries(spark, country(1)))
+    with pytest.raises(ConcurrentChange):
+        stale.settle()
+    assert ids(table) == [1]
+
+
 def test_insert_matches_columns_by_name(spark, warehouse):
     table = warehouse.create(COUNTRY.add_columns(note="string"))
     rows = countries(spark, country(1))
@@ -136,6 +156,13 @@ def test_rules_tighten_only_if_the_stored_rows_keep_them(spark, warehouse, chang
     assert reopened(table).spec.widths["country_name"] == 6
 
 
+def test_rows_are_fitted_to_the_stage_that_accepts_them(spark, warehouse):
+    table, wider = warehouse.create(COUNTRY), COUNTRY.alter_column("country_name", width=200)
+    audits = insert_while_relaxing(table, countries(spark, country(1, country_name="L".ljust(150))), [wider])
+    assert [audit.accepted for audit in audits] == [True, True]
+    assert (reopened(table).spec, tuples(table.read().select("country_name"))) == (wider, [("L".ljust(100),)])
+
+
 def test_loosening_rules_reads_no_data(warehouse, tmp_path):
     table = warehouse.create(COUNTRY, copy_of=str(tmp_path / "not-there.parquet"))
     alter(table, COUNTRY.alter_column("country_name", width=200, required=False).drop_constraint("PK_COUNTRY"))
