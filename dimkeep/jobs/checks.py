@@ -15,6 +15,7 @@ from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.fitting import conform
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.keys import key_clashes, orphans
+from dimkeep.operators.loading import validator_of
 from dimkeep.operators.violations import failed_checks, missing_values, overlong_values
 from dimkeep.plans.dimensions import (
     BIRTH_YEAR_RULE,
@@ -32,6 +33,7 @@ from dimkeep.plans.dimensions import (
 )
 from dimkeep.plans.spec import Check
 from dimkeep.sources.inputs import CHANNEL_SOURCE, CUSTOMER_FEED, DEMOGRAPHICS_FEED, STORED_COUNTRIES, STORED_CUSTOMERS
+from dimkeep.sources.small import small_frame
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,6 +138,26 @@ def check_channel_class(spark: SparkSession, source_dir: str) -> DataFrame:
     return refused.select("channel_id", "channel_desc", "channel_class")
 
 
+def check_stored_dimensions(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: date | None = CLOSING_DATE,
+) -> DataFrame:
+    """Count the stored countries and customers that break each rule saved with their table.
+
+    A copy of a stored dimension is taken on trust, so this is how to find out whether it deserves it.
+    """
+    run = Run(spark, source_dir, target_dir, as_of)
+    audits = [validator_of(table, run.as_of).audit(table.read()) for table in (run.countries(), run.customers())]
+    report = [
+        (audit.table, rule, audit.n_rows, n_breaking)
+        for audit in audits
+        for rule, n_breaking in sorted(audit.by_rule.items())
+    ]
+    return small_frame(spark, report, "table_name string, rule_name string, n_rows bigint, n_breaking bigint")
+
+
 def conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert each demographic update to 32-bit integers and cents, naming the columns that fail.
 

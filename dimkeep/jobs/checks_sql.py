@@ -66,6 +66,14 @@ SELECT * EXCLUDE (channel_total) FROM channel_source
 WHERE channel_class NOT IN ('Direct', 'Indirect', 'Other')
 """
 
+STORED_VIOLATIONS = f"""
+SELECT 'country' AS table_name, rule_name, (SELECT count(*) FROM stored_countries) AS n_rows, n_rows AS n_breaking
+FROM ({rules.rule_counts(rules.fitted_texts("stored_countries", rules.COUNTRY_WIDTHS), rules.COUNTRY_RULES)})
+UNION ALL
+SELECT 'customer', rule_name, (SELECT count(*) FROM stored_customers), n_rows
+FROM ({rules.rule_counts(rules.fitted("stored_customers"), rules.ROW_RULES | rules.KEY_RULE)})
+"""
+
 _FAILED = {
     "cust_id": "cust_id IS NOT NULL AND id IS NULL",
     "cust_year_of_birth": "cust_year_of_birth IS NOT NULL AND born IS NULL",

@@ -78,7 +78,7 @@ def merge_demographics(
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table = run.customers()
-    updates = usable_values(run.read(DEMOGRAPHICS_FEED), table.spec, DEMOGRAPHIC_COLUMNS, run.as_of)
+    updates = usable_values(run.read(DEMOGRAPHICS_FEED), validator_of(table, run.as_of), DEMOGRAPHIC_COLUMNS)
     order = ["changed_at", "update_id"]
     patched = patch(table.read(), updates, "cust_id", order, DEMOGRAPHIC_COLUMNS)
     table.replace(patched, notes=["n_changed"])

@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimkeep.functions.dates import utc_day
 from dimkeep.functions.logic import one_row_each
 from dimkeep.functions.text import ascii_lower_case, literal
 from dimkeep.jobs.run import CLOSING_DATE, Run
-from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.grouping import aggregate, with_values
 from dimkeep.plans.dimensions import CUSTOMER, CUSTOMER_COLUMNS, CUSTOMER_TEXTS
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
@@ -55,8 +54,9 @@ def violation_patterns(
         n_batches="count(DISTINCT batch_id)",
         n_customers="count(DISTINCT cust_id)",
     )
-    # The window sees one row per set of rules, whatever the size of the feed.
-    return patterns.selectExpr("*", "n_rows / sum(n_rows) OVER () AS share")
+    # There is at most one pattern per set of rules, whatever the size of the feed.
+    with_total = patterns.selectExpr("inline(collect_list(struct(*)))", "sum(n_rows) AS n_total")
+    return with_total.selectExpr(*patterns.columns, "n_rows / n_total AS share")
 
 
 def violation_examples(
@@ -156,9 +156,6 @@ def repair_quarantined_rows(
 def _repaired(rows: DataFrame, as_of: date) -> DataFrame:
     spellings = " ".join(f"WHEN '{word}' THEN '{code}'" for word, code in GENDER_SPELLINGS.items())
     gender = f"CASE {ascii_lower_case('cust_gender')} {spellings} ELSE cust_gender END"
-    blanked = {
-        check.column: F.expr(f"IF({check.fails(as_of)}, NULL, {check.column})")
-        for check in CUSTOMER.checks
-    }
-    trimmed = rows.withColumns({name: F.expr(f"trim({name})") for name in CUSTOMER_TEXTS})
-    return trimmed.withColumn("cust_gender", F.expr(gender)).withColumns(blanked)
+    blanked = {check.column: f"IF({check.fails(as_of)}, NULL, {check.column})" for check in CUSTOMER.checks}
+    trimmed = with_values(rows, {name: f"trim({name})" for name in CUSTOMER_TEXTS})
+    return with_values(with_values(trimmed, {"cust_gender": gender}), blanked)

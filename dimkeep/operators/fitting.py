@@ -44,6 +44,13 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return both.selectExpr(*(f"_new_{name} AS {name}" for name in values), f"{failed} AS failed")
 
 
+def with_table_spelling(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rename the columns that differ from the table's only in case."""
+    spelling = {name.lower(): name for name in spec.column_names}
+    names = [spelling.get(name.lower(), name) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
 def with_missing_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add, as nulls, the table's columns that the rows leave out."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.types.items() if name not in rows.columns]

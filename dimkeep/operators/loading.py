@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dimkeep.functions.dates import today
-from dimkeep.operators.fitting import fit
+from dimkeep.operators.fitting import fit, with_table_spelling
 from dimkeep.operators.validation import Validator, flag_stages
 from dimkeep.operators.verdicts import Audit, flags_of, insert_verdicts, tally
 from dimkeep.plans.spec import ColumnSpec, TableSpec
@@ -116,7 +116,7 @@ def alter(table: Table, spec: TableSpec, as_of: date | None = None) -> None:
 
 
 def _require_known_columns(rows: DataFrame, spec: TableSpec) -> None:
-    unknown = [name for name in rows.columns if name not in spec.types]
+    unknown = [name for name in with_table_spelling(rows, spec).columns if name not in spec.types]
     if unknown:
         raise ValueError(f"{spec.name} has no column {', '.join(unknown)}")
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import any_of, struct
 from dimkeep.functions.text import names_where, too_long
 from dimkeep.operators.fitting import fit
-from dimkeep.operators.grouping import aggregate
-from dimkeep.plans.spec import TableSpec
+from dimkeep.operators.grouping import aggregate, with_values
+from dimkeep.operators.validation import Validator
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
@@ -63,24 +63,22 @@ def majority(votes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return winners.selectExpr(key, *(f"_best.{name}" for name in values), "-_best.rank AS n_votes")
 
 
-def usable_values(
-    updates: DataFrame, spec: TableSpec, columns: Sequence[str], as_of: date
-) -> DataFrame:
+def usable_values(updates: DataFrame, validator: Validator, columns: Sequence[str]) -> DataFrame:
     """Convert and fit each of the columns, and blank the values that the table would refuse.
 
     Values are judged one by one, so a bad one does not spoil the rest of its row.
     """
+    spec = validator.spec
+    rules = [rule for rule in [*spec.checks, *spec.foreign_keys] if rule.column in columns]
+    flagged = Validator(replace(spec, constraints=rules), validator.parents, validator.as_of).flag(fit(updates, spec))
 
     def screened(name: str) -> str:
-        faults = [check.fails(as_of) for check in spec.checks if check.column == name]
+        faults = [f"breaks.{rule.name}" for rule in rules if rule.column == name]
         if name in spec.widths:
             faults.append(too_long(name, spec.widths[name]))
-        return f"IF({any_of(faults)}, NULL, {name}) AS {name}"
+        return f"IF({any_of(faults)}, NULL, {name})"
 
-    fitted_updates = fit(updates, spec)
-    return fitted_updates.selectExpr(
-        *(screened(name) if name in columns else name for name in updates.columns)
-    )
+    return with_values(flagged, {name: screened(name) for name in columns}).drop("breaks")
 
 
 def patch(

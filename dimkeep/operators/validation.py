@@ -16,7 +16,7 @@ from dimkeep.functions.dates import today
 from dimkeep.functions.logic import any_null, any_of, named_struct, one_row_each
 from dimkeep.functions.numbers import always_converts
 from dimkeep.functions.text import any_too_long, literal
-from dimkeep.operators.fitting import fit, on_stored_values, stored_value, with_missing_columns
+from dimkeep.operators.fitting import fit, on_stored_values, stored_value, with_missing_columns, with_table_spelling
 from dimkeep.operators.grouping import with_values
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.verdicts import Audit, Flags, flags_of, insert_verdicts, row_verdicts, tally
@@ -50,6 +50,7 @@ class Validator:
 
     def flag(self, rows: DataFrame, name: str = "breaks") -> DataFrame:
         """The rows as delivered, plus a struct with one never-null boolean per row rule."""
+        rows = with_table_spelling(rows, self.spec)
         spec, complete = self.spec, with_missing_columns(rows, self.spec)
         types = dict(complete.dtypes)
         tests = {NOT_NULL: any_null(spec.required_columns), LENGTH: any_too_long(spec.widths)}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from dimkeep.functions.logic import any_null, any_of
 from dimkeep.functions.text import names_where
 from dimkeep.operators.fitting import stored_value
-from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.grouping import aggregate, with_values
 from dimkeep.operators.keys import key_clashes
 from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.spec import TableSpec
@@ -66,7 +66,7 @@ def flags_of(flagged: DataFrame, name: str = "breaks") -> dict[str, str]:
 
 def row_verdicts(flagged: DataFrame) -> DataFrame:
     """Replace the flags by ``broken``: the row rules that each row breaks, sorted and comma-joined."""
-    return flagged.selectExpr("* EXCEPT (breaks)", f"{names_where(flags_of(flagged))} AS broken")
+    return with_values(flagged, {"broken": names_where(flags_of(flagged))}).drop("breaks")
 
 
 def insert_verdicts(
@@ -90,7 +90,7 @@ def insert_verdicts(
         clashing_rows = lookup_join(_stored_keys(index, spec, row_id), clashes, keys.columns, "inner")
         marked = flagged.join(clashing_rows, row_id, "left")
     broken = names_where(flags_of(flagged) | {spec.primary_key.name: "_clash"})
-    return marked.selectExpr(*flagged.columns, f"{broken} AS broken").drop("breaks")
+    return marked.selectExpr(*flagged.drop("breaks", "broken").columns, f"{broken} AS broken")
 
 
 def tally(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -26,8 +28,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self, path: str) -> str:
-        """The path with its scheme, valid from any working directory."""
+    def resolve(self, path: str) -> str:
+        """An existing path with its scheme, valid from any working directory."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
         return self._system.makeQualified(self._path(path)).toString()
 
     def can_rename_from(self, other: Files) -> bool:
@@ -59,6 +63,16 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that is removed at the end of the block."""
+        folder = f"{parent}/work-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never onto an existing one."""
         if self.exists(target):

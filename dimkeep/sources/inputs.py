@@ -100,6 +100,7 @@ class Sources:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, source: TableSpec) -> str | None:
         """Where the table's Parquet data lies; None for a catalog table."""
@@ -108,11 +109,19 @@ class Sources:
         return f"{self.location}/{source.name}.parquet"
 
     def read(self, source: TableSpec) -> DataFrame:
-        """The whole table, with its declared columns."""
-        path = self.path(source)
-        if path is not None:
-            return self.spark.read.schema(source.schema).parquet(path)
-        table = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{source.name}")
+        """The whole table in its declared columns and types. A missing column is an error.
+
+        Its files are listed once, so that every use in a run sees the same rows.
+        """
+        if source.name not in self._opened:
+            path, database = self.path(source), self.location.removeprefix(CATALOG_PREFIX)
+            table = self.spark.read.parquet(path) if path else self.spark.table(f"{database}.{source.name}")
+            self._opened[source.name] = table
+        table = self._opened[source.name]
+        found = dict(table.dtypes)
         return table.selectExpr(
-            *(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in source.types.items())
+            *(
+                name if found.get(name) == data_type else f"CAST({name} AS {data_type}) AS {name}"
+                for name, data_type in source.types.items()
+            )
         )

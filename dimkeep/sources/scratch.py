@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from dimkeep.sources.files import Files, parquet_writer
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _folder_of_application: dict[tuple[str, str], str] = {}
+_folder_of_block: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts as long as the application."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _folder_of_application:
-        _folder_of_application[owner] = Files(spark, shared).make_temporary_folder(shared)
-    return f"{_folder_of_application[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_folder_of_block.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block writes to scratch space when it ends, for applications that never do."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).working_folder(parent) as folder:
+        outer = _folder_of_block.set(folder)
+        try:
+            yield
+        finally:
+            _folder_of_block.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -47,3 +59,11 @@ def materialize_at(rows: DataFrame, path: str) -> DataFrame:
     """:func:`materialize` at a path from :func:`scratch_path`."""
     parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _folder_of_application:
+        _folder_of_application[owner] = Files(spark, shared).make_temporary_folder(shared)
+    return _folder_of_application[owner]

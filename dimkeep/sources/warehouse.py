@@ -153,6 +153,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        if set(self.root) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.root} as a pattern, not as a folder")
         self.files = Files(spark, self.root)
         self._opened: dict[str, Table] = {}
 
@@ -191,7 +193,7 @@ class Warehouse:
         if copy_of is None:
             table.save_spec(spec)
         elif isinstance(copy_of, str):
-            table.publish(Files(self.spark, copy_of).absolute(copy_of))
+            table.publish(Files(self.spark, copy_of).resolve(copy_of))
         else:
             table.publish(table.stage(copy_of))
         self._opened[spec.name] = table

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dimkeep.operators.grouping import once_each
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CUSTOMER_FEED
+from dimkeep.sources.scratch import short_lived_scratch
 from dimkeep.sources.warehouse import Table, Warehouse
 
 _TIME_COLUMNS = ("changed_at", "received_at")
@@ -83,23 +84,27 @@ class Consumer(ABC):
     def settle(self) -> None:
         """Do the writes that are not worth doing in every trigger. Call it while stopped."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from saved progress. Run ``every`` so often, or else until nothing is waiting."""
+    def start(self, *streams: DataFrame, every: str | None = None, progress: str = "live") -> StreamingQuery:
+        """Run ``every`` so often, or else until nothing is waiting.
+
+        The run resumes from the saved ``progress`` of that name; streams from another place need another.
+        """
         needed = (
             stream.selectExpr(*feed.column_names)
             for stream, feed in zip(streams, self.feeds, strict=True)
         )
         combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), needed)
         writer = combined.writeStream.foreachBatch(self._handle_batch)
-        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
+        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}/{progress}")
         timing = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**timing).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, progress: str = "live") -> None:
         """Consume everything that has arrived since the last run, and stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, progress=progress).awaitTermination()
 
     def _handle_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start again when a checkpoint is lost, but the query's id is new then too.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.handle(Trigger(rows, f"{self.name}-{query_id}-{batch_id}"))
+        with short_lived_scratch(self.warehouse.spark):
+            self.handle(Trigger(rows, f"{self.name}-{query_id}-{batch_id}"))

@@ -16,7 +16,8 @@ from dimkeep.streaming.consumer import Consumer
 
 def read_inbox(spark: SparkSession, folder: str, feed: TableSpec) -> DataFrame:
     """The files that arrive anywhere under ``<folder>/<feed name>``, as a stream."""
-    reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+    # By default Spark would silently skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(feed.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.parquet(f"{folder}/{feed.name}")
 
 
@@ -44,7 +45,7 @@ def replay(consumer: Consumer, recorded: Sequence[DataFrame], n_deliveries: int
     for number in range(len(spans)):
         for feed in feeds:
             files.move(f"{waiting}/{feed.name}-{number}", f"{inbox}/{feed.name}/{run}-{number}")
-        consumer.catch_up(*streams)
+        consumer.catch_up(*streams, progress="replay")
 
 
 def _arrival_spans(feed: DataFrame, n_spans: int) -> list[str]:

@@ -76,6 +76,7 @@ SQL_OF = {
     checks.check_business_rules: checks_sql.BUSINESS_RULE_FLAGS,
     checks.check_birth_year_today: checks_sql.IMPOSSIBLE_YEARS_TODAY,
     checks.check_channel_class: checks_sql.UNLISTED_CHANNELS,
+    checks.check_stored_dimensions: checks_sql.STORED_VIOLATIONS,
     checks.conform_types: checks_sql.CONVERTED_UPDATES,
     quality.violation_report: quality_sql.VIOLATIONS_PER_RULE,
     quality.violation_patterns: quality_sql.VIOLATION_PATTERNS,

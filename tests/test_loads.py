@@ -3,12 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from dimkeep import Warehouse, try_insert
-from dimkeep.jobs import appends, loads, merges, profiles, quality, schema_changes
+from dimkeep.jobs import appends, checks, loads, merges, profiles, quality, schema_changes
 from dimkeep.plans.dimensions import CHANNELS, CUSTOMER, CUSTOMER_COLUMNS
 from dimkeep.sources.small import small_frame
-from tests.support import SOURCES, customer, message, stored, tuples, write_sources
+from tests.support import SOURCES, customer, message, stored, tuples, write_sources, write_table
 
 CHANNEL = {"channel_id": 1, "channel_desc": "Shop", "channel_class": "Mail order"}
 
@@ -107,6 +108,12 @@ def test_sources_can_be_tables_of_the_catalog(spark, tmp_path):
     assert tuples(result.select("cust_id", "origin")) == [(1, "stored"), (2, "appended")]
 
 
+def test_a_source_that_lost_a_column_is_an_error_and_not_a_column_of_nulls(spark, tmp_path):
+    write_table(tmp_path / "channel_source.parquet", SOURCES["channel_source"].only(*CHANNEL), [CHANNEL])
+    with pytest.raises(AnalysisException, match="channel_total"):
+        loads.load_channels(spark, str(tmp_path))
+
+
 def test_a_second_append_adds_nothing(spark, tmp_path, target):
     core = [customer(1, cust_email="not checked"), customer(2)]
     sources = write_sources(tmp_path, customers_core=core, stored_customers=[customer(1)])
@@ -162,6 +169,18 @@ def test_replaced_value_lists_bind_later_loads(spark, tmp_path, target):
         assert try_insert(table, rows).broken == broken
 
 
+def test_replaced_value_lists_bind_sparse_updates_too(spark, tmp_path, target):
+    known = [customer(1, cust_marital_status="single"), customer(2, cust_marital_status="widow")]
+    updates = [message(1, 1, cust_marital_status="widow"), message(2, 1, hour=1, cust_marital_status="engaged")]
+    sources = write_sources(tmp_path, stored_customers=known, demographics_feed=updates)
+    schema_changes.replace_domain_constraints(spark, sources, target)
+    merges.merge_demographics(spark, sources, target)
+    assert stored(spark, target, "customer", "cust_marital_status") == [("widow",), ("widow",)]
+    report = checks.check_stored_dimensions(spark, sources, target).collect()
+    assert "FK_CUSTOMER_MARITAL" in {row.rule_name for row in report}
+    assert not any(row.n_breaking for row in report)
+
+
 def test_repair_keeps_recovered_rows_apart_and_adds_no_fault(spark, awkward_dir, target):
     result = quality.repair_quarantined_rows(spark, awkward_dir, target).collect()
     assert all(set(row.broken_after.split(",")) - {""} <= set(row.broken_before.split(",")) for row in result)

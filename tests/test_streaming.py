@@ -1,5 +1,6 @@
 """The streams give the same result however they are cut, and when they are stopped between writes."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
@@ -13,6 +14,7 @@ from dimkeep.jobs import streams, streams_sql
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED
 from dimkeep.streaming.inbox import read_inbox
+from dimkeep.streaming.routing import RowRouter
 from dimkeep.streaming.upserts import CustomerUpserts
 from tests.support import assert_same_rows, customer, message, query, stored, tuples, write_sources, write_table
 
@@ -102,3 +104,22 @@ def test_small_changes_wait_beside_the_table_and_are_visible_meanwhile(spark, tm
     assert stored(spark, target, "customer", "cust_id", "cust_city") == [(1, "Old"), (2, None)]
     consumer.settle()
     assert stored(spark, target, "customer", "cust_id", "cust_city") == [(1, "New"), (2, None)]
+
+
+def test_a_running_stream_continues_a_backfill_and_takes_old_files_too(spark, tmp_path, target):
+    sources = write_sources(tmp_path, customer_feed=[message(1, 1)])
+    streams.stream_validate_customers(spark, sources, target)
+    run, inbox = Run(spark, sources, target), tmp_path / "inbox"
+    write_table(inbox / "customer_feed" / "new.parquet", CUSTOMER_FEED, [message(1, 1), message(2, 2)])
+    write_table(tmp_path / "old.parquet", CUSTOMER_FEED, [message(3, None)])
+    os.utime(tmp_path / "old.parquet", (1, 1))
+
+    router = RowRouter(run.warehouse, run.validator())
+    running = router.start(read_inbox(spark, str(inbox), CUSTOMER_FEED), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (tmp_path / "old.parquet").rename(inbox / "customer_feed" / "old.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(router.result().select("feed_id", "destination")) == [(1, "clean"), (2, "clean"), (3, "quarantine")]

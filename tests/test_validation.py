@@ -9,7 +9,7 @@ from dimkeep.functions.dates import today
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.validation import flag_stages
 from dimkeep.operators.verdicts import tally
-from dimkeep.plans.dimensions import CUSTOMER, CUSTOMER_STAGES, INITIAL_CHANNELS
+from dimkeep.plans.dimensions import CHANNELS, CUSTOMER, CUSTOMER_STAGES, INITIAL_CHANNELS
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
 from dimkeep.sources.small import small_frame
 from tests.support import message, tuples, write_sources
@@ -54,6 +54,13 @@ def test_null_class_passes_the_check_and_fails_the_column(spark):
     assert Validator(INITIAL_CHANNELS).audit(rows).broken == {"NOT_NULL": 1}
 
 
+def test_judging_again_replaces_the_earlier_verdict(spark):
+    judged = Validator(INITIAL_CHANNELS).judge(small_frame(spark, [(1, "Shop", "Web", None)], CHANNELS.schema))
+    assert tuples(judged.select("broken")) == [("CK_CHANNEL_CLASS",)]
+    for judge in (Validator(CHANNELS).judge, Validator(CHANNELS).judge_insert):
+        assert tuples(judge(judged)) == [(1, "Shop", "Web", None, "")]
+
+
 def test_counts_agree_with_the_verdicts_on_single_rows(spark, awkward_dir):
     run = Run(spark, awkward_dir, as_of=CLOSING_DATE)
     feed, stored = run.read(CUSTOMER_FEED), run.read(STORED_CUSTOMERS)

@@ -7,7 +7,7 @@ from dimkeep import Check, RulesBroken, TableSpec, Warehouse, alter, insert, try
 from dimkeep.operators.loading import Offer, insert_while_relaxing
 from dimkeep.plans.dimensions import COUNTRY
 from dimkeep.sources.files import Files
-from dimkeep.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from dimkeep.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, short_lived_scratch
 from dimkeep.sources.small import small_frame
 from dimkeep.sources.warehouse import ConcurrentChange
 from tests.support import country, tuples, write_table
@@ -77,6 +77,14 @@ def test_a_copy_never_changes_the_files_it_started_from(spark, warehouse, tmp_pa
     assert original.read_bytes() == before
 
 
+def test_a_mistyped_path_creates_no_table(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.create(NUMBERS, copy_of=str(tmp_path / "not-there.parquet"))
+    assert warehouse.find("numbers") is None
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, str(tmp_path / "tables[1]"))
+
+
 def test_the_slower_of_two_writers_is_stopped(spark, warehouse):
     first = warehouse.create(NUMBERS)
     second = reopened(first)
@@ -129,10 +137,10 @@ def test_a_batch_validated_before_another_load_is_not_stored_after_it(spark, war
     assert ids(table) == [1]
 
 
-def test_insert_matches_columns_by_name(spark, warehouse):
+def test_insert_matches_columns_by_name_in_any_case(spark, warehouse):
     table = warehouse.create(COUNTRY.add_columns(note="string"))
     rows = countries(spark, country(1))
-    insert(table, rows.select(*reversed(rows.columns)))
+    insert(table, rows.select(*(name.upper() for name in reversed(rows.columns))))
     assert tuples(table.read()) == [(*country(1).values(), None)]
     assert try_insert(table, countries(spark, country(2)).drop("country_name")).broken == {"NOT_NULL": 1}
     with pytest.raises(ValueError, match="no column nte"):
@@ -164,7 +172,9 @@ def test_rows_are_fitted_to_the_stage_that_accepts_them(spark, warehouse):
 
 
 def test_loosening_rules_reads_no_data(warehouse, tmp_path):
-    table = warehouse.create(COUNTRY, copy_of=str(tmp_path / "not-there.parquet"))
+    unreadable = tmp_path / "countries.parquet"
+    unreadable.write_text("made up for the test: not Parquet")
+    table = warehouse.create(COUNTRY, copy_of=str(unreadable))
     alter(table, COUNTRY.alter_column("country_name", width=200, required=False).drop_constraint("PK_COUNTRY"))
     assert reopened(table).spec.primary_key is None
 
@@ -174,6 +184,14 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(folder in path for path in materialize(spark.range(2), "test").inputFiles())
 
 
+def test_short_lived_scratch_goes_with_its_block_and_takes_nothing_else(spark):
+    lasting = materialize(spark.range(2), "test")
+    with short_lived_scratch(spark):
+        brief = materialize(spark.range(2), "test").inputFiles()
+    assert brief and not any(Files(spark, path).exists(path) for path in brief)
+    assert lasting.count() == 2
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
