@@ -8,11 +8,6 @@ MIN_PHONE_DIGITS = 7
 MAX_AMOUNT_DIGITS = 18
 
 
-def email_key(email: str) -> str:
-    """The address in the form in which two are compared; null if it is blank."""
-    return f"nullif({lower_case(f'trim({email})')}, '')"
-
-
 def phone_key(phone: str) -> str:
     """The digits of a phone number; null if they are too few to identify anyone."""
     return f"IF(length({digits(phone)}) >= {MIN_PHONE_DIGITS}, {digits(phone)}, NULL)"

@@ -47,6 +47,11 @@ def lower_case(text: str) -> str:
     return f"CAST(lower(({text}) COLLATE UNICODE) AS string)"
 
 
+def tidied(text: str) -> str:
+    """The text as it is compared when case and surrounding spaces mean nothing; null if it is blank."""
+    return f"nullif({lower_case(f'trim({text})')}, '')"
+
+
 def ascii_lower_case(text: str) -> str:
     """Lower case of A to Z alone; every other character stays."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

@@ -22,17 +22,11 @@ from dimkeep.sources.scratch import scratch_path
 from dimkeep.sources.warehouse import Table, new_label
 
 CUSTOMER_QUARANTINE = CUSTOMER_FEED.renamed("customer_quarantine").add_columns(broken="string")
-STAGED_CUSTOMERS = TableSpec.of_types(
-    "staged_customers", file_name="string", status="string", **CUSTOMER.types
-)
-REJECTED_LINES = TableSpec.of_types(
-    "rejected_lines", file_name="string", status="string", raw_line="string"
-)
+STAGED_CUSTOMERS = TableSpec.of_types("staged_customers", file_name="string", status="string", **CUSTOMER.types)
+REJECTED_LINES = TableSpec.of_types("rejected_lines", file_name="string", status="string", raw_line="string")
 
 
-def append_new_countries(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def append_new_countries(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Add the extract's countries that are not stored yet, all or none.
 
     Returns the resulting table, with ``origin`` stored or appended.
@@ -104,9 +98,7 @@ def append_with_quarantine(
         {table: "broken = ''", quarantine: "true"},
         label,
     )
-    inserted = table.read_load(label).selectExpr(
-        "feed_id", "cust_id", "'' AS broken", "'customer' AS destination"
-    )
+    inserted = table.read_load(label).selectExpr("feed_id", "cust_id", "'' AS broken", "'customer' AS destination")
     refused = quarantine.read_load(label).selectExpr("feed_id", "cust_id", "broken", "'quarantine'")
     return inserted.union(refused)
 

@@ -88,9 +88,7 @@ def check_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _failures(Run(spark, source_dir), CREDIT_LIMIT_RULE)
 
 
-def check_birth_year(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def check_birth_year(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """List the delivered birth years before 1900 or after the as-of year."""
     return _failures(Run(spark, source_dir, as_of=as_of), BIRTH_YEAR_RULE)
 
@@ -100,9 +98,7 @@ def check_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return _failures(Run(spark, source_dir), EMAIL_RULE)
 
 
-def check_business_rules(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def check_business_rules(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """List the messages with a bad credit limit, birth year or email, with a flag for each."""
     run = Run(spark, source_dir, as_of=as_of)
     flags = {

@@ -3,9 +3,7 @@
 from dimkeep.jobs import rules_sql as rules
 
 _REQUIRED = ["cust_id", "cust_first_name", "cust_last_name", *rules.COUNTRY.split(", ")]
-_AS_DELIVERED = rules.INITIAL_ROW_RULES | {
-    "CK_CUSTOMER_GENDER": "rtrim(cust_gender, ' ') NOT IN ('M', 'F', 'U')"
-}
+_AS_DELIVERED = rules.INITIAL_ROW_RULES | {"CK_CUSTOMER_GENDER": "rtrim(cust_gender, ' ') NOT IN ('M', 'F', 'U')"}
 
 
 def _failures(rule: str, column: str) -> str:

@@ -14,9 +14,7 @@ from dimkeep.sources.inputs import COUNTRY_DELETES, COUNTRY_REKEYS, STORED_COUNT
 from dimkeep.sources.scratch import materialize
 
 
-def delete_no_action(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def delete_no_action(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Delete countries by request, refusing a whole request if a customer refers to one of them.
 
     The customers that stand in the way are listed in the table ``delete_blockers``. Returns, per

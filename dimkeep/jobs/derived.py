@@ -33,9 +33,7 @@ CUSTOMERS_BY_CITY = (
 )
 
 
-def extract_income_bands(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def extract_income_bands(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Turn the extension's income labels into the lookup table ``income_bands``.
 
     A label gives a band letter and up to two amounts. A lone amount is the lower bound, unless the
@@ -55,9 +53,7 @@ def extract_income_bands(
     return run.warehouse.save("income_bands", bands)
 
 
-def extract_city_dimension(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def extract_city_dimension(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Split a city dimension off the customer extract, and write the customers with its key.
 
     The key is a hash of country, state and city. So it is the same in every run, and customers get
@@ -80,9 +76,7 @@ def extract_city_dimension(
 def geography_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the stored customers and their credit per country, subregion and region, and overall."""
     run = Run(spark, source_dir)
-    usage = aggregate(
-        run.read(STORED_CUSTOMERS), ["country_id"], n="count(*)", credit="sum(cust_credit_limit)"
-    )
+    usage = aggregate(run.read(STORED_CUSTOMERS), ["country_id"], n="count(*)", credit="sum(cust_credit_limit)")
     countries = run.read(STORED_COUNTRIES).join(usage, "country_id", "left")
     path = ["country_region", "country_subregion", "country_id"]
     measures = [

@@ -38,9 +38,7 @@ def approx_frequent_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return frequent_values(feed, ["cust_id", "country_id", *CONTACT_COLUMNS], FREQUENT_SHARE)
 
 
-def approx_stored_key_screen(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def approx_stored_key_screen(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Screen the delivered ids against a Bloom filter of the stored ones.
 
     ``maybe_stored`` is false only for an id that is certainly new. The filter is kept as the table

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.concurrency import together
-from dimkeep.functions.customers import email_key, full_name, phone_key
+from dimkeep.functions.customers import full_name, phone_key
+from dimkeep.functions.text import tidied
 from dimkeep.jobs.run import Run
 from dimkeep.operators.components import connected_components
 from dimkeep.operators.grouping import aggregate
@@ -61,9 +62,7 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return _memberships(customers, _linked_customers(customers))
 
 
-def golden_customer_records(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def golden_customer_records(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge each cluster of linked customers into one record under its least id.
 
     The most complete member gives the whole address, and each other column takes the first value
@@ -73,9 +72,7 @@ def golden_customer_records(
     run = Run(spark, source_dir, target_dir)
     customers = run.read(STORED_CUSTOMERS)
     linked = _linked_customers(customers)
-    merged = survivors(
-        customers.join(linked, "cust_id"), "cluster_id", "cust_id", CUSTOMER_COLUMNS, ADDRESS_COLUMNS
-    )
+    merged = survivors(customers.join(linked, "cust_id"), "cluster_id", "cust_id", CUSTOMER_COLUMNS, ADDRESS_COLUMNS)
     alone = customers.join(linked, "cust_id", "left_anti").selectExpr("*", "1L AS n_members")
     golden = alone.unionByName(merged.drop("cust_id").withColumnRenamed("cluster_id", "cust_id"))
     id_map = _memberships(customers, linked).selectExpr("cust_id AS old_cust_id", "cluster_id AS cust_id")
@@ -90,7 +87,7 @@ def golden_customer_records(
 
 def contact_links(customers: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) from the least holder of each shared email or phone number to its other holders."""
-    keys = f"array({email_key('cust_email')}, {phone_key('cust_main_phone_number')})"
+    keys = f"array({tidied('cust_email')}, {phone_key('cust_main_phone_number')})"
     held = customers.selectExpr("cust_id", f"posexplode({keys}) AS (kind, key)").where("key IS NOT NULL")
     # One holder too many proves a placeholder. Spark applies that bound before the shuffle, so a
     # placeholder that millions share sends only a few rows from each task.

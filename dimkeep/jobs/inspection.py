@@ -79,9 +79,7 @@ def rows_with_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _satisfying(Run(spark, source_dir), CREDIT_LIMIT_RULE)
 
 
-def rows_with_possible_birth_year(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def rows_with_possible_birth_year(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Select the delivered rows with a birth year from 1900 to the as-of year."""
     return _satisfying(Run(spark, source_dir, as_of=as_of), BIRTH_YEAR_RULE)
 

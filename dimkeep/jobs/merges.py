@@ -44,9 +44,7 @@ def upsert_customers(
     return table.read(notes={"action": "string"}).selectExpr(*CUSTOMER_COLUMNS, "action")
 
 
-def upsert_countries(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def upsert_countries(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Refresh the country dimension from delivered rows, settling conflicts by majority.
 
     Each message with a complete country of legal widths casts one vote. Returns the merged table

@@ -1,7 +1,8 @@
 """Jobs that learn from the data what fixed rules cannot say.
 
 Every prediction comes from a model that did not see the row, so the labelled rows double as a
-held-out test. Each model's score on them is logged and kept in a table named ``<job>_quality``.
+held-out test. A job keeps its predictions in a table, and its score on those rows in the table of
+the same name ending in ``_quality``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.functions.customers import email_key, income_band, phone_key
-from dimkeep.functions.text import lower_case
+from dimkeep.functions.customers import income_band, phone_key
+from dimkeep.functions.text import tidied
 from dimkeep.jobs.run import Run
 from dimkeep.operators.cross_fit import Category, cross_predict
 from dimkeep.operators.grouping import value_counts
@@ -28,46 +29,47 @@ log = logging.getLogger(__name__)
 
 OUTLIER_FACTOR = 10
 
-
-def _tidied(text: str) -> str:
-    return f"nullif({lower_case(f'trim({text})')}, '')"
-
-
 # How two customers are compared: texts in which a typo is likely, and values that agree or do not.
 _COMPARED_TEXTS = {
-    "first_name": _tidied("cust_first_name"),
-    "last_name": _tidied("cust_last_name"),
-    "street": _tidied("cust_street_address"),
+    "first_name": tidied("cust_first_name"),
+    "last_name": tidied("cust_last_name"),
+    "street": tidied("cust_street_address"),
 }
 _COMPARED_VALUES = {
-    "email": email_key("cust_email"),
+    "email": tidied("cust_email"),
     "phone": phone_key("cust_main_phone_number"),
-    "postal_code": _tidied("cust_postal_code"),
-    "city": _tidied("cust_city"),
+    "postal_code": tidied("cust_postal_code"),
+    "city": tidied("cust_city"),
     "country": "country_id",
-    "gender": f"nullif({_tidied('cust_gender')}, 'u')",
+    "gender": f"nullif({tidied('cust_gender')}, 'u')",
     "birth_year": "cust_year_of_birth",
-    "marital_status": _tidied("cust_marital_status"),
+    "marital_status": tidied("cust_marital_status"),
     "income_band": income_band("cust_income_level"),
     "credit_limit": "cust_credit_limit",
 }
 
 _BAND_NUMBER = f"ascii({income_band('cust_income_level')}) - ascii('A')"
-_LOG_LIMIT = "log1p(cust_credit_limit)"
 _BACKGROUND = {
-    "birth_decade": Category.binned("cust_year_of_birth", EARLIEST_BIRTH_YEAR, 10, n_levels=14),
-    "marital_status": Category.hashed(_tidied("cust_marital_status"), n_levels=31),
+    "birth_decade": Category.binned("cust_year_of_birth", start=EARLIEST_BIRTH_YEAR, step=10, n_levels=14),
+    "marital_status": Category.hashed(tidied("cust_marital_status"), n_levels=31),
+}
+_BAND_FEATURES = {
+    "credit_limit": Category.binned("log1p(cust_credit_limit)", start=0, step=0.2, n_levels=100),
+    **_BACKGROUND,
+}
+_LIMIT_FEATURES = {
+    "income_band": Category(_BAND_NUMBER, n_levels=26),
+    **_BACKGROUND,
     "country": Category.hashed("country_id", n_levels=127),
 }
 
 
-def learn_duplicate_matcher(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def learn_duplicate_matcher(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Learn from clerks' verdicts whether two stored customers are one person, and score all pairs.
 
     A logistic regression weighs, for each column, whether the two agree, nearly agree, differ or
     lack it. That is the same whichever side is left. Pairs with an unknown id are left out.
+    Returns the table ``match_scores``.
     """
     run = Run(spark, source_dir, target_dir)
     compared = _COMPARED_TEXTS | _COMPARED_VALUES
@@ -97,24 +99,18 @@ def learn_duplicate_matcher(
     )
 
 
-def impute_income_band(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def impute_income_band(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Predict each stored customer's income band, and fill it in where it is missing.
 
-    Naive Bayes learns it from the credit limit, birth decade and marital status.
+    Naive Bayes learns it from the credit limit, birth decade and marital status. Returns the table
+    ``imputed_bands``.
     """
     run = Run(spark, source_dir, target_dir)
-    features = {
-        "credit_limit": Category.binned(_LOG_LIMIT, 0, 0.2, n_levels=100),
-        "birth_decade": _BACKGROUND["birth_decade"],
-        "marital_status": _BACKGROUND["marital_status"],
-    }
     predicted = cross_predict(
         run.read(STORED_CUSTOMERS),
         unit="cust_id",
         label=_BAND_NUMBER,
-        features=features,
+        features=_BAND_FEATURES,
         learner=lambda n_rows: NaiveBayes(smoothing=0.2, probabilityCol="", rawPredictionCol=""),
         nominal_label=True,
     )
@@ -132,20 +128,19 @@ def impute_income_band(
     )
 
 
-def credit_limit_outliers(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def credit_limit_outliers(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Flag positive credit limits that are over ten times, or under a tenth of, what is expected.
 
     A ridge regression predicts the limit's logarithm from income band, birth decade, marital status
-    and country. On that scale a few limits keyed in as cents hardly move it.
+    and country. On that scale a few limits keyed in as cents hardly move it. Returns the table
+    ``expected_limits``.
     """
     run = Run(spark, source_dir, target_dir)
     predicted = cross_predict(
         run.read(STORED_CUSTOMERS).where("cust_credit_limit > 0"),
         unit="cust_id",
         label="round(ln(cust_credit_limit), 2)",
-        features={"income_band": Category(_BAND_NUMBER, n_levels=26), **_BACKGROUND},
+        features=_LIMIT_FEATURES,
         learner=lambda n_rows: LinearRegression(solver="normal", regParam=1 / n_rows, standardization=False),
     )
     expected = "coalesce(exp(round(prediction, 4)), 1D) AS expected_limit"
@@ -154,9 +149,7 @@ def credit_limit_outliers(
         .selectExpr("*", "cust_credit_limit / expected_limit AS ratio")
         .selectExpr("*", f"ratio > {OUTLIER_FACTOR} OR ratio < 1 / {OUTLIER_FACTOR} AS is_outlier")
     )
-    return _publish(
-        run, "expected_limits", limits, held_out="true", mean_abs_log_error="avg(abs(ln(ratio)))"
-    )
+    return _publish(run, "expected_limits", limits, held_out="true", mean_abs_log_error="avg(abs(ln(ratio)))")
 
 
 def learn_label_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,9 +162,7 @@ def learn_label_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir)
     marital = "cust_marital_status"
     statuses = run.read(CUSTOMERS_EXT).select(marital).union(run.messages([marital]).drop("feed_id"))
-    counts = value_counts(statuses, [marital]).union(
-        value_counts(run.read(CHANNEL_SOURCE), ["channel_class"])
-    )
+    counts = value_counts(statuses, [marital]).union(value_counts(run.read(CHANNEL_SOURCE), ["channel_class"]))
     lists = {marital: MARITAL_STATUSES, "channel_class": CHANNEL_CLASSES}
     declared = [(column, label) for column, labels in lists.items() for label in labels]
     return map_labels(

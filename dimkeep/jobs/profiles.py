@@ -80,9 +80,7 @@ def country_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
         first_received_at="min(received_at)",
     )
     disputed = aggregate(variants, ["country_id"], n_variants="count(*)").where("n_variants > 1")
-    return variants.join(disputed, "country_id").select(
-        *COUNTRY_COLUMNS, "n_rows", "n_variants", "first_received_at"
-    )
+    return variants.join(disputed, "country_id").select(*COUNTRY_COLUMNS, "n_rows", "n_variants", "first_received_at")
 
 
 def domain_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -95,6 +95,4 @@ GEOGRAPHY_DEPENDENCIES = rules.union_all(
     for determinant, dependent in permutations(_GEOGRAPHY, 2)
 )
 
-CANDIDATE_KEYS = rules.union_all(
-    map(_key_trial, [*combinations(_IDENTIFYING, 1), *combinations(_IDENTIFYING, 2)])
-)
+CANDIDATE_KEYS = rules.union_all(map(_key_trial, [*combinations(_IDENTIFYING, 1), *combinations(_IDENTIFYING, 2)]))

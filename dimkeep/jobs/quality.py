@@ -32,18 +32,14 @@ RECOVERED_ROWS = TableSpec.of_types(
 UNRECOVERED_ROWS = RECOVERED_ROWS.renamed("unrecovered_rows")
 
 
-def violation_report(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def violation_report(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Count the rows that break each rule if the whole feed, copies too, were one insert."""
     run = Run(spark, source_dir, as_of=as_of)
     audit = run.validator().audit(run.read(CUSTOMER_FEED), stored=run.read(STORED_CUSTOMERS))
     return small_frame(spark, sorted(audit.by_rule.items()), "rule_name string, n_rows bigint")
 
 
-def violation_patterns(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def violation_patterns(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Group the messages by the exact set of row rules they break, to see which faults go together."""
     run = Run(spark, source_dir, as_of=as_of)
     judged = run.validator().judge(run.read(CUSTOMER_FEED))
@@ -59,9 +55,7 @@ def violation_patterns(
     return with_total.selectExpr(*patterns.columns, "n_rows / n_total AS share")
 
 
-def violation_examples(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def violation_examples(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Give the five most recently received offenders of each row rule, and how many there are."""
     run = Run(spark, source_dir, as_of=as_of)
     shown = ["feed_id", "batch_id", "cust_id", "received_at"]
@@ -74,9 +68,7 @@ def violation_examples(
     return examples.where(f"position <= {EXAMPLES_PER_RULE}").join(totals, "rule_name")
 
 
-def daily_quality_trend(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def daily_quality_trend(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Follow each row rule's violation rate per UTC day of arrival.
 
     ``alert`` marks a rate of more than twice ``prior_rate``, that of the seven days before.
@@ -95,9 +87,7 @@ def daily_quality_trend(
                   > CAST(prior_breaking * {ALERT_FACTOR} AS decimal(18,0)) * n_rows"""
     return (
         days.selectExpr("received_day", "n_rows", one_row_each(per_rule))
-        .selectExpr(
-            "*", f"sum(n_rows) {before} AS prior_rows", f"sum(n_breaking) {before} AS prior_breaking"
-        )
+        .selectExpr("*", f"sum(n_rows) {before} AS prior_rows", f"sum(n_breaking) {before} AS prior_breaking")
         .selectExpr(
             "received_day",
             "rule_name",
@@ -110,9 +100,7 @@ def daily_quality_trend(
     )
 
 
-def sampled_violation_rates(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def sampled_violation_rates(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Estimate each row rule's violation rate from a random tenth of the rows, copies included."""
     run = Run(spark, source_dir, as_of=as_of)
     feed, validator = run.read(CUSTOMER_FEED), run.validator()

@@ -2,9 +2,7 @@
 
 from dimkeep.jobs import rules_sql as rules
 
-VIOLATIONS_PER_RULE = rules.rule_counts(
-    rules.fitted("customer_feed"), rules.ROW_RULES | rules.STORED_KEY_RULE
-)
+VIOLATIONS_PER_RULE = rules.rule_counts(rules.fitted("customer_feed"), rules.ROW_RULES | rules.STORED_KEY_RULE)
 
 VIOLATION_PATTERNS = f"""
 SELECT broken, count(*) AS n_rows, count(DISTINCT batch_id) AS n_batches,

@@ -30,9 +30,7 @@ def gender_precedence_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the merged customers per pair of source genders, and show which value the merge keeps."""
     run = Run(spark, source_dir)
     core = aggregate(core_side(run.read(CUSTOMERS_CORE)), ["cust_id", "core_gender"], n_core="count(*)")
-    extension = aggregate(
-        extension_side(run.read(CUSTOMERS_EXT)), ["cust_id", "ext_gender"], n_ext="count(*)"
-    )
+    extension = aggregate(extension_side(run.read(CUSTOMERS_EXT)), ["cust_id", "ext_gender"], n_ext="count(*)")
     pairs = aggregate(
         core.join(extension, "cust_id", "left"),
         ["n_ext IS NOT NULL AS matched", "core_gender", "ext_gender"],
@@ -79,9 +77,7 @@ def reconcile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     source = core.join(extension, "cust_id", "left").selectExpr(
         "country_id", "n_core * coalesce(n_ext, 1) AS n_source", "n_core * credit AS source_credit"
     )
-    stored = run.read(STORED_CUSTOMERS).selectExpr(
-        "country_id", "1L AS n_stored", "cust_credit_limit AS stored_credit"
-    )
+    stored = run.read(STORED_CUSTOMERS).selectExpr("country_id", "1L AS n_stored", "cust_credit_limit AS stored_credit")
     totals = aggregate(
         source.unionByName(stored, allowMissingColumns=True),
         ["country_id"],

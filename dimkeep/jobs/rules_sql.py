@@ -120,9 +120,7 @@ INITIAL_ROW_RULES = ROW_RULES | {
     "CK_CUSTOMER_INCOME": "NOT regexp_full_match(cust_income_level, '[A-H]')",
 }
 KEY_RULE = {"PK_CUSTOMER": repeated("cust_id")}
-STORED_KEY_RULE = {
-    "PK_CUSTOMER": f"{repeated('cust_id')} OR cust_id IN (SELECT cust_id FROM stored_customers)"
-}
+STORED_KEY_RULE = {"PK_CUSTOMER": f"{repeated('cust_id')} OR cust_id IN (SELECT cust_id FROM stored_customers)"}
 COUNTRY_ROW_RULES = {
     "NOT_NULL": " OR ".join(f"{name} IS NULL" for name in COUNTRY.split(", ")),
     "LENGTH": overflows(COUNTRY_WIDTHS),

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.concurrency import together
 from dimkeep.functions.logic import one_row_each
 from dimkeep.functions.text import literal, names_where, too_long
-from dimkeep.jobs.loads import CUSTOMERS, LOAD_ORDER, Dimension
+from dimkeep.jobs.loads import CUSTOMERS, LOAD_ORDER
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.operators.fitting import conform, fit
 from dimkeep.operators.grouping import aggregate, value_counts
 from dimkeep.operators.loading import alter
 from dimkeep.operators.profiling import blocking_rows
-from dimkeep.operators.rule_learning import suggest_rules
+from dimkeep.operators.rule_learning import Suggestion, suggest_rules, suggested_spec
 from dimkeep.plans.dimensions import COUNTRY_RULE, CUSTOMER_TEXTS, INCOME_RULE, INITIAL_CUSTOMER, MARITAL_RULE
 from dimkeep.plans.spec import NOT_NULL, ForeignKey
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
@@ -64,9 +64,7 @@ def drop_constraint(
     return small_frame(spark, sorted(audit.by_rule.items()), "rule_name string, n_rows bigint")
 
 
-def drop_constraint_impact(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def drop_constraint_impact(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Show, for each named row rule of the initial table, what dropping it alone would let in.
 
     ``n_breaking`` messages break the rule, ``n_freed`` of them break no other, and ``n_still_bad``
@@ -89,9 +87,7 @@ def drop_constraint_impact(
     return refused.distinct().selectExpr(one_row_each(impacts))
 
 
-def relaxation_plan(
-    spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE
-) -> DataFrame:
+def relaxation_plan(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
     """Order the possible relaxations of the initial table so that each admits the most messages.
 
     A relaxation drops a check or lifts a column's width; required columns and the foreign key are
@@ -110,9 +106,7 @@ def relaxation_plan(
     return small_frame(spark, _greedy_steps(Counter(waiting), set(obstacles)), schema)
 
 
-def replace_domain_constraints(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
+def replace_domain_constraints(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Restrict marital status and income level to the values now stored, and try that on the feed.
 
     The new rules are saved with the customer table, beside its others. Returns every value of
@@ -143,36 +137,39 @@ def replace_domain_constraints(
     return counts
 
 
-def suggest_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def suggest_table_rules(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Propose first rules for the three dimensions that the rows really offered to them keep.
 
-    Returns one row per table and column: whether it is required or unique, a width, a value list
-    (as a JSON array) or a range, the matching check, and the counts that these rest on.
+    Each proposal is saved as an empty table ``suggested_<dimension>``, ready for a trial load. Returns
+    one row per table and column: whether it is required or unique, a width, a value list (as a JSON
+    array) or a range, the matching check, and the counts that these rest on.
     """
-    run = Run(spark, source_dir)
-
-    def describe(dimension: Dimension) -> list[tuple]:
-        typed = conform(dimension.candidates(run), dimension.stages[0].types).drop("failed")
-        return [
-            (
-                dimension.name,
-                rules.column.name,
-                rules.column.data_type,
-                rules.column.required,
-                rules.is_unique,
-                rules.column.width,
-                rules.allowed_values and json.dumps(rules.allowed_values, ensure_ascii=False),
-                *(rules.value_range or (None, None)),
-                rules.predicate,
-                rules.n_rows,
-                rules.n_null,
-                rules.n_distinct,
-            )
-            for rules in suggest_rules(typed)
-        ]
-
-    tables = together(spark, *(partial(describe, dimension) for dimension in LOAD_ORDER))
-    return small_frame(spark, [row for table in tables for row in table], _SUGGESTION_SCHEMA)
+    run = Run(spark, source_dir, target_dir)
+    offered = [conform(one.candidates(run), one.stages[0].types).drop("failed") for one in LOAD_ORDER]
+    learned = together(spark, *(partial(suggest_rules, rows) for rows in offered))
+    report = []
+    for dimension, suggestions in zip(LOAD_ORDER, learned):
+        spec = suggested_spec(f"suggested_{dimension.name}", suggestions)
+        alter(run.warehouse.ensure(spec), spec)
+        report += [(dimension.name, *_described(suggestion)) for suggestion in suggestions]
+    return small_frame(spark, report, _SUGGESTION_SCHEMA)
+
+
+def _described(suggestion: Suggestion) -> tuple:
+    column, values = suggestion.column, suggestion.allowed_values
+    return (
+        column.name,
+        column.data_type,
+        column.required,
+        suggestion.is_unique,
+        column.width,
+        values and json.dumps(values, ensure_ascii=False),
+        *(suggestion.value_range or (None, None)),
+        suggestion.predicate,
+        suggestion.n_rows,
+        suggestion.n_null,
+        suggestion.n_distinct,
+    )
 
 
 def _greedy_steps(waiting: Counter[frozenset[str]], unused: set[str]) -> Iterator[tuple]:

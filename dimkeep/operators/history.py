@@ -50,9 +50,7 @@ def versions(
     )
 
 
-def _with_slices(
-    states: DataFrame, timeline: DataFrame, is_hot: Column, time: str, n_slices: int
-) -> DataFrame:
+def _with_slices(states: DataFrame, timeline: DataFrame, is_hot: Column, time: str, n_slices: int) -> DataFrame:
     """Number the slices in time order. They are cut at quantiles, so a burst is split as well."""
     if n_slices == 1:
         return states.selectExpr("*", "0 AS _slice")

@@ -34,9 +34,7 @@ def screen_keys(rows: DataFrame, key: str, key_filter: DataFrame, name: str) ->
     n_blocks = any_block.n_blocks if any_block else 1
     all_set = " AND ".join(f"({bits}) & ~{word} = 0" for word, bits in _bits(key).items())
     placed = rows.selectExpr("*", f"{_block(key, n_blocks)} AS block")
-    return placed.join(key_filter, "block", "left").selectExpr(
-        *rows.columns, f"coalesce({all_set}, false) AS {name}"
-    )
+    return placed.join(key_filter, "block", "left").selectExpr(*rows.columns, f"coalesce({all_set}, false) AS {name}")
 
 
 def _block(key: str, n_blocks: int) -> str:

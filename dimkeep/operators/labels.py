@@ -35,9 +35,7 @@ def map_labels(counts: DataFrame, declared: DataFrame) -> DataFrame:
     listed = counts.selectExpr("column_name", "label", "n_rows", "false AS is_declared").union(
         declared.selectExpr("column_name", "label", "0L", "true")
     )
-    labels = aggregate(
-        listed, ["column_name", "label"], n_rows="sum(n_rows)", is_declared="bool_or(is_declared)"
-    )
+    labels = aggregate(listed, ["column_name", "label"], n_rows="sum(n_rows)", is_declared="bool_or(is_declared)")
     word = lower_case(r"btrim(regexp_replace(label, r'(?U)\s+', ' '), ' .')")
     labels = materialize(labels.selectExpr("*", f"{word} AS text"), "labels")
     words = aggregate(

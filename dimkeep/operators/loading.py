@@ -95,8 +95,7 @@ def insert_while_relaxing(
 
     first_accepting = next((spec for spec, audit in zip(stages, audits) if audit.accepted), None)
     for spec in stages:
-        if spec != table.spec:
-            alter(table, spec, as_of)
+        alter(table, spec, as_of)
         if spec is first_accepting:
             fits_as_is = spec.widths == stages[-1].widths
             table.publish(table.take_over(folder) if fits_as_is else table.stage(fit(flagged, spec)))
@@ -108,6 +107,8 @@ def alter(table: Table, spec: TableSpec, as_of: date | None = None) -> None:
 
     Only what became stricter is tested, so widening a column or dropping a rule reads no data.
     """
+    if spec == table.spec:
+        return
     stricter = _stricter_part(table.spec, spec)
     if table.loads and (stricter.constraints or stricter.widths or stricter.required_columns):
         validator = Validator(stricter, _parents(table.warehouse, stricter), as_of)

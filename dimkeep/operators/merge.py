@@ -29,9 +29,7 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, compared: Sequence[s
     action = f"""CASE WHEN _old IS NULL THEN 'inserted'
                       WHEN _new IS NULL OR {same} THEN 'unchanged'
                       ELSE 'updated' END"""
-    merged = old.join(new, key, "full").selectExpr(
-        key, "coalesce(_new, _old) AS _row", *carried, f"{action} AS action"
-    )
+    merged = old.join(new, key, "full").selectExpr(key, "coalesce(_new, _old) AS _row", *carried, f"{action} AS action")
     return merged.selectExpr(key, "_row.*", *carried, "action")
 
 
@@ -51,9 +49,7 @@ def compare(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
                      ELSE 'changed' END"""
     differing = names_where({name: f"NOT (_new.{name} <=> _old.{name})" for name in values})
     paired = new.join(old, key, "full").selectExpr("*", f"{status} AS status")
-    return paired.selectExpr(
-        key, *carried, "status", f"IF(status = 'changed', {differing}, '') AS changed_columns"
-    )
+    return paired.selectExpr(key, *carried, "status", f"IF(status = 'changed', {differing}, '') AS changed_columns")
 
 
 def majority(votes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -81,9 +77,7 @@ def usable_values(updates: DataFrame, validator: Validator, columns: Sequence[st
     return with_values(flagged, {name: screened(name) for name in columns}).drop("breaks")
 
 
-def patch(
-    stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def patch(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give each column its newest non-null value among any number of sparse updates.
 
     Adds ``n_changed``, the number of columns that now differ. Updates of unknown keys are ignored.
@@ -101,9 +95,7 @@ def patch(
     )
 
 
-def survivors(
-    members: DataFrame, group: str, key: str, columns: Sequence[str], as_a_whole: Sequence[str]
-) -> DataFrame:
+def survivors(members: DataFrame, group: str, key: str, columns: Sequence[str], as_a_whole: Sequence[str]) -> DataFrame:
     """Merge each group of rows into one, preferring the row with fewest nulls, then the least key.
 
     The ``as_a_whole`` columns come together from the best row, nulls included, because a mix of

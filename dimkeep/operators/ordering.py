@@ -26,9 +26,7 @@ def with_running_total(
         *piece, f"sum(_weight) OVER (PARTITION BY {group} ORDER BY _range) - _weight AS _start"
     )
     total = f"_start + sum({weight}) OVER (PARTITION BY {group}, _range ORDER BY {order})"
-    return join_null_safe(ranges, starts, piece, "inner").selectExpr(
-        *rows.columns, f"{total} AS {name}"
-    )
+    return join_null_safe(ranges, starts, piece, "inner").selectExpr(*rows.columns, f"{total} AS {name}")
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]) -> DataFrame:

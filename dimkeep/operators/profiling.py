@@ -15,9 +15,7 @@ from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.small import small_frame
 
 
-def column_profile(
-    rows: DataFrame, columns: Sequence[str], extreme_type: str = "decimal(38,6)"
-) -> DataFrame:
+def column_profile(rows: DataFrame, columns: Sequence[str], extreme_type: str = "decimal(38,6)") -> DataFrame:
     """One row per ``column_name`` with its ``data_type``, even if there are no rows.
 
     All columns get ``n_rows``, ``n_null``, ``n_distinct`` and ``n_seen_once``. Texts also get
@@ -129,9 +127,7 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         n_distinct="count(one)",
         n_surplus="sum(n - 1) FILTER (WHERE one IS NOT NULL)",
     )
-    tests = small_frame(
-        rows.sparkSession, enumerate(map(",".join, sets)), "test int, key_columns string"
-    )
+    tests = small_frame(rows.sparkSession, enumerate(map(",".join, sets)), "test int, key_columns string")
     counted = tests.join(results, "test", "left").selectExpr(
         "key_columns", *_or_zero("n_null_rows", "n_distinct", "n_surplus")
     )
@@ -157,9 +153,7 @@ def left_join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def category_drift(
-    rows: DataFrame, baseline: DataFrame, columns: Sequence[str], period: str
-) -> DataFrame:
+def category_drift(rows: DataFrame, baseline: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
     """Per ``column_name`` and period: ``n_rows``, ``n_new_values`` and ``distance`` from a baseline.
 
     The distance is the total variation between the two distributions. It equals the sum of the
@@ -170,9 +164,7 @@ def category_drift(
     sizes = aggregate(counts, ["column_name", period], n_period="sum(n_rows)")
     compared = join_null_safe(counts, known, ["column_name", "value"], "left")
     known_share = f"try_divide(coalesce(n_known, 0), {baseline.count()})"
-    gains = compared.join(sizes, ["column_name", period]).selectExpr(
-        "*", f"n_rows / n_period - {known_share} AS gain"
-    )
+    gains = compared.join(sizes, ["column_name", period]).selectExpr("*", f"n_rows / n_period - {known_share} AS gain")
     return aggregate(
         gains,
         ["column_name", period],

@@ -121,9 +121,7 @@ def rekey(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
     return with_values(mapped, {column: f"coalesce(_new_key, {column})"}).selectExpr(*rows.columns)
 
 
-def cascade(
-    parent: Table, child: Table, rule: ForeignKey, key_map: DataFrame, old_key_note: str
-) -> None:
+def cascade(parent: Table, child: Table, rule: ForeignKey, key_map: DataFrame, old_key_note: str) -> None:
     """Change the parent's keys and make the child follow, or raise ``RulesBroken`` and do neither.
 
     The new keys have to be unique, and no child may lose its parent; one that had none
@@ -178,9 +176,7 @@ def _plan_in_waves(requests: DataFrame, keys: DataFrame) -> RekeyPlan:
     """Decide together all requests that share no key with an earlier undecided one, and repeat."""
     key_map, outcomes = keys.selectExpr("key AS old_key", "key AS new_key"), []
     while not requests.isEmpty():
-        claims = requests.selectExpr(
-            "request_id AS claimant", "explode(array(old_key, new_key)) AS key"
-        )
+        claims = requests.selectExpr("request_id AS claimant", "explode(array(old_key, new_key)) AS key")
         waiting = materialize(waiting_claimants(claims).toDF("request_id"), "waiting-requests")
         wave = requests.join(waiting, "request_id", "left_anti")
         judged = judge_rekeys(wave, key_map.selectExpr("new_key AS key"))

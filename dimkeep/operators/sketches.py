@@ -60,9 +60,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         ["column_name", "merge_group"],
         sketch=f"approx_top_k_accumulate(value, {TRACKED_VALUES})",
     )
-    merged = aggregate(
-        sketches, ["column_name"], sketch=f"approx_top_k_combine(sketch, {TRACKED_VALUES})"
-    )
+    merged = aggregate(sketches, ["column_name"], sketch=f"approx_top_k_combine(sketch, {TRACKED_VALUES})")
     # No more than 1 / share values can reach the share; twice that leaves room for overestimates.
     top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
     return (
@@ -86,9 +84,7 @@ def quantiles(rows: DataFrame, group: str, column: str, percents: Sequence[int])
         join_null_safe(amounts, oversized.distinct(), [group], how)
         for how in ("left_anti", "left_semi")
     )
-    return _sketched_quantiles(ordinary, group, percents).union(
-        _exact_quantiles(exact, group, percents)
-    )
+    return _sketched_quantiles(ordinary, group, percents).union(_exact_quantiles(exact, group, percents))
 
 
 def _sketched_quantiles(amounts: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:

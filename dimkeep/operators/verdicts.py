@@ -93,9 +93,7 @@ def insert_verdicts(
     return marked.selectExpr(*flagged.drop("breaks", "broken").columns, f"{broken} AS broken")
 
 
-def tally(
-    flagged: DataFrame, spec: TableSpec, stored: DataFrame | None, rule_sets: Sequence[Flags]
-) -> list[Audit]:
+def tally(flagged: DataFrame, spec: TableSpec, stored: DataFrame | None, rule_sets: Sequence[Flags]) -> list[Audit]:
     """Count what an insert into ``stored`` would break under each set of row rules, in one pass."""
     flags = [flag for rules in rule_sets for flag in rules.values()]
     faults = [any_of(rules.values()) for rules in rule_sets]

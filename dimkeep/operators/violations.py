@@ -56,8 +56,6 @@ def failed_checks(
     return _list_findings(judged, findings, [f"_delivered.{name} AS {name}" for name in keep])
 
 
-def _list_findings(
-    rows: DataFrame, findings: Sequence[Mapping[str, object]], keep: Sequence[str]
-) -> DataFrame:
+def _list_findings(rows: DataFrame, findings: Sequence[Mapping[str, object]], keep: Sequence[str]) -> DataFrame:
     offenders = rows.where(any_of(finding["_hit"] for finding in findings))
     return offenders.selectExpr(*keep, one_row_each(findings)).where("_hit").drop("_hit")

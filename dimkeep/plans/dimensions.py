@@ -19,12 +19,8 @@ EARLIEST_BIRTH_YEAR = 1900
 
 COUNTRY_RULE = ForeignKey("FK_CUSTOMER_COUNTRY", "country_id", "country", "country_id")
 GENDER_RULE = Check("CK_CUSTOMER_GENDER", "cust_gender", one_of("cust_gender", GENDERS))
-MARITAL_RULE = Check(
-    "CK_CUSTOMER_MARITAL", "cust_marital_status", one_of("cust_marital_status", MARITAL_STATUSES)
-)
-INCOME_RULE = Check(
-    "CK_CUSTOMER_INCOME", "cust_income_level", one_of("cust_income_level", INCOME_LEVELS)
-)
+MARITAL_RULE = Check("CK_CUSTOMER_MARITAL", "cust_marital_status", one_of("cust_marital_status", MARITAL_STATUSES))
+INCOME_RULE = Check("CK_CUSTOMER_INCOME", "cust_income_level", one_of("cust_income_level", INCOME_LEVELS))
 CREDIT_LIMIT_RULE = Check("CK_CUSTOMER_CREDITLIMIT", "cust_credit_limit", "cust_credit_limit >= 0")
 BIRTH_YEAR_RULE = Check(
     "CK_CUSTOMER_YOB",
@@ -32,9 +28,7 @@ BIRTH_YEAR_RULE = Check(
     f"cust_year_of_birth BETWEEN {EARLIEST_BIRTH_YEAR} AND year({AS_OF})",
 )
 EMAIL_RULE = Check("CK_CUSTOMER_EMAIL", "cust_email", "cust_email LIKE '%@%'")
-CHANNEL_CLASS_RULE = Check(
-    "CK_CHANNEL_CLASS", "channel_class", one_of("channel_class", CHANNEL_CLASSES)
-)
+CHANNEL_CLASS_RULE = Check("CK_CHANNEL_CLASS", "channel_class", one_of("channel_class", CHANNEL_CLASSES))
 
 COUNTRY = TableSpec(
     "country",

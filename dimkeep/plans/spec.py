@@ -151,9 +151,7 @@ class TableSpec:
                 return rule
         raise KeyError(f"{self.name} has no constraint {name}")
 
-    def alter_column(
-        self, name: str, *, width: int | None = None, required: bool | None = None
-    ) -> TableSpec:
+    def alter_column(self, name: str, *, width: int | None = None, required: bool | None = None) -> TableSpec:
         """Change a column's width, whether it is required, or both."""
         old = self.column(name)
         new = replace(

@@ -21,6 +21,12 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").option("parquet.dictionary.page.size", _DICTIONARY_BYTES)
 
 
+def keep_time_ranges(session: SparkSession) -> SparkSession:
+    """Make a private session write timestamps with each file's range, which Spark's default encoding lacks."""
+    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    return session
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 

@@ -12,9 +12,7 @@ from pyspark.sql.types import StructType
 from dimkeep.settings import IN_MEMORY_ROWS
 
 
-def small_frame(
-    spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType
-) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType) -> DataFrame:
     """A DataFrame of the rows. Going through Arrow needs no Python worker and keeps its size known."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.plans.spec import TableSpec
-from dimkeep.sources.files import Files, parquet_writer
+from dimkeep.sources.files import Files, keep_time_ranges, parquet_writer
 from dimkeep.sources.scratch import scratch_path
 
 
@@ -51,9 +51,7 @@ class Table:
     in that write's files without becoming part of the table, and are read only on request.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, spec: TableSpec, loads: Sequence[Load], version: int
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, loads: Sequence[Load], version: int) -> None:
         self.warehouse = warehouse
         self.spec = spec
         self.loads = tuple(loads)
@@ -63,9 +61,7 @@ class Table:
     def has_load(self, label: str | None) -> bool:
         return any(load.label == label for load in self.loads)
 
-    def read(
-        self, *, without: str | None = None, notes: Mapping[str, str] | None = None
-    ) -> DataFrame:
+    def read(self, *, without: str | None = None, notes: Mapping[str, str] | None = None) -> DataFrame:
         """The published rows, optionally leaving out one load. Later writes do not change them."""
         return self._read([load for load in self.loads if load.label != without], **notes or {})
 
@@ -115,10 +111,11 @@ class Table:
 
         Each file gets a range of ``cluster_by``, so that a filter on it can skip the other files.
         """
-        if len(self.loads) > 2:
-            *older, newest = self.loads
-            merged = self.stage(self._read(older).repartitionByRange(cluster_by))
-            self._save(self.spec, [Load(new_label(), merged), newest])
+        older = self._paths(self.loads[:-1])
+        if len(older) > 1:
+            rows = keep_time_ranges(self.warehouse.spark.newSession()).read.schema(self.spec.schema).parquet(*older)
+            merged = self.stage(rows.repartitionByRange(cluster_by))
+            self._save(self.spec, [Load(new_label(), merged), self.loads[-1]])
 
     def save_spec(self, spec: TableSpec) -> None:
         """Record changed rules. No data is rewritten."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimkeep.operators.grouping import once_each
 from dimkeep.plans.spec import TableSpec
+from dimkeep.sources.files import keep_time_ranges
 from dimkeep.sources.inputs import CUSTOMER_FEED
 from dimkeep.sources.scratch import short_lived_scratch
 from dimkeep.sources.warehouse import Table, Warehouse
@@ -104,6 +105,8 @@ class Consumer(ABC):
         self.start(*streams, progress=progress).awaitTermination()
 
     def _handle_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        keep_time_ranges(rows.sparkSession)
         # Batch numbers start again when a checkpoint is lost, but the query's id is new then too.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch(self.warehouse.spark):

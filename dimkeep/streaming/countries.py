@@ -14,9 +14,7 @@ from dimkeep.sources.inputs import CUSTOMER_FEED
 from dimkeep.sources.warehouse import Table
 from dimkeep.streaming.consumer import Consumer, Trigger
 
-COUNTRY_MENTIONS = TableSpec.of_types(
-    "country_mentions", feed_id="bigint", received_at="timestamp", **COUNTRY.types
-)
+COUNTRY_MENTIONS = TableSpec.of_types("country_mentions", feed_id="bigint", received_at="timestamp", **COUNTRY.types)
 # A variant is one spelling of a country. These tables have a row per variant and trigger.
 ACCEPTED_VARIANTS = TableSpec.of_types(
     "accepted_country_variants",
@@ -66,9 +64,7 @@ class CountryCollector(Consumer):
         )
 
     def _variants(self, mentions: DataFrame, known: DataFrame) -> DataFrame:
-        variants = aggregate(
-            mentions, COUNTRY_COLUMNS, n_rows="count(*)", first="min(struct(received_at, feed_id))"
-        )
+        variants = aggregate(mentions, COUNTRY_COLUMNS, n_rows="count(*)", first="min(struct(received_at, feed_id))")
         judged = validator_of(self.countries).judge(variants)
         earliest = aggregate(judged, ["country_id"], earliest="min(first) FILTER (WHERE broken = '')")
         spellings = known.selectExpr("country_id", f"{struct(COUNTRY_TEXTS)} AS known")

@@ -44,9 +44,7 @@ class DemographicsJoin(Consumer):
         self.unmatched = warehouse.ensure(UNMATCHED_ROWS)
 
     def handle(self, trigger: Trigger) -> None:
-        fresh = trigger.unseen("feed_id", [self.rows]).unionByName(
-            trigger.unseen("update_id", [self.updates])
-        )
+        fresh = trigger.unseen("feed_id", [self.rows]).unionByName(trigger.unseen("update_id", [self.updates]))
         routes = {self.rows: "feed_id IS NOT NULL", self.updates: "true"}
         self.warehouse.route(fresh, routes, trigger.label)
         self.matched.append(self._new_pairs(trigger), trigger.label)

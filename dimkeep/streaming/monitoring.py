@@ -32,9 +32,7 @@ class QualityMonitor(Consumer):
 
     name = "violation_windows"
 
-    def __init__(
-        self, warehouse: Warehouse, validator: Validator, late_after_hours: int = LATE_AFTER_HOURS
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, validator: Validator, late_after_hours: int = LATE_AFTER_HOURS) -> None:
         super().__init__(warehouse)
         self.validator = validator
         delay = micros_between("changed_at", "received_at")

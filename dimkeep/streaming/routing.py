@@ -43,9 +43,7 @@ class RowRouter(Consumer):
         )
 
     def result(self) -> DataFrame:
-        clean = self.clean.read().selectExpr(
-            "feed_id", "cust_id", "'' AS broken", "'clean' AS destination"
-        )
+        clean = self.clean.read().selectExpr("feed_id", "cust_id", "'' AS broken", "'clean' AS destination")
         refused = self.quarantine.read().selectExpr("feed_id", "cust_id", "broken", "'quarantine'")
         return clean.union(refused)
 

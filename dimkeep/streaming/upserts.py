@@ -29,9 +29,7 @@ class CustomerUpserts(Consumer):
     name = "upsert_customers"
     feeds = (CUSTOMER_FEED.only(*CUSTOMER_COLUMNS, *LINEAGE_COLUMNS),)
 
-    def __init__(
-        self, customers: Table, as_of: date | None = None, merge_share: float = MERGE_SHARE
-    ) -> None:
+    def __init__(self, customers: Table, as_of: date | None = None, merge_share: float = MERGE_SHARE) -> None:
         super().__init__(customers.warehouse)
         self.validator = validator_of(customers, as_of)
         self.merge_share = merge_share

@@ -5,11 +5,13 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dimkeep import Table
+from dimkeep import Table, Warehouse
 from dimkeep.jobs import streams, streams_sql
 from dimkeep.jobs.run import CLOSING_DATE, Run
 from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED
@@ -93,6 +95,22 @@ def test_the_dimension_gains_each_inserted_key_once(
     assert new_keys and stored(spark, target, table, key) == sorted({*old_keys, *new_keys})
 
 
+def test_written_messages_carry_time_ranges_that_later_triggers_can_skip_by(spark, interrupted_runs):
+    _, target = interrupted_runs[streams.stream_country_dimension].result()
+    table = Warehouse(spark, target).table("country_mentions")
+
+    def have_ranges():
+        footers = [pq.read_metadata(urlparse(path).path) for path in table.read().inputFiles()]
+        position = table.spec.column_names.index("received_at")
+        return {footer.row_group(0).column(position).statistics.has_min_max for footer in footers if footer.num_rows}
+
+    assert have_ranges() == {True}
+    table.publish(None)
+    table.compact("received_at")
+    assert (have_ranges(), len(table.loads)) == ({True}, 2)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_small_changes_wait_beside_the_table_and_are_visible_meanwhile(spark, tmp_path, target):
     sources = write_sources(tmp_path, stored_customers=[customer(1, cust_city="Old"), customer(2)])
     table = Run(spark, sources, target).customers(with_lineage=True)
