@@ -10,9 +10,12 @@ from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.referential import cascade, judge_deletes, judge_rekeys, key_usage, plan_rekeys
 from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.dimensions import COUNTRY_RULE
+from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import COUNTRY_DELETES, COUNTRY_REKEYS, STORED_COUNTRIES, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize
 
+REKEY_OUTCOMES = TableSpec.of_types("rekey_outcomes", request_id="bigint", outcome="string")
+
 
 def delete_no_action(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Delete countries by request, refusing a whole request if a customer refers to one of them.
@@ -41,15 +44,25 @@ def delete_no_action(spark: SparkSession, source_dir: str, target_dir: str | Non
 def update_cascade(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Change country ids request by request, and carry the accepted changes into the customers.
 
-    Each request's outcome is kept in the table ``rekey_outcomes``. Returns every customer with its
-    country id before and after, and the name of the country that it now refers to.
+    Each request's outcome is kept in the table ``rekey_outcomes``, and a later run on the same target
+    takes up only new requests. Returns every customer with its country id before and after, and the
+    name of the country that it now refers to.
     """
     run = Run(spark, source_dir, target_dir)
-    countries, customers = run.countries(), run.customers()
-    plan = plan_rekeys(_rekey_requests(run), countries.read().selectExpr("country_id AS key"))
-    cascade(countries, customers, COUNTRY_RULE, plan.key_map, old_key_note="old_country_id")
-    run.warehouse.save("rekey_outcomes", plan.outcomes)
-    moved = customers.read(notes={"old_country_id": "bigint"})
+    countries, customers, outcomes = run.countries(), run.customers(), run.warehouse.ensure(REKEY_OUTCOMES)
+    # A run that was stopped left the countries unchanged, so its repeat arrives at the same label.
+    label = f"rekeys-from-version-{countries.version}"
+    if outcomes.has_load(label):
+        due = _rekey_requests(run).join(outcomes.read_load(label), "request_id", "left_semi")
+    else:
+        due = _rekey_requests(run).join(outcomes.read(), "request_id", "left_anti")
+    plan = plan_rekeys(due, countries.read().selectExpr("country_id AS key"))
+    if plan.outcomes.isEmpty():
+        moved = customers.read().selectExpr("*", "country_id AS old_country_id")
+    else:
+        outcomes.append(plan.outcomes, label)
+        cascade(countries, customers, COUNTRY_RULE, plan.key_map, "old_country_id", label)
+        moved = customers.read(notes={"old_country_id": "bigint"})
     named = lookup_join(moved, countries.read(), ["country_id"])
     return named.select("cust_id", "old_country_id", "country_id", "country_name")
 

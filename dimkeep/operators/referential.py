@@ -121,12 +121,15 @@ def rekey(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
     return with_values(mapped, {column: f"coalesce(_new_key, {column})"}).selectExpr(*rows.columns)
 
 
-def cascade(parent: Table, child: Table, rule: ForeignKey, key_map: DataFrame, old_key_note: str) -> None:
+def cascade(
+    parent: Table, child: Table, rule: ForeignKey, key_map: DataFrame, old_key_note: str, label: str | None = None
+) -> None:
     """Change the parent's keys and make the child follow, or raise ``RulesBroken`` and do neither.
 
-    The new keys have to be unique, and no child may lose its parent; one that had none
-    before keeps its key. Both tables are written before either is published. Each child's former
-    key is kept as the note ``old_key_note``.
+    The new keys have to be unique, and no child may lose its parent; one that had none before keeps
+    its key. Each child's former key is kept as the note ``old_key_note``. The parent is published
+    last. So after a stop it still gives the same map, and a repeat under the same ``label`` finishes
+    the change without moving the children twice.
     """
     spark, old_parents = parent.warehouse.spark, parent.read()
     parents = rekey(old_parents, rule.parent_column, key_map)
@@ -145,11 +148,10 @@ def cascade(parent: Table, child: Table, rule: ForeignKey, key_map: DataFrame, o
     for audit in audits:
         audit.require_accepted()
 
-    new_parent, new_child = together(
-        spark, lambda: parent.stage(parents), lambda: child.stage(children, [old_key_note])
+    new_parent, _ = together(
+        spark, lambda: parent.stage(parents), lambda: child.replace(children, label, notes=[old_key_note])
     )
-    parent.publish(new_parent, replace=True)
-    child.publish(new_child, replace=True)
+    parent.publish(new_parent, label, replace=True)
 
 
 def _apply_in_order(requests: list[Row], origin_of: dict) -> tuple[dict, list[tuple]]:

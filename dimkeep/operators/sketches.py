@@ -19,8 +19,8 @@ QUANTILE_ACCURACY = 2000
 # A frequent value's count is off by at most about 0.02% of the rows.
 TRACKED_VALUES = 10_000
 
-# Sketches are merged in two steps, so that no task receives one from every other task.
-_MERGE_GROUP = "spark_partition_id() DIV 512 AS merge_group"
+# Whoever merges a group's sketches gets one from every task, so a huge table is read by fewer, longer tasks.
+_MAX_SKETCHING_TASKS = 10_000
 _DIGITS_OF_A_DOUBLE = 15
 
 
@@ -44,7 +44,7 @@ def distinct_estimates(rows: DataFrame, group: str, columns: Sequence[str]) -> D
                 "approx_distinct": f"least(hll_sketch_estimate(hll_{name}), n_{name})",
             }
         )
-    groups = aggregate(rows, [group], **gather)
+    groups = aggregate(rows.coalesce(_MAX_SKETCHING_TASKS), [group], **gather)
     total = aggregate(groups, [], **merge)
     return groups.selectExpr("false AS is_total", group, one_row_each(cells)).union(
         total.selectExpr("true", "NULL", one_row_each(cells))
@@ -54,17 +54,11 @@ def distinct_estimates(rows: DataFrame, group: str, columns: Sequence[str]) -> D
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Per ``column_name``, each non-null ``value`` whose ``approx_rows`` reach a share of the rows."""
     cells = ({"column_name": literal(name), "value": f"CAST({name} AS string)"} for name in columns)
-    values = rows.selectExpr(one_row_each(cells)).where("value IS NOT NULL")
-    sketches = aggregate(
-        values.selectExpr("*", _MERGE_GROUP),
-        ["column_name", "merge_group"],
-        sketch=f"approx_top_k_accumulate(value, {TRACKED_VALUES})",
-    )
-    merged = aggregate(sketches, ["column_name"], sketch=f"approx_top_k_combine(sketch, {TRACKED_VALUES})")
+    values = rows.coalesce(_MAX_SKETCHING_TASKS).selectExpr(one_row_each(cells)).where("value IS NOT NULL")
     # No more than 1 / share values can reach the share; twice that leaves room for overestimates.
-    top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
+    sketched = aggregate(values, ["column_name"], top=f"approx_top_k(value, {math.ceil(2 / share)}, {TRACKED_VALUES})")
     return (
-        merged.selectExpr("column_name", top)
+        sketched.selectExpr("column_name", "inline(top)")
         .where(f"count >= {math.ceil(share * rows.count())}")
         .selectExpr("column_name", "item AS value", "count AS approx_rows")
     )
@@ -90,7 +84,7 @@ def quantiles(rows: DataFrame, group: str, column: str, percents: Sequence[int])
 def _sketched_quantiles(amounts: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
     shares = ", ".join(str(percent / 100) for percent in percents)
     sketched = aggregate(
-        amounts,
+        amounts.coalesce(_MAX_SKETCHING_TASKS),
         [group],
         n_rows="count(*)",
         cuts=f"percentile_approx(amount, array({shares}), {QUANTILE_ACCURACY})",

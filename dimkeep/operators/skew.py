@@ -51,7 +51,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     if how not in ("inner", "left"):
         raise ValueError(f"cannot spread both sides of a join of type {how}")
     right = right.where(f"NOT {any_null(on)}")
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on), how)
     left_lanes, right_lanes = together(left.sparkSession, partial(hot_keys, left, on), partial(hot_keys, right, on))
     return _join_in_lanes(left, right, on, how, left_lanes, right_lanes)
@@ -64,14 +64,14 @@ def lookup_join(
 
     ``skew_of`` has about the keys of ``rows`` but is cheaper to scan, such as their raw source.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     lanes = {} if rows.isStreaming else hot_keys(rows if skew_of is None else skew_of, on)
     return _join_in_lanes(rows, lookup, on, how, lanes, {})
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Go by the size that Spark derives from the files behind the rows, which takes no job."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small enough, by the size that Spark derives from their files without a job."""
     n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(n_bytes)) <= BROADCAST_BYTES.read(rows.sparkSession)
 

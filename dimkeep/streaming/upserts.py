@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from dimkeep.operators.grouping import latest_per_key
 from dimkeep.operators.loading import validator_of
+from dimkeep.operators.skew import fits_broadcast, lookup_join
 from dimkeep.plans.dimensions import CUSTOMER_COLUMNS
 from dimkeep.sources.inputs import CUSTOMER_FEED, LINEAGE_COLUMNS
 from dimkeep.sources.warehouse import Table
@@ -39,7 +40,7 @@ class CustomerUpserts(Consumer):
 
     def handle(self, trigger: Trigger) -> None:
         self.pending.append(self.validator.valid_rows(trigger.rows), trigger.label)
-        if self.pending.size() >= self.merge_share * self.customers.size():
+        if self._worth_merging():
             self.settle()
 
     def settle(self) -> None:
@@ -49,7 +50,19 @@ class CustomerUpserts(Consumer):
             self.pending.clear()
 
     def result(self) -> DataFrame:
+        stored, changes = self.customers.read(), self.pending.read()
         if not self.pending.loads:
-            return self.customers.read()
-        rivals = self.customers.read().unionByName(self.pending.read())
-        return latest_per_key(rivals, ["cust_id"], ["changed_at", "feed_id"])
+            return stored
+        ids = changes.select("cust_id")
+        if self._worth_merging() or not fits_broadcast(ids):
+            return _newest(stored, changes)
+        # The many customers without a change need not be shuffled.
+        touched, untouched = (lookup_join(stored, ids, ["cust_id"], how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(_newest(touched, changes))
+
+    def _worth_merging(self) -> bool:
+        return self.pending.size() >= self.merge_share * self.customers.size()
+
+
+def _newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return latest_per_key(stored.unionByName(changes), ["cust_id"], ["changed_at", "feed_id"])

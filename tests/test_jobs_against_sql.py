@@ -133,6 +133,7 @@ SIZE_DEPENDENT = [
     country_changes.update_cascade,
     identity.duplicate_customer_pairs,
     identity.golden_customer_records,
+    streams.stream_upsert_customers,
     streams.stream_key_guard,
     streams.stream_join_demographics,
 ]

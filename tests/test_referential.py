@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from dimkeep import RulesBroken
+from dimkeep import RulesBroken, Table
 from dimkeep.jobs import country_changes
 from dimkeep.jobs.run import Run
 from dimkeep.operators.referential import cascade, plan_rekeys
@@ -35,6 +35,24 @@ def test_customers_follow_a_swap_and_a_collision_changes_nothing(spark, tmp_path
     assert stored(spark, target, "country", "country_id", "country_name") == names
 
 
+def test_a_swap_is_made_once_even_if_the_job_is_stopped_between_the_tables(spark, tmp_path, target, monkeypatch):
+    swap = [{"request_id": 1, "old_country_id": old, "new_country_id": 3 - old} for old in (1, 2)]
+    sources, publish = write_sources(tmp_path, **TABLES, country_rekeys=swap), Table.publish
+
+    def stop_before_the_countries(table, staged, label=None, replace=False):
+        if replace and table.spec.name == "country":
+            raise OSError("the disk is gone")
+        publish(table, staged, label, replace)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
+        patch.setattr(Table, "publish", stop_before_the_countries)
+        country_changes.update_cascade(spark, sources, target)
+    for _ in range(2):
+        result = country_changes.update_cascade(spark, sources, target).drop("old_country_id")
+        assert tuples(result) == [(10, 2, "Land 1"), (20, 1, "Land 2"), (90, 9, None)]
+    assert stored(spark, target, "rekey_outcomes") == [(1, "accepted")]
+
+
 def test_a_map_that_merges_two_keys_writes_neither_table(spark, tmp_path, target):
     run = Run(spark, write_sources(tmp_path, **TABLES), target)
     key_map = small_frame(spark, [(1, 2)], "old_key bigint, new_key bigint")
