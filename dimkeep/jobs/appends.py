@@ -85,7 +85,7 @@ def append_with_quarantine(
     """Insert the delivered rows that keep every rule, and quarantine the others with their reasons.
 
     Rows that share an id are all quarantined. Returns one row per message with ``broken`` and its
-    ``destination``, read back from the two tables.
+    ``destination``, read back from the tables ``customer`` and ``customer_quarantine``.
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table, quarantine = run.customers(with_lineage=True), run.warehouse.ensure(CUSTOMER_QUARANTINE)
@@ -112,8 +112,8 @@ def ingest_customer_files(
     """Read resellers' comma-separated files into a typed staging table, setting bad lines aside.
 
     The files are those in ``files_dir``, or else are restored from the archive of their lines.
-    Returns every line that is not a header or empty, with its ``status``: ok, malformed or
-    bad_number.
+    Writes ``staged_customers`` and ``rejected_lines``. Returns every line that is not a header or
+    empty, with its ``status``: ok, malformed or bad_number.
     """
     run = Run(spark, source_dir, target_dir)
     if files_dir is None:

@@ -57,7 +57,8 @@ def extract_city_dimension(spark: SparkSession, source_dir: str, target_dir: str
     """Split a city dimension off the customer extract, and write the customers with its key.
 
     The key is a hash of country, state and city. So it is the same in every run, and customers get
-    it without being shuffled. Should two cities collide, the next hash seed is used.
+    it without being shuffled. Should two cities collide, the next hash seed is used. Writes
+    ``customers_by_city`` and returns the table ``city``.
     """
     run = Run(spark, source_dir, target_dir)
     core = run.read(CUSTOMERS_CORE)

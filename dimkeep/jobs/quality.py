@@ -126,7 +126,8 @@ def repair_quarantined_rows(
     """Repair the messages that break a row rule, judge them again and keep the two kinds apart.
 
     Repair trims spaces, maps spelled-out genders to their codes and blanks optional values that
-    still fail their check. It never truncates a text or makes up a required value.
+    still fail their check. It never truncates a text or makes up a required value. Returns the tables
+    ``recovered_rows`` and ``unrecovered_rows``, with the rules broken before and after.
     """
     run = Run(spark, source_dir, target_dir, as_of)
     validator = run.validator()

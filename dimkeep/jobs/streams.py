@@ -29,7 +29,11 @@ def stream_validate_customers(
     as_of: date | None = CLOSING_DATE,
     inbox_dir: str | None = None,
 ) -> DataFrame:
-    """Judge customer rows as they arrive, and send each to a clean table or a quarantine once."""
+    """Judge customer rows as they arrive, and send each to a clean table or a quarantine once.
+
+    Writes ``clean_feed`` and ``quarantined_feed``. Returns each message with ``broken`` and its
+    ``destination``.
+    """
     run = Run(spark, source_dir, target_dir, as_of)
     return _consume(run, RowRouter(run.warehouse, run.validator()), inbox_dir)
 
@@ -41,7 +45,10 @@ def stream_upsert_customers(
     as_of: date | None = CLOSING_DATE,
     inbox_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each customer at its newest valid row; a late older row never overwrites a newer one."""
+    """Keep each customer at its newest valid row; a late older row never overwrites a newer one.
+
+    Returns the ``customer`` table, with the ``feed_id`` and ``changed_at`` of each row's message.
+    """
     run = Run(spark, source_dir, target_dir, as_of)
     upserts = CustomerUpserts(run.customers(with_lineage=True), run.as_of)
     return _consume(run, upserts, inbox_dir).drop("received_at")
@@ -50,7 +57,11 @@ def stream_upsert_customers(
 def stream_country_dimension(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Add countries to the dimension as they first appear, and report the spellings that conflict."""
+    """Add countries to the dimension as they first appear, and report the spellings that conflict.
+
+    Appends to ``country`` and keeps the other spellings in ``refused_country_variants``. Returns each
+    spelling with its ``status``: stored, inserted, conflict or invalid.
+    """
     run = Run(spark, source_dir, target_dir)
     return _consume(run, CountryCollector(run.countries()), inbox_dir)
 
@@ -62,7 +73,10 @@ def stream_violation_windows(
     as_of: date | None = CLOSING_DATE,
     inbox_dir: str | None = None,
 ) -> DataFrame:
-    """Count invalid rows per hour of change time, keeping those over 72 hours late apart."""
+    """Count invalid rows per hour of change time, keeping those over 72 hours late apart.
+
+    Writes the late rows to ``late_rows`` and returns the counts, which are kept in ``hourly_quality``.
+    """
     run = Run(spark, source_dir, target_dir, as_of)
     return _consume(run, QualityMonitor(run.warehouse, run.validator()), inbox_dir)
 
@@ -74,7 +88,11 @@ def stream_key_guard(
     as_of: date | None = CLOSING_DATE,
     inbox_dir: str | None = None,
 ) -> DataFrame:
-    """Enforce the primary key on an insert-only stream: the first valid row for an id gets it."""
+    """Enforce the primary key on an insert-only stream: the first valid row for an id gets it.
+
+    Appends to ``customer`` and ``refused_inserts``. Returns each message with its ``verdict``: inserted,
+    invalid, stored_key or repeated_key, the last with the message that holds the id.
+    """
     run = Run(spark, source_dir, target_dir, as_of)
     return _consume(run, KeyGuard(run.customers(with_lineage=True), run.as_of), inbox_dir)
 
@@ -82,7 +100,10 @@ def stream_key_guard(
 def stream_join_demographics(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Give each customer row the demographics sent for it within a day, however late they arrive."""
+    """Give each customer row the demographics sent for it within a day, however late they arrive.
+
+    Returns the tables ``matched_rows``, with one row per pair, and ``unmatched_rows``.
+    """
     run = Run(spark, source_dir, target_dir)
     return _consume(run, DemographicsJoin(run.warehouse), inbox_dir)
 

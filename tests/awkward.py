@@ -19,7 +19,10 @@ LEGAL = {
     "cust_email": [None, "@", "a@example.test", " A@Example.test ", "b@example.test", "c@" + " " * 120],
     "cust_street_address": [None, "", '1 "Long" Lane, Flat 2', "é" * 200],
     "cust_postal_code": [None, "", "100", "100 ", "200"],
-    "cust_city": [None, "", "Åby", "åby ", " Åby", "\uffee", "😀", "it's \\ {as_of} ${x}"],
+    "cust_city": [
+        *(None, "", "Åby", "åby ", " Åby", "A\N{COMBINING RING ABOVE}by"),
+        *("\uffee", "😀", "it's \\ {as_of} ${x}"),
+    ],
     "cust_state_province": [None, "", "Åby", "West", "WEST"],
     "country_id": [1, 1, 2, 3, BIG_ID],
     "cust_year_of_birth": [None, 1900, 1984, 2025],

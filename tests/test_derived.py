@@ -31,7 +31,17 @@ def test_a_city_keeps_its_key_when_others_come_and_go(spark, tmp_path):
     assert len(keys[1]) == 2 and keys[1] < keys[0]
 
 
+def test_colliding_city_keys_are_drawn_again(spark, tmp_path, monkeypatch):
+    keyed = derived._keyed
+    monkeypatch.setattr(
+        derived, "_keyed", lambda rows, seed: keyed(rows, seed) if seed else rows.selectExpr("*", "7L AS city_key")
+    )
+    sources = write_sources(tmp_path, customers_core=[customer(1, cust_city="Åby"), customer(2)])
+    assert len({row.city_key for row in derived.extract_city_dimension(spark, sources).collect()}) == 2
+
+
 def test_golden_record_takes_one_whole_address_and_the_first_known_values(spark, tmp_path, target):
+    # The emails and phone numbers are made up for the test.
     complete = {"cust_city": "Newtown", "cust_gender": "F", "cust_marital_status": ""}
     rows = [
         customer(1, cust_email="ada@example.test", cust_postal_code="100", cust_year_of_birth=1984),

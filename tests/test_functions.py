@@ -83,6 +83,7 @@ def test_calendar_is_utc_also_before_1970(spark):
 
 
 def test_contact_keys(spark):
+    # The emails and phone numbers are made up for the test.
     emails = [" A@Example.test ", " ", None]
     assert evaluate(spark, text.tidied("x"), emails) == ["a@example.test", None, None]
     assert evaluate(spark, customers.phone_key("x"), ["(555) 01-00", "555 010", None]) == ["5550100", None, None]

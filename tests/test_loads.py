@@ -190,6 +190,7 @@ def test_repair_keeps_recovered_rows_apart_and_adds_no_fault(spark, awkward_dir,
 
 
 def test_plain_files_are_ingested_with_their_names(spark, tmp_path, target, empty_dir):
+    # Made up for the test: one good line, and two that are corrupted on purpose.
     good = '7,Ada,"Say ""hi"", please",F,,,,,,,1, 1984 ,,"",.005'
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "north side.csv").write_bytes(f"CUST_ID,...\r\n{good}\r\n\r\n{good},\r{good}x".encode())

@@ -125,6 +125,7 @@ def edit_distance(one, other):
 
 
 def with_typos(rng, word):
+    """A made-up word with up to three deliberate slips."""
     for _ in range(rng.randrange(4)):
         at = rng.randrange(len(word) + 1)
         word = word[:at] + rng.choice(["", *"abé😀"]) + word[at + rng.randrange(2) :]

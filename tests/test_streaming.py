@@ -141,3 +141,13 @@ def test_a_running_stream_continues_a_backfill_and_takes_old_files_too(spark, tm
     finally:
         running.stop()
     assert tuples(router.result().select("feed_id", "destination")) == [(1, "clean"), (2, "clean"), (3, "quarantine")]
+
+
+def test_row_rules_can_be_applied_to_any_stream_directly(spark, tmp_path, as_if_large):
+    write_table(tmp_path / "inbox/customer_feed/1.parquet", CUSTOMER_FEED, [message(1, 1), message(2, 2, country_id=9)])
+    validator = Run(spark, write_sources(tmp_path)).validator()
+    judged = validator.judge(read_inbox(spark, str(tmp_path / "inbox"), CUSTOMER_FEED))
+    writer = judged.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "judged")).awaitTermination()
+    verdicts = spark.read.parquet(str(tmp_path / "judged")).select("feed_id", "broken")
+    assert tuples(verdicts) == [(1, ""), (2, "FK_CUSTOMER_COUNTRY")]
