@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
 
 from dimkeep.functions.logic import one_row_each
@@ -21,25 +23,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"), "edges")
     merges, rest = [], None
     while rest is None:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        merges.append(materialize(merge_targets(edges, seed=len(merges)), "merges"))
+        edges = materialize(contract(edges, merges[-1]), "edges")
         rest = rows_if_few(edges)
 
     roots = small_frame(edges.sparkSession, _roots(rest).items(), edges.schema).toDF("node", "root")
-    for merge in reversed(merges):
-        followed = lookup_join(merge, roots.toDF("target", "root"), ["target"])
-        roots = materialize(followed.selectExpr("node", "coalesce(root, target) AS root"), "roots")
+    roots = follow_merges(merges, roots)
     components = aggregate(roots, ["root"], component="min(node)", n_nodes="count(*)")
     return lookup_join(roots, components, ["root"]).drop("root")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For one pass: the ``target`` that each ``node`` merges into."""
     lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
     ends = edges.selectExpr(one_row_each({"node": end, "offer": lower_end} for end in "ab"))
     return aggregate(ends, ["node"], target=f"min_by(offer, xxhash64(offer, {seed}))")
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that are left between the targets of a pass."""
     moved = edges
     for end in ("a", "b"):
         moved = lookup_join(moved, merges.toDF(end, f"new_{end}"), [end], "inner", skew_of=edges)
@@ -47,6 +49,14 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return crossing.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
+def follow_merges(merges: Sequence[DataFrame], roots: DataFrame) -> DataFrame:
+    """The ``root`` of every ``node`` of the first pass, given those of the nodes left after the last."""
+    for merge in reversed(merges):
+        followed = lookup_join(merge, roots.toDF("target", "root"), ["target"])
+        roots = materialize(followed.selectExpr("node", "coalesce(root, target) AS root"), "roots")
+    return roots
+
+
 def _roots(edges: list[Row]) -> dict:
     """Union-find with path halving."""
     parent = {node: node for edge in edges for node in edge}

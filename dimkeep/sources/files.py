@@ -94,11 +94,14 @@ class Files:
             stream.close()
 
     def write_new_text(self, path: str, text: str) -> None:
+        self.write_new_bytes(path, text.encode())
+
+    def write_new_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
