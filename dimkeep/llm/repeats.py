@@ -40,7 +40,7 @@ from dimkeep.llm.arrays import (
 from dimkeep.llm.blocks import BLOCK_BYTES, TEXT_DIGEST, Blocks, DistinctTexts, Tally, Totals, with_block
 from dimkeep.llm.runtime import Columns, corpus_texts, map_groups, map_texts, text_slices
 from dimkeep.llm.suffix_array import suffix_array
-from dimkeep.operators.grouping import aggregate
+from dimkeep.operators.grouping import aggregate, join_null_safe
 from dimkeep.operators.skew import lookup_join
 from dimkeep.settings import Setting
 from dimkeep.sources.scratch import materialize
@@ -57,7 +57,7 @@ _COMPARED_AT_ONCE = 1 << 13
 _SPAN_COLUMNS = "digest binary, start bigint, stop bigint"
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
+def repeated_spans(texts: DistinctTexts, min_bytes: int = 200) -> DataFrame:
     """``digest`` (SHA-256 of a text), ``start`` and ``stop`` of byte ranges that repeat; they may overlap.
 
     Together they cover every string of ``min_bytes`` bytes that also starts somewhere else, in any
@@ -65,7 +65,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    spark, texts = documents.sparkSession, DistinctTexts(documents)
+    spark = texts.members.sparkSession
     stretches = texts.blocks.join_counts(
         partial(_count_anchors, width=min_bytes),
         partial(_cut_stretches, width=min_bytes, crowd=CROWDED_ANCHOR.read(spark)),
@@ -93,10 +93,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     left alone. Repeated rows are copies of each other. Ids are passed through, null or not. An empty
     table gives no rows. A text of any length is handled whole, by one task.
     """
-    spans = aggregate(repeated_spans(documents, min_bytes), ["digest"], spans="sort_array(collect_list((start, stop)))")
+    distinct = DistinctTexts(documents)
+    spans = aggregate(repeated_spans(distinct, min_bytes), ["digest"], spans="sort_array(collect_list((start, stop)))")
+    ids = distinct.members.select("doc_id", "digest")
+    spans = lookup_join(ids.distinct(), materialize(spans, "spans"), ["digest"], "inner", skew_of=ids)
+
+    # Texts meet their spans by id, which spreads the copies. Spans grow with the corpus: no broadcast.
     others = ", ".join(f"`{name.replace('`', '``')}`" for name in documents.columns if name.lower() != "text")
     texts = corpus_texts(documents, "text IS NULL AS no_text", f"struct({others}) AS row")
-    marked = lookup_join(texts.withColumn("digest", F.expr(TEXT_DIGEST)), materialize(spans, "spans"), ["digest"])
+    texts = texts.withColumn("digest", F.expr(TEXT_DIGEST))
+    marked = join_null_safe(texts, spans.hint("merge"), ["doc_id", "digest"], "left")
     return map_texts(
         marked.drop("digest"),
         _cut_out,
