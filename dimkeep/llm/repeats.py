@@ -285,7 +285,8 @@ def _window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
 def _search(buckets: Blocks, width: int) -> DataFrame:
     # Sorting suffixes is slow for its bytes, so Spark must not merge these partitions for being small.
     rows = buckets.rows.repartition(buckets.n_blocks, "block")
-    return map_groups(rows, "block", lambda stretches: [_SortedWindows(stretches, width).repeated()], _SPAN_COLUMNS)
+    spans = map_groups(rows, "block", lambda stretches: [_SortedWindows(stretches, width).repeated()], _SPAN_COLUMNS)
+    return materialize(spans, "repeats")
 
 
 def _search_crowded(buckets: Blocks, width: int) -> DataFrame:
