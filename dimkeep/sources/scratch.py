@@ -19,15 +19,14 @@ _folder_of_block: ContextVar[str | None] = ContextVar("scratch_folder", default=
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a one-machine session may leave it unset."""
+    """The session's checkpoint folder. Only a one-machine session may leave it unset, and then uses its own."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dimkeep-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -35,6 +34,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_folder_of_block.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_path`, but kept even by :func:`short_lived_scratch`."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what a block writes to scratch space when it ends, for applications that never do."""
