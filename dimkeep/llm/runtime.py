@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import io
 import os
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -22,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from dimkeep.llm.arrays import offsets_of, run_starts
 from dimkeep.sources.files import Files
-from dimkeep.sources.scratch import scratch_path
+from dimkeep.sources.shipping import ship_library
 
 Columns = Mapping[str, object]
 
@@ -31,8 +29,6 @@ SLICE_BYTES = 1 << 20
 
 _TEXT = "coalesce(make_valid_utf8(CAST(text AS string)), '')"
 
-_shipped_to: set[str] = set()
-
 
 def corpus_texts(documents: DataFrame, *further: str) -> DataFrame:
     """``doc_id``, ``text`` and the ``further`` SQL expressions; all other columns are left behind.
@@ -46,7 +42,7 @@ class Output:
     """The columns that a Python step returns, declared once for Spark and for Arrow."""
 
     def __init__(self, spark: SparkSession, columns: str) -> None:
-        _ship_library(spark)
+        ship_library(spark)
         self.fields = StructType.fromDDL(columns)
         self._schema = to_arrow_schema(self.fields)
 
@@ -76,7 +72,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], column
 
 def text_function(documents: DataFrame, work: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:
     """A column with the value that ``work`` gives for each ``text``, read as in :func:`corpus_texts`."""
-    _ship_library(documents.sparkSession)
+    ship_library(documents.sparkSession)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([work(rows["text"]) for rows in text_slices(pa.record_batch({"text": texts}))]))
@@ -151,18 +147,3 @@ def _locate(uri: str) -> tuple[pafs.FileSystem, str]:
     if uri.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, by way of the shared folder."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, 'library')}.zip"
-    Files(spark, path).write_new_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context.applicationId)
