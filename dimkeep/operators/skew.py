@@ -1,22 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A right side that is measured to be small is broadcast, so that the left stays where it is. Beyond
-that size, heavy keys are found from a sample and each gets several lanes. (Spark's adaptive skew
-handling does not split a join with an aggregate on one side, nor the right side of a left join.)
-The sample only decides how work is spread: the result is that of a plain join.
+A right side that is measured to be small is broadcast, so that the left stays where it is. A heavy
+key gets several lanes. (Spark's adaptive skew handling does not split a join with an aggregate on
+one side, nor the right side of a left join, nor a key that is small but multiplies.) Lanes only
+decide how work is spread: the result is that of a plain join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeep.concurrency import together
 from dimkeep.functions.logic import any_null
+from dimkeep.operators.grouping import aggregate
 from dimkeep.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from dimkeep.sources.small import small_frame
 
@@ -24,16 +23,19 @@ from dimkeep.sources.small import small_frame
 MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_LANE = 50
 _LANES_PER_PARTITION = 4
+# The cells of a grid are placed by hash, so it takes many of them to load the tasks evenly.
+_CELLS_PER_PARTITION = 32
 
 Lanes = dict[tuple, int]
+# Per hot key, the number of lanes of the left side and of the right side.
+Grids = dict[tuple, tuple[int, int]]
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Lanes:
     """The keys with too many rows for one task, each with the number of lanes it should get."""
-    spark = rows.sparkSession
-    lane_rows = HOT_KEY_ROWS.read(spark)
+    lane_rows = HOT_KEY_ROWS.read(rows.sparkSession)
     sampled_rows = min(lane_rows, _SAMPLED_ROWS_PER_LANE)
-    most_lanes = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = _LANES_PER_PARTITION * _n_partitions(rows)
     heavy = (
         rows.selectExpr(*key)
         .sample(sampled_rows / lane_rows, seed=0)
@@ -46,15 +48,26 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> Lanes:
     return {tuple(row[:-1]): min(math.ceil(row[-1] / sampled_rows), most_lanes) for row in heavy}
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which either side, or both, may repeat a key heavily."""
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skew_of: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left equi-join in which either side, or both, may repeat a key heavily.
+
+    The work of a key is its left rows times its right rows, counted exactly. ``skew_of`` has at least
+    the keys of ``left`` but is cheaper to scan.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot spread both sides of a join of type {how}")
     right = right.where(f"NOT {any_null(on)}")
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on), how)
-    left_lanes, right_lanes = together(left.sparkSession, partial(hot_keys, left, on), partial(hot_keys, right, on))
-    return _join_in_lanes(left, right, on, how, left_lanes, right_lanes)
+    small = fits_broadcast(right)
+    grids = _grids(left if skew_of is None else skew_of, right, on, small)
+    if not grids:
+        return left.join(F.broadcast(right) if small else right, list(on), how)
+    if not small:
+        return _join_on_grids(left, right, on, how, grids, multiplies=True)
+    hot = F.broadcast(_grid_table(left, on, grids))
+    spread = _join_on_grids(left.join(hot, _is_hot(on), "left_semi"), right, on, how, grids, multiplies=True)
+    return left.join(hot, _is_hot(on), "left_anti").join(F.broadcast(right), list(on), how).unionByName(spread)
 
 
 def lookup_join(
@@ -67,7 +80,9 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     lanes = {} if rows.isStreaming else hot_keys(rows if skew_of is None else skew_of, on)
-    return _join_in_lanes(rows, lookup, on, how, lanes, {})
+    if not lanes:
+        return rows.join(lookup, list(on), how)
+    return _join_on_grids(rows, lookup, on, how, {key: (n_lanes, 1) for key, n_lanes in lanes.items()})
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -76,40 +91,71 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(n_bytes)) <= BROADCAST_BYTES.read(rows.sparkSession)
 
 
-def _join_in_lanes(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str,
-    left_lanes: Lanes,
-    right_lanes: Lanes,
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], right_is_small: bool) -> Grids:
+    """A grid of about square cells for each key whose pairs are too many for one task."""
+    if right_is_small:
+        # A broadcast join is as even as its left side, except for the keys that multiply.
+        repeated = aggregate(right.coalesce(1), on, _n_right="count(*)").where("_n_right > 1")
+        multiplied = left.select(*on).join(F.broadcast(repeated), list(on))
+        counts = aggregate(multiplied, on, _n_left="count(*)", _n_right="max(_n_right)")
+    else:
+        sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+        counts = aggregate(
+            sides, on, _n_left="greatest(count_if(_is_left), 1)", _n_right="greatest(count_if(NOT _is_left), 1)"
+        )
+    cell_rows, work = HOT_KEY_ROWS.read(left.sparkSession), F.expr("double(_n_left) * _n_right")
+    most_cells, grids = _CELLS_PER_PARTITION * _n_partitions(left), {}
+    for *key, n_left, n_right in counts.where(work > cell_rows).orderBy(work.desc()).take(MAX_HOT_KEYS):
+        n_cells = min(math.ceil(n_left * n_right / cell_rows), most_cells)
+        right_lanes = max(min(round(math.sqrt(n_cells * n_right / n_left)), n_right, n_cells), 1)
+        grids[tuple(key)] = math.ceil(n_cells / right_lanes), right_lanes
+    return grids
+
+
+def _join_on_grids(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grids: Grids, multiplies: bool = False
 ) -> DataFrame:
     """Join each hot key on a grid: a row takes one lane of its side and meets all of the other's."""
-    if not left_lanes and not right_lanes:
-        return left.join(right, list(on), how)
-    types = dict(left.dtypes)
-    grids = small_frame(
-        left.sparkSession,
-        [(*key, left_lanes.get(key, 1), right_lanes.get(key, 1)) for key in left_lanes | right_lanes],
-        ", ".join([*(f"_hot_{name} {types[name]}" for name in on), "_n_left int, _n_right int"]),
-    )
-    spread_left = _spread(left, grids, on, own="left", other="right")
-    spread_right = _spread(right, grids, on, own="right", other="left")
-    joined = spread_left.join(spread_right, [*on, "_left_lane", "_right_lane"], how)
-    if right_lanes:
+    table, cell = _grid_table(left, on, grids), [*on, "_left_lane", "_right_lane"]
+    sides = [
+        _spread(left, table, on, own="left", other="right", in_turn=multiplies),
+        _spread(right, table, on, own="right", other="left", in_turn=multiplies),
+    ]
+    if multiplies:
+        # Small sides can make a huge result, so Spark must neither broadcast nor merge them for their size.
+        sides = [side.repartition(_n_partitions(left), *cell).hint("merge") for side in sides]
+    joined = sides[0].join(sides[1], cell, how)
+    if multiplies:
         # A key with several right lanes is known to have a match, so an empty lane is not a miss.
         joined = joined.where("_right_copies IS NOT NULL OR _left_copies = 1")
     return joined.drop("_left_lane", "_right_lane", "_left_copies", "_right_copies")
 
 
-def _spread(rows: DataFrame, grids: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    is_hot = F.expr(" AND ".join(f"{name} <=> _hot_{name}" for name in on))
-    # Unlike rand(), this lane is the same when a lost task runs again and meets its rows in another
-    # order. The partition number sets exact copies apart.
-    scatter = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
-    return rows.join(F.broadcast(grids), is_hot, "left").selectExpr(
+def _spread(rows: DataFrame, grids: DataFrame, on: Sequence[str], own: str, other: str, in_turn: bool) -> DataFrame:
+    # Unlike rand(), these lanes are the same when a lost task runs again and meets its rows in another
+    # order. A hash sets apart the exact copies of different tasks; dealing sorted rows in turn, all of them.
+    if in_turn:
+        turn = F.expr("monotonically_increasing_id() + hash(spark_partition_id())")
+        numbered = rows.sortWithinPartitions(*on, *rows.columns).withColumn("_turn", turn)
+    else:
+        numbered = rows.selectExpr("*", f"hash(spark_partition_id(), {', '.join(rows.columns)}) AS _turn")
+    return numbered.join(F.broadcast(grids), _is_hot(on), "left").selectExpr(
         *rows.columns,
-        f"IF(_n_{own} > 1, pmod({scatter}, _n_{own}), 0) AS _{own}_lane",
+        f"IF(_n_{own} > 1, CAST(pmod(_turn, _n_{own}) AS int), 0) AS _{own}_lane",
         f"explode(sequence(0, coalesce(_n_{other}, 1) - 1)) AS _{other}_lane",
         f"coalesce(_n_{other}, 1) AS _{own}_copies",
     )
+
+
+def _grid_table(rows: DataFrame, on: Sequence[str], grids: Grids) -> DataFrame:
+    types = dict(rows.dtypes)
+    columns = [*(f"_hot_{name} {types[name]}" for name in on), "_n_left int, _n_right int"]
+    return small_frame(rows.sparkSession, [(*key, *grid) for key, grid in grids.items()], ", ".join(columns))
+
+
+def _is_hot(on: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> _hot_{name}" for name in on))
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
