@@ -6,12 +6,15 @@ and channel dimensions are in :mod:`dimkeep.jobs`.
 """
 
 from dimkeep.operators.loading import alter, insert, try_insert
+from dimkeep.operators.referential import change_keys, delete
 from dimkeep.operators.validation import Validator
 from dimkeep.operators.verdicts import Audit, RulesBroken
-from dimkeep.plans.spec import Check, ColumnSpec, ForeignKey, PrimaryKey, TableSpec
+from dimkeep.plans.spec import CASCADE, NO_ACTION, Check, ColumnSpec, ForeignKey, PrimaryKey, TableSpec
 from dimkeep.sources.warehouse import Table, Warehouse
 
 __all__ = [
+    "CASCADE",
+    "NO_ACTION",
     "Audit",
     "Check",
     "ColumnSpec",
@@ -23,6 +26,8 @@ __all__ = [
     "Validator",
     "Warehouse",
     "alter",
+    "change_keys",
+    "delete",
     "insert",
     "try_insert",
 ]

@@ -6,11 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from dimkeep.jobs.catalog import all_jobs
+from dimkeep.jobs.maintenance import Change, alter_table, run_sql
+from dimkeep.plans.spec import Check, TableSpec
 
 SHOWN_ROWS = 50
 LOAD_REFUSED = 3
@@ -24,25 +27,56 @@ _OPTIONS = {
     "files_dir": ("--files", {"help": "folder of comma-separated customer files"}),
     "inbox_dir": ("--inbox", {"help": "folder in which the feeds arrive"}),
     "rule_name": ("--rule", {"required": True, "help": "name of the rule"}),
+    "moment": ("--moment", {"type": datetime.fromisoformat, "help": "point in time, in UTC unless it has a zone"}),
+    "target": ("--target", {"required": True, "help": "folder of target tables"}),
+    "table_name": ("--table", {"required": True, "help": "name of the table"}),
+    "statement": ("--query", {"required": True, "help": "Spark SQL that reads the tables by their names"}),
+}
+
+
+def _set_width(text: str) -> Change:
+    column, _, width = text.partition("=")
+    return partial(TableSpec.alter_column, name=column, width=int(width))
+
+
+def _set_required(column: str, required: bool) -> Change:
+    return partial(TableSpec.alter_column, name=column, required=required)
+
+
+def _add_check(text: str) -> Change:
+    return partial(TableSpec.add_constraint, constraint=Check(*text.split(":", 2)))
+
+
+# The options that make up a list of schema changes, each with its form and what reads it.
+_CHANGES = {
+    "--width": ("COLUMN=WIDTH", _set_width),
+    "--require": ("COLUMN", partial(_set_required, required=True)),
+    "--allow-null": ("COLUMN", partial(_set_required, required=False)),
+    "--add-check": ("NAME:COLUMN:PREDICATE", _add_check),
+    "--drop-rule": ("NAME", lambda name: partial(TableSpec.drop_constraint, name=name)),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dimkeep", description="Rule-checked dimension tables on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (all_jobs() | {"alter_table": alter_table, "sql": run_sql}).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters)[1:]:
-            flag, details = _OPTIONS[parameter]
-            command.add_argument(flag, dest=parameter, **details)
+            if parameter == "changes":
+                for flag, (form, read) in _CHANGES.items():
+                    command.add_argument(flag, dest=parameter, action="append", default=[], metavar=form, type=read)
+            else:
+                flag, details = _OPTIONS[parameter]
+                command.add_argument(flag, dest=parameter, **details)
         command.add_argument("--output", help="new folder to write the result to, instead of showing it")
         command.set_defaults(job=job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is ``LOAD_REFUSED`` if it reports a load as not stored."""
+    """Run one job. The exit status is ``LOAD_REFUSED`` if it reports a load or a change as refused."""
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -53,5 +87,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.show(SHOWN_ROWS, truncate=40)
     else:
         result.write.parquet(output)
-    refused = "loaded" in result.columns and not result.where("NOT loaded").isEmpty()
-    return LOAD_REFUSED if refused else 0
+    verdicts = {"loaded", "applied"}.intersection(result.columns)
+    return LOAD_REFUSED if any(not result.where(f"NOT {name}").isEmpty() for name in verdicts) else 0

@@ -1,4 +1,8 @@
-"""Adding rows to dimensions that already hold some."""
+"""Adding rows to dimensions that already hold some.
+
+A job that writes several tables changes all or none of them. It takes each delivery once, however
+often it is run: a delivery is known by the ``load_id`` given, or else by its messages.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.jobs.candidates import country_candidates, customer_candidates
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.candidates import country_candidates, customer_candidates, with_number
+from dimkeep.jobs.run import Run
 from dimkeep.operators.batches import batch_outcomes
 from dimkeep.operators.fitting import fit, fit_accepted
 from dimkeep.operators.grouping import once_each
+from dimkeep.operators.keys import not_yet_in
 from dimkeep.operators.loading import try_insert, validator_of
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.verdicts import insert_verdicts
@@ -18,10 +23,13 @@ from dimkeep.plans.dimensions import COUNTRY_COLUMNS, CUSTOMER, CUSTOMER_COLUMNS
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.delimited import read_delimited, write_in_parts
 from dimkeep.sources.inputs import CUSTOMER_FEED, CUSTOMER_LINES, CUSTOMERS_CORE, CUSTOMERS_EXT
-from dimkeep.sources.scratch import scratch_path
+from dimkeep.sources.scratch import materialize, scratch_path
 from dimkeep.sources.warehouse import Table, new_label
 
 CUSTOMER_QUARANTINE = CUSTOMER_FEED.renamed("customer_quarantine").add_columns(broken="string")
+BATCH_OUTCOMES = TableSpec.of_types(
+    "batch_outcomes", batch_id="bigint", n_rows="bigint", n_invalid="bigint", outcome="string"
+)
 STAGED_CUSTOMERS = TableSpec.of_types("staged_customers", file_name="string", status="string", **CUSTOMER.types)
 REJECTED_LINES = TableSpec.of_types("rejected_lines", file_name="string", status="string", raw_line="string")
 
@@ -33,7 +41,7 @@ def append_new_countries(spark: SparkSession, source_dir: str, target_dir: str |
     """
     run = Run(spark, source_dir, target_dir)
     table = run.countries()
-    new = country_candidates(run.read(CUSTOMERS_CORE)).join(table.read(), "country_id", "left_anti")
+    new = _unstored(country_candidates(run.offered(CUSTOMERS_CORE)), table, "country_id")
     return _append(table, new, run.as_of).select(*COUNTRY_COLUMNS, "origin")
 
 
@@ -41,7 +49,7 @@ def append_new_customers(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Add the extract's customers that are not stored yet, all or none.
 
@@ -50,8 +58,8 @@ def append_new_customers(
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table = run.customers()
-    core = lookup_join(run.read(CUSTOMERS_CORE), table.read().select("cust_id"), ["cust_id"], "left_anti")
-    new = customer_candidates(core, run.read(CUSTOMERS_EXT))
+    core = run.offered(CUSTOMERS_CORE)
+    new = customer_candidates(_unstored(core, table, "cust_id"), run.offered(CUSTOMERS_EXT), skew_of=core)
     return _append(table, new, run.as_of).selectExpr(*CUSTOMER_COLUMNS, "origin")
 
 
@@ -59,45 +67,52 @@ def append_customer_batches(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Insert the feed's batches in ascending order, each accepted or refused whole.
 
-    Every row counts, redelivered ones too. Returns, and keeps in the table ``batch_outcomes``, each
+    Every row counts, redelivered ones too. Returns, and adds to the table ``batch_outcomes``, each
     batch's row counts and its ``outcome``: invalid_rows, repeated_key, stored_key, loaded_key or
     accepted.
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table, feed = run.customers(), run.read(CUSTOMER_FEED)
-    outcomes = batch_outcomes(feed, "batch_id", validator_of(table, run.as_of), stored=table.read())
-    outcomes = run.warehouse.save("batch_outcomes", outcomes)
-    accepted = lookup_join(feed, outcomes.where("outcome = 'accepted'"), ["batch_id"], "left_semi")
-    table.append(fit(accepted, table.spec))
-    return outcomes
+    outcomes = run.warehouse.ensure(BATCH_OUTCOMES)
+    label = run.delivery_label("batches", load_id, feed.select("feed_id", "batch_id"))
+    if not outcomes.has_load(label):
+        with run.warehouse.all_or_none():
+            outcomes.append(batch_outcomes(feed, "batch_id", validator_of(table, run.as_of), table.read()), label)
+            accepted = outcomes.read_load(label).where("outcome = 'accepted'")
+            table.append(fit(lookup_join(feed, accepted, ["batch_id"], "left_semi"), table.spec), label)
+    return outcomes.read_load(label)
 
 
 def append_with_quarantine(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Insert the delivered rows that keep every rule, and quarantine the others with their reasons.
 
-    Rows that share an id are all quarantined. Returns one row per message with ``broken`` and its
-    ``destination``, read back from the tables ``customer`` and ``customer_quarantine``.
+    Rows that share an id are all quarantined, and messages that either table has already are skipped.
+    Returns the others with ``broken`` and their ``destination``, read back from the tables
+    ``customer`` and ``customer_quarantine``.
     """
     run = Run(spark, source_dir, target_dir, as_of)
     table, quarantine = run.customers(with_lineage=True), run.warehouse.ensure(CUSTOMER_QUARANTINE)
-    offered = once_each(run.read(CUSTOMER_FEED), "feed_id")
-    flagged = validator_of(table, run.as_of).flag(offered)
-    judged = insert_verdicts(flagged, table.spec, table.read(), index=run.messages(["cust_id"]))
-    label = new_label()
-    run.warehouse.route(
-        fit_accepted(judged, table.spec, "broken = ''"),
-        {table: "broken = ''", quarantine: "true"},
-        label,
-    )
+    feed = run.read(CUSTOMER_FEED)
+    label = run.delivery_label("quarantine", load_id, feed.select("feed_id"))
+    if not quarantine.has_load(label):
+        offered, index = once_each(feed, "feed_id"), once_each(feed.select("feed_id", "cust_id"), "feed_id")
+        if quarantine.loads:
+            offered, index = (not_yet_in(rows, "feed_id", table.read(), quarantine.read()) for rows in (offered, index))
+        flagged = validator_of(table, run.as_of).flag(offered)
+        judged = insert_verdicts(flagged, table.spec, table.read(), materialize(index, "message-keys"))
+        routes = {table: "broken = ''", quarantine: "true"}
+        run.warehouse.route(fit_accepted(judged, table.spec, "broken = ''"), routes, label)
     inserted = table.read_load(label).selectExpr("feed_id", "cust_id", "'' AS broken", "'customer' AS destination")
     refused = quarantine.read_load(label).selectExpr("feed_id", "cust_id", "broken", "'quarantine'")
     return inserted.union(refused)
@@ -108,6 +123,7 @@ def ingest_customer_files(
     source_dir: str,
     target_dir: str | None = None,
     files_dir: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Read resellers' comma-separated files into a typed staging table, setting bad lines aside.
 
@@ -123,11 +139,16 @@ def ingest_customer_files(
     else:
         parsed = read_delimited(spark, files_dir, CUSTOMER)
     staged, rejected = run.warehouse.ensure(STAGED_CUSTOMERS), run.warehouse.ensure(REJECTED_LINES)
-    label = new_label()
+    label = run.delivery_label("ingest", load_id, parsed)
     run.warehouse.route(parsed, {staged: "status = 'ok'", rejected: "true"}, label)
     return staged.read_load(label).unionByName(rejected.read_load(label), allowMissingColumns=True)
 
 
+def _unstored(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    stored_keys = table.read().selectExpr(f"{key} AS _id")
+    return lookup_join(with_number(rows, key), stored_keys, ["_id"], "left_anti").drop("_id")
+
+
 def _append(table: Table, rows: DataFrame, as_of: date) -> DataFrame:
     label = new_label()
     try_insert(table, rows, as_of, label=label)

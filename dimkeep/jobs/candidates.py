@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from dimkeep.functions.logic import any_of, named_struct
+from dimkeep.functions.numbers import converted
+from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.skew import spread_join
-from dimkeep.plans.dimensions import CHANNELS, COUNTRY_COLUMNS, COUNTRY_TEXTS, CUSTOMER_COLUMNS
+from dimkeep.operators.verdicts import flags_of
+from dimkeep.plans.dimensions import CHANNELS, COUNTRY_COLUMNS, COUNTRY_TEXTS, CUSTOMER_COLUMNS, DEMOGRAPHIC_COLUMNS
+from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CHANNEL_SOURCE
 
 MERGED_GENDER = "coalesce(ext_gender, core_gender)"
 
+# Adds to rows a struct of the given name, with a flag for each kind of fault in the definition's columns.
+Flagger = Callable[[DataFrame, TableSpec, str], DataFrame]
+
+
+def with_number(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``_id``: an id column as it would be stored, and null if it is malformed."""
+    return rows.selectExpr("*", f"{converted(column, dict(rows.dtypes)[column], 'bigint')} AS _id")
+
 
 def country_candidates(core: DataFrame) -> DataFrame:
     """The distinct countries of the customers. An id with two spellings stays twice, to be refused."""
@@ -29,9 +44,11 @@ def extension_side(extension: DataFrame) -> DataFrame:
     return extension.withColumnRenamed("cust_gender", "ext_gender")
 
 
-def paired_sources(core: DataFrame, extension: DataFrame) -> DataFrame:
+def paired_sources(core: DataFrame, extension: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
     """Each core row with every extension row of its id, or with nulls if there is none."""
-    return spread_join(core_side(core), extension_side(extension), ["cust_id"], "left")
+    left, right = with_number(core_side(core), "cust_id"), with_number(extension_side(extension), "cust_id")
+    keys = None if skew_of is None else with_number(skew_of, "cust_id")
+    return spread_join(left, right.drop("cust_id"), ["_id"], "left", keys).drop("_id")
 
 
 def as_customers(paired: DataFrame, *carried: str) -> DataFrame:
@@ -40,6 +57,26 @@ def as_customers(paired: DataFrame, *carried: str) -> DataFrame:
     return merged.selectExpr(*CUSTOMER_COLUMNS, *carried)
 
 
-def customer_candidates(core: DataFrame, extension: DataFrame) -> DataFrame:
+def customer_candidates(core: DataFrame, extension: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
     """The core customers with their demographics. A repeated id multiplies, to be refused."""
-    return as_customers(paired_sources(core, extension))
+    return as_customers(paired_sources(core, extension, skew_of))
+
+
+def counted_candidates(core: DataFrame, extension: DataFrame, spec: TableSpec, flag: Flagger) -> DataFrame:
+    """Per ``_id`` and pattern of flags (``breaks``): how many customer candidates there are, as ``n_rows``.
+
+    Each flag must say that one of some columns, by itself, is at fault. Then each side can be flagged
+    and counted per id before the two meet, and no candidate is ever made.
+    """
+    own = [name for name in spec.column_names if name not in DEMOGRAPHIC_COLUMNS]
+    core = flag(flag(core, spec.row_rules_on(*own), "own"), spec.row_rules_on("cust_gender"), "fallback")
+    core = aggregate(with_number(core, "cust_id"), ["_id", "own", "fallback"], n_core="count(*)")
+    extension = with_number(flag(extension, spec.row_rules_on(*DEMOGRAPHIC_COLUMNS), "added"), "cust_id")
+    extension = aggregate(extension, ["_id", "added", "cust_gender IS NOT NULL AS has_gender"], n_ext="count(*)")
+
+    paired, causes = core.join(extension, "_id", "left"), {}
+    for side, applies in {"own": "true", "added": "n_ext IS NOT NULL", "fallback": "has_gender IS NOT TRUE"}.items():
+        for name, raised in flags_of(paired, side).items():
+            causes.setdefault(name, []).append(f"{applies} AND {raised}")
+    breaks = named_struct({name: any_of(conditions) for name, conditions in causes.items()})
+    return paired.selectExpr("_id", f"{breaks} AS breaks", "n_core * coalesce(n_ext, 1) AS n_rows")

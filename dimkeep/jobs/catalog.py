@@ -16,6 +16,7 @@ from dimkeep.jobs import (
     identity,
     inspection,
     loads,
+    maintenance,
     merges,
     models,
     profiles,
@@ -33,6 +34,7 @@ _MODULES = (
     merges,
     country_changes,
     schema_changes,
+    maintenance,
     checks,
     quality,
     profiles,

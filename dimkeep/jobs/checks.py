@@ -10,8 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimkeep.functions.dates import today
 from dimkeep.functions.logic import any_of
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
 from dimkeep.operators.fitting import conform
 from dimkeep.operators.grouping import aggregate
 from dimkeep.operators.keys import key_clashes, orphans
@@ -88,7 +89,7 @@ def check_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _failures(Run(spark, source_dir), CREDIT_LIMIT_RULE)
 
 
-def check_birth_year(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def check_birth_year(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """List the delivered birth years before 1900 or after the as-of year."""
     return _failures(Run(spark, source_dir, as_of=as_of), BIRTH_YEAR_RULE)
 
@@ -98,7 +99,7 @@ def check_email(spark: SparkSession, source_dir: str) -> DataFrame:
     return _failures(Run(spark, source_dir), EMAIL_RULE)
 
 
-def check_business_rules(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def check_business_rules(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """List the messages with a bad credit limit, birth year or email, with a flag for each."""
     run = Run(spark, source_dir, as_of=as_of)
     flags = {
@@ -122,7 +123,7 @@ def check_business_rules(spark: SparkSession, source_dir: str, as_of: date | Non
 
 def check_birth_year_today(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the messages per impossible birth year, by the real clock (UTC), read once."""
-    years = _failures(Run(spark, source_dir), BIRTH_YEAR_RULE)
+    years = _failures(Run(spark, source_dir, as_of=today()), BIRTH_YEAR_RULE)
     reason = f"IF(value < {EARLIEST_BIRTH_YEAR}, 'too_early', 'future') AS reason"
     return aggregate(years, ["value AS cust_year_of_birth", reason], n_rows="count(*)")
 
@@ -138,7 +139,7 @@ def check_stored_dimensions(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Count the stored countries and customers that break each rule saved with their table.
 

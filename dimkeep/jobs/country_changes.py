@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.concurrency import together
 from dimkeep.jobs.run import Run
 from dimkeep.operators.grouping import aggregate
-from dimkeep.operators.referential import cascade, judge_deletes, judge_rekeys, key_usage, plan_rekeys
+from dimkeep.operators.referential import change_keys, judge_deletes, judge_rekeys, key_usage, plan_rekeys
 from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.dimensions import COUNTRY_RULE
 from dimkeep.plans.spec import TableSpec
@@ -28,16 +28,15 @@ def delete_no_action(spark: SparkSession, source_dir: str, target_dir: str | Non
     usage = materialize(key_usage(countries.read(), customers, COUNTRY_RULE), "country-usage")
     verdicts = judge_deletes(run.read(COUNTRY_DELETES).toDF("request_id", "key"), usage)
     verdicts = verdicts.withColumnsRenamed({"key": "country_id", "n_children": "n_customers"})
-    verdicts = run.warehouse.save("delete_verdicts", verdicts)
-
-    blockers = lookup_join(customers, verdicts.where("n_customers > 0"), ["country_id"], "inner")
-    blockers = blockers.select("request_id", "country_id", "cust_id")
-    remaining = countries.read().join(verdicts.where("accepted"), "country_id", "left_anti")
-    together(
-        spark,
-        lambda: run.warehouse.save("delete_blockers", blockers),
-        lambda: countries.replace(remaining),
-    )
+    with run.warehouse.all_or_none():
+        verdicts = run.warehouse.save("delete_verdicts", verdicts)
+        blockers = lookup_join(customers, verdicts.where("n_customers > 0"), ["country_id"], "inner")
+        remaining = countries.read().join(verdicts.where("accepted"), "country_id", "left_anti")
+        together(
+            spark,
+            lambda: run.warehouse.save("delete_blockers", blockers.select("request_id", "country_id", "cust_id")),
+            lambda: countries.replace(remaining),
+        )
     return verdicts
 
 
@@ -45,23 +44,19 @@ def update_cascade(spark: SparkSession, source_dir: str, target_dir: str | None
     """Change country ids request by request, and carry the accepted changes into the customers.
 
     Each request's outcome is kept in the table ``rekey_outcomes``, and a later run on the same target
-    takes up only new requests. Returns every customer with its country id before and after, and the
-    name of the country that it now refers to.
+    takes up only new requests. The outcomes and both tables change together or not at all. Returns
+    every customer with its country id before and after, and the name of the country that it now refers to.
     """
     run = Run(spark, source_dir, target_dir)
     countries, customers, outcomes = run.countries(), run.customers(), run.warehouse.ensure(REKEY_OUTCOMES)
-    # A run that was stopped left the countries unchanged, so its repeat arrives at the same label.
-    label = f"rekeys-from-version-{countries.version}"
-    if outcomes.has_load(label):
-        due = _rekey_requests(run).join(outcomes.read_load(label), "request_id", "left_semi")
-    else:
-        due = _rekey_requests(run).join(outcomes.read(), "request_id", "left_anti")
+    due = _rekey_requests(run).join(outcomes.read(), "request_id", "left_anti")
     plan = plan_rekeys(due, countries.read().selectExpr("country_id AS key"))
-    if plan.outcomes.isEmpty():
+    if plan.key_map.isEmpty():
+        outcomes.append(plan.outcomes)
         moved = customers.read().selectExpr("*", "country_id AS old_country_id")
     else:
-        outcomes.append(plan.outcomes, label)
-        cascade(countries, customers, COUNTRY_RULE, plan.key_map, "old_country_id", label)
+        with run.warehouse.all_or_none():
+            together(spark, lambda: outcomes.append(plan.outcomes), lambda: change_keys(countries, plan.key_map))
         moved = customers.read(notes={"old_country_id": "bigint"})
     named = lookup_join(moved, countries.read(), ["country_id"])
     return named.select("cust_id", "old_country_id", "country_id", "country_name")

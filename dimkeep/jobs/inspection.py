@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.functions.dates import utc_day
 from dimkeep.jobs.candidates import MERGED_GENDER, channel_candidates, country_candidates, paired_sources
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
 from dimkeep.plans.dimensions import BIRTH_YEAR_RULE, CREDIT_LIMIT_RULE, EMAIL_RULE, GENDER_RULE
 from dimkeep.plans.spec import Check
 from dimkeep.sources.inputs import CHANNEL_SOURCE, CUSTOMER_FEED, CUSTOMERS_CORE, CUSTOMERS_EXT
@@ -79,7 +79,7 @@ def rows_with_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _satisfying(Run(spark, source_dir), CREDIT_LIMIT_RULE)
 
 
-def rows_with_possible_birth_year(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def rows_with_possible_birth_year(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Select the delivered rows with a birth year from 1900 to the as-of year."""
     return _satisfying(Run(spark, source_dir, as_of=as_of), BIRTH_YEAR_RULE)
 

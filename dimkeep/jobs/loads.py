@@ -10,10 +10,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.jobs.candidates import channel_candidates, country_candidates, customer_candidates
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.candidates import channel_candidates, counted_candidates, country_candidates, customer_candidates
+from dimkeep.jobs.run import Run
 from dimkeep.operators.loading import Offer, alter, insert_while_relaxing
-from dimkeep.operators.profiling import column_fit
+from dimkeep.operators.profiling import column_fit, flag_misfits
 from dimkeep.operators.verdicts import Audit
 from dimkeep.plans.dimensions import CHANNEL_STAGES, COUNTRY, CUSTOMER, CUSTOMER_STAGES
 from dimkeep.plans.spec import TableSpec
@@ -43,12 +43,12 @@ class Dimension:
         return table
 
 
-COUNTRIES = Dimension([COUNTRY], lambda run: country_candidates(run.read(CUSTOMERS_CORE)))
+COUNTRIES = Dimension([COUNTRY], lambda run: country_candidates(run.offered(CUSTOMERS_CORE)))
 CUSTOMERS = Dimension(
     CUSTOMER_STAGES,
-    lambda run: customer_candidates(run.read(CUSTOMERS_CORE), run.read(CUSTOMERS_EXT)),
+    lambda run: customer_candidates(run.offered(CUSTOMERS_CORE), run.offered(CUSTOMERS_EXT)),
 )
-CHANNELS = Dimension(CHANNEL_STAGES, lambda run: channel_candidates(run.read(CHANNEL_SOURCE)))
+CHANNELS = Dimension(CHANNEL_STAGES, lambda run: channel_candidates(run.offered(CHANNEL_SOURCE)))
 
 # Customers refer to countries, so those come first.
 LOAD_ORDER = (COUNTRIES, CUSTOMERS, CHANNELS)
@@ -61,8 +61,15 @@ def create_dimensions(spark: SparkSession, source_dir: str, target_dir: str | No
     nulls if it is required, and ``n_too_long`` texts.
     """
     run = Run(spark, source_dir, target_dir)
-    tables = [(run.warehouse.create(dimension.stages[0]), dimension.candidates(run)) for dimension in LOAD_ORDER]
-    return reduce(DataFrame.union, (column_fit(candidates, table.spec) for table, candidates in tables))
+    fits = []
+    for dimension in LOAD_ORDER:
+        spec = run.warehouse.create(dimension.stages[0]).spec
+        if dimension is CUSTOMERS:
+            counted = counted_candidates(run.offered(CUSTOMERS_CORE), run.offered(CUSTOMERS_EXT), spec, flag_misfits)
+        else:
+            counted = flag_misfits(dimension.candidates(run), spec, "breaks").selectExpr("breaks", "1L AS n_rows")
+        fits.append(column_fit(counted, spec))
+    return reduce(DataFrame.union, fits)
 
 
 def load_country(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -78,7 +85,7 @@ def load_customer(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Merge the core customers with their demographics into the customer dimension.
 
@@ -125,7 +132,7 @@ def load_all_dimensions(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     load_id: str | None = None,
 ) -> DataFrame:
     """Create and load all three dimensions, countries first, and report each outcome.
@@ -140,7 +147,7 @@ def resume_dimension_loads(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Rehearse a restart: stop the three loads midway, run them twice more, and show each state.
 
@@ -165,7 +172,7 @@ def relax_and_retry_customer_load(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Show which rules refuse the customers at each stage of the table, and load at the first clean one.
 

@@ -2,45 +2,48 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.concurrency import together
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
+from dimkeep.operators.fitting import fit
 from dimkeep.operators.grouping import latest_per_key
 from dimkeep.operators.history import versions
+from dimkeep.operators.keys import not_yet_in
 from dimkeep.operators.loading import validator_of
 from dimkeep.operators.merge import majority, patch, upsert, usable_values
 from dimkeep.plans.dimensions import COUNTRY_COLUMNS, COUNTRY_TEXTS, CUSTOMER_COLUMNS, DEMOGRAPHIC_COLUMNS
-from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED
+from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED, LINEAGE_COLUMNS, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize
 
+REFUSED_CHANGES = CUSTOMER_FEED.renamed("refused_changes").add_columns(broken="string")
+
 
 def upsert_customers(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Merge each customer's newest valid delivered row into the dimension.
 
-    Newest is by ``changed_at``, then ``feed_id``. Invalid rows go to the table ``refused_changes``
-    first, so they never hide an older valid one. Returns the merged table with each row's
-    ``action``: inserted, updated or unchanged.
+    Newest is by ``changed_at``, then ``feed_id``. Invalid rows are added, once each, to the table
+    ``refused_changes``, and never hide an older valid one. Returns the merged table with each
+    row's ``action``: inserted, updated or unchanged.
     """
     run = Run(spark, source_dir, target_dir, as_of)
-    table, feed = run.customers(), run.read(CUSTOMER_FEED)
-    validator = validator_of(table, run.as_of)
-    valid = validator.valid_rows(feed.drop("batch_id", *COUNTRY_TEXTS))
-    winners = latest_per_key(valid, ["cust_id"], ["changed_at", "feed_id"])
+    table, refusals = run.customers(), run.warehouse.ensure(REFUSED_CHANGES)
+    judged = validator_of(table, run.as_of).judge(run.read(CUSTOMER_FEED))
+    # Valid rows compete per customer and invalid ones only with their copies, so one pass settles both.
+    entrants = judged.selectExpr("*", "broken = '' AS valid", "IF(broken = '', cust_id, feed_id) AS contest")
+    changes = materialize(latest_per_key(entrants, ["valid", "contest"], ["changed_at", "feed_id"]), "changes")
+    winners = fit(changes.where("valid").select(*CUSTOMER_COLUMNS, *LINEAGE_COLUMNS), table.spec)
     merged = upsert(table.read(), winners, "cust_id", compared=CUSTOMER_COLUMNS)
-    refused = validator.judge(feed).where("broken != ''").distinct()
-    together(
-        spark,
-        lambda: run.warehouse.save("refused_changes", refused),
-        lambda: table.replace(merged, notes=["action"]),
-    )
+    refused = not_yet_in(changes.where("NOT valid"), "feed_id", refusals.read())
+    with run.warehouse.all_or_none():
+        together(spark, lambda: refusals.append(refused), lambda: table.replace(merged, notes=["action"]))
     return table.read(notes={"action": "string"}).selectExpr(*CUSTOMER_COLUMNS, "action")
 
 
@@ -67,7 +70,7 @@ def merge_demographics(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Patch the stored customers column by column from sparse demographic updates.
 
@@ -88,7 +91,7 @@ def customer_history(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Turn the valid delivered rows into numbered versions with validity periods.
 
@@ -96,8 +99,32 @@ def customer_history(
     starts no version. Returns the table ``customer_history``.
     """
     run = Run(spark, source_dir, target_dir, as_of)
+    return run.warehouse.save("customer_history", _customer_versions(run))
+
+
+def customers_as_of(
+    spark: SparkSession, source_dir: str, moment: datetime | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Give the customer dimension as it stood at a moment, from the stored rows and their history.
+
+    A stored row is its customer's version 0, which lasts until the first delivered change. A moment
+    without a time zone is UTC; the default is the start of the month before the as-of date. Returns
+    each customer's row then in force, with its ``version``, ``valid_from`` and ``valid_to``.
+    """
+    run = Run(spark, source_dir, as_of=as_of)
+    moment = moment or (datetime(run.as_of.year, run.as_of.month, 1) - timedelta(days=1)).replace(day=1)
+    instant = f"TIMESTAMP '{moment.replace(tzinfo=moment.tzinfo or timezone.utc).isoformat()}'"
+    # This leaves one version per customer: the one in force, or else the first, which starts later.
+    unended = _customer_versions(run).where(f"valid_to IS NULL OR valid_to > {instant}")
+    nearest = materialize(unended.where(f"valid_from <= {instant} OR version = 1"), "versions")
+    stored = run.read(STORED_CUSTOMERS).join(nearest.selectExpr("cust_id", "valid_from AS valid_to"), "cust_id", "left")
+    unchanged = stored.where(f"valid_to IS NULL OR valid_to > {instant}").selectExpr("*", "0L AS version")
+    return nearest.where(f"valid_from <= {instant}").unionByName(unchanged, allowMissingColumns=True)
+
+
+def _customer_versions(run: Run) -> DataFrame:
     feed = run.read(CUSTOMER_FEED)
-    history = versions(
+    return versions(
         run.validator().valid_rows(feed),
         key="cust_id",
         time="changed_at",
@@ -105,4 +132,3 @@ def customer_history(
         values=[name for name in CUSTOMER_COLUMNS if name != "cust_id"],
         skew_of=feed,
     )
-    return run.warehouse.save("customer_history", history)

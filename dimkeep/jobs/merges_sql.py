@@ -63,3 +63,15 @@ SELECT {rules.CUSTOMER}, row_number() OVER life AS version, changed_at AS valid_
        lead(changed_at) OVER life AS valid_to
 FROM starts WINDOW life AS (PARTITION BY cust_id ORDER BY changed_at)
 """
+
+CUSTOMERS_ON_NOVEMBER_FIRST = f"""
+WITH delivered AS ({CUSTOMER_VERSIONS}),
+all_versions AS (
+    FROM delivered
+    UNION ALL
+    SELECT kept.*, 0, NULL, (SELECT valid_from FROM delivered WHERE cust_id = kept.cust_id AND version = 1)
+    FROM stored_customers kept)
+FROM all_versions
+WHERE coalesce(valid_from <= TIMESTAMPTZ '2025-11-01 00:00:00+00', true)
+  AND coalesce(valid_to > TIMESTAMPTZ '2025-11-01 00:00:00+00', true)
+"""

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.functions.dates import utc_day
 from dimkeep.functions.logic import one_row_each
 from dimkeep.functions.text import ascii_lower_case, literal
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
 from dimkeep.operators.grouping import aggregate, with_values
+from dimkeep.operators.keys import not_yet_in
 from dimkeep.plans.dimensions import CUSTOMER, CUSTOMER_COLUMNS, CUSTOMER_TEXTS
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.small import small_frame
-from dimkeep.sources.warehouse import new_label
 
 EXAMPLES_PER_RULE = 5
 TREND_DAYS = 7
@@ -32,14 +32,14 @@ RECOVERED_ROWS = TableSpec.of_types(
 UNRECOVERED_ROWS = RECOVERED_ROWS.renamed("unrecovered_rows")
 
 
-def violation_report(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def violation_report(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Count the rows that break each rule if the whole feed, copies too, were one insert."""
     run = Run(spark, source_dir, as_of=as_of)
     audit = run.validator().audit(run.read(CUSTOMER_FEED), stored=run.read(STORED_CUSTOMERS))
     return small_frame(spark, sorted(audit.by_rule.items()), "rule_name string, n_rows bigint")
 
 
-def violation_patterns(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def violation_patterns(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Group the messages by the exact set of row rules they break, to see which faults go together."""
     run = Run(spark, source_dir, as_of=as_of)
     judged = run.validator().judge(run.read(CUSTOMER_FEED))
@@ -55,7 +55,7 @@ def violation_patterns(spark: SparkSession, source_dir: str, as_of: date | None
     return with_total.selectExpr(*patterns.columns, "n_rows / n_total AS share")
 
 
-def violation_examples(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def violation_examples(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Give the five most recently received offenders of each row rule, and how many there are."""
     run = Run(spark, source_dir, as_of=as_of)
     shown = ["feed_id", "batch_id", "cust_id", "received_at"]
@@ -68,7 +68,7 @@ def violation_examples(spark: SparkSession, source_dir: str, as_of: date | None
     return examples.where(f"position <= {EXAMPLES_PER_RULE}").join(totals, "rule_name")
 
 
-def daily_quality_trend(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def daily_quality_trend(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Follow each row rule's violation rate per UTC day of arrival.
 
     ``alert`` marks a rate of more than twice ``prior_rate``, that of the seven days before.
@@ -100,7 +100,7 @@ def daily_quality_trend(spark: SparkSession, source_dir: str, as_of: date | None
     )
 
 
-def sampled_violation_rates(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def sampled_violation_rates(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Estimate each row rule's violation rate from a random tenth of the rows, copies included."""
     run = Run(spark, source_dir, as_of=as_of)
     feed, validator = run.read(CUSTOMER_FEED), run.validator()
@@ -121,22 +121,25 @@ def repair_quarantined_rows(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Repair the messages that break a row rule, judge them again and keep the two kinds apart.
 
     Repair trims spaces, maps spelled-out genders to their codes and blanks optional values that
-    still fail their check. It never truncates a text or makes up a required value. Returns the tables
-    ``recovered_rows`` and ``unrecovered_rows``, with the rules broken before and after.
+    still fail their check. It never truncates a text or makes up a required value. Returns what the
+    delivery adds to the tables ``recovered_rows`` and ``unrecovered_rows``, with the rules broken before
+    and after. A message is added once, however often it is delivered or the job is run.
     """
     run = Run(spark, source_dir, target_dir, as_of)
-    validator = run.validator()
-    judged = validator.judge(run.read(CUSTOMER_FEED)).where("broken != ''")
+    validator, feed = run.validator(), run.read(CUSTOMER_FEED)
+    recovered, unrecovered = map(run.warehouse.ensure, (RECOVERED_ROWS, UNRECOVERED_ROWS))
+    judged = validator.judge(feed).where("broken != ''")
     refused = judged.selectExpr("feed_id", *CUSTOMER_COLUMNS, "broken AS broken_before").distinct()
+    refused = not_yet_in(refused, "feed_id", recovered.read(), unrecovered.read())
     repaired = validator.judge(_repaired(refused, run.as_of)).withColumnRenamed("broken", "broken_after")
 
-    recovered, unrecovered = map(run.warehouse.ensure, (RECOVERED_ROWS, UNRECOVERED_ROWS))
-    label = new_label()
+    label = run.delivery_label("repair", load_id, feed.select("feed_id"))
     run.warehouse.route(repaired, {recovered: "broken_after = ''", unrecovered: "true"}, label)
     written = recovered.read_load(label).union(unrecovered.read_load(label))
     return written.selectExpr("*", "broken_after = '' AS recovered")

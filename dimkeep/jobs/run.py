@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
@@ -15,15 +16,17 @@ from dimkeep.plans.dimensions import COUNTRY, CUSTOMER
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.inputs import CUSTOMER_FEED, LINEAGE_COLUMNS, STORED_COUNTRIES, STORED_CUSTOMERS, Sources
 from dimkeep.sources.scratch import scratch_path
-from dimkeep.sources.warehouse import Table, Warehouse
+from dimkeep.sources.warehouse import Table, Warehouse, new_label
 
-# The close of the business year that the extracts and deliveries belong to. Jobs judge by it unless
-# they are given another date, or None for today, so that a rerun gives the same verdicts.
-CLOSING_DATE = date(2025, 12, 31)
+# A scheduler sets this environment variable to a date, so that a rerun gives the same verdicts.
+AS_OF_VARIABLE = "DIMKEEP_AS_OF"
 
 
 class Run:
-    """One run of a job. Without ``target_dir`` it writes to a new target in scratch space."""
+    """One run of a job. Without ``target_dir`` it writes to a new target in scratch space.
+
+    Without ``as_of`` it judges by the date in ``DIMKEEP_AS_OF``, or else by today.
+    """
 
     def __init__(
         self,
@@ -35,7 +38,7 @@ class Run:
         self.spark = spark
         self.sources = Sources(spark, source_dir)
         self.target_dir = target_dir
-        self.as_of = as_of or today()
+        self.as_of = as_of or date.fromisoformat(os.environ.get(AS_OF_VARIABLE) or today().isoformat())
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -44,6 +47,17 @@ class Run:
     def read(self, source: TableSpec) -> DataFrame:
         return self.sources.read(source)
 
+    def offered(self, source: TableSpec) -> DataFrame:
+        """A source for a load: numbers are left as delivered, so that a malformed one breaks a rule."""
+        return self.sources.read(source, convert_numbers=False)
+
+    def delivery_label(self, job: str, load_id: str | None, identity: DataFrame) -> str:
+        """The label under which a job takes a delivery once: its ``load_id``, or a digest of those rows."""
+        if load_id is None and self.target_dir is not None:
+            digest = identity.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28,0)))").first()
+            load_id = "-".join(map(str, digest))
+        return f"{job}-{load_id or new_label()}"
+
     def messages(self, columns: Sequence[str]) -> DataFrame:
         """Those columns of the customer feed, with each ``feed_id`` once."""
         return self.read(CUSTOMER_FEED).selectExpr("feed_id", *columns).distinct()

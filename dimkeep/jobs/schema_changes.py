@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.concurrency import together
 from dimkeep.functions.logic import one_row_each
-from dimkeep.functions.text import literal, names_where, too_long
-from dimkeep.jobs.loads import CUSTOMERS, LOAD_ORDER
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.functions.text import fitted, literal, names_where, too_long
+from dimkeep.jobs.candidates import counted_candidates
+from dimkeep.jobs.loads import LOAD_ORDER
+from dimkeep.jobs.run import Run
 from dimkeep.operators.fitting import conform, fit
 from dimkeep.operators.grouping import aggregate, value_counts
 from dimkeep.operators.loading import alter
 from dimkeep.operators.profiling import blocking_rows
 from dimkeep.operators.rule_learning import Suggestion, suggest_rules, suggested_spec
+from dimkeep.operators.verdicts import flags_of
 from dimkeep.plans.dimensions import COUNTRY_RULE, CUSTOMER_TEXTS, INCOME_RULE, INITIAL_CUSTOMER, MARITAL_RULE
 from dimkeep.plans.spec import NOT_NULL, ForeignKey
-from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
+from dimkeep.sources.inputs import CUSTOMER_FEED, CUSTOMERS_CORE, CUSTOMERS_EXT, STORED_CUSTOMERS
 from dimkeep.sources.scratch import materialize
 from dimkeep.sources.small import small_frame
 
@@ -37,7 +39,7 @@ KNOWN_VALUE_RULES = (
 _SUGGESTION_SCHEMA = """
     table_name string, column_name string, data_type string, required boolean, is_unique boolean,
     width int, allowed_values string, min_value decimal(38,0), max_value decimal(38,0),
-    check_predicate string, n_rows bigint, n_null bigint, n_distinct bigint
+    check_predicate string, n_rows bigint, n_null bigint, n_distinct bigint, suspected_slips string
 """
 
 
@@ -54,17 +56,22 @@ def alter_column(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_constraint(
     spark: SparkSession,
     source_dir: str,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     rule_name: str = MARITAL_RULE.name,
 ) -> DataFrame:
     """Count the extract's customers that break each other initial rule once one rule is dropped."""
     run = Run(spark, source_dir, as_of=as_of)
-    relaxed = run.validator(INITIAL_CUSTOMER.drop_constraint(rule_name))
-    audit = relaxed.audit(CUSTOMERS.candidates(run))
-    return small_frame(spark, sorted(audit.by_rule.items()), "rule_name string, n_rows bigint")
+    spec = INITIAL_CUSTOMER.drop_constraint(rule_name)
+    sources = run.offered(CUSTOMERS_CORE), run.offered(CUSTOMERS_EXT)
+    counted = counted_candidates(*sources, spec, lambda rows, part, name: run.validator(part).flag(rows, name))
+    breaking = {rule: f"sum(IF({flag}, n_rows, 0))" for rule, flag in flags_of(counted).items()}
+    if spec.primary_key:
+        breaking[spec.primary_key.name] = "IF(_id IS NOT NULL AND sum(n_rows) > 1, sum(n_rows), 0)"
+    totals = ({"rule_name": literal(rule), "n_rows": f"coalesce(sum({rule}), 0)"} for rule in sorted(breaking))
+    return aggregate(counted, ["_id"], **breaking).selectExpr(one_row_each(totals))
 
 
-def drop_constraint_impact(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def drop_constraint_impact(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Show, for each named row rule of the initial table, what dropping it alone would let in.
 
     ``n_breaking`` messages break the rule, ``n_freed`` of them break no other, and ``n_still_bad``
@@ -87,7 +94,7 @@ def drop_constraint_impact(spark: SparkSession, source_dir: str, as_of: date | N
     return refused.distinct().selectExpr(one_row_each(impacts))
 
 
-def relaxation_plan(spark: SparkSession, source_dir: str, as_of: date | None = CLOSING_DATE) -> DataFrame:
+def relaxation_plan(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Order the possible relaxations of the initial table so that each admits the most messages.
 
     A relaxation drops a check or lifts a column's width; required columns and the foreign key are
@@ -127,7 +134,9 @@ def replace_domain_constraints(spark: SparkSession, source_dir: str, target_dir:
 
     def save_lookup(rule: ForeignKey) -> None:
         known = counts.where(f"allowed AND column_name = {literal(rule.column)}")
-        run.warehouse.save(rule.parent, known.select(rule.parent_column))
+        # Rules judge fitted values, so a stored value that is padded beyond its width is listed both ways.
+        forms = f"explode(array(value, {fitted('value', table.spec.widths[rule.column])})) AS {rule.parent_column}"
+        run.warehouse.save(rule.parent, known.selectExpr(forms).distinct())
 
     together(spark, *(partial(save_lookup, rule) for rule in KNOWN_VALUE_RULES))
     spec = table.spec
@@ -137,16 +146,20 @@ def replace_domain_constraints(spark: SparkSession, source_dir: str, target_dir:
     return counts
 
 
-def suggest_table_rules(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def suggest_table_rules(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Propose first rules for the three dimensions that the rows really offered to them keep.
 
     Each proposal is saved as an empty table ``suggested_<dimension>``, ready for a trial load. Returns
     one row per table and column: whether it is required or unique, a width, a value list (as a JSON
-    array) or a range, the matching check, and the counts that these rest on.
+    array) or a range, the matching check, and the counts that these rest on. ``suspected_slips`` is a
+    JSON object from the listed values that look like typos to what was meant. No range of years goes
+    beyond the as-of year.
     """
-    run = Run(spark, source_dir, target_dir)
+    run = Run(spark, source_dir, target_dir, as_of)
     offered = [conform(one.candidates(run), one.stages[0].types).drop("failed") for one in LOAD_ORDER]
-    learned = together(spark, *(partial(suggest_rules, rows) for rows in offered))
+    learned = together(spark, *(partial(suggest_rules, rows, run.as_of.year) for rows in offered))
     report = []
     for dimension, suggestions in zip(LOAD_ORDER, learned):
         spec = suggested_spec(f"suggested_{dimension.name}", suggestions)
@@ -169,6 +182,7 @@ def _described(suggestion: Suggestion) -> tuple:
         suggestion.n_rows,
         suggestion.n_null,
         suggestion.n_distinct,
+        json.dumps(suggestion.slips, ensure_ascii=False, sort_keys=True) if suggestion.slips else None,
     )
 
 

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
 from dimkeep.streaming.consumer import Consumer
 from dimkeep.streaming.countries import CountryCollector
 from dimkeep.streaming.demographics import DemographicsJoin
@@ -26,7 +26,7 @@ def stream_validate_customers(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     inbox_dir: str | None = None,
 ) -> DataFrame:
     """Judge customer rows as they arrive, and send each to a clean table or a quarantine once.
@@ -42,7 +42,7 @@ def stream_upsert_customers(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep each customer at its newest valid row; a late older row never overwrites a newer one.
@@ -70,7 +70,7 @@ def stream_violation_windows(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     inbox_dir: str | None = None,
 ) -> DataFrame:
     """Count invalid rows per hour of change time, keeping those over 72 hours late apart.
@@ -85,7 +85,7 @@ def stream_key_guard(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    as_of: date | None = CLOSING_DATE,
+    as_of: date | None = None,
     inbox_dir: str | None = None,
 ) -> DataFrame:
     """Enforce the primary key on an insert-only stream: the first valid row for an id gets it.
@@ -102,7 +102,8 @@ def stream_join_demographics(
 ) -> DataFrame:
     """Give each customer row the demographics sent for it within a day, however late they arrive.
 
-    Returns the tables ``matched_rows``, with one row per pair, and ``unmatched_rows``.
+    Returns the table ``matched_rows``, with one row per pair, and those rows of ``unmatched_on_arrival``
+    that no later update has found.
     """
     run = Run(spark, source_dir, target_dir)
     return _consume(run, DemographicsJoin(run.warehouse), inbox_dir)

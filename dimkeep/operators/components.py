@@ -14,13 +14,19 @@ from dimkeep.sources.small import rows_if_few, small_frame
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Per ``node`` of the (``a``, ``b``) edges: its ``component`` (least node) and ``n_nodes``.
+    """Per ``node`` of the (``a``, ``b``) edges: its ``component`` (least node) and ``n_nodes``."""
+    roots = component_roots(materialize(edges.select("a", "b"), "edges"))
+    components = aggregate(roots, ["root"], component="min(node)", n_nodes="count(*)")
+    return lookup_join(roots, components, ["root"]).drop("root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Per ``node`` of (``a``, ``b``) edges that are cheap to read: a ``root`` that names its component.
 
     In each pass every node merges into the neighbour, or itself, that hashes lowest. That shrinks
     a graph of any shape by a constant factor, so a chain of n nodes takes about log n passes. When
     few edges are left they are merged in memory.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
     merges, rest = [], None
     while rest is None:
         merges.append(materialize(merge_targets(edges, seed=len(merges)), "merges"))
@@ -28,9 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rest = rows_if_few(edges)
 
     roots = small_frame(edges.sparkSession, _roots(rest).items(), edges.schema).toDF("node", "root")
-    roots = follow_merges(merges, roots)
-    components = aggregate(roots, ["root"], component="min(node)", n_nodes="count(*)")
-    return lookup_join(roots, components, ["root"]).drop("root")
+    return follow_merges(merges, roots)
 
 
 def merge_targets(edges: DataFrame, seed: int) -> DataFrame:

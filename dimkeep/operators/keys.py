@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -29,3 +30,8 @@ def orphans(child: DataFrame, parent: DataFrame, rule: ForeignKey) -> DataFrame:
     """The child rows whose non-null foreign key the parent lacks."""
     parent_keys = parent.selectExpr(f"{rule.parent_column} AS {rule.column}")
     return lookup_join(child.where(f"{rule.column} IS NOT NULL"), parent_keys, [rule.column], "left_anti")
+
+
+def not_yet_in(rows: DataFrame, message_id: str, *written: DataFrame) -> DataFrame:
+    """The rows whose message none of the ``written`` rows come from."""
+    return rows.join(reduce(DataFrame.union, (kept.select(message_id) for kept in written)), message_id, "left_anti")

@@ -17,6 +17,8 @@ MIN_LENGTH_PER_EDIT = 4
 MIN_ABBREVIATION = 3
 MAX_ABBREVIATION = 20
 
+SLIPS = ("abbreviation", "misspelling", "annotation")
+
 
 def map_labels(counts: DataFrame, declared: DataFrame) -> DataFrame:
     """Give each (``column_name``, ``label``, ``n_rows``) its ``category`` and its ``relation`` to it.

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from dimkeep.functions.dates import today
 from dimkeep.operators.fitting import fit, with_table_spelling
 from dimkeep.operators.validation import Validator, flag_stages
-from dimkeep.operators.verdicts import Audit, flags_of, insert_verdicts, tally
-from dimkeep.plans.spec import ColumnSpec, TableSpec
-from dimkeep.sources.scratch import materialize_at, scratch_path
+from dimkeep.operators.verdicts import Audit, RulesBroken, flags_of, insert_verdicts, tally
+from dimkeep.plans.spec import ColumnSpec, TableSpec, UnknownRule
+from dimkeep.sources.scratch import materialize_at
 from dimkeep.sources.warehouse import ConcurrentChange, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,15 +29,15 @@ class Offer:
     """A batch that has been validated for a table, which is still untouched.
 
     Columns are matched by name, and those left out are null. The batch is computed once, into
-    scratch space, fitted and with its flags. So the rows checked are exactly the rows stored, the
+    a staging folder, fitted and with its flags. So the rows checked are exactly the rows stored, the
     audit reads only flags and keys, and an accepted batch is moved in rather than written again.
     """
 
     def __init__(self, table: Table, rows: DataFrame, as_of: date | None = None) -> None:
         _require_known_columns(rows, table.spec)
-        self.table, self._version = table, table.version
+        self.table, self._state = table, (table.spec, table.loads)
         self._stored = table.read() if table.loads else None
-        self._folder = scratch_path(rows.sparkSession, "offer")
+        self._folder = table.staging_path()
         self._flagged = materialize_at(fit(validator_of(table, as_of).flag(rows), table.spec), self._folder)
         (self.audit,) = tally(self._flagged, table.spec, self._stored, [flags_of(self._flagged)])
 
@@ -51,7 +51,7 @@ class Offer:
         ``before_publish`` is called once any writing is done and nothing is visible yet; if it
         raises, readers of the table see no change.
         """
-        if self.table.version != self._version:
+        if (self.table.spec, self.table.loads) != self._state:
             raise ConcurrentChange(f"{self.table.spec.name} has changed since the batch was validated")
         if self.table.has_load(label):
             raise ValueError(f"{self.table.spec.name} already has a load labelled {label}")
@@ -89,7 +89,7 @@ def insert_while_relaxing(
         raise ValueError("the primary key cannot be relaxed in the course of a load")
     validators = [Validator(spec, _parents(table.warehouse, spec), as_of) for spec in stages]
     flagged, flags = flag_stages(validators, rows)
-    folder = scratch_path(rows.sparkSession, "offer")
+    folder = table.staging_path()
     flagged = materialize_at(fit(flagged, stages[-1]), folder)
     audits = tally(flagged, table.spec, table.read() if table.loads else None, flags)
 
@@ -112,10 +112,22 @@ def alter(table: Table, spec: TableSpec, as_of: date | None = None) -> None:
     stricter = _stricter_part(table.spec, spec)
     if table.loads and (stricter.constraints or stricter.widths or stricter.required_columns):
         validator = Validator(stricter, _parents(table.warehouse, stricter), as_of)
-        validator.audit(table.read()).require_accepted()
+        validator.audit(fit(table.read(), spec)).require_accepted()
     table.save_spec(spec)
 
 
+def try_change(table: Table, change: Callable[[TableSpec], TableSpec], as_of: date | None = None) -> tuple[str, int]:
+    """Make one change to a table's rules. Returns applied, blocked or unknown_rule, and the rows in the way."""
+    try:
+        alter(table, change(table.spec), as_of)
+    except UnknownRule:
+        return "unknown_rule", 0
+    except RulesBroken as refusal:
+        log.warning("change refused. %s", refusal)
+        return "blocked", refusal.audit.n_bad
+    return "applied", 0
+
+
 def _require_known_columns(rows: DataFrame, spec: TableSpec) -> None:
     unknown = [name for name in with_table_spelling(rows, spec).columns if name not in spec.types]
     if unknown:

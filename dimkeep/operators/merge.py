@@ -11,6 +11,7 @@ from dimkeep.functions.logic import any_of, struct
 from dimkeep.functions.text import names_where, too_long
 from dimkeep.operators.fitting import fit
 from dimkeep.operators.grouping import aggregate, with_values
+from dimkeep.operators.skew import fits_broadcast, lookup_join
 from dimkeep.operators.validation import Validator
 
 
@@ -29,7 +30,14 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, compared: Sequence[s
     action = f"""CASE WHEN _old IS NULL THEN 'inserted'
                       WHEN _new IS NULL OR {same} THEN 'unchanged'
                       ELSE 'updated' END"""
-    merged = old.join(new, key, "full").selectExpr(key, "coalesce(_new, _old) AS _row", *carried, f"{action} AS action")
+    keys = changes.select(key)
+    if fits_broadcast(keys):
+        # The many rows without a change need not be shuffled.
+        touched, untouched = (lookup_join(old, keys, [key], how) for how in ("left_semi", "left_anti"))
+        paired = touched.join(new, key, "full").unionByName(untouched, allowMissingColumns=True)
+    else:
+        paired = old.join(new, key, "full")
+    merged = paired.selectExpr(key, "coalesce(_new, _old) AS _row", *carried, f"{action} AS action")
     return merged.selectExpr(key, "_row.*", *carried, "action")
 
 

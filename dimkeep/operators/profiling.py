@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 
-from dimkeep.functions.logic import any_null, one_row_each
+from dimkeep.functions.logic import any_null, named_struct, one_row_each
 from dimkeep.functions.numbers import is_number_type
 from dimkeep.functions.text import literal, lower_case, needed_width, one_of, too_long
 from dimkeep.operators.grouping import aggregate, join_null_safe, value_counts
@@ -174,8 +174,20 @@ def category_drift(rows: DataFrame, baseline: DataFrame, columns: Sequence[str],
     )
 
 
+def flag_misfits(rows: DataFrame, spec: TableSpec, name: str) -> DataFrame:
+    """Add a struct that tells for each column whether a required value is missing, and whether it is too long."""
+    flags = {}
+    for column in spec.columns:
+        flags[f"missing_{column.name}"] = f"{column.name} IS NULL" if column.required else "false"
+        flags[f"too_long_{column.name}"] = too_long(column.name, column.width) if column.width else "false"
+    return rows.selectExpr("*", f"{named_struct(flags)} AS {name}")
+
+
 def column_fit(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each column of the table, with the rows it would refuse as ``n_missing`` and ``n_too_long``."""
+    """Each column of the table, with the rows it would refuse as ``n_missing`` and ``n_too_long``.
+
+    Each given row stands for ``n_rows`` rows, and has their flags from :func:`flag_misfits` as ``breaks``.
+    """
     columns = (
         {
             "table_name": literal(spec.name),
@@ -184,8 +196,8 @@ def column_fit(rows: DataFrame, spec: TableSpec) -> DataFrame:
             "data_type": literal(column.data_type),
             "width": column.width or "CAST(NULL AS int)",
             "required": column.required,
-            "n_missing": f"count_if({column.name} IS NULL)" if column.required else "0L",
-            "n_too_long": f"count_if({too_long(column.name, column.width) if column.width else 'false'})",
+            "n_missing": f"coalesce(sum(IF(breaks.missing_{column.name}, n_rows, 0)), 0)",
+            "n_too_long": f"coalesce(sum(IF(breaks.too_long_{column.name}, n_rows, 0)), 0)",
         }
         for position, column in enumerate(spec.columns, start=1)
     )

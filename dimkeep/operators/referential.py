@@ -6,24 +6,29 @@ the columns ``request_id`` and ``key``; key changes have ``request_id``, ``old_k
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby
-from operator import attrgetter
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dimkeep.concurrency import together
 from dimkeep.functions.logic import one_row_each
-from dimkeep.operators.batches import waiting_claimants
+from dimkeep.operators.components import component_roots
 from dimkeep.operators.grouping import aggregate, with_values
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.validation import Validator
-from dimkeep.plans.spec import ForeignKey
+from dimkeep.plans.spec import CASCADE, ForeignKey
 from dimkeep.sources.scratch import materialize
-from dimkeep.sources.small import rows_if_few, small_frame
+from dimkeep.sources.shipping import ship_library
 from dimkeep.sources.warehouse import Table
 
+_ROWS_PER_BATCH = 10_000
+
 
 def key_usage(parent: DataFrame, child: DataFrame, rule: ForeignKey) -> DataFrame:
     """Every parent ``key`` with ``n_children``. The child is counted before anything is joined."""
@@ -57,17 +62,6 @@ def judge_rekeys(requests: DataFrame, keys: DataFrame) -> DataFrame:
     It is the first that applies of null_id, repeated_old_id, key_collision and accepted. All
     changes of a request happen at once, so swaps and rings pass; an unknown old key moves nothing.
     """
-    per_old_key = aggregate(
-        requests,
-        ["request_id", "old_key"],
-        n="count(*)",
-        has_null="bool_or(old_key IS NULL OR new_key IS NULL)",
-    )
-    forms = aggregate(
-        per_old_key,
-        ["request_id"],
-        fault="CASE WHEN bool_or(has_null) THEN 'null_id' WHEN max(n) > 1 THEN 'repeated_old_id' END",
-    )
     moves = requests.join(keys.selectExpr("key AS old_key"), "old_key", "left_semi")
     steps = moves.selectExpr(
         "request_id", one_row_each([{"key": "old_key", "gain": -1}, {"key": "new_key", "gain": 1}])
@@ -79,7 +73,7 @@ def judge_rekeys(requests: DataFrame, keys: DataFrame) -> DataFrame:
         .selectExpr("request_id", "'key_collision' AS collision")
         .distinct()
     )
-    return forms.join(collisions, "request_id", "left").selectExpr(
+    return _faults_of_form(requests).join(collisions, "request_id", "left").selectExpr(
         "request_id", "coalesce(fault, collision, 'accepted') AS outcome"
     )
 
@@ -89,7 +83,7 @@ class RekeyPlan:
     """The net effect of a series of requests."""
 
     key_map: DataFrame
-    """``old_key`` as stored and ``new_key`` after all requests, for the keys that requests name."""
+    """``old_key`` as stored and ``new_key`` after all requests, for the keys that move."""
 
     outcomes: DataFrame
     """``request_id`` and ``outcome``."""
@@ -98,20 +92,26 @@ class RekeyPlan:
 def plan_rekeys(requests: DataFrame, keys: DataFrame) -> RekeyPlan:
     """Apply requests in ascending order, each to the keys that the accepted ones before it left.
 
-    Only the keys that some request names take part, and the result is a single map, so the tables
-    themselves are rewritten once however many requests there are.
+    Malformed requests are screened out first. The others fall into groups that share no key, and each
+    group is followed in order by one task, in one pass, with only its keys in memory. The result is a
+    single map, so the tables themselves are rewritten once however many requests there are.
     """
-    named = requests.selectExpr("explode(array(old_key, new_key)) AS key")
-    keys = keys.select("key").join(named, "key", "left_semi")
-    few = rows_if_few(requests)
-    if few is None:
-        return _plan_in_waves(requests, keys)
-    # There are at most two keys for each of the few request rows.
-    origin_of, outcomes = _apply_in_order(few, {row.key: row.key for row in keys.collect()})
-    spark, types = requests.sparkSession, dict(requests.dtypes)
+    screened = materialize(lookup_join(requests, _faults_of_form(requests), ["request_id"]), "requests")
+    sound = screened.where("fault IS NULL")
+    groups = component_roots(sound.selectExpr("anchor AS a", "explode(array(old_key, new_key)) AS b"))
+    groups = groups.toDF("old_key", "circle")
+    held = groups.join(keys.selectExpr("key AS old_key"), "old_key", "left_semi")
+    steps = lookup_join(sound.drop("fault", "anchor"), groups, ["old_key"]).unionByName(held, allowMissingColumns=True)
+    # A group's stored keys have no request id, so they come before its requests.
+    steps = steps.repartition("circle").sortWithinPartitions("circle", "request_id")
+
+    ship_library(requests.sparkSession)
+    fields = screened.selectExpr("request_id", "fault AS outcome", "old_key", "new_key").schema
+    followed = materialize(steps.mapInArrow(partial(_follow, schema=to_arrow_schema(fields)), fields), "rekeys")
+    malformed = screened.where("fault IS NOT NULL").selectExpr("request_id", "fault AS outcome").distinct()
     return RekeyPlan(
-        small_frame(spark, origin_of.items(), requests.select("new_key", "old_key").schema),
-        small_frame(spark, outcomes, f"request_id {types['request_id']}, outcome string"),
+        followed.where("old_key != new_key").select("old_key", "new_key"),
+        followed.where("outcome IS NOT NULL").select("request_id", "outcome").union(malformed),
     )
 
 
@@ -121,69 +121,78 @@ def rekey(rows: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
     return with_values(mapped, {column: f"coalesce(_new_key, {column})"}).selectExpr(*rows.columns)
 
 
-def cascade(
-    parent: Table, child: Table, rule: ForeignKey, key_map: DataFrame, old_key_note: str, label: str | None = None
-) -> None:
-    """Change the parent's keys and make the child follow, or raise ``RulesBroken`` and do neither.
+def change_keys(parent: Table, key_map: DataFrame) -> None:
+    """Give a table's rows new keys, all at once, or raise ``RulesBroken`` and change no table.
 
-    The new keys have to be unique, and no child may lose its parent; one that had none before keeps
-    its key. Each child's former key is kept as the note ``old_key_note``. The parent is published
-    last. So after a stop it still gives the same map, and a repeat under the same ``label`` finishes
-    the change without moving the children twice.
+    The map has ``old_key`` and ``new_key``. The new keys have to be unique. Rows that refer to a key
+    follow it if their foreign key cascades, and keep the former value as the note ``old_<column>``;
+    otherwise they must not lose their parent. A row that had no parent before keeps its value.
     """
-    spark, old_parents = parent.warehouse.spark, parent.read()
-    parents = rekey(old_parents, rule.parent_column, key_map)
-    noted = child.read().selectExpr("*", f"{rule.column} AS {old_key_note}")
-    children = rekey(noted, rule.column, key_map)
-
-    old_keys = old_parents.selectExpr(f"{rule.parent_column} AS {old_key_note}")
-    keyed = parent.spec.only(rule.parent_column).add_constraint(parent.spec.primary_key)
-    link = child.spec.only(rule.column).add_constraint(rule)
-    followers = children.select(old_key_note, rule.column).distinct().join(old_keys, old_key_note)
-    audits = together(
-        spark,
-        lambda: Validator(keyed).audit(parents),
-        lambda: Validator(link, {rule.parent: parents}).audit(followers),
-    )
-    for audit in audits:
-        audit.require_accepted()
+    warehouse, (key,) = parent.warehouse, parent.spec.primary_key.columns
+    key_map = key_map.join(parent.read().selectExpr(f"{key} AS old_key"), "old_key", "left_semi")
+    rows_of = {parent: rekey(parent.read(), key, key_map)}
+    for child, rule in warehouse.children_of(parent.spec.name):
+        if rule.on_update == CASCADE and rule.parent_column == key:
+            rows = rows_of[child] if child in rows_of else child.read()
+            rows_of[child] = rekey(rows.selectExpr("*", f"{rule.column} AS old_{rule.column}"), rule.column, key_map)
+    Validator(parent.spec.only(key).add_constraint(parent.spec.primary_key)).audit(rows_of[parent]).require_accepted()
+
+    def rewrite(table: Table) -> None:
+        table.replace(rows_of[table], notes=[name for name in rows_of[table].columns if name not in table.spec.types])
+
+    with warehouse.all_or_none():
+        together(warehouse.spark, *(partial(rewrite, table) for table in rows_of))
 
-    new_parent, _ = together(
-        spark, lambda: parent.stage(parents), lambda: child.replace(children, label, notes=[old_key_note])
+
+def delete(table: Table, values: DataFrame) -> None:
+    """Delete the rows that have one of the values, or raise ``RulesBroken`` and change no table.
+
+    ``values`` has one column, named as in the table. Rows that refer to a deleted one are deleted too
+    if their foreign key cascades; otherwise they refuse the whole delete.
+    """
+    warehouse, rows = table.warehouse, table.read()
+    values = materialize(values.distinct(), "deleted-values")
+    doomed = lookup_join(rows, values, values.columns, "left_semi")
+    if doomed.isEmpty():
+        return
+    with warehouse.all_or_none():
+        table.replace(lookup_join(rows, values, values.columns, "left_anti"))
+        for child, rule in warehouse.children_of(table.spec.name):
+            if rule.on_delete == CASCADE:
+                delete(child, doomed.selectExpr(f"{rule.parent_column} AS {rule.column}"))
+
+
+def _faults_of_form(requests: DataFrame) -> DataFrame:
+    """Per request: its ``fault`` whatever is stored, if it has one, and one of its keys as ``anchor``."""
+    per_old_key = aggregate(
+        requests, ["request_id", "old_key"], n="count(*)", has_null="bool_or(old_key IS NULL OR new_key IS NULL)"
+    )
+    return aggregate(
+        per_old_key,
+        ["request_id"],
+        fault="CASE WHEN bool_or(has_null) THEN 'null_id' WHEN max(n) > 1 THEN 'repeated_old_id' END",
+        anchor="min(old_key)",
     )
-    parent.publish(new_parent, label, replace=True)
 
 
-def _apply_in_order(requests: list[Row], origin_of: dict) -> tuple[dict, list[tuple]]:
-    """Follow the requests on a map from each current key to the key it was stored under."""
-    outcomes, by_request = [], attrgetter("request_id")
-    for request_id, rows in groupby(sorted(requests, key=by_request), by_request):
-        changes = [(row.old_key, row.new_key) for row in rows]
-        moves = {old: new for old, new in changes if old in origin_of}
+def _follow(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    steps = (step for batch in batches for step in batch.to_pylist())
+    results = (result for _, group in groupby(steps, itemgetter("circle")) for result in _apply_in_order(group))
+    while rows := list(islice(results, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _apply_in_order(steps: Iterable[dict]) -> Iterator[dict]:
+    """Follow a group's requests on a map from each current key to the key it was stored under."""
+    origin_of = {}
+    for request_id, rows in groupby(steps, itemgetter("request_id")):
+        if request_id is None:
+            origin_of = {row["old_key"]: row["old_key"] for row in rows}
+            continue
+        moves = {row["old_key"]: row["new_key"] for row in rows if row["old_key"] in origin_of}
         targets = set(moves.values())
-        if any(None in change for change in changes):
-            outcome = "null_id"
-        elif len(dict(changes)) < len(changes):
-            outcome = "repeated_old_id"
-        elif len(targets) < len(moves) or any(key in origin_of for key in targets - set(moves)):
-            outcome = "key_collision"
-        else:
-            outcome = "accepted"
+        collides = len(targets) < len(moves) or any(key in origin_of for key in targets - set(moves))
+        if not collides:
             origin_of |= {new: origin_of.pop(old) for old, new in moves.items()}
-        outcomes.append((request_id, outcome))
-    return origin_of, outcomes
-
-
-def _plan_in_waves(requests: DataFrame, keys: DataFrame) -> RekeyPlan:
-    """Decide together all requests that share no key with an earlier undecided one, and repeat."""
-    key_map, outcomes = keys.selectExpr("key AS old_key", "key AS new_key"), []
-    while not requests.isEmpty():
-        claims = requests.selectExpr("request_id AS claimant", "explode(array(old_key, new_key)) AS key")
-        waiting = materialize(waiting_claimants(claims).toDF("request_id"), "waiting-requests")
-        wave = requests.join(waiting, "request_id", "left_anti")
-        judged = judge_rekeys(wave, key_map.selectExpr("new_key AS key"))
-        outcomes.append(materialize(judged, "rekey-outcomes"))
-        accepted = wave.join(outcomes[-1].where("outcome = 'accepted'"), "request_id", "left_semi")
-        key_map = materialize(rekey(key_map, "new_key", accepted), "key-map")
-        requests = materialize(requests.join(waiting, "request_id", "left_semi"), "open-requests")
-    return RekeyPlan(key_map, reduce(DataFrame.union, outcomes))
+        yield {"request_id": request_id, "outcome": "key_collision" if collides else "accepted"}
+    yield from ({"old_key": old, "new_key": new} for new, old in origin_of.items())

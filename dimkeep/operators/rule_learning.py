@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from dimkeep.functions.numbers import INTEGER_TYPES
 from dimkeep.functions.text import one_of
 from dimkeep.operators.grouping import value_counts
+from dimkeep.operators.labels import SLIPS, map_labels
 from dimkeep.operators.profiling import column_profile
 from dimkeep.plans.spec import Check, ColumnSpec, PrimaryKey, TableSpec
 
@@ -36,6 +37,8 @@ class Suggestion:
     is_key: bool
     allowed_values: tuple[str, ...] | None
     value_range: tuple[Decimal, Decimal] | None
+    slips: dict[str, str]
+    """The allowed values that look like typos, each with the value that was meant."""
 
     @property
     def predicate(self) -> str | None:
@@ -47,23 +50,25 @@ class Suggestion:
         return None
 
 
-def suggest_rules(rows: DataFrame) -> list[Suggestion]:
+def suggest_rules(rows: DataFrame, latest_year: int | None = None) -> list[Suggestion]:
     """Propose rules that every given row keeps, with room for rows like them.
 
     The key is the first whole-number column that is unique. A text column gets a value list if it
     has few values and, by the Good-Turing estimate, is unlikely to get more. A number gets a range,
-    unless it is the key or named as an id, which is expected to grow.
+    unless it is the key or named as an id, which is expected to grow. A column named as a year
+    ends at ``latest_year``, if that is given, even if some rows go beyond it.
     """
     profiles = {row.column_name: row for row in column_profile(rows, rows.columns).collect()}
     coded = [name for name in rows.columns if _is_coded(profiles[name])]
-    values: dict[str, set[str]] = {name: set() for name in coded}
+    labels: dict[str, list[Row]] = {name: [] for name in rows.columns}
     if coded:
-        # Bounded by MAX_LISTED_VALUES short texts per column.
         listed = value_counts(rows, coded).where("value IS NOT NULL")
-        for name, value in listed.selectExpr("column_name", "rtrim(value)").collect():
-            values[name].add(value)
+        listed = listed.selectExpr("column_name", "rtrim(value) AS label", "n_rows")
+        # Bounded by MAX_LISTED_VALUES short texts per column.
+        for row in map_labels(listed, declared=listed.limit(0)).collect():
+            labels[row.column_name].append(row)
     key = next((name for name in rows.columns if _could_be_key(profiles[name])), None)
-    return [_suggest(profiles[name], values.get(name), name == key) for name in rows.columns]
+    return [_suggest(profiles[name], labels[name], name == key, latest_year) for name in rows.columns]
 
 
 def suggested_spec(name: str, suggestions: list[Suggestion]) -> TableSpec:
@@ -100,12 +105,15 @@ def _is_coded(profile: Row) -> bool:
     )
 
 
-def _suggest(profile: Row, values: set[str] | None, is_key: bool) -> Suggestion:
+def _suggest(profile: Row, labels: list[Row], is_key: bool, latest_year: int | None) -> Suggestion:
     name = profile.column_name
     enough = profile.n_rows - profile.n_null >= MIN_EVIDENCE
     is_id = is_key or name.endswith("_id")
     has_range = enough and profile.min_value is not None and not is_id
     width = None if profile.max_length is None else _width(profile.max_length)
+    value_range = _range(profile.min_value, profile.max_value) if has_range else None
+    if value_range and latest_year is not None and "year" in name.split("_"):
+        value_range = tuple(min(bound, Decimal(latest_year)) for bound in value_range)
     return Suggestion(
         ColumnSpec(name, profile.data_type, width, required=enough and profile.n_null == 0),
         profile.n_rows,
@@ -113,8 +121,9 @@ def _suggest(profile: Row, values: set[str] | None, is_key: bool) -> Suggestion:
         profile.n_distinct,
         _is_unique(profile),
         is_key,
-        tuple(sorted(values)) if values else None,
-        _range(profile.min_value, profile.max_value) if has_range else None,
+        tuple(sorted(row.label for row in labels)) or None,
+        value_range,
+        {row.label: row.category for row in labels if row.relation in SLIPS},
     )
 
 

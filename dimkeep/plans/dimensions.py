@@ -8,7 +8,7 @@ Loads run under the last stage.
 from __future__ import annotations
 
 from dimkeep.functions.text import one_of
-from dimkeep.plans.spec import AS_OF, Check, ColumnSpec, ForeignKey, PrimaryKey, TableSpec
+from dimkeep.plans.spec import AS_OF, CASCADE, Check, ColumnSpec, ForeignKey, PrimaryKey, TableSpec
 
 # The value lists and the earliest birth year that the tables are created with.
 GENDERS = ("M", "F", "U")
@@ -17,7 +17,7 @@ INCOME_LEVELS = ("A", "B", "C", "D", "E", "F", "G", "H")
 CHANNEL_CLASSES = ("Direct", "Indirect", "Other")
 EARLIEST_BIRTH_YEAR = 1900
 
-COUNTRY_RULE = ForeignKey("FK_CUSTOMER_COUNTRY", "country_id", "country", "country_id")
+COUNTRY_RULE = ForeignKey("FK_CUSTOMER_COUNTRY", "country_id", "country", "country_id", on_update=CASCADE)
 GENDER_RULE = Check("CK_CUSTOMER_GENDER", "cust_gender", one_of("cust_gender", GENDERS))
 MARITAL_RULE = Check("CK_CUSTOMER_MARITAL", "cust_marital_status", one_of("cust_marital_status", MARITAL_STATUSES))
 INCOME_RULE = Check("CK_CUSTOMER_INCOME", "cust_income_level", one_of("cust_income_level", INCOME_LEVELS))

@@ -18,6 +18,14 @@ TYPE = "TYPE"
 
 AS_OF = "{as_of}"
 
+# What a foreign key does when a parent row that it refers to is deleted or gets another key.
+NO_ACTION = "no_action"
+CASCADE = "cascade"
+
+
+class UnknownRule(KeyError):
+    """A table has no constraint of that name."""
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -47,12 +55,22 @@ class PrimaryKey:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A non-null value of ``column`` occurs in ``parent_column``, the key of table ``parent``."""
+    """A non-null value of ``column`` occurs in ``parent_column``, the key of table ``parent``.
+
+    With ``NO_ACTION`` a change of the parent is refused if a row would lose it. With ``CASCADE`` the
+    row is deleted with its parent, or follows it to its new key.
+    """
 
     name: str
     column: str
     parent: str
     parent_column: str
+    on_delete: str = NO_ACTION
+    on_update: str = NO_ACTION
+
+    def __post_init__(self) -> None:
+        if not {self.on_delete, self.on_update} <= {NO_ACTION, CASCADE}:
+            raise ValueError(f"{self.name}: an action is {NO_ACTION} or {CASCADE}")
 
 
 @dataclass(frozen=True)
@@ -149,7 +167,7 @@ class TableSpec:
         for rule in self.constraints:
             if rule.name == name:
                 return rule
-        raise KeyError(f"{self.name} has no constraint {name}")
+        raise UnknownRule(f"{self.name} has no constraint {name}")
 
     def alter_column(self, name: str, *, width: int | None = None, required: bool | None = None) -> TableSpec:
         """Change a column's width, whether it is required, or both."""
@@ -184,6 +202,11 @@ class TableSpec:
         """Some of the columns, without the constraints, for reading no more than is needed."""
         return TableSpec(self.name, tuple(self.column(name) for name in names))
 
+    def row_rules_on(self, *names: str) -> TableSpec:
+        """Some of the columns, with the checks and foreign keys that are blamed on them."""
+        rules = [rule for rule in [*self.foreign_keys, *self.checks] if rule.column in names]
+        return replace(self.only(*names), constraints=rules)
+
     def renamed(self, name: str) -> TableSpec:
         return replace(self, name=name)
 

@@ -18,7 +18,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is spread over several tasks.
+# A key with more rows than this, or more pairs of rows in a join, is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.dimkeep.hotKeyRows", 20_000)
 
 # A lookup table is sent to every executor if it measures at most this; else the join shuffles.
@@ -26,3 +26,6 @@ BROADCAST_BYTES = Setting("spark.dimkeep.broadcastBytes", 2 * 1024 * 1024)
 
 # A step-by-step computation is finished in memory once at most this many rows are left of it.
 IN_MEMORY_ROWS = Setting("spark.dimkeep.inMemoryRows", 50_000)
+
+# A stream takes at most about this much of a feed's files in one trigger.
+TRIGGER_BYTES = Setting("spark.dimkeep.triggerBytes", 16 * 1024**3)

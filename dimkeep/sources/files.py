@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Coded columns need only a small dictionary. Names, emails and addresses overflow any, and giving
@@ -79,6 +80,14 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
+    @contextmanager
+    def kept_until_done(self, folder: str, text: str) -> Iterator[None]:
+        """Keep a JSON text in a new file under ``folder``, which is removed if the block succeeds."""
+        path = f"{folder}/{uuid.uuid4().hex}.json"
+        self.write_new_text(path, text)
+        yield
+        self._system.delete(self._path(path), False)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never onto an existing one."""
         if self.exists(target):
@@ -86,8 +95,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+    def read_text(self, path: str, if_gone: str | None = None) -> str:
+        """A file's text, or ``if_gone``, if that is given and the file is no longer there."""
+        try:
+            stream = self._system.open(self._path(path))
+        except Py4JJavaError:
+            if if_gone is None or self.exists(path):
+                raise
+            return if_gone
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimkeep.functions.numbers import always_converts, is_number_type
 from dimkeep.plans.dimensions import COUNTRY, CUSTOMER, DEMOGRAPHIC_COLUMNS
 from dimkeep.plans.spec import TableSpec
 
@@ -108,20 +109,23 @@ class Sources:
             return None
         return f"{self.location}/{source.name}.parquet"
 
-    def read(self, source: TableSpec) -> DataFrame:
+    def read(self, source: TableSpec, convert_numbers: bool = True) -> DataFrame:
         """The whole table in its declared columns and types. A missing column is an error.
 
-        Its files are listed once, so that every use in a run sees the same rows.
+        Without ``convert_numbers``, a number column keeps its type if some value might not convert.
+        The files are listed once, so that every use in a run sees the same rows.
         """
         if source.name not in self._opened:
             path, database = self.path(source), self.location.removeprefix(CATALOG_PREFIX)
             table = self.spark.read.parquet(path) if path else self.spark.table(f"{database}.{source.name}")
             self._opened[source.name] = table
         table = self._opened[source.name]
-        found = dict(table.dtypes)
-        return table.selectExpr(
-            *(
-                name if found.get(name) == data_type else f"CAST({name} AS {data_type}) AS {name}"
-                for name, data_type in source.types.items()
-            )
-        )
+        found = {name.lower(): data_type for name, data_type in table.dtypes}
+
+        def typed(name: str, wanted: str) -> str:
+            given = found.get(name, wanted)
+            may_fail = is_number_type(wanted) and not always_converts(given, wanted)
+            stays = given == wanted or may_fail and not convert_numbers
+            return name if stays else f"CAST({name} AS {wanted}) AS {name}"
+
+        return table.selectExpr(*(typed(name, data_type) for name, data_type in source.types.items()))

@@ -7,22 +7,33 @@ which also holds the table's rules, lists it::
     <root>/customer/load-5f1c.../part-....parquet
 
 So a reader never sees half a load, a failed job leaves the table as it was, and a table can be
-replaced by a query that reads it. Nothing here validates rows; see ``operators.loading``.
+replaced by a query that reads it. New rows are validated by ``operators.loading``, not here; but
+no change is published that takes a parent away from a row of another table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimkeep.plans.spec import TableSpec
+from dimkeep.operators.skew import lookup_join
+from dimkeep.operators.verdicts import Audit
+from dimkeep.plans.spec import ForeignKey, TableSpec
 from dimkeep.sources.files import Files, keep_time_ranges, parquet_writer
 from dimkeep.sources.scratch import scratch_path
 
+# Per time column, the first and the last instant in microseconds.
+Spans = Mapping[str, Sequence[int]]
+
+# Per session: the targets whose tables it has as views, and the prefix of their names.
+_view_prefixes: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed the table after it was opened, so checks made since are stale."""
@@ -30,10 +41,18 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """Published rows. ``path`` is a folder of the table, shared data elsewhere, or None if empty."""
+    """Published rows. ``path`` is a folder of the table, shared data elsewhere, or None if empty.
+
+    No row has a time outside the ``spans``. Of the other columns nothing is known.
+    """
 
     label: str
     path: str | None
+    spans: Spans = field(default_factory=dict)
+
+    def may_overlap(self, wanted: Spans) -> bool:
+        known = ((self.spans[name], span) for name, span in wanted.items() if name in self.spans)
+        return all(own[0] <= span[1] and span[0] <= own[1] for own, span in known)
 
 
 def new_label() -> str:
@@ -61,9 +80,18 @@ class Table:
     def has_load(self, label: str | None) -> bool:
         return any(load.label == label for load in self.loads)
 
-    def read(self, *, without: str | None = None, notes: Mapping[str, str] | None = None) -> DataFrame:
-        """The published rows, optionally leaving out one load. Later writes do not change them."""
-        return self._read([load for load in self.loads if load.label != without], **notes or {})
+    def read(
+        self, *, without: str | None = None, within: Spans | None = None, notes: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """The published rows, optionally leaving out one load. Later writes do not change them.
+
+        With ``within``, only the rows in those spans of time; loads known to lie outside are not opened.
+        """
+        loads = [load for load in self.loads if load.label != without and load.may_overlap(within or {})]
+        rows = self._read(loads, **notes or {})
+        for name, (first, last) in (within or {}).items():
+            rows = rows.where(f"{name} BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)")
+        return rows
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that one load added."""
@@ -80,30 +108,42 @@ class Table:
         parquet_writer(rows.selectExpr(*columns, *notes)).save(f"{self.folder}/{name}")
         return name
 
-    def take_over(self, scratch_folder: str) -> str:
-        """Like :meth:`stage`, for rows of the table's types in a scratch folder that is needed no more."""
-        spark, files = self.warehouse.spark, self.warehouse.files
-        if not files.can_rename_from(Files(spark, scratch_folder)):
-            return self.stage(spark.read.schema(self.spec.schema).parquet(scratch_folder))
+    def staging_path(self) -> str:
+        """Where to write rows that the table may then :meth:`take_over` without writing them again.
+
+        That is scratch space if a folder can be renamed from there, and otherwise the table's own.
+        """
+        spark = self.warehouse.spark
+        path = scratch_path(spark, "staged")
+        return path if self.warehouse.files.can_rename_from(Files(spark, path)) else self._path(_new_folder_name())
+
+    def take_over(self, folder: str) -> str:
+        """Like :meth:`stage`, for rows of the table's types in or below a :meth:`staging_path`."""
+        if folder.startswith(f"{self.warehouse.root}/") and "/load-" in folder.removeprefix(self.warehouse.root):
+            return self.warehouse.files.resolve(folder)
         name = _new_folder_name()
-        files.move(scratch_folder, f"{self.folder}/{name}")
+        self.warehouse.files.make_folder(self.folder)
+        self.warehouse.files.move(folder, self._path(name))
         return name
 
-    def publish(self, staged: str | None, label: str | None = None, replace: bool = False) -> None:
+    def publish(
+        self, staged: str | None, label: str | None = None, replace: bool = False, spans: Spans | None = None
+    ) -> None:
         """Show a staged folder to readers, beside the table's rows or in place of them."""
         kept = () if replace else self.loads
-        self._save(self.spec, [*kept, Load(label or new_label(), staged)])
+        self._save(self.spec, [*kept, Load(label or new_label(), staged, spans or {})])
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, spans: Spans | None = None) -> None:
         if not self.has_load(label):
-            self.publish(self.stage(rows), label)
+            self.publish(self.stage(rows), label, spans=spans)
 
     def replace(self, rows: DataFrame, label: str | None = None, notes: Sequence[str] = ()) -> None:
-        """Make the rows the table's whole content. The folders of older versions stay."""
+        """Make the rows the table's whole content, or raise ``RulesBroken`` if a row elsewhere loses its parent."""
         if not self.has_load(label):
             self.publish(self.stage(rows, notes), label, replace=True)
 
     def clear(self) -> None:
+        """Remove all rows, or raise ``RulesBroken`` if a row of another table refers to one."""
         self._save(self.spec, [])
 
     def compact(self, cluster_by: str) -> None:
@@ -115,7 +155,7 @@ class Table:
         if len(older) > 1:
             rows = keep_time_ranges(self.warehouse.spark.newSession()).read.schema(self.spec.schema).parquet(*older)
             merged = self.stage(rows.repartitionByRange(cluster_by))
-            self._save(self.spec, [Load(new_label(), merged), self.loads[-1]])
+            self._save(self.spec, [Load(new_label(), merged, _joint_spans(self.loads[:-1])), self.loads[-1]])
 
     def save_spec(self, spec: TableSpec) -> None:
         """Record changed rules. No data is rewritten."""
@@ -124,8 +164,10 @@ class Table:
         self._save(spec, self.loads)
 
     def _paths(self, loads: Sequence[Load]) -> list[str]:
-        paths = [load.path for load in loads if load.path]
-        return [path if "/" in path else f"{self.folder}/{path}" for path in paths]
+        return [self._path(load.path) for load in loads if load.path]
+
+    def _path(self, listed: str) -> str:
+        return listed if "/" in listed else f"{self.folder}/{listed}"
 
     def _read(self, loads: Sequence[Load], /, **notes: str) -> DataFrame:
         spark, paths, spec = self.warehouse.spark, self._paths(loads), self.spec.add_columns(**notes)
@@ -135,13 +177,9 @@ class Table:
         return spark.read.schema(spec.schema).parquet(*paths)
 
     def _save(self, spec: TableSpec, loads: Sequence[Load]) -> None:
-        state = {"spec": spec.to_dict(), "loads": [asdict(load) for load in loads]}
-        path = f"{self.folder}/_versions/{self.version + 1:010d}.json"
-        try:
-            self.warehouse.files.write_new_text(path, json.dumps(state, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{spec.name} was changed by another writer") from error
-        self.spec, self.loads, self.version = spec, tuple(loads), self.version + 1
+        before = Table(self.warehouse, self.spec, self.loads, self.version)
+        self.spec, self.loads = spec, tuple(loads)
+        self.warehouse._changed(self, before)
 
 
 class Warehouse:
@@ -154,6 +192,43 @@ class Warehouse:
             raise ValueError(f"Spark would read {self.root} as a pattern, not as a folder")
         self.files = Files(spark, self.root)
         self._opened: dict[str, Table] = {}
+        self._held_back: dict[Table, Table] | None = None
+        self._finish_stopped_changes()
+
+    def tables(self) -> list[Table]:
+        """All tables, by name."""
+        names = sorted({*self.files.names_in(self.root), *self._opened})
+        return [table for table in map(self.find, filter(str.isidentifier, names)) if table]
+
+    def children_of(self, name: str) -> list[tuple[Table, ForeignKey]]:
+        """The saved foreign keys that refer to a table, each with the table that has it."""
+        return [(table, rule) for table in self.tables() for rule in table.spec.foreign_keys if rule.parent == name]
+
+    def create_views(self, prefix: str = "") -> None:
+        """Make every table readable in this session's SQL as ``<prefix><name>``.
+
+        The views follow all that this session publishes in the target, new tables too. Call it again
+        to see what other sessions have published since.
+        """
+        _view_prefixes.setdefault(self.spark, {})[self.root] = prefix
+        for table in Warehouse(self.spark, self.root).tables():
+            self._refresh_view(table)
+
+    @contextmanager
+    def all_or_none(self) -> Iterator[None]:
+        """Hold back what a block publishes, and show all of it when the block ends, or none if it fails."""
+        if self._held_back is not None:
+            yield
+            return
+        self._held_back = changes = {}
+        try:
+            yield
+        except BaseException:
+            self._take_back(changes)
+            raise
+        finally:
+            self._held_back = None
+        self._publish(changes)
 
     def find(self, name: str) -> Table | None:
         """Open a table with the rules saved beside it; None if there is no such table."""
@@ -210,20 +285,98 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def route(self, rows: DataFrame, routes: Mapping[Table, str], label: str) -> None:
-        """Append each row to the first table whose condition it meets, in a single pass.
+    def route(self, rows: DataFrame, routes: Mapping[Table, str], label: str, spans: Spans | None = None) -> None:
+        """Append each row to the first table whose condition it meets, in a single pass, all or none.
 
         The rows have the columns of all the tables, and each meets a condition.
         """
-        waiting = [table for table in routes if not table.has_load(label)]
-        if not waiting:
+        if any(table.has_load(label) for table in routes):
             return
-        staged = scratch_path(self.spark, "routed")
+        staged = next(iter(routes)).staging_path()
         files = Files(self.spark, staged)
         parquet_writer(_with_routes(rows, routes)).partitionBy("routed_to").save(staged)
-        for table in waiting:
-            share = f"{staged}/routed_to={list(routes).index(table)}"
-            table.publish(table.take_over(share) if files.exists(share) else None, label)
+        with self.all_or_none():
+            for number, table in enumerate(routes):
+                share = f"{staged}/routed_to={number}"
+                table.publish(table.take_over(share) if files.exists(share) else None, label, spans=spans)
+
+    def _changed(self, table: Table, before: Table) -> None:
+        if self._held_back is None:
+            self._publish({table: before})
+        else:
+            self._held_back.setdefault(table, before)
+
+    def _publish(self, changes: Mapping[Table, Table]) -> None:
+        """Write the next version of each changed table, which is given with its state before."""
+        versions = {
+            f"{table.spec.name}/_versions/{table.version + 1:010d}.json": json.dumps(
+                {"spec": table.spec.to_dict(), "loads": [asdict(load) for load in table.loads]}
+            )
+            for table in changes
+        }
+        try:
+            for table, before in changes.items():
+                if table.loads[: len(before.loads)] != before.loads:
+                    self._refuse_lost_parents(table, before)
+            self._write_versions(versions)
+        except BaseException:
+            self._take_back(changes)
+            raise
+        for table in changes:
+            table.version += 1
+            self._refresh_view(table)
+
+    def _write_versions(self, versions: Mapping[str, str]) -> None:
+        """Several files are first noted in one. After a stop, whoever opens the target next writes the rest."""
+        try:
+            if len(versions) <= 1:
+                for path, state in versions.items():
+                    self.files.write_new_text(f"{self.root}/{path}", state)
+                return
+            for path in versions:
+                if self.files.exists(f"{self.root}/{path}"):
+                    raise FileExistsError(path)
+            with self.files.kept_until_done(f"{self.root}/_pending", json.dumps(versions)):
+                self._write_missing(versions)
+        except FileExistsError as error:
+            raise ConcurrentChange(f"another writer has made {error}") from error
+
+    def _finish_stopped_changes(self) -> None:
+        for name in self.files.names_in(f"{self.root}/_pending"):
+            if name.endswith(".json"):
+                self._write_missing(json.loads(self.files.read_text(f"{self.root}/_pending/{name}", if_gone="{}")))
+
+    def _write_missing(self, versions: Mapping[str, str]) -> None:
+        for path, state in versions.items():
+            if not self.files.exists(f"{self.root}/{path}"):
+                with suppress(FileExistsError):
+                    self.files.write_new_text(f"{self.root}/{path}", state)
+
+    def _take_back(self, changes: Mapping[Table, Table]) -> None:
+        for table, before in changes.items():
+            table.spec, table.loads = before.spec, before.loads
+            if not table.version:
+                self._opened.pop(table.spec.name, None)
+
+    def _refuse_lost_parents(self, parent: Table, before: Table) -> None:
+        for child, rule in self.children_of(parent.spec.name):
+            old, new = (state.read().selectExpr(f"{rule.parent_column} AS key") for state in (before, parent))
+            gone = old.join(new, "key", "left_anti")
+            keys = child.read().selectExpr(f"{rule.column} AS key")
+            n_lost = lookup_join(keys, gone, ["key"], "left_semi").count()
+            if n_lost:
+                Audit(child.spec.name, keys.count(), n_lost, {rule.name: n_lost}).require_accepted()
+
+    def _refresh_view(self, table: Table) -> None:
+        prefix = _view_prefixes.get(self.spark, {}).get(self.root)
+        if prefix is not None:
+            table.read().createOrReplaceTempView(prefix + table.spec.name)
+
+
+def _joint_spans(loads: Sequence[Load]) -> Spans:
+    known = [load.spans for load in loads if load.path]
+    columns = [name for name in known[0] if all(name in spans for spans in known)]
+    return {name: (min(spans[name][0] for spans in known), max(spans[name][1] for spans in known)) for name in columns}
 
 
 def _typed_values(types: Mapping[str, str], given: Mapping[str, str]) -> dict[str, str]:

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkeep.operators.grouping import once_each
+from dimkeep.operators.keys import not_yet_in
 from dimkeep.plans.spec import TableSpec
 from dimkeep.sources.files import keep_time_ranges
 from dimkeep.sources.inputs import CUSTOMER_FEED
 from dimkeep.sources.scratch import short_lived_scratch
-from dimkeep.sources.warehouse import Table, Warehouse
+from dimkeep.sources.warehouse import Spans, Table, Warehouse
 
 _TIME_COLUMNS = ("changed_at", "received_at")
 
@@ -27,44 +28,37 @@ class Trigger:
     rows: DataFrame
     label: str
 
-    def overlap(self, column: str, before: int = 0, after: int = 0) -> str:
-        """A condition that a time lies within this trigger's span of it, widened by microseconds.
+    @cached_property
+    def spans(self) -> Spans:
+        """The span of each time column of the rows. It is saved with their loads, for later triggers to skip by."""
+        # A trigger without rows gets a span that ends before it starts.
+        bounds = (
+            f"array(coalesce(unix_micros(min({name})), 1), coalesce(unix_micros(max({name})), 0)) AS {name}"
+            for name in _TIME_COLUMNS
+            if name in self.rows.columns
+        )
+        return self.rows.selectExpr(*bounds).first().asDict()
 
-        Its bounds are constants, so a scan skips the files that lie outside.
-        """
-        first, last = self._spans[column]
-        if first is None:
-            return "false"
-        start, end = f"timestamp_micros({first - before}L)", f"timestamp_micros({last + after}L)"
-        return f"{column} BETWEEN {start} AND {end}"
+    def around(self, column: str, before: int = 0, after: int = 0) -> Spans:
+        """This trigger's span of one column, widened by microseconds."""
+        first, last = self.spans[column]
+        return {column: (first - before, last + after)}
 
     def unseen(self, message_id: str, written: Sequence[Table]) -> DataFrame:
         """Once each, the messages that no earlier trigger wrote to one of the tables.
 
-        A copy has the ``received_at`` of its original, so only that span of the tables is read.
+        A copy has the ``received_at`` of its original, so only the loads of that span are opened.
         """
         fresh = once_each(self.rows.where(f"{message_id} IS NOT NULL"), message_id)
-        seen = [
-            table.read(without=self.label).where(self.overlap("received_at")).selectExpr(message_id)
-            for table in written
-            if table.loads
-        ]
-        return fresh.join(reduce(DataFrame.union, seen), message_id, "left_anti") if seen else fresh
-
-    @cached_property
-    def _spans(self) -> Row:
-        columns = [name for name in _TIME_COLUMNS if name in self.rows.columns]
-        return self.rows.selectExpr(
-            *(f"array(unix_micros(min({name})), unix_micros(max({name}))) {name}" for name in columns)
-        ).first()
+        seen = (table.read(without=self.label, within=self.around("received_at")) for table in written)
+        return not_yet_in(fresh, message_id, *seen)
 
 
 class Consumer(ABC):
     """A stream job that writes to the tables of one warehouse.
 
-    A trigger reads the tables without its own load and writes under its own label. So when it is
-    replayed after a stop between two of its writes, it decides the same and adds only what is
-    missing.
+    A trigger's writes are published together, under its own label. So when it is replayed after a
+    stop, it adds either everything or nothing.
     """
 
     name: str
@@ -109,5 +103,5 @@ class Consumer(ABC):
         keep_time_ranges(rows.sparkSession)
         # Batch numbers start again when a checkpoint is lost, but the query's id is new then too.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with short_lived_scratch(self.warehouse.spark):
+        with short_lived_scratch(self.warehouse.spark), self.warehouse.all_or_none():
             self.handle(Trigger(rows, f"{self.name}-{query_id}-{batch_id}"))

@@ -43,7 +43,7 @@ class CountryCollector(Consumer):
     def handle(self, trigger: Trigger) -> None:
         label = trigger.label
         fresh = trigger.unseen("feed_id", [self.mentions])
-        self.mentions.append(fit(fresh, self.countries.spec), label)
+        self.mentions.append(fit(fresh, self.countries.spec), label, trigger.spans)
         self.warehouse.route(
             self._variants(self.mentions.read_load(label), self.countries.read(without=label)),
             {self.accepted: "status IN ('stored', 'inserted')", self.refused: "true"},

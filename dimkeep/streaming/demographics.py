@@ -19,7 +19,8 @@ _MESSAGE = {"changed_at": "timestamp", "received_at": "timestamp", **_VALUES}
 CUSTOMER_MESSAGES = TableSpec.of_types("customer_messages", feed_id="bigint", **_MESSAGE)
 DEMOGRAPHIC_MESSAGES = TableSpec.of_types("demographic_messages", update_id="bigint", **_MESSAGE)
 MATCHED_ROWS = TableSpec.of_types("matched_rows", feed_id="bigint", update_id="bigint", **_VALUES)
-UNMATCHED_ROWS = MATCHED_ROWS.renamed("unmatched_rows")
+# The rows that found no match in their own trigger. A later update may still find them.
+UNMATCHED_ROWS = MATCHED_ROWS.renamed("unmatched_on_arrival")
 
 
 class DemographicsJoin(Consumer):
@@ -46,25 +47,23 @@ class DemographicsJoin(Consumer):
     def handle(self, trigger: Trigger) -> None:
         fresh = trigger.unseen("feed_id", [self.rows]).unionByName(trigger.unseen("update_id", [self.updates]))
         routes = {self.rows: "feed_id IS NOT NULL", self.updates: "true"}
-        self.warehouse.route(fresh, routes, trigger.label)
+        self.warehouse.route(fresh, routes, trigger.label, trigger.spans)
         self.matched.append(self._new_pairs(trigger), trigger.label)
-
-    def settle(self) -> None:
-        """Record the customer rows that have no match so far. A later update may still find them."""
-        matched_ids = self.matched.read().select("feed_id").distinct()
-        self.unmatched.replace(self.rows.read().join(matched_ids, "feed_id", "left_anti"))
+        new_rows, new_pairs = self.rows.read_load(trigger.label), self.matched.read_load(trigger.label)
+        self.unmatched.append(_without_match(new_rows, new_pairs), trigger.label)
 
     def result(self) -> DataFrame:
-        """All pairs so far, and the rows that had no match when :meth:`settle` was last called."""
-        return self.matched.read().union(self.unmatched.read())
+        """All pairs so far, and the rows that have no match so far. It is whole while the stream runs."""
+        pairs = self.matched.read()
+        return pairs.unionByName(_without_match(self.unmatched.read(), pairs))
 
     def _new_pairs(self, trigger: Trigger) -> DataFrame:
         """New rows with all updates, and old rows with new updates, as one join."""
         label = trigger.label
-        reaching = trigger.overlap("changed_at", before=self.reach)
-        reached = trigger.overlap("changed_at", after=self.reach)
-        rows = _tagged(self.rows.read_load(label), self.rows.read(without=label).where(reaching))
-        updates = _tagged(self.updates.read().where(reached), self.updates.read_load(label))
+        reaching = trigger.around("changed_at", before=self.reach)
+        reached = trigger.around("changed_at", after=self.reach)
+        rows = _tagged(self.rows.read_load(label), self.rows.read(without=label, within=reaching))
+        updates = _tagged(self.updates.read(within=reached), self.updates.read_load(label))
 
         # Time is cut into periods as long as the reach, which turns the range into an equi-join:
         # an update can only match rows of its own period and of the one before.
@@ -90,5 +89,9 @@ class DemographicsJoin(Consumer):
         )
 
 
+def _without_match(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    return rows.join(pairs.select("feed_id").distinct(), "feed_id", "left_anti")
+
+
 def _tagged(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.selectExpr("*", "1 AS pairing").union(second.selectExpr("*", "2"))

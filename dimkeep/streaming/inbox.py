@@ -2,57 +2,73 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from dimkeep.concurrency import together
 from dimkeep.plans.spec import TableSpec
-from dimkeep.sources.files import parquet_writer
+from dimkeep.settings import TRIGGER_BYTES
+from dimkeep.sources.files import Files, parquet_writer
+from dimkeep.sources.scratch import scratch_path, short_lived_scratch
 from dimkeep.sources.warehouse import new_label
 from dimkeep.streaming.consumer import Consumer
 
+MIN_DELIVERIES = 3
+
 
 def read_inbox(spark: SparkSession, folder: str, feed: TableSpec) -> DataFrame:
-    """The files that arrive anywhere under ``<folder>/<feed name>``, as a stream."""
-    # By default Spark would silently skip a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(feed.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    """The files that arrive anywhere under ``<folder>/<feed name>``, as a stream.
+
+    A trigger takes the oldest waiting files, up to ``spark.dimkeep.triggerBytes`` but at least one.
+    """
+    reader = _reader(spark, feed).option("maxBytesPerTrigger", TRIGGER_BYTES.read(spark))
     return reader.parquet(f"{folder}/{feed.name}")
 
 
-def replay(consumer: Consumer, recorded: Sequence[DataFrame], n_deliveries: int = 3) -> None:
+def replay(consumer: Consumer, recorded: Sequence[DataFrame]) -> None:
     """Backfill a consumer from recorded feeds, in order of arrival.
 
-    The feeds are cut at quantiles of ``received_at`` into deliveries, which are handed to an inbox
-    in the consumer's warehouse one at a time. After each the consumer runs from its saved progress
-    and stops, as it would on a schedule, so it never sees part of a delivery.
+    Each feed is cut by ``received_at``, then message id, into deliveries of about
+    ``spark.dimkeep.triggerBytes``. These are handed one at a time to an inbox in scratch space. After
+    each the consumer runs from its saved progress and stops, so a delivery is exactly one trigger.
     """
-    warehouse, run = consumer.warehouse, new_label()
+    spark, run = consumer.warehouse.spark, new_label()
     feeds = dict(zip(consumer.feeds, recorded, strict=True))
-    spark, files = warehouse.spark, warehouse.files
-    inbox = f"{warehouse.root}/_replays/{consumer.name}/inbox"
-    waiting = f"{warehouse.root}/_replays/{consumer.name}/waiting-{run}"
-    spans = _arrival_spans(recorded[0], n_deliveries)
-
-    def cut(feed: TableSpec, number: int) -> None:
-        rows = feeds[feed].where(spans[number]).selectExpr(*feed.column_names)
-        parquet_writer(rows).save(f"{waiting}/{feed.name}-{number}")
-        files.make_folder(f"{inbox}/{feed.name}")
-
-    together(spark, *(partial(cut, feed, number) for feed in feeds for number in range(len(spans))))
-    streams = [read_inbox(spark, inbox, feed) for feed in feeds]
-    for number in range(len(spans)):
-        for feed in feeds:
-            files.move(f"{waiting}/{feed.name}-{number}", f"{inbox}/{feed.name}/{run}-{number}")
-        consumer.catch_up(*streams, progress="replay")
-
-
-def _arrival_spans(feed: DataFrame, n_spans: int) -> list[str]:
-    """Conditions that cut all of time into consecutive spans with about equally many arrivals."""
-    shares = ", ".join(str(step / n_spans) for step in range(1, n_spans + 1))
-    quantiles = feed.selectExpr(f"percentile_approx(unix_micros(received_at), array({shares}), 100)")
-    cuts = [f"timestamp_micros({cut}L)" for cut in (quantiles.first()[0] or [])[:-1]]
-    after = ["true", *(f"received_at > {cut}" for cut in cuts)]
-    until = [*(f"received_at <= {cut}" for cut in cuts), "true"]
-    return [f"{start} AND {end}" for start, end in zip(after, until)]
+    n_deliveries = max(MIN_DELIVERIES, math.ceil(sum(map(_stored_bytes, recorded)) / TRIGGER_BYTES.read(spark)))
+    files_each = math.ceil(spark.sparkContext.defaultParallelism / MIN_DELIVERIES)
+
+    with short_lived_scratch(spark):
+        waiting, inbox = scratch_path(spark, "deliveries"), scratch_path(spark, "inbox")
+        files = Files(spark, inbox)
+
+        def cut(feed: TableSpec) -> list[str]:
+            """Write the feed in numbered ranges, and name their files."""
+            rows, folder = feeds[feed].selectExpr(*feed.column_names), f"{waiting}/{feed.name}"
+            ranges = rows.repartitionByRange(n_deliveries * files_each, "received_at", feed.column_names[0])
+            parquet_writer(ranges).save(folder)
+            files.make_folder(f"{inbox}/{feed.name}")
+            return [name for name in files.names_in(folder) if name.startswith("part-")]
+
+        deliveries = [[] for _ in range(n_deliveries)]
+        for feed, names in zip(feeds, together(spark, *(partial(cut, feed) for feed in feeds))):
+            for name in names:
+                deliveries[int(name.split("-")[1]) // files_each].append(f"{feed.name}/{name}")
+        streams = [_reader(spark, feed).parquet(f"{inbox}/{feed.name}") for feed in feeds]
+        for delivery in deliveries:
+            for path in delivery:
+                files.move(f"{waiting}/{path}", f"{inbox}/{path}")
+            consumer.catch_up(*streams, progress=f"replay-{run}")
+
+
+def _reader(spark: SparkSession, feed: TableSpec) -> DataStreamReader:
+    # By default Spark would silently skip a file that is a week older than the newest it has seen.
+    return spark.readStream.schema(feed.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    return sum(Files(rows.sparkSession, path).size(unquote(path)) for path in rows.inputFiles())

@@ -44,7 +44,7 @@ class QualityMonitor(Consumer):
     def handle(self, trigger: Trigger) -> None:
         label, hour = trigger.label, utc_hour("changed_at")
         judged = self.validator.judge(trigger.unseen("feed_id", [self.late, self.on_time]))
-        self.warehouse.route(judged, {self.late: self.is_late, self.on_time: "true"}, label)
+        self.warehouse.route(judged, {self.late: self.is_late, self.on_time: "true"}, label, trigger.spans)
         on_time = self.on_time.read_load(label).selectExpr(hour, "1", "0", "IF(broken = '', 0, 1)")
         late = self.late.read_load(label).selectExpr(hour, "0", "1", "0")
         totals = aggregate(

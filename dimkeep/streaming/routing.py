@@ -40,6 +40,7 @@ class RowRouter(Consumer):
             fit_accepted(judged, self.validator.spec, "broken = ''"),
             {self.clean: "broken = ''", self.quarantine: "true"},
             trigger.label,
+            trigger.spans,
         )
 
     def result(self) -> DataFrame:
@@ -70,6 +71,7 @@ class KeyGuard(Consumer):
             fit_accepted(decided, self.customers.spec, "verdict = 'inserted'"),
             {self.customers: "verdict = 'inserted'", self.refused: "true"},
             trigger.label,
+            trigger.spans,
         )
 
     def result(self) -> DataFrame:

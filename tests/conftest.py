@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dimkeep.jobs.run import AS_OF_VARIABLE
 from dimkeep.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_sources
+from tests.support import AS_IF_LARGE, CLOSING_DATE, settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -36,9 +37,18 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def judged_by_the_closing_date() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, CLOSING_DATE.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -5,20 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkeep.plans.spec import TableSpec
 from dimkeep.settings import BROADCAST_BYTES, HOT_KEY_ROWS, IN_MEMORY_ROWS
 from dimkeep.sources import inputs
+from dimkeep.sources.files import Files
 from dimkeep.sources.warehouse import Warehouse
 
 SOURCES = {spec.name: spec for spec in inputs.ALL_SOURCES}
+# The close of the business year that the sample tables belong to.
+CLOSING_DATE = date(2025, 12, 31)
 START = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 # Settings under which small inputs take the paths meant for large ones: lanes, passes and shuffles.
@@ -127,6 +131,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_between_tables() -> Iterator[None]:
+    """Expect a block to be stopped when it has published just the first of several tables."""
+    write, since_noted = Files.write_new_text, []
+
+    def write_until_stopped(files: Files, path: str, text: str) -> None:
+        if "/_pending/" in path or since_noted:
+            since_noted.append(path)
+        if len(since_noted) > 2:
+            raise OSError("the disk is gone")
+        write(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
+        patch.setattr(Files, "write_new_text", write_until_stopped)
+        yield
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

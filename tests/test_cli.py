@@ -1,8 +1,11 @@
 import pytest
 
+from dimkeep import Warehouse, insert
 from dimkeep.cli import LOAD_REFUSED, build_parser, main
 from dimkeep.functions.dates import today
 from dimkeep.jobs.catalog import all_jobs
+from dimkeep.jobs.run import AS_OF_VARIABLE
+from dimkeep.plans.dimensions import CHANNELS, INITIAL_CHANNELS
 from tests.support import customer, message, stored, tuples, write_sources
 
 
@@ -25,8 +28,23 @@ def test_a_refused_load_shows_in_the_exit_status(spark, tmp_path, target, capsys
 
 
 @pytest.mark.parametrize(("options", "offenders"), [([], []), (["--as-of", "2000-01-01"], [(1,)])])
-def test_the_as_of_date_is_today_unless_given(spark, tmp_path, options, offenders):
+def test_the_as_of_date_is_today_unless_given(spark, tmp_path, monkeypatch, options, offenders):
+    monkeypatch.delenv(AS_OF_VARIABLE)
     sources = write_sources(tmp_path, customer_feed=[message(1, 1, cust_year_of_birth=today().year)])
     output = str(tmp_path / "result")
     assert main(["check_birth_year", "--source", sources, "--output", output, *options]) == 0
     assert tuples(spark.read.parquet(output).select("feed_id")) == offenders
+
+
+def test_a_stored_table_is_altered_and_read_by_name(spark, tmp_path, target, capsys):
+    Warehouse(spark, target).create(INITIAL_CHANNELS)
+    alter = ["alter_table", "--target", target, "--table", "channels"]
+    assert main([*alter, "--width", "channel_class=40", "--drop-rule", "CK_CHANNEL_CLASS"]) == 0
+    row = "SELECT 1 AS channel_id, 'Shop' AS channels_desc, 'Mail order and telephone' AS channel_class"
+    insert(Warehouse(spark, target).table("channels"), spark.sql(row))
+
+    for refused in (["--width", "channel_class=20"], ["--add-check", "CK_ID:channel_id:channel_id > 1"]):
+        assert main([*alter, *refused]) == LOAD_REFUSED
+    assert Warehouse(spark, target).table("channels").spec == CHANNELS.alter_column("channel_class", width=40)
+    assert main(["sql", "--target", target, "--query", "SELECT upper(channel_class) FROM channels"]) == 0
+    assert "MAIL ORDER AND TELEPHONE" in capsys.readouterr().out

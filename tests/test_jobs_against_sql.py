@@ -22,6 +22,8 @@ from dimkeep.jobs import (
     inspection_sql,
     loads,
     loads_sql,
+    maintenance,
+    maintenance_sql,
     merges,
     merges_sql,
     profiles,
@@ -54,6 +56,11 @@ SQL_OF = {
     merges.upsert_countries: merges_sql.MERGED_COUNTRIES,
     merges.merge_demographics: merges_sql.PATCHED_DEMOGRAPHICS,
     merges.customer_history: merges_sql.CUSTOMER_VERSIONS,
+    merges.customers_as_of: merges_sql.CUSTOMERS_ON_NOVEMBER_FIRST,
+    maintenance.sync_dimensions: maintenance_sql.SYNC_ACTIONS,
+    maintenance.migrate_stored_table: maintenance_sql.MIGRATION_STEPS,
+    maintenance.enforce_referential_actions: maintenance_sql.GUARDED_CUSTOMER_CHANGES,
+    maintenance.query_dimensions_by_name: maintenance_sql.TOTALS_BEFORE_AND_AFTER,
     country_changes.delete_no_action: country_changes_sql.DELETE_VERDICTS,
     country_changes.update_cascade: country_changes_sql.REKEYED_CUSTOMERS,
     country_changes.check_country_rekeys: country_changes_sql.REKEY_OUTCOMES,
@@ -129,7 +136,9 @@ SIZE_DEPENDENT = [
     appends.append_new_customers,
     appends.append_customer_batches,
     appends.append_with_quarantine,
+    merges.upsert_customers,
     merges.customer_history,
+    maintenance.enforce_referential_actions,
     country_changes.update_cascade,
     identity.duplicate_customer_pairs,
     identity.golden_customer_records,

@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from dimkeep import Warehouse, try_insert
-from dimkeep.jobs import appends, checks, loads, merges, profiles, quality, schema_changes
+from dimkeep import TableSpec, Warehouse, try_insert
+from dimkeep.functions.dates import today
+from dimkeep.jobs import appends, checks, inspection, loads, merges, profiles, quality, schema_changes
+from dimkeep.jobs.run import AS_OF_VARIABLE
 from dimkeep.plans.dimensions import CHANNELS, CUSTOMER, CUSTOMER_COLUMNS
 from dimkeep.sources.small import small_frame
 from tests.support import SOURCES, customer, message, stored, tuples, write_sources, write_table
@@ -208,3 +210,39 @@ def test_channel_classes_come_in_code_point_order_with_null_first(spark, tmp_pat
     sources = write_sources(tmp_path, channel_source=[{"channel_class": name} for name in classes[::-1] * 2])
     rows = profiles.profile_channel_classes(spark, sources).collect()
     assert [(row.position, row.channel_class) for row in rows] == list(enumerate(classes, start=1))
+
+
+def test_listings_and_the_saved_classes_are_in_order(spark, tmp_path, target):
+    classes = [None, "", " Other", "Direct", "Indirect", "direct", "Émis"]
+    channels = [{"channel_id": 100 - at, "channel_class": name} for at, name in enumerate(classes[::-1] * 3)]
+    sources = write_sources(tmp_path, channel_source=channels)
+    assert [row.channel_class for row in inspection.channel_classes(spark, sources).collect()] == classes
+    listed = inspection.channels_by_class(spark, sources).collect()
+    places = [(classes.index(row.channel_class), row.channel_id) for row in listed]
+    assert len(places) == len(channels) and places == sorted(places)
+    loads.load_channels(spark, sources, target)
+    assert stored(spark, target, "channel_classes") == [(name,) for name in classes]
+
+
+def test_malformed_source_numbers_refuse_a_load_and_do_not_crash_it(spark, tmp_path, target):
+    sources = write_sources(tmp_path, customers_core=[customer(1), customer(2)])
+    as_text = TableSpec.of_types("customers_ext", **dict.fromkeys(SOURCES["customers_ext"].column_names, "string"))
+    years = {"1": "abc", " 02": "1984", "two": "1"}
+    extension = [{"cust_id": key, "cust_year_of_birth": year} for key, year in years.items()]
+    write_table(tmp_path / "customers_ext.parquet", as_text, extension)
+    result = loads.load_customer(spark, sources, target).select("cust_id", "cust_year_of_birth", "broken", "loaded")
+    assert tuples(result) == [(1, None, "TYPE", False), (2, 1984, "", False)]
+    assert tuples(schema_changes.drop_constraint(spark, sources).where("n_rows > 0")) == [("TYPE", 1)]
+
+
+def test_without_a_date_a_load_reads_the_clock(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    extension = [{"cust_id": 1, "cust_year_of_birth": today().year}]
+    sources = write_sources(tmp_path, customers_core=[customer(1)], customers_ext=extension)
+    assert loads.load_customer(spark, sources).first().loaded
+
+
+def test_a_stored_value_that_is_padded_beyond_its_width_keeps_the_replaced_rules(spark, tmp_path, target):
+    sources = write_sources(tmp_path, stored_customers=[customer(1, cust_marital_status="single" + " " * 20)])
+    schema_changes.replace_domain_constraints(spark, sources, target)
+    assert not any(row.n_breaking for row in checks.check_stored_dimensions(spark, sources, target).collect())

@@ -2,14 +2,13 @@ import random
 
 import pytest
 
-from dimkeep import RulesBroken, Table
+from dimkeep import CASCADE, NO_ACTION, ForeignKey, PrimaryKey, RulesBroken, Table, TableSpec, change_keys, delete
 from dimkeep.jobs import country_changes
 from dimkeep.jobs.run import Run
-from dimkeep.operators.referential import cascade, plan_rekeys
-from dimkeep.plans.dimensions import COUNTRY_RULE
+from dimkeep.operators.referential import plan_rekeys
 from dimkeep.settings import IN_MEMORY_ROWS
 from dimkeep.sources.small import small_frame
-from tests.support import country, customer, settings, stored, tuples, write_sources
+from tests.support import country, customer, settings, stopping_between_tables, stored, tuples, write_sources
 
 TABLES = {
     "stored_countries": [country(key) for key in (1, 2, 3, 4)],
@@ -39,10 +38,10 @@ def test_a_swap_is_made_once_even_if_the_job_is_stopped_between_the_tables(spark
     swap = [{"request_id": 1, "old_country_id": old, "new_country_id": 3 - old} for old in (1, 2)]
     sources, publish = write_sources(tmp_path, **TABLES, country_rekeys=swap), Table.publish
 
-    def stop_before_the_countries(table, staged, label=None, replace=False):
+    def stop_before_the_countries(table, staged, label=None, replace=False, spans=None):
         if replace and table.spec.name == "country":
             raise OSError("the disk is gone")
-        publish(table, staged, label, replace)
+        publish(table, staged, label, replace, spans)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
         patch.setattr(Table, "publish", stop_before_the_countries)
@@ -57,7 +56,7 @@ def test_a_map_that_merges_two_keys_writes_neither_table(spark, tmp_path, target
     run = Run(spark, write_sources(tmp_path, **TABLES), target)
     key_map = small_frame(spark, [(1, 2)], "old_key bigint, new_key bigint")
     with pytest.raises(RulesBroken, match="PK_COUNTRY"):
-        cascade(run.countries(), run.customers(), COUNTRY_RULE, key_map, "old_country_id")
+        change_keys(run.customers().warehouse.table("country"), key_map)
     assert (run.countries().version, run.customers().version) == (1, 1)
 
 
@@ -84,3 +83,62 @@ def test_planned_changes_equal_applying_each_request_in_turn(spark, seed, in_mem
     final, accepted = one_at_a_time(rows, keys)
     assert {key: key for key in keys} | dict(tuples(plan.key_map.select("old_key", "new_key"))) == final
     assert tuples(plan.outcomes.where("outcome = 'accepted'").select("request_id")) == accepted
+
+
+def test_another_job_between_a_stopped_swap_and_its_rerun_moves_no_customer(spark, tmp_path, target):
+    swap = [{"request_id": 1, "old_country_id": old, "new_country_id": 3 - old} for old in (1, 2)]
+    deletes = [{"request_id": 1, "country_id": 3}]
+    sources = write_sources(tmp_path, **TABLES, country_rekeys=swap, country_deletes=deletes)
+    with stopping_between_tables():
+        country_changes.update_cascade(spark, sources, target)
+    country_changes.delete_no_action(spark, sources, target)
+    result = country_changes.update_cascade(spark, sources, target).drop("old_country_id")
+    assert tuples(result) == [(10, 2, "Land 1"), (20, 1, "Land 2"), (90, 9, None)]
+    assert Run(spark, sources, target).customers().version == 2
+
+
+def test_a_chain_of_sixty_thousand_requests_takes_few_passes(spark):
+    requests = spark.range(60_000).selectExpr("id AS request_id", "id AS old_key", "id + 1 AS new_key")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "chain")
+    plan = plan_rekeys(requests, spark.range(1).toDF("key"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 60
+    assert tuples(plan.key_map) == [(0, 60_000)]
+    assert tuples(plan.outcomes.groupBy("outcome").count()) == [("accepted", 60_000)]
+
+
+def shop(spark, warehouse, line_action):
+    """Products, their variants, which go with them, and order lines that name a variant."""
+
+    def table(name, rows, *rules):
+        spec = TableSpec(name, TableSpec.of_types(name, id="bigint", of="bigint").columns, rules)
+        return warehouse.create(spec.add_constraint(PrimaryKey("PK", ["id"])), small_frame(spark, rows, spec.schema))
+
+    return (
+        table("product", [(1, None), (2, None)]),
+        table("variant", [(10, 1), (20, 2)], ForeignKey("FK_PRODUCT", "of", "product", "id", CASCADE, CASCADE)),
+        table("line", [(100, 10)], ForeignKey("FK_VARIANT", "of", "variant", "id", line_action, line_action)),
+    )
+
+
+def test_no_change_of_an_own_table_takes_a_parent_away(spark, warehouse, target):
+    product, variant, _ = shop(spark, warehouse, NO_ACTION)
+    for change in (
+        variant.clear,
+        lambda: variant.replace(variant.read().where("id = 20")),
+        lambda: delete(product, spark.range(3)),
+        lambda: change_keys(variant, spark.sql("SELECT 10L AS old_key, 11L AS new_key")),
+    ):
+        with pytest.raises(RulesBroken, match="FK_VARIANT"):
+            change()
+        assert tuples(variant.read()) == stored(spark, target, "variant") == [(10, 1), (20, 2)]
+    delete(product, spark.range(2, 3))
+    assert (stored(spark, target, "product"), stored(spark, target, "variant")) == ([(1, None)], [(10, 1)])
+
+
+def test_cascades_follow_a_new_key_and_a_delete_through_two_tables(spark, warehouse, target):
+    product, variant, _ = shop(spark, warehouse, CASCADE)
+    change_keys(variant, spark.sql("SELECT 10L AS old_key, 11L AS new_key"))
+    assert stored(spark, target, "line") == [(100, 11)]
+    delete(product, spark.range(2))
+    assert (stored(spark, target, "variant"), stored(spark, target, "line")) == ([(20, 2)], [])

@@ -42,6 +42,9 @@ def test_suggestions_foresee_what_the_first_rules_missed(spark, data_dir):
     assert "Mail order" in json.loads(rules["channels", "channel_class"].allowed_values)
     assert json.loads(rules["customer", "cust_gender"].allowed_values) == ["F", "M", "U"]
     assert rules["customer", "cust_credit_limit"].min_value == 0
+    assert rules["customer", "cust_year_of_birth"].max_value == 2025
+    slips = json.loads(rules["customer", "cust_marital_status"].suspected_slips)
+    assert slips["maried"] == "married" and "separated" not in slips
 
 
 @pytest.mark.parametrize(("tables", "has_rules"), [("awkward_dir", True), ("empty_dir", False)])

@@ -13,12 +13,26 @@ from pyspark.errors import StreamingQueryException
 
 from dimkeep import Table, Warehouse
 from dimkeep.jobs import streams, streams_sql
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
+from dimkeep.settings import TRIGGER_BYTES
 from dimkeep.sources.inputs import CUSTOMER_FEED, DEMOGRAPHICS_FEED
+from dimkeep.streaming.consumer import Trigger
+from dimkeep.streaming.demographics import DemographicsJoin
 from dimkeep.streaming.inbox import read_inbox
 from dimkeep.streaming.routing import RowRouter
 from dimkeep.streaming.upserts import CustomerUpserts
-from tests.support import assert_same_rows, customer, message, query, stored, tuples, write_sources, write_table
+from tests.support import (
+    CLOSING_DATE,
+    assert_same_rows,
+    customer,
+    message,
+    query,
+    settings,
+    stored,
+    tuples,
+    write_sources,
+    write_table,
+)
 
 # Per job: its SQL, whether it needs the feed in order, and the table that a trigger writes last.
 JOBS = {
@@ -151,3 +165,51 @@ def test_row_rules_can_be_applied_to_any_stream_directly(spark, tmp_path, as_if_
     writer.trigger(availableNow=True).start(str(tmp_path / "judged")).awaitTermination()
     verdicts = spark.read.parquet(str(tmp_path / "judged")).select("feed_id", "broken")
     assert tuples(verdicts) == [(1, ""), (2, "FK_CUSTOMER_COUNTRY")]
+
+
+def test_late_rows_are_set_aside_under_their_name(spark, interrupted_runs, awkward_dir):
+    _, target = interrupted_runs[streams.stream_violation_windows].result()
+    late = "SELECT DISTINCT feed_id FROM customer_feed WHERE received_at > changed_at + INTERVAL 72 HOURS"
+    assert stored(spark, target, "late_rows", "feed_id") == tuples(query(awkward_dir, late)) != []
+
+
+def test_a_backlog_takes_many_triggers_and_none_opens_the_loads_of_other_times(spark, tmp_path, target):
+    for hour in range(30):
+        write_table(tmp_path / f"inbox/customer_feed/{hour}.parquet", CUSTOMER_FEED, [message(hour, hour, hour)])
+    run = Run(spark, write_sources(tmp_path), target)
+    router = RowRouter(run.warehouse, run.validator())
+    with settings(spark, {TRIGGER_BYTES.key: 1}):
+        router.catch_up(read_inbox(spark, str(tmp_path / "inbox"), CUSTOMER_FEED))
+    clean = Warehouse(spark, target).table("clean_feed")
+    assert (len(clean.loads), clean.read().count()) == (30, 30)
+
+    for hour, n_loads_opened, n_unseen in ((30, 0, 1), (7, 1, 0)):
+        write_table(tmp_path / f"next-{hour}.parquet", CUSTOMER_FEED, [message(hour, hour, hour)])
+        trigger = Trigger(spark.read.parquet(str(tmp_path / f"next-{hour}.parquet")), "next")
+        unseen = trigger.unseen("feed_id", [clean])
+        assert (sum(clean.folder in path for path in unseen.inputFiles()), unseen.count()) == (n_loads_opened, n_unseen)
+
+
+def test_a_backfill_is_cut_by_size_even_if_all_rows_arrived_at_once(spark, tmp_path, target):
+    sources = write_sources(tmp_path, customer_feed=[message(number, number % 7) for number in range(99, -1, -1)])
+    with settings(spark, {TRIGGER_BYTES.key: (tmp_path / "customer_feed.parquet").stat().st_size // 5 + 1}):
+        verdicts = streams.stream_key_guard(spark, sources, target)
+    assert_same_rows(verdicts, query(sources, streams_sql.INSERT_VERDICTS))
+    refused = Warehouse(spark, target).table("refused_inserts")
+    assert len(refused.loads) == 5 and all(refused.read_load(load.label).count() <= 25 for load in refused.loads)
+
+
+def test_a_running_join_shows_its_unmatched_rows_until_an_update_finds_them(spark, tmp_path, warehouse):
+    write_table(tmp_path / "inbox/customer_feed/1.parquet", CUSTOMER_FEED, [message(1, 1), message(2, 2)])
+    write_table(tmp_path / "update.parquet", DEMOGRAPHICS_FEED, [message(9, 2, hour=1, delay=500)])
+    (tmp_path / "inbox/demographics_feed").mkdir()
+    join = DemographicsJoin(warehouse)
+    running = join.start(*(read_inbox(spark, str(tmp_path / "inbox"), feed) for feed in join.feeds), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert tuples(join.result().select("feed_id", "update_id")) == [(1, None), (2, None)]
+        (tmp_path / "update.parquet").rename(tmp_path / "inbox/demographics_feed/1.parquet")
+        running.processAllAvailable()
+        assert tuples(join.result().select("feed_id", "update_id")) == [(1, None), (2, 9)]
+    finally:
+        running.stop()

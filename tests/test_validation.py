@@ -6,13 +6,13 @@ import pytest
 
 from dimkeep import Check, PrimaryKey, TableSpec, Validator
 from dimkeep.functions.dates import today
-from dimkeep.jobs.run import CLOSING_DATE, Run
+from dimkeep.jobs.run import Run
 from dimkeep.operators.validation import flag_stages
 from dimkeep.operators.verdicts import tally
 from dimkeep.plans.dimensions import CHANNELS, CUSTOMER, CUSTOMER_STAGES, INITIAL_CHANNELS
 from dimkeep.sources.inputs import CUSTOMER_FEED, STORED_CUSTOMERS
 from dimkeep.sources.small import small_frame
-from tests.support import message, tuples, write_sources
+from tests.support import CLOSING_DATE, message, tuples, write_sources
 
 VERDICTS = [
     ({}, ""),

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from dimkeep import Check, RulesBroken, TableSpec, Warehouse, alter, insert, try_insert
+from dimkeep import Check, RulesBroken, Table, TableSpec, Warehouse, alter, insert, try_insert
 from dimkeep.operators.loading import Offer, insert_while_relaxing
 from dimkeep.plans.dimensions import COUNTRY
 from dimkeep.sources.files import Files
@@ -119,8 +119,9 @@ def test_refused_insert_names_the_rules_and_writes_nothing(spark, warehouse):
     assert sorted(Path(table.folder).rglob("*")) == files
 
 
-def test_loads_are_rewritten_where_folders_cannot_be_renamed(spark, warehouse, monkeypatch):
+def test_loads_are_written_once_where_folders_cannot_be_renamed(spark, warehouse, monkeypatch):
     monkeypatch.setattr(Files, "can_rename_from", lambda files, other: False)
+    monkeypatch.setattr(Table, "stage", lambda *_: pytest.fail("the rows were written a second time"))
     first, second = warehouse.create(NUMBERS), warehouse.create(NUMBERS.renamed("others"))
     insert(first, spark.range(1))
     warehouse.route(spark.range(1, 4), {first: "id < 3", second: "true"}, "routed")
