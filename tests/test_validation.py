@@ -6,7 +6,7 @@ import pytest
 
 from dimkeep import Check, PrimaryKey, TableSpec, Validator
 from dimkeep.functions.dates import today
-from dimkeep.jobs.run import Run
+from dimkeep.jobs.run import AS_OF_VARIABLE, Run
 from dimkeep.operators.validation import flag_stages
 from dimkeep.operators.verdicts import tally
 from dimkeep.plans.dimensions import CHANNELS, CUSTOMER, CUSTOMER_STAGES, INITIAL_CHANNELS
@@ -41,7 +41,8 @@ def test_each_fault_is_named_and_no_boundary_value_is(spark, tmp_path):
     assert tuples(judged.drop("broken")) == tuples(run.read(CUSTOMER_FEED))
 
 
-def test_birth_years_are_judged_by_today_unless_a_date_is_given(spark, tmp_path):
+def test_birth_years_are_judged_by_today_unless_a_date_is_given(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
     feed = [message(ahead, ahead, cust_year_of_birth=today().year + ahead) for ahead in (0, 1)]
     sources = write_sources(tmp_path, customer_feed=feed)
     for as_of, n_bad in ((None, 1), (date(2000, 1, 1), 2), (date(today().year + 1, 1, 1), 0)):
