@@ -113,7 +113,7 @@ def load_channels(spark: SparkSession, source_dir: str, target_dir: str | None =
 def load_dimensions(
     spark: SparkSession, source: str, target: str, as_of: date | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Create and load all three dimensions in one target, as of one date (today by default).
+    """Create and load all three dimensions in one target, as of one date.
 
     A refused load neither stops nor undoes the others, but customers are judged against the
     countries really stored. Running again with the same ``load_id`` resumes: the tables which that
