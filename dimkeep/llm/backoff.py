@@ -13,12 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkeep.llm.arrays import offsets_of, row_of_each, run_lengths, run_starts, starts_run
+from dimkeep.llm.arrays import offsets_of, row_of_each, run_lengths, starts_run
 from dimkeep.llm.blocks import Blocks, Tally, Totals
-from dimkeep.llm.runtime import Columns, corpus_texts, text_slices
+from dimkeep.llm.runtime import Columns, corpus_texts, map_texts, text_slices
 from dimkeep.llm.words import Words, gram_hashes
 
 # The empty n-gram, whose count is the number of words. It sorts before all others, whose keys are odd.
@@ -42,7 +43,8 @@ def score_documents(documents: DataFrame, order: int = 3, penalty: float = 0.4,
         raise ValueError("order must be at least 1, and penalty above 0 and at most 1")
     texts = corpus_texts(documents, f"coalesce({counted}, false) AS counted")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    scores = Blocks.deal(texts, n_bytes, "doc_id, text").join_counts(
+    compressed = map_texts(texts, _compress, "doc_id bigint, counted boolean, compressed binary")
+    scores = Blocks.deal(compressed, n_bytes, "doc_id, compressed").join_counts(
         partial(_count_grams, order=order),
         partial(_sum_scores, order=order, penalty=penalty),
         "doc_id bigint, n_words bigint, n_backoffs bigint, log10_score double",
@@ -50,9 +52,18 @@ def score_documents(documents: DataFrame, order: int = 3, penalty: float = 0.4,
     return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
 
 
+def _compress(rows: pa.RecordBatch) -> Columns:
+    """Texts wait on disk beside all their n-grams, and the shuffle's own codec does little for prose."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    compressed = [compress(text) for text in rows["text"].cast(pa.large_binary()).to_pylist()]
+    return {"doc_id": rows["doc_id"], "counted": rows["counted"], "compressed": compressed}
+
+
 def _explode(block: pa.Table, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """The row of each word, and for each length from 1 the n-grams' keys and their last words."""
-    parts = (Words.alphanumeric(part["text"]) for part in text_slices(block))
+    texts = map(zstandard.ZstdDecompressor().decompress, block["compressed"].to_pylist())
+    texts = pa.table({"text": pa.array(texts, pa.large_string())})
+    parts = (Words.alphanumeric(part["text"]) for part in text_slices(texts))
     hashes, lengths = map(np.concatenate, zip(*((words.hashes(), np.diff(words.offsets)) for words in parts)))
     offsets, grams = offsets_of(lengths), []
     for n in range(1, order + 1):
