@@ -31,9 +31,9 @@ Lanes = dict[tuple, int]
 Grids = dict[tuple, tuple[int, int]]
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> Lanes:
+def hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> Lanes:
     """The keys with too many rows for one task, each with the number of lanes it should get."""
-    lane_rows = HOT_KEY_ROWS.read(rows.sparkSession)
+    lane_rows = math.ceil(HOT_KEY_ROWS.read(rows.sparkSession) / row_weight)
     sampled_rows = min(lane_rows, _SAMPLED_ROWS_PER_LANE)
     most_lanes = _LANES_PER_PARTITION * _n_partitions(rows)
     heavy = (
@@ -71,15 +71,21 @@ def spread_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skew_of: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    skew_of: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """A left, inner, semi or anti join to a table of any size that has few rows per key.
 
-    ``skew_of`` has about the keys of ``rows`` but is cheaper to scan, such as their raw source.
+    ``skew_of`` has about the keys of ``rows`` but is cheaper to scan, such as their raw source. Where
+    the looked-up values are large, ``row_weight`` says for how many usual rows a joined one counts.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    lanes = {} if rows.isStreaming else hot_keys(rows if skew_of is None else skew_of, on)
+    lanes = {} if rows.isStreaming else hot_keys(rows if skew_of is None else skew_of, on, row_weight)
     if not lanes:
         return rows.join(lookup, list(on), how)
     return _join_on_grids(rows, lookup, on, how, {key: (n_lanes, 1) for key, n_lanes in lanes.items()})

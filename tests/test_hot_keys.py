@@ -3,6 +3,7 @@
 import pytest
 
 from dimkeep.jobs import identity, inspection, loads, schema_changes
+from dimkeep.operators.skew import hot_keys
 from dimkeep.settings import BROADCAST_BYTES
 from tests.support import customer, settings, tuples, write_sources
 
@@ -45,3 +46,10 @@ def test_ten_billion_candidates_are_counted_without_being_made(spark, tmp_path):
     ]
     too_long = loads.create_dimensions(spark, sources).where("n_too_long > 0")
     assert tuples(too_long.select("column_name", "n_too_long")) == [("cust_income_level", 10**10)]
+
+
+def test_a_key_with_few_but_weighty_rows_gets_lanes(spark):
+    rows = spark.range(3000).selectExpr("IF(id < 2000, 0, id) AS key")
+    assert hot_keys(rows, ["key"]) == {}
+    lanes = hot_keys(rows, ["key"], row_weight=100)
+    assert list(lanes) == [(0,)] and 8 <= lanes[0,] <= 13
