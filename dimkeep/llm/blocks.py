@@ -9,13 +9,18 @@ of about a block's size. Then there are three grouped steps:
 
 One shuffled row holds all the keys that a block has in a shard, sorted and delta coded. That takes
 about six bytes a key, a third of what a row per key takes, and no JVM work per key.
+
+Blocks times shards would be quadratic in the corpus. So no step sends to, or hears from, more than
+``FAN_OUT`` others. Where there are more blocks, a *relay* adds up one range of keys for a run of
+blocks, passes the sums on as if it were a block, and hands the totals back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +38,17 @@ from dimkeep.sources.scratch import materialize
 # The text in one block. A task needs about twenty times this much memory.
 BLOCK_BYTES = Setting("spark.dimkeep.llm.blockBytes", 6 << 20)
 
+# The rows that one block's keys are cut into. Two levels of this many serve 400 TB in blocks of 6 MB.
+FAN_OUT = Setting("spark.dimkeep.llm.fanOut", 8192)
+
 # A small corpus is still spread over the cores, in blocks down to this share of the usual size.
 _SMALLEST_SHARE = 16
 
 TEXT_DIGEST = "unhex(sha2(text, 256))"
 
+_TALLY_COLUMNS = "origin int, shard int, keys binary, counts binary, labels binary"
+_TOTAL_COLUMNS = "origin int, shard int, counts binary, labels binary"
+
 
 class Tally(NamedTuple):
     """Distinct keys in ascending order, with their counts and, if wanted, a positive label for each."""
@@ -54,6 +65,10 @@ class Totals(NamedTuple):
     labels: np.ndarray | None
 
 
+Counter = Callable[[pa.Table], Tally]
+Finisher = Callable[[pa.Table, Totals], Iterable[Columns]]
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows with a ``block`` number below ``n_blocks``. Reading them twice must give the same rows."""
@@ -69,24 +84,19 @@ class Blocks:
         n_blocks = max(1, math.ceil(needed), min(int(needed * _SMALLEST_SHARE), spark.sparkContext.defaultParallelism))
         return cls(with_block(rows, n_blocks, by), n_blocks)
 
-    def join_counts(
-        self, tally: Callable[[pa.Table], Tally], finish: Callable[[pa.Table, Totals], Iterable[Columns]], columns: str
-    ) -> DataFrame:
+    def join_counts(self, tally: Counter, finish: Finisher, columns: str) -> DataFrame:
         """What ``finish`` makes of each block and the corpus-wide totals of the keys in its ``tally``."""
-        n_shards, output = self.n_blocks, Output(self.rows.sparkSession, columns)
-        tallies = map_groups(
-            self.rows,
-            "block",
-            lambda block: _cut_by_shard(block["block"][0].as_py(), tally(block), n_shards),
-            "origin int, shard int, keys binary, counts binary, labels binary",
-        )
-        totals = map_groups(tallies, "shard", _add_up, "origin int, shard int, counts binary, labels binary")
+        levels = ranges_per_level(self.n_blocks, FAN_OUT.read(self.rows.sparkSession))
+        return _join_totals(self.rows, "block", levels, tally, finish, columns)
 
-        def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by("shard")
-            return output.table(finish(block, Totals(_unpacked(answers["counts"]), _unpacked(answers["labels"]))))
 
-        return self.rows.groupBy("block").cogroup(totals.groupBy("origin")).applyInArrow(finish_block, output.fields)
+def ranges_per_level(n_blocks: int, fan_out: int) -> list[int]:
+    """Into how many ranges each level cuts the keys: the fewest levels that end with a range per block."""
+    if fan_out < 2:
+        raise ValueError(f"{FAN_OUT.key} must be at least 2")
+    n_levels = next(n for n in count(1) if fan_out**n >= n_blocks)
+    ways = next(n for n in count(1) if n**n_levels >= n_blocks)
+    return [ways ** (level + 1) for level in range(n_levels)]
 
 
 def with_block(rows: DataFrame, n_blocks: int, by: str) -> DataFrame:
@@ -118,53 +128,103 @@ class DistinctTexts:
         self.blocks = Blocks(met.where("chosen").drop("chosen"), dealt.n_blocks)
 
 
-def _cut_by_shard(origin: int, tally: Tally, n_shards: int) -> Iterator[Columns]:
-    shards = ((tally.keys >> 32) * np.uint64(n_shards)) >> 32
-    firsts = run_starts(shards)
-    cuts = [slice(first, first + length) for first, length in zip(firsts, run_lengths(firsts, len(shards)))]
+def _join_totals(
+    rows: DataFrame, key: str, levels: Sequence[int], tally: Counter, finish: Finisher, columns: str
+) -> DataFrame:
+    """Send each group's tally to the next level, and let ``finish`` meet the totals that come back."""
+    (n_ranges, *further), output = levels, Output(rows.sparkSession, columns)
+    tallies = map_groups(
+        rows, key, lambda group: _cut_by_shard(group[key][0].as_py(), tally(group), n_ranges), _TALLY_COLUMNS
+    )
+    if further:
+        totals = _join_totals(tallies, "shard", further, lambda relay: _Sums(relay).tally, _hand_back, _TOTAL_COLUMNS)
+    else:
+        totals = map_groups(tallies, "shard", _add_up, _TOTAL_COLUMNS)
+
+    def finish_group(group: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        return output.table(finish(group, Totals(_numbers(answers["counts"]), _numbers(answers["labels"]))))
+
+    return rows.groupBy(key).cogroup(totals.groupBy("origin")).applyInArrow(finish_group, output.fields)
+
+
+def _cut_by_shard(origin: int, tally: Tally, n_ranges: int) -> Iterator[Columns]:
+    """One row per range of keys. Every ``n_ranges`` consecutive origins share a shard for each range."""
+    key_range = ((tally.keys >> 32) * np.uint64(n_ranges)) >> 32
+    firsts = run_starts(key_range)
+    bounds = [*firsts.tolist(), len(key_range)]
+    deltas = np.diff(tally.keys, prepend=np.uint64(0))
+    deltas[firsts] = tally.keys[firsts]
     yield {
-        "origin": [origin] * len(cuts),
-        "shard": shards[firsts],
-        "keys": [_packed(np.diff(tally.keys[cut], prepend=np.uint64(0))) for cut in cuts],
-        "counts": [_packed(tally.counts[cut]) for cut in cuts],
-        "labels": [None if tally.labels is None else _packed(tally.labels[cut]) for cut in cuts],
+        "origin": [origin] * len(firsts),
+        "shard": origin - origin % n_ranges + key_range[firsts],
+        "keys": _packed(deltas, bounds),
+        "counts": _packed(tally.counts, bounds),
+        "labels": _packed(tally.labels, bounds),
     }
 
 
+class _Sums:
+    """The rows that reached a shard or a relay, added up to one ``tally``."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._rows = rows
+        keys, self._bounds = _unpacked(rows["keys"])
+        keys = keys.view(np.uint64)
+        for start, stop in pairwise(self._bounds):
+            keys[start:stop].cumsum(out=keys[start:stop])
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = run_starts(keys)
+        self._entry = np.empty(len(keys), np.int32)
+        self._entry[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), run_lengths(firsts, len(keys)))
+        keys, labels = keys[firsts], _numbers(rows["labels"])
+        counts = np.add.reduceat(_numbers(rows["counts"])[order], firsts)
+        self.tally = Tally(keys, counts, None if labels is None else np.minimum.reduceat(labels[order], firsts))
+
+    def answers(self, totals: Totals) -> Columns:
+        """For each row, the totals of its own keys, given those of the tally's."""
+        return {
+            "origin": self._rows["origin"],
+            "shard": self._rows["shard"],
+            "counts": _packed(totals.counts[self._entry], self._bounds),
+            "labels": _packed(None if totals.labels is None else totals.labels[self._entry], self._bounds),
+        }
+
+
 def _add_up(shard: pa.Table) -> Iterator[Columns]:
-    lists = [np.cumsum(_numbers(deltas.as_py())) for deltas in shard["keys"]]
-    keys, cuts = np.concatenate(lists), offsets_of([len(keys) for keys in lists])[1:-1]
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    entry = np.empty(len(keys), np.int32)
-    entry[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), run_lengths(firsts, len(keys)))
-    entries = np.split(entry, cuts)
-
-    counts, labels = np.add.reduceat(_unpacked(shard["counts"])[order], firsts), _unpacked(shard["labels"])
-    if labels is not None:
-        labels = np.where(counts > 1, np.minimum.reduceat(labels[order], firsts), 0)
-    yield {
-        "origin": shard["origin"],
-        "shard": shard["shard"],
-        "counts": [_packed(counts[asked]) for asked in entries],
-        "labels": [None if labels is None else _packed(labels[asked]) for asked in entries],
-    }
+    sums = _Sums(shard)
+    _, counts, labels = sums.tally
+    yield sums.answers(Totals(counts, None if labels is None else np.where(counts > 1, labels, 0)))
+
+
+def _hand_back(relay: pa.Table, totals: Totals) -> Iterator[Columns]:
+    yield _Sums(relay).answers(totals)
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane: the high planes of small numbers all but vanish."""
-    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    coded = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*coded, stream.flush()])
+def _packed(numbers: np.ndarray | None, bounds: Sequence[int]) -> list[bytes | None]:
+    """Compress each stretch of 64-bit numbers by byte planes: the high planes of small numbers all but vanish."""
+    if numbers is None:
+        return [None] * (len(bounds) - 1)
+    digits = numbers.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
+    compressor, packed = zstandard.ZstdCompressor(level=1), []
+    for start, stop in pairwise(bounds):
+        planes = np.ascontiguousarray(digits[start:stop].T)
+        stream = compressor.compressobj(size=planes.size)
+        coded = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        packed.append(b"".join([*coded, stream.flush()]))
+    return packed
 
 
-def _numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view("<i8").ravel()
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, list[int]]:
+    """The numbers of all the rows, and the bounds of each row's."""
+    rows, decompress = column.to_pylist(), zstandard.ZstdDecompressor().decompress
+    bounds = offsets_of([zstandard.frame_content_size(row) // 8 for row in rows]).tolist()
+    planes = np.empty((8, bounds[-1]), np.uint8)
+    for row, (start, stop) in zip(rows, pairwise(bounds)):
+        planes[:, start:stop] = np.frombuffer(decompress(row), np.uint8).reshape(8, -1)
+    return np.stack(list(planes), axis=1).view("<i8").ravel(), bounds
 
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray | None:
-    if column.null_count:
-        return None
-    return np.concatenate([np.empty(0, np.int64), *(_numbers(packed.as_py()) for packed in column)])
+def _numbers(column: pa.ChunkedArray) -> np.ndarray | None:
+    return None if column.null_count else _unpacked(column)[0]
