@@ -37,6 +37,9 @@ from dimkeep.sources.scratch import materialize
 _GROUP_TOKENS = 1 << 18
 _GROUPS_PER_BATCH = 64
 
+# A meeting carries whole groups, so a few hundred with one hub are already a task's fill.
+_MEETING_WEIGHT = 100
+
 _GROUP_FIELDS = "members array<bigint>, sizes array<bigint>, tokens array<bigint>, holds binary"
 _LINKS = "links array<struct<a: bigint, b: bigint>>"
 _CELLS = "cells array<struct<token: bigint, node: bigint, smallest: bigint, reach: bigint>>"
@@ -245,9 +248,9 @@ def _components(groups: DataFrame, bounds: _Threshold) -> DataFrame:
 
 def _unconnected_pairs(cells: DataFrame, components: DataFrame) -> DataFrame:
     """Groups that share a token but no component. The hub's component is never joined with itself."""
-    cells = cells.withColumn("hub_node", F.col("hub.node")).join(components, "node", "left")
-    cells = cells.join(components.toDF("hub_node", "hub_component"), "hub_node", "left")
-    cells = cells.withColumn("component", F.coalesce("component", "node"))
+    cells = cells.withColumn("hub_node", F.col("hub.node"))
+    cells = lookup_join(cells, components.toDF("hub_node", "hub_component"), ["hub_node"])
+    cells = cells.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     cells = materialize(cells.withColumn("with_hub", F.expr("component = coalesce(hub_component, hub_node)")), "cells")
 
     # Cells outside the hub's component ask on both sides, and those inside it only on the other side.
@@ -272,8 +275,8 @@ def _links_between(pairs: DataFrame, groups: DataFrame, bounds: _Threshold) -> D
                 links.append(_spanning_links(nodes, least_linked(len(nodes), left, right + len(asking.members))))
             yield {"links": links}
 
-    met = pairs.select("asking", "asked").where("asking != asked").distinct()
+    met = meetings = materialize(pairs.select("asking", "asked").where("asking != asked").distinct(), "meetings")
     for side in ("asked", "asking"):
         contents = groups.selectExpr(f"group_id AS {side}", f"(members, sizes, tokens, holds) AS {side}_group")
-        met = met.join(contents, side)
+        met = lookup_join(met, contents, [side], "inner", skew_of=meetings, row_weight=_MEETING_WEIGHT)
     return materialize(map_tasks(met, link, _LINKS).selectExpr("inline(links)"), "links")
