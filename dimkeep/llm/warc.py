@@ -46,6 +46,9 @@ _RECORD_TYPES = {
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP_LEVEL = 3
 
+# In a join, a row with a whole page counts for this many usual ones.
+_PAYLOAD_WEIGHT = 10
+
 
 def write_archive(
     pages: DataFrame,
@@ -106,6 +109,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(lookup_join(revisits, originals, ["original_record"]), allowMissingColumns=True)
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The records, with each revisit given the ``payload`` of a response that has its digest.
+
+    The records may come from several archives. A revisit keeps a null payload if none of them has it.
+    """
+    records = materialize(records, "records")
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    wanted = materialize(revisits.select("payload_digest").distinct(), "digests")
+    originals = lookup_join(responses.select("payload_digest", "payload"), wanted, ["payload_digest"], "left_semi")
+    payloads = aggregate(originals, ["payload_digest"], payload="first(payload)")
+    return responses.unionByName(lookup_join(revisits, payloads, ["payload_digest"], row_weight=_PAYLOAD_WEIGHT))
+
+
 def _find_revisits(headers: DataFrame) -> DataFrame:
     """``page_key``, ``digest`` and ``original`` of each capture whose payload another one stores."""
     headers = materialize(headers, "headers")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from dimkeep.llm.queries import archived_pages
-from dimkeep.llm.warc import read_archive, resolve_revisits, write_archive
+from dimkeep.llm.warc import read_archive, resolve_revisits, restore_payloads, write_archive
 from dimkeep.sources.small import small_frame
 from tests.llm.corpora import table_rows
 from tests.support import in_order, tuples
@@ -59,6 +59,15 @@ def test_every_page_comes_back_and_each_payload_is_stored_once(spark, target, mi
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_revisits_get_their_payloads_back_unless_the_response_is_missing(spark, target):
+    write_archive(pages(spark, PAGES), target)
+    restored = restore_payloads(read_archive(spark, target).where("NOT page_id <=> 3"))
+    assert tuples(restored.select("page_id", "payload")) == in_order(
+        (page_id, None if page_id == 2 else (html or "").encode()) for page_id, _, html in PAGES if page_id != 3
+    )
+
+
 def test_files_hold_one_gzip_member_per_record_with_the_standard_fields(spark, target):
     write_archive(pages(spark, PAGES[:2]).coalesce(1), target, captured_at=datetime(2025, 1, 2, tzinfo=timezone.utc))
     records = {}
@@ -90,6 +99,7 @@ def test_a_damaged_payload_is_noticed(spark, target):
 def test_empty_table_gives_an_empty_archive(spark, target):
     write_archive(pages(spark, []), target)
     assert resolve_revisits(read_archive(spark, target)).isEmpty()
+    assert restore_payloads(read_archive(spark, target)).isEmpty()
 
 
 def test_job_archives_the_sample_pages(spark, sample_dir):
