@@ -29,3 +29,6 @@ IN_MEMORY_ROWS = Setting("spark.dimkeep.inMemoryRows", 50_000)
 
 # A stream takes at most about this much of a feed's files in one trigger.
 TRIGGER_BYTES = Setting("spark.dimkeep.triggerBytes", 16 * 1024**3)
+
+# A table that a stream reads whole in every trigger has its small loads merged once there are more than this.
+LOOSE_LOADS = Setting("spark.dimkeep.looseLoads", 16)

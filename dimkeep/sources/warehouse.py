@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkeep.operators.skew import lookup_join
 from dimkeep.operators.verdicts import Audit
 from dimkeep.plans.spec import ForeignKey, TableSpec
+from dimkeep.settings import LOOSE_LOADS
 from dimkeep.sources.files import Files, keep_time_ranges, parquet_writer
 from dimkeep.sources.scratch import scratch_path
 
@@ -99,7 +100,7 @@ class Table:
 
     def size(self) -> int:
         """The bytes of the published rows."""
-        return sum(Files(self.warehouse.spark, path).size(path) for path in self._paths(self.loads))
+        return self._size(self.loads)
 
     def stage(self, rows: DataFrame, notes: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
@@ -151,11 +152,19 @@ class Table:
 
         Each file gets a range of ``cluster_by``, so that a filter on it can skip the other files.
         """
-        older = self._paths(self.loads[:-1])
-        if len(older) > 1:
-            rows = keep_time_ranges(self.warehouse.spark.newSession()).read.schema(self.spec.schema).parquet(*older)
-            merged = self.stage(rows.repartitionByRange(cluster_by))
-            self._save(self.spec, [Load(new_label(), merged, _joint_spans(self.loads[:-1])), self.loads[-1]])
+        self._merge(self.loads[:-1], new_label(), cluster_by)
+
+    def compact_series(self, series: str, cluster_by: str) -> None:
+        """Like :meth:`compact` for the loads labelled ``<series>-...``, but cheap enough to follow every load.
+
+        Nothing happens up to ``spark.dimkeep.looseLoads`` of them. A load that is larger than all later
+        ones together is left alone, so both the folders and the rewrites of a row grow only logarithmically.
+        """
+        loads = [load for load in self.loads if load.label.startswith(f"{series}-")][:-1]
+        if len(loads) > LOOSE_LOADS.read(self.warehouse.spark):
+            sizes = [self._size([load]) for load in loads]
+            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(loads))
+            self._merge(loads[first:], f"{series}-{new_label()}", cluster_by)
 
     def save_spec(self, spec: TableSpec) -> None:
         """Record changed rules. No data is rewritten."""
@@ -163,6 +172,18 @@ class Table:
             raise ValueError(f"{spec.name} does not describe table {self.spec.name}")
         self._save(spec, self.loads)
 
+    def _merge(self, loads: Sequence[Load], label: str, cluster_by: str) -> None:
+        paths = self._paths(loads)
+        if len(paths) > 1:
+            rows = keep_time_ranges(self.warehouse.spark.newSession()).read.schema(self.spec.schema).parquet(*paths)
+            merged = Load(label, self.stage(rows.repartitionByRange(cluster_by)), _joint_spans(loads))
+            later = {id(load) for load in loads[1:]}
+            kept = (load for load in self.loads if id(load) not in later)
+            self._save(self.spec, [merged if load is loads[0] else load for load in kept])
+
+    def _size(self, loads: Sequence[Load]) -> int:
+        return sum(Files(self.warehouse.spark, path).size(path) for path in self._paths(loads))
+
     def _paths(self, loads: Sequence[Load]) -> list[str]:
         return [self._path(load.path) for load in loads if load.path]
 

@@ -73,6 +73,7 @@ class KeyGuard(Consumer):
             trigger.label,
             trigger.spans,
         )
+        self.customers.compact_series(self.name, cluster_by="received_at")
 
     def result(self) -> DataFrame:
         refused = self.refused.read().select("feed_id", "cust_id", "verdict", "holder_feed_id")

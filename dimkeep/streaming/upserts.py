@@ -42,6 +42,8 @@ class CustomerUpserts(Consumer):
         self.pending.append(self.validator.valid_rows(trigger.rows), trigger.label)
         if self._worth_merging():
             self.settle()
+        else:
+            self.pending.compact_series(self.name, cluster_by="cust_id")
 
     def settle(self) -> None:
         """Bring the customer table itself up to date."""
