@@ -74,7 +74,7 @@ def values_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows are the bytes of the ragged values."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    buffers = [None, pa.py_buffer(np.multiply(offsets, values.itemsize, dtype=np.int64)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

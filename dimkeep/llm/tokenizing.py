@@ -4,31 +4,30 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from dimkeep.llm.arrays import binary_column, bytes_of
+from dimkeep.llm.arrays import bytes_of
 from dimkeep.llm.runtime import VocabularyFile
-
-# Bounds on the words whose ids one Python worker remembers: about 130 MB.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 48
+from dimkeep.llm.word_table import WordTable
 
 # The split pattern of word-level BPE. Like that of byte-level BPE, it never looks across a word's edge.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Kinds of bytes. A solid byte starts a character that is certainly not white space.
+# A stop ends a run of letters: any ASCII digit or mark.
 _SPACE, _LINE_END, _SOLID, _LETTER, _STOP, _ACCENTED_FIRST, _ACCENTED_SECOND = 1, 2, 4, 8, 16, 32, 64
 _KIND_PATTERNS = {
     _SPACE: rb"[ \n]",
     _LINE_END: rb"\n",
     _SOLID: rb"[!-~\xc3-\xe0\xe4-\xf4]",
     _LETTER: rb"[A-Za-z]",
-    _STOP: rb"[.,;:!?]",
+    _STOP: rb"[!-@\[-`{-~]",
     _ACCENTED_FIRST: rb"[\xc3-\xc5]",
     _ACCENTED_SECOND: rb"[\x80-\x96\x98-\xb6\xb8-\xbf]",
 }
@@ -36,6 +35,13 @@ _KINDS = bytes(
     sum(kind for kind, pattern in _KIND_PATTERNS.items() if re.match(pattern, bytes([byte]))) for byte in range(256)
 )
 
+# Latin and Cyrillic letters that are composed already, and have one letter as their lower case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
+
+# The alphabet of byte-level BPE: a visible byte stands for itself, and the others count up from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated.
@@ -48,12 +54,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(definition))
-        self._kinds = bytearray(_KINDS)
-        # The library cuts special strings out first, so to it the white space before one ends a text.
-        for token in self._tokenizer.get_added_tokens_decoder().values():
-            self._kinds[token.content.encode()[0]] &= ~_SOLID
-        self._ids_of: dict[bytes, bytes] = {}
+        rules = json.loads(definition)
+        self._by_word = _splits_at_words(rules)
+        self._spell = _plain_spelling(rules) if self._by_word else None
+        self._kinds = _byte_kinds(rules)
+        self._known = WordTable(self._encode_words)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, each followed by ``end_id``, and the offsets of each text's ids."""
@@ -61,23 +66,18 @@ class Encoder:
         is_cut = _word_edges(data, offsets, self._kinds) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        known = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_offsets = bytes_of(known.take(words.indices))
+        ids, id_offsets = bytes_of(self._known.ids_of(data, cuts))
         id_offsets = id_offsets[np.searchsorted(cuts, offsets)] // 4
         return np.insert(ids.view(np.uint32), id_offsets[1:], end_id), id_offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._ids_of) > _REMEMBERED_WORDS:
-            self._ids_of.clear()
-        found = list(map(self._ids_of.get, words))
-        encode = self._tokenizer.encode
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            found[place] = array("I", encode(word.decode(), add_special_tokens=False).ids).tobytes()
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._ids_of[word] = found[place]
-        return found
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """A plain word is one pre-token, and goes straight to the model at a third of the cost."""
+        spell, is_plain, tokenize = self._spell, _PLAIN_WORD.fullmatch, self._tokenizer.model.tokenize
+        for word in words:
+            if spell and is_plain(word):
+                yield [token.id for token in tokenize(spell(word))]
+            else:
+                yield self._tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
@@ -86,6 +86,16 @@ def encoder_for(vocabulary: VocabularyFile) -> Encoder:
     return Encoder(vocabulary.read().decode())
 
 
+def _byte_kinds(definition: dict) -> bytes:
+    """The library cuts special strings out first: the white space before one ends a text, and none holds a stop."""
+    kinds = bytearray(_KINDS)
+    for content in (token["content"].encode() for token in definition.get("added_tokens") or []):
+        kinds[content[0]] &= ~_SOLID
+        for byte in content:
+            kinds[byte] &= ~_STOP
+    return bytes(kinds)
+
+
 def _word_edges(data: np.ndarray, offsets: np.ndarray, kind_of: bytes) -> np.ndarray:
     """Cuts before the last space ahead of a word, after such a line end, and between a word and a stop."""
     kinds = np.frombuffer(data.tobytes().translate(kind_of), np.uint8)
@@ -107,8 +117,8 @@ def _splits_at_words(definition: dict) -> bool:
     if any(step not in ({"type": "NFC"}, {"type": "Lowercase"}, one_space) for step in normalizers):
         return False
     for token in definition.get("added_tokens") or []:
-        is_cut = _word_edges(*bytes_of(pa.array([token["content"] + "a"])), _KINDS)
-        if is_cut.any() or any(token.get(option) for option in ("lstrip", "rstrip", "single_word", "normalized")):
+        has_space = re.search(r"\s", token["content"])
+        if has_space or any(token.get(option) for option in ("lstrip", "rstrip", "single_word", "normalized")):
             return False
     first, *rest = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [{"type": None}]
     if definition["model"].get("dropout") or not all(map(_is_plain_byte_level, rest)):
@@ -118,6 +128,17 @@ def _splits_at_words(definition: dict) -> bool:
     return first == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 
 
+def _plain_spelling(definition: dict) -> Callable[[str], str] | None:
+    """The pre-token that a tokenizer which splits at words makes of a plain word; None if that is not certain."""
+    steps = [step["type"] for step in _steps(definition["pre_tokenizer"], "pretokenizers")]
+    added = (token["content"] for token in definition.get("added_tokens") or [])
+    if steps.count("ByteLevel") != 1 or any(_PLAIN_WORD.fullmatch(content + "a") for content in added):
+        return None
+    dropped = "" if steps[0] == "ByteLevel" else " "
+    cased = str.lower if {"type": "Lowercase"} in _steps(definition.get("normalizer"), "normalizers") else str
+    return lambda word: charmap_decode(cased(word).lstrip(dropped).encode(), "strict", _BYTE_ALPHABET)[0]
+
+
 def _is_plain_byte_level(step: dict) -> bool:
     return step["type"] == "ByteLevel" and not step["add_prefix_space"]
 

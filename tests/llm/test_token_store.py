@@ -12,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dimkeep.llm.addressable_codes import CHUNK_BITS, CodeReader, CodeWriter
+from dimkeep.llm.arrays import bytes_of
 from dimkeep.llm.queries import stored_tokens
 from dimkeep.llm.token_store import TokenStore
 from dimkeep.llm.tokenizing import Encoder
+from dimkeep.llm.word_table import WordTable
 from dimkeep.sources.small import small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, odd_corpus, table_rows
@@ -72,6 +74,38 @@ def test_encoding_word_by_word_equals_the_library(tokenizer_dir, tmp_path, name,
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == brute_force.token_ids(tmp_path / name, texts, 2)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("added", [[], ["aQ"], ["a_b"], ["b é"]])
+def test_every_character_in_and_beside_a_word_is_encoded_as_by_the_library(tokenizer_dir, tmp_path, name, added):
+    definition = json.loads((tokenizer_dir / name).read_text())
+    last = definition["added_tokens"][-1]
+    definition["added_tokens"] += [last | {"id": last["id"] + 1, "content": content} for content in added]
+    (tmp_path / name).write_text(json.dumps(definition))
+    texts = ["{0}a a{0}b é{0}s {0} Z{0}{0} it's{0}<|endoftext|>{0}".format(chr(point)) for point in range(0x600)]
+
+    encoder, expected = Encoder(json.dumps(definition)), brute_force.token_ids(tmp_path / name, texts, 2)
+    for _ in ("new", "remembered"):
+        ids, offsets = encoder.encode(pa.array(texts), end_id=2)
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.from_regex("(x{30})?[\0aÿ]{1,4}", fullmatch=True))), st.sampled_from([1, 3, 16, 1000]))
+def test_word_table_tells_similar_words_apart_however_full_it_is(columns, capacity):
+    table = WordTable(lambda words: (list(word.encode()) for word in words), capacity)
+    for words in columns:
+        found = table.ids_of(*bytes_of(pa.array(words, pa.string()))).to_pylist()
+        assert found == [brute_force.as_bytes(list(word.encode())) for word in words]
+
+
+def test_word_table_asks_about_a_word_once():
+    asked, words = [], [f"w{number}" for number in range(1000)]
+    table = WordTable(lambda new: asked.extend(new) or [[]] * len(new), capacity=1024)
+    for column in (words[:600] * 2, words, words[::-1]):
+        assert table.ids_of(*bytes_of(pa.array(column))).to_pylist() == [b""] * len(column)
+    assert asked == words
+
+
 def expected_documents(tokenizer_dir, rows):
     rows = sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None)
     ids = brute_force.token_ids(tokenizer_dir / "byte_bpe_50k.json", [text for _, text in rows], 2)
