nearest_embeddings (op2): keep only the scores that can still win

Symptom: The neighbour search took 1310 CPU seconds per input GB, 1007 of them in Python.
Evidence: In a profile of one shard, most time went into filling a dense queries-by-vectors score matrix, then copying and partitioning it again after every round of probes.
Fix: Each query keeps a shortlist and its best scores so far, and copies of a vector that must lose the tie are not scored. The hash tables, probes, stopping rule and exact reranking are unchanged, and so are the results.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 285 -> 197 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 10581 -> 1609 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 174 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 257 -> 185 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -14,7 +14,8 @@ which a better vector can lie, and it goes on until such a vector has very likel
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -28,14 +29,20 @@ from dimkeep.llm.runtime import Columns, Output, map_tasks
 from dimkeep.sources.scratch import materialize
 
 _N_ROUNDS = 3
-_QUERIES_AT_ONCE = 512
+_QUERY_VALUES_AT_ONCE = 1 << 18
+_SCORES_AT_ONCE = 1 << 17
 _N_COSINES, _N_SIMULATED_PAIRS = 50, 4000
 
+# Shorter vectors count as this long, which also bounds the number of scores in a task.
+_LEAST_VALUES = 64
+
 # A matrix product adds in no fixed order. Scores this close to the k-th best, relative to the
 # greatest possible one, are worked out again in a fixed order before ties are settled.
 _ROUNDING = 1e-12
 
-Scorer = Callable[[np.ndarray], np.ndarray]
+# Some queries and the vectors to score them against, both by position.
+Meeting = tuple[np.ndarray, np.ndarray]
+Search = Callable[["_Shortlist"], None]
 
 
 @dataclass(frozen=True)
@@ -87,16 +94,16 @@ class CrossPolytopeIndex:
         Queries have the columns of the index, and a query's own id is no candidate. A true neighbour
         is found with a probability of at least about ``recall``. Ties go to the smaller id.
         """
-        return self._best(queries, k, partial(_Prober, rotations=self._rotations, k=k, recall=recall))
+        return self._best(queries, k, partial(_Prober, rotations=self._rotations, recall=recall))
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the queries' true ``k`` best, by brute force, that ``found`` has. Use few queries."""
-        exact = self._best(queries, k, lambda vectors, _: lambda block: block @ vectors.T)
+        exact = self._best(queries, k, lambda vectors, buckets: _Shortlist.score_all)
         hits = found.selectExpr("query_id", "vec_id", "1 AS hit").distinct()
         share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.expr("avg(coalesce(hit, 0))")).first()[0]
         return 1.0 if share is None else share
 
-    def _best(self, queries: DataFrame, k: int, scorer_of: Callable[[np.ndarray, np.ndarray], Scorer]) -> DataFrame:
+    def _best(self, queries: DataFrame, k: int, search_of: Callable[[np.ndarray, np.ndarray], Search]) -> DataFrame:
         if k < 1:
             raise ValueError("k must be at least 1")
         queries = _usable(queries).distinct()
@@ -106,50 +113,107 @@ class CrossPolytopeIndex:
         blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(*cell)
         shards = _dealt(self.rows, "shard", n_shards, "block", n_blocks).groupBy(*cell)
         found = blocks.cogroup(shards).applyInArrow(
-            lambda block, shard: output.table(_search_shard(block, shard, k, scorer_of)), output.fields
+            lambda block, shard: output.table(_search_shard(block, shard, k, search_of)), output.fields
         )
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
         return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
     def _n_parts(self, vectors: DataFrame) -> int:
-        # Short vectors count as longer ones, which also bounds the number of scores in a task.
-        n_values = vectors.agg(F.expr("sum(greatest(size(embedding), 64))")).first()[0] or 1
+        n_values = vectors.agg(F.expr(f"sum(greatest(size(embedding), {_LEAST_VALUES}))")).first()[0] or 1
         return math.ceil(n_values / self._shard_values)
 
 
+class _Shortlist:
+    """Per query, the scored vectors of one shard that may be among its ``k`` best.
+
+    A score below a query's best so far can change neither its result nor how far it probes, and is not kept.
+    """
+
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    ) -> None:
+        self.queries, self._query_ids = queries, query_ids
+        self._ids, self._vectors, self._k = ids, vectors, k
+        self._lengths, self._longest = _norms(queries), _norms(vectors).max()
+        self._listed = np.zeros((len(queries), len(vectors)), bool)
+        self._floors = np.full(len(queries), -np.inf)
+        # The best scores in rising order. Those under a query's own id count for its probing, but are no result.
+        self._best_own, self._best_other = np.full((2, len(queries), min(k, len(vectors)) + 1), -np.inf)
+
+    def score(self, meetings: Iterable[Meeting]) -> None:
+        """Score the pairs of these meetings. No pair may occur twice in one call."""
+        queries, vectors = self.queries, self._vectors
+        for portion in _portions(meetings):
+            products = [queries.take(asking, axis=0) @ vectors.take(members, axis=0).T for asking, members in portion]
+            scores, (asking, members) = np.concatenate([product.ravel() for product in products]), _pairs(portion)
+            good = np.flatnonzero(scores >= self._floors[asking])
+            self._add(asking[good], members[good], scores[good])
+
+    def score_all(self) -> None:
+        """Score every query against every vector."""
+        self.score([(np.arange(len(self.queries)), np.arange(len(self._vectors)))])
+
+    def least_cosines(self, asking: np.ndarray) -> np.ndarray:
+        """For each of these queries, the cosine of the widest angle at which a better vector can lie."""
+        # One place more than k, because the query itself may be among the candidates.
+        last = _kth_best(np.hstack([self._best_own[asking], self._best_other[asking]]), self._k + 1)
+        return last / self._lengths[asking] / self._longest
+
+    def reranked(self) -> Columns:
+        """Each query's ``k`` best by their exact scores. Ties go to the earlier vector."""
+        best, best_scores = [], []
+        for query_id, query, floor, is_listed in zip(self._query_ids, self.queries, self._floors, self._listed):
+            listed = is_listed.nonzero()[0]
+            finalists = listed[(self._vectors[listed] @ query >= floor) & (self._ids[listed] != query_id)]
+            exact = np.cumsum(self._vectors[finalists] * query, axis=1)[:, -1]
+            order = np.argsort(-exact, kind="stable")[: self._k]
+            best.append(self._ids[finalists[order]])
+            best_scores.append(exact[order])
+        return {
+            "query_id": np.repeat(self._query_ids, [len(found) for found in best]),
+            "vec_id": np.concatenate(best),
+            "score": np.concatenate(best_scores),
+        }
+
+    def _add(self, asking: np.ndarray, members: np.ndarray, scores: np.ndarray) -> None:
+        # Several tables can bring the same pair together, and it must count once.
+        new, own = ~self._listed[asking, members], self._query_ids[asking] == self._ids[members]
+        for best, chosen in ((self._best_own, new & own), (self._best_other, new & ~own)):
+            _merge_best(best, asking[chosen], scores[chosen])
+        self._floors = self._best_other[:, 0] - _ROUNDING * self._lengths * self._longest
+        stays = new & (scores >= self._floors[asking])
+        self._listed[asking[stays], members[stays]] = True
+
+
 class _Prober:
-    """Scores queries against the candidates that one shard's tables give them; all else scores -inf."""
+    """Has a shortlist's queries scored against the candidates that one shard's tables give them."""
 
-    def __init__(self, vectors: np.ndarray, buckets: np.ndarray, rotations: Rotations, k: int, recall: float) -> None:
-        self._vectors, self._rotations, self._k, self._recall = vectors, rotations, k, recall
+    def __init__(self, vectors: np.ndarray, buckets: np.ndarray, rotations: Rotations, recall: float) -> None:
+        self._rotations, self._recall = rotations, recall
         self._n_buckets = 2 << (vectors.shape[1] - 1).bit_length()
-        self._tables = [self._by_bucket(codes) for codes in buckets.T]
-        self._longest = _norms(vectors).max()
-
-    def __call__(self, queries: np.ndarray) -> np.ndarray:
-        scores = np.full((len(queries), len(self._vectors)), -np.inf)
-        orders = [np.argsort(-nearness, axis=1).astype(np.int32) for nearness in self._rotations.axis_nearness(queries)]
-        searching, depth = np.arange(len(queries)), 0
+        self._tables = [self._by_bucket(np.arange(len(codes)), codes) for codes in buckets.T]
+
+    def __call__(self, shortlist: _Shortlist) -> None:
+        orders = [
+            np.argsort(-nearness, axis=1).astype(np.min_scalar_type(self._n_buckets - 1))
+            for nearness in self._rotations.axis_nearness(shortlist.queries)
+        ]
+        searching, depth = np.arange(len(shortlist.queries)), 0
         while len(searching) and depth < self._n_buckets:
             n_probes = min(1 + depth // 3, self._n_buckets - depth)
+            asking = np.repeat(searching, n_probes)
             for table, order in zip(self._tables, orders):
-                for members, probes in zip(table, self._by_bucket(order[searching, depth : depth + n_probes].ravel())):
-                    if len(members) and len(probes):
-                        asking = searching[probes // n_probes]
-                        scores[asking[:, None], members] = queries[asking] @ self._vectors[members].T
+                shortlist.score(zip(self._by_bucket(asking, order[searching, depth : depth + n_probes].ravel()), table))
             depth += n_probes
-            searching = searching[self._miss_chance(queries[searching], scores[searching], depth) > 1 - self._recall]
-        return scores
+            searching = searching[self._miss_chance(shortlist.least_cosines(searching), depth) > 1 - self._recall]
 
-    def _miss_chance(self, queries: np.ndarray, scores: np.ndarray, depth: int) -> np.ndarray:
-        # One place more than k, because the query itself may be among the candidates.
-        cosines = _kth_best(scores, self._k + 1) / _norms(queries) / self._longest
+    def _miss_chance(self, cosines: np.ndarray, depth: int) -> np.ndarray:
         steps = np.floor((np.clip(np.nan_to_num(cosines, nan=-1), -1, 1) + 1) / 2 * _N_COSINES).astype(int)
         return (1 - _hit_chances(self._n_buckets // 2)[steps, depth - 1]) ** len(self._tables)
 
-    def _by_bucket(self, codes: np.ndarray) -> list[np.ndarray]:
+    def _by_bucket(self, rows: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
         bounds = offsets_of(np.bincount(codes, minlength=self._n_buckets)).tolist()
-        order = np.argsort(codes, kind="stable")
+        order = rows[np.argsort(codes, kind="stable")]
         return [order[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
 
@@ -202,30 +266,64 @@ def _hash(batches: Iterator[pa.RecordBatch], rotations: Rotations) -> Iterator[C
 
 
 def _search_shard(
-    block: pa.Table, shard: pa.Table, k: int, scorer_of: Callable[[np.ndarray, np.ndarray], Scorer]
+    block: pa.Table, shard: pa.Table, k: int, search_of: Callable[[np.ndarray, np.ndarray], Search]
 ) -> Iterator[Columns]:
     if not block.num_rows or not shard.num_rows:
         return
-    shard = shard.sort_by("vec_id")
+    shard = _without_outranked_copies(shard.sort_by("vec_id"), k)
     ids, vectors = np.asarray(shard["vec_id"]), _matrix(shard["embedding"])
-    score, longest = scorer_of(vectors, _matrix(shard["buckets"])), _norms(vectors).max()
-    for part in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        query_ids, queries = np.asarray(part["vec_id"]), _matrix(part["embedding"])
-        scores = score(queries)
-        scores[query_ids[:, None] == ids] = -np.inf
-        floors = _kth_best(scores, k) - _ROUNDING * _norms(queries) * longest
-        best, best_scores = [], []
-        for query, row, floor in zip(queries, scores, floors):
-            finalists = np.flatnonzero((row >= floor) & (row > -np.inf))
-            exact = np.cumsum(vectors[finalists] * query, axis=1)[:, -1]
-            order = np.argsort(-exact, kind="stable")[:k]
-            best.append(ids[finalists[order]])
-            best_scores.append(exact[order])
-        yield {
-            "query_id": np.repeat(query_ids, [len(found) for found in best]),
-            "vec_id": np.concatenate(best),
-            "score": np.concatenate(best_scores),
-        }
+    search = search_of(vectors, _matrix(shard["buckets"]))
+    n_at_once = math.ceil(_QUERY_VALUES_AT_ONCE / max(vectors.shape[1], k, _LEAST_VALUES))
+    for part in block.combine_chunks().to_batches(n_at_once):
+        shortlist = _Shortlist(np.asarray(part["vec_id"]), _matrix(part["embedding"]), ids, vectors, k)
+        search(shortlist)
+        yield shortlist.reranked()
+
+
+def _without_outranked_copies(shard: pa.Table, k: int) -> pa.Table:
+    """The rows, in order of id, that can be among a query's ``k`` best.
+
+    Equal vectors share every bucket and score, so all but ``k`` + 1 ids lose the tie for any query.
+    """
+    ids_of, can_win = defaultdict(set), []
+    for vec_id, vector in zip(shard["vec_id"].to_pylist(), _matrix(shard["embedding"])):
+        so_far = ids_of[vector.tobytes()]
+        so_far.add(vec_id)
+        can_win.append(len(so_far) <= k + 1)
+    return shard if all(can_win) else shard.filter(can_win)
+
+
+def _portions(meetings: Iterable[Meeting]) -> Iterator[list[Meeting]]:
+    """The meetings in lists of about ``_SCORES_AT_ONCE`` pairs. Empty ones are left out and large ones cut up."""
+    portion, n_pairs = [], 0
+    for asking, members in meetings:
+        while len(asking) and len(members):
+            taken = members[: 1 + _SCORES_AT_ONCE // len(asking)]
+            portion.append((asking, taken))
+            members, n_pairs = members[len(taken) :], n_pairs + len(asking) * len(taken)
+            if n_pairs >= _SCORES_AT_ONCE:
+                yield portion
+                portion, n_pairs = [], 0
+    if portion:
+        yield portion
+
+
+def _pairs(meetings: list[Meeting]) -> tuple[np.ndarray, np.ndarray]:
+    """The query and the vector of each pair, meeting by meeting and then query by query."""
+    asking, members = zip(*meetings)
+    n_asking, n_members = np.array(list(map(len, asking))), np.array(list(map(len, members)))
+    starts, lengths = np.repeat(offsets_of(n_members)[:-1], n_asking), np.repeat(n_members, n_asking)
+    return np.repeat(np.concatenate(asking), lengths), np.concatenate(members)[ranges(starts, lengths)]
+
+
+def _merge_best(best: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+    """Put each score into its row of ``best``, which keeps its greatest values in rising order."""
+    width = best.shape[1]
+    touched, counts = np.unique(rows, return_counts=True)
+    scores, places = scores[np.lexsort((-scores, rows))], ranges(0, counts)
+    offered = np.full((len(touched), width), -np.inf)
+    offered[np.arange(width) < counts[:, None]] = scores[places < width]
+    best[touched] = np.sort(np.hstack([best[touched], offered]))[:, width:]
 
 
 def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:

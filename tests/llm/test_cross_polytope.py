@@ -2,10 +2,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from dimkeep.llm import cross_polytope
 from dimkeep.llm.cross_polytope import CrossPolytopeIndex, Rotations, hadamard
 from dimkeep.llm.queries import nearest_embeddings
 from dimkeep.sources.small import small_frame
@@ -29,6 +33,25 @@ def exact_neighbours(rows, query_ids, k):
             yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1))
 
 
+def probed_neighbours(rows, queries, k, recall):
+    """The search of one shard, a query at a time and with every score kept."""
+    ids, vectors = map(np.array, zip(*rows))
+    buckets = [nearness.argmax(axis=1) for nearness in Rotations().axis_nearness(vectors)]
+    for query_id, query in queries:
+        scores = np.array([inner_product(query, vector) for _, vector in rows])
+        orders = [np.argsort(-nearness[0]) for nearness in Rotations().axis_nearness(np.array([query]))]
+        met_at = np.min([np.argsort(order)[codes] for order, codes in zip(orders, buckets)], axis=0)
+        chances, depth, miss_chance = cross_polytope._hit_chances(len(orders[0]) // 2), 0, 1
+        while miss_chance > 1 - recall:
+            depth = min(depth + 1 + depth // 3, len(orders[0]))
+            last = sorted([*scores[met_at < depth], *[-math.inf] * (k + 1)])[-k - 1]
+            cosine = max(last / np.linalg.norm(query) / np.linalg.norm(vectors, axis=1).max(), -1)
+            miss_chance = (1 - chances[int((cosine + 1) / 2 * (len(chances) - 1)), depth - 1]) ** len(orders)
+        met = (met_at < depth) & (ids != query_id)
+        best = sorted(zip(-scores[met], ids[met]))[:k]
+        yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1))
+
+
 def recall_of(found, exact):
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
 
@@ -77,5 +100,33 @@ def test_few_candidates_are_all_returned_with_ties_by_id_and_without_unusable_ve
     assert tuples(found) == sorted(exact_neighbours(usable, range(10), 20))
 
 
+@pytest.mark.parametrize("recall", [0.5, 0.95])
+def test_result_is_that_of_keeping_every_score_with_copies_and_repeated_ids(spark, recall):
+    vectors = np.random.default_rng(5).standard_normal((900, 32))
+    vectors[:300:3] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    queries = rows[:40]
+    rows += [rows[0]] * 9 + [rows[3]] * 2 + [(1, (vectors[1] * (1 + step / 100)).tolist()) for step in range(9)]
+    found = CrossPolytopeIndex(embeddings(spark, rows)).search(embeddings(spark, queries), 5, recall)
+    assert tuples(found) == sorted(probed_neighbours(rows, queries, 5, recall))
+
+
+@pytest.mark.parametrize("n_copies", [0, 4000])
+def test_a_task_holds_less_than_a_score_for_every_pair(n_copies):
+    vectors = np.random.default_rng(6).standard_normal((8000, 64))
+    vectors[:n_copies] = vectors[0]
+    rows = pa.record_batch({"vec_id": np.arange(8000), "embedding": list(vectors)})
+    shard = pa.table(next(cross_polytope._hash([rows], Rotations())))
+    prober = partial(cross_polytope._Prober, rotations=Rotations(), recall=0.95)
+    tracemalloc.start()
+    try:
+        found = list(cross_polytope._search_shard(shard.slice(0, 512), shard, 20, prober))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(len(part["vec_id"]) for part in found) == 512 * 20
+    assert peak_bytes < 512 * 8000 * vectors.itemsize
+
+
 def test_empty_table_has_no_neighbours(spark):
     assert CrossPolytopeIndex(embeddings(spark, [])).search(embeddings(spark, [(1, [1.0])]), 3).isEmpty()
