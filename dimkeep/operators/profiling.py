discover_candidate_keys: count pairs only where both values can repeat

Symptom: A task held 185 MB for 70,000 input rows, so tasks on full-sized splits spill to disk.
Evidence: Every row became 21 keys in one hash aggregate, and nearly all were unique: 560,001 rows gave 9.9 million shuffled rows.
Fix: Single values are counted first. Pairs with a unique column are settled by that, and a mostly unique column takes part only in the rows where its value repeats. All counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 339 s, shuffle 2.65 -> 1.64 GB, spill 1.30 -> 0.00 GB, read 0.20 -> 0.54 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 1074 -> 319 MB; at 6 GB of input CPU 4044 -> 1204 s, shuffle 13.27 -> 9.68 GB, spill 11.05 -> 0.00 GB, read 1.20 -> 3.22 GB, longest task 148 -> 18 s, peak JVM execution memory of a task 1804 -> 706 MB; with hot keys, at 1 GB of input CPU 557 -> 387 s, shuffle 2.57 -> 1.55 GB, spill 1.27 -> 0.00 GB, read 0.20 -> 0.54 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 1040 -> 319 MB.

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 
 from dimkeep.functions.logic import any_null, named_struct, one_row_each
 from dimkeep.functions.numbers import is_number_type
-from dimkeep.functions.text import literal, lower_case, needed_width, one_of, too_long
-from dimkeep.operators.grouping import aggregate, join_null_safe, value_counts
+from dimkeep.functions.text import literal, lower_case, names_where, needed_width, one_of, too_long
+from dimkeep.operators.grouping import aggregate, join_null_safe, value_counts, with_values
+from dimkeep.operators.skew import lookup_join
 from dimkeep.plans.spec import TableSpec
+from dimkeep.sources.scratch import materialize
 from dimkeep.sources.small import small_frame
 
 
@@ -109,29 +111,56 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column and each pair of columns, how far it is from being a key."""
+    """For each column and each pair of columns, how far it is from being a key.
+
+    A pair of values can repeat only if both values do. So single values are counted first, and
+    pairs only where that leaves them in doubt.
+    """
     sets = [*combinations(sorted(columns), 1), *combinations(sorted(columns), 2)]
-    cells = (
-        {
-            "test": at,
-            "one": f"IF({any_null(names)}, NULL, {names[0]})",
-            "two": f"IF({any_null(names)}, NULL, {names[1] if names[1:] else literal('')})",
-        }
-        for at, names in enumerate(sets)
+    texts = rows.selectExpr(*_as_text(columns))
+    # The names of a row's null columns are counted like one more column, which saves a scan.
+    nulls = names_where({name: f"{name} IS NULL" for name in columns})
+    counts = value_counts(texts.selectExpr("*", f"{nulls} AS _nulls"), [*columns, "_nulls"])
+    counts = materialize(counts.where("column_name = '_nulls' OR value IS NOT NULL AND n_rows > 1"), "repeats")
+    totals = aggregate(
+        counts,
+        ["column_name", "IF(column_name = '_nulls', value, NULL) AS null_names"],
+        n_rows="sum(n_rows)",
+        n_surplus="sum(n_rows - 1)",
+    ).collect()
+    patterns = [total for total in totals if total.column_name == "_nulls"]
+    repeats = {total.column_name: total for total in totals if total.column_name != "_nulls"}
+    n_rows = sum(pattern.n_rows for pattern in patterns)
+
+    def n_null_rows(names: Sequence[str]) -> int:
+        return sum(pattern.n_rows for pattern in patterns if set(names) & set(pattern.null_names.split(",")))
+
+    surpluses = small_frame(
+        rows.sparkSession,
+        [(sets.index((name,)), total.n_surplus) for name, total in repeats.items()],
+        "test int, n_surplus bigint",
     )
-    stacked = rows.selectExpr(*_as_text(columns)).selectExpr(one_row_each(cells))
-    results = aggregate(
-        aggregate(stacked, ["test", "one", "two"], n="count(*)"),
-        ["test"],
-        n_null_rows="sum(n) FILTER (WHERE one IS NULL)",
-        n_distinct="count(one)",
-        n_surplus="sum(n - 1) FILTER (WHERE one IS NOT NULL)",
+    pairs = {at: names for at, names in enumerate(sets) if len(names) == 2 and set(names) <= set(repeats)}
+    if pairs:
+        # Looking a column up may shuffle all rows, which pays only if it settles most of them.
+        for name in sorted(repeats):
+            if repeats[name].n_rows + n_null_rows([name]) < n_rows / 2:
+                texts = _blank_unless_listed(texts, name, counts, skew_of=rows.selectExpr(*_as_text([name])))
+        surpluses = surpluses.union(_pair_surpluses(texts, pairs))
+
+    tests = small_frame(
+        rows.sparkSession,
+        [(at, ",".join(names), n_null_rows(names)) for at, names in enumerate(sets)],
+        "test int, key_columns string, n_null_rows bigint",
     )
-    tests = small_frame(rows.sparkSession, enumerate(map(",".join, sets)), "test int, key_columns string")
-    counted = tests.join(results, "test", "left").selectExpr(
-        "key_columns", *_or_zero("n_null_rows", "n_distinct", "n_surplus")
+    counted = tests.join(surpluses, "test", "left").selectExpr("key_columns", *_or_zero("n_null_rows", "n_surplus"))
+    return counted.selectExpr(
+        "key_columns",
+        "n_null_rows",
+        f"{n_rows} - n_null_rows - n_surplus AS n_distinct",
+        "n_surplus",
+        "n_null_rows = 0 AND n_surplus = 0 AS is_key",
     )
-    return counted.selectExpr("*", "n_null_rows = 0 AND n_surplus = 0 AS is_key")
 
 
 def left_join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -226,6 +255,20 @@ def blocking_rows(rows: DataFrame, columns: Sequence[str], widths: Sequence[int]
     )
 
 
+def _blank_unless_listed(texts: DataFrame, name: str, counts: DataFrame, skew_of: DataFrame) -> DataFrame:
+    """Make a column null wherever the value ``counts`` do not list its value."""
+    listed = counts.where(f"column_name = {literal(name)}").selectExpr(f"value AS {name}", "true AS _listed")
+    joined = lookup_join(texts, listed, [name], skew_of=skew_of)
+    return with_values(joined, {name: f"IF(_listed, {name}, NULL)"}).drop("_listed")
+
+
+def _pair_surpluses(texts: DataFrame, pairs: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Per numbered pair of columns (``test``), the rows that repeat an earlier one's two values, as ``n_surplus``."""
+    cells = ({"test": at, "one": one, "two": two} for at, (one, two) in pairs.items())
+    stacked = texts.selectExpr(one_row_each(cells)).where(f"NOT {any_null(['one', 'two'])}")
+    return aggregate(aggregate(stacked, ["test", "one", "two"], n="count(*)"), ["test"], n_surplus="sum(n - 1)")
+
+
 def _as_text(columns: Sequence[str]) -> list[str]:
     return [f"CAST({name} AS string) AS {name}" for name in columns]
 

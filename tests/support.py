@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
@@ -131,6 +133,29 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that a block's tasks have ``read`` and ``shuffled``, from an event log written to the folder."""
+    context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield counts
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            counts["read"] += task["Input Metrics"]["Records Read"]
+            counts["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def stopping_between_tables() -> Iterator[None]:
     """Expect a block to be stopped when it has published just the first of several tables."""
