@@ -97,6 +97,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(n_bytes)) <= BROADCAST_BYTES.read(rows.sparkSession)
 
 
+def is_auto_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own threshold, plans to broadcast the rows as the right side of a join."""
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(n_bytes)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _grids(left: DataFrame, right: DataFrame, on: Sequence[str], right_is_small: bool) -> Grids:
     """A grid of about square cells for each key whose pairs are too many for one task."""
     if right_is_small:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkeep.operators.grouping import once_each
@@ -27,17 +29,21 @@ class Trigger:
 
     rows: DataFrame
     label: str
+    _observed: dict[str, Sequence[int]] = field(default_factory=dict, init=False, compare=False)
 
     @cached_property
     def spans(self) -> Spans:
         """The span of each time column of the rows. It is saved with their loads, for later triggers to skip by."""
-        # A trigger without rows gets a span that ends before it starts.
-        bounds = (
-            f"array(coalesce(unix_micros(min({name})), 1), coalesce(unix_micros(max({name})), 0)) AS {name}"
-            for name in _TIME_COLUMNS
-            if name in self.rows.columns
-        )
-        return self.rows.selectExpr(*bounds).first().asDict()
+        return self._observed or self.rows.selectExpr(*self._bounds()).first().asDict()
+
+    @contextmanager
+    def measuring_spans(self) -> Iterator[DataFrame]:
+        """The rows, for a block that must compute all of them. :attr:`spans` then needs no scan of its own."""
+        observation = Observation()
+        yield self.rows.observe(observation, *map(F.expr, self._bounds()))
+        # Spark drops the observation of a stage that turns out empty, and ``get`` then fails.
+        if observation._jo.getRow().length():
+            self._observed.update(observation.get)
 
     def around(self, column: str, before: int = 0, after: int = 0) -> Spans:
         """This trigger's span of one column, widened by microseconds."""
@@ -53,6 +59,14 @@ class Trigger:
         seen = (table.read(without=self.label, within=self.around("received_at")) for table in written)
         return not_yet_in(fresh, message_id, *seen)
 
+    def _bounds(self) -> list[str]:
+        # A trigger without rows gets a span that ends before it starts.
+        return [
+            f"array(coalesce(unix_micros(min({name})), 1), coalesce(unix_micros(max({name})), 0)) AS {name}"
+            for name in _TIME_COLUMNS
+            if name in self.rows.columns
+        ]
+
 
 class Consumer(ABC):
     """A stream job that writes to the tables of one warehouse.
